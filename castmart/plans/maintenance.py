@@ -12,7 +12,7 @@ from castmart.functions import total
 from castmart.plans import transform
 from castmart.plans.checks import check_streams, malformed_raw_starts
 from castmart.session import materialize, side_by_side
-from castmart.sources.tables import VersionedTable, no_rows
+from castmart.sources.tables import VersionedTable, no_rows, regrouped
 from castmart.sources.warehouse import Warehouse
 
 _FACT_KEY = ["stream_id", "snapshot_datetime"]
@@ -67,7 +67,7 @@ def repair_doubled_days(warehouse: Warehouse) -> DataFrame:
         )
     )
     if doubled := _days_of(before.where(F.col("max_copies") > 1)):
-        staged.replace(facts.read(doubled).distinct().hint("rebalance", "snapshot_date"))
+        staged.replace(regrouped(facts.read(doubled).distinct(), "snapshot_date"))
         facts.replace_days(staged.read(), by_day=True)
         staged.replace(no_rows(spark, staged.schema))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from castmart.functions.text import is_set
 from castmart.functions.times import is_malformed_start
 from castmart.plans.transform import is_off_day
-from castmart.sources.tables import DayTable
+from castmart.sources.tables import DayTable, regrouped
 
 
 def stream_faults() -> dict[str, Column]:
@@ -36,9 +36,8 @@ def screen_streams(raw_streams: DataFrame, path: str) -> tuple[DayTable, DayTabl
     spark, judged = raw_streams.sparkSession, with_reasons(raw_streams, stream_faults())
     verdict = F.when(F.col("reasons") == "", "clean").otherwise("quarantine")
     layout = ["verdict", "process_date"]
-    judged.withColumn("verdict", verdict).hint("rebalance", *layout).write.parquet(
-        path, partitionBy=layout
-    )
+    sorted_out = regrouped(judged.withColumn("verdict", verdict), *layout)
+    sorted_out.write.partitionBy(*layout).parquet(path)
     return (
         DayTable(spark, f"{path}/verdict=clean", raw_streams.schema, "process_date"),
         DayTable(spark, f"{path}/verdict=quarantine", judged.schema, "process_date"),

@@ -32,6 +32,11 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def read_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table of a folder."""
+    return read_table(spark, data_dir, "streams_fct")
+
+
 def working_copy(spark: SparkSession, data_dir: str, *names: str) -> Warehouse:
     """A new warehouse in scratch space over the named tables of ``data_dir``.
 

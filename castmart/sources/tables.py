@@ -26,6 +26,16 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
 
 
+def regrouped(rows: DataFrame, *partitions: str) -> DataFrame:
+    """``rows`` in evenly sized tasks of few partitions each, ready for a partitioned write.
+
+    That avoids both one task per day and one file per task and day. It takes adaptive execution
+    to split a large day, so without it, as inside a stateful stream, rows stay where they are.
+    """
+    adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true"
+    return rows.hint("rebalance", *partitions) if adaptive else rows
+
+
 def _as_declared(rows: DataFrame, schema: StructType) -> DataFrame:
     """Cast the columns that ``schema`` knows, so that no file is written with a drifted type."""
     declared = [field for field in schema if field.name in rows.columns]
@@ -74,10 +84,9 @@ class DayTable:
     def replace_days(self, rows: DataFrame, by_day: bool = False) -> None:
         """Replace the partitions that ``rows`` fall in and leave all others alone.
 
-        Spark stages the new files and swaps them in only once every task has succeeded. Rows
-        are first regrouped into evenly sized tasks of few days each, which avoids both one task
-        per day and one file per task and day. Pass ``by_day`` to skip that shuffle for rows that
-        come straight from a table stored by day.
+        Spark stages the new files and swaps them in only once every task has succeeded. Pass
+        ``by_day`` for rows that come straight from a table stored by day, which saves the shuffle
+        of ``regrouped``.
         """
         writer = self._writer(rows, by_day).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
@@ -91,9 +100,7 @@ class DayTable:
         if not self.keeps_extra_columns:
             rows = conform(rows, [*self.schema.names, *self.parts])
         rows = _as_declared(rows, self.schema)
-        if not by_day:
-            rows = rows.hint("rebalance", *partitions)
-        return rows.write.partitionBy(*partitions)
+        return (rows if by_day else regrouped(rows, *partitions)).write.partitionBy(*partitions)
 
 
 @dataclass(frozen=True, eq=False)
@@ -203,4 +210,4 @@ class CatalogTable:
 
     def _writer(self, rows: DataFrame, by_day: bool) -> DataFrameWriter:
         rows = _as_declared(conform(rows, self.spark.table(self.name).columns), self.schema)
-        return (rows if by_day else rows.hint("rebalance", self.day)).write
+        return (rows if by_day else regrouped(rows, self.day)).write
