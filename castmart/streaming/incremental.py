@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from castmart.functions.times import is_malformed_start
-from castmart.operators.upsert import upsert_days
 from castmart.plans import daily, load
 from castmart.plans.export import star_rows
-from castmart.plans.transform import dimension_updates, is_off_day
+from castmart.plans.transform import is_off_day
 from castmart.quality.quarantine import with_reasons
 from castmart.schemas import TEXT, schema
 from castmart.session import side_by_side
@@ -74,38 +73,36 @@ class IncrementalLoad(FeedJob):
 
     def _rebuild_games(self, days: Sequence[str]) -> None:
         daily.write_games(self.warehouse, self._clean_rows("games", days))
-        self._rebuild_dimension("games_dim", "game_id", self.warehouse.daily_games, min(days))
+        self._rebuild_dimension(load.GAMES, min(days))
 
     def _rebuild_streams(self, days: Sequence[str]) -> None:
-        warehouse, streamers = self.warehouse, self.warehouse.daily_streamers
-        daily.write_streams(warehouse, self._clean_rows("streams", days))
+        daily.write_streams(self.warehouse, self._clean_rows("streams", days))
         side_by_side(
             self.spark,
-            lambda: self._rebuild_dimension("streamers_dim", "user_id", streamers, min(days)),
-            lambda: load.write_facts(warehouse, days, replace=True),
+            lambda: self._rebuild_dimension(load.STREAMERS, min(days)),
+            lambda: load.write_facts(self.warehouse, days, replace=True),
         )
 
-    def _rebuild_dimension(self, name: str, key: str, source: DayTable, changed_from: str) -> None:
-        dimension = self.warehouse.table(name)
-        marked = StructType([*dimension.schema, *schema(folded_through=TEXT)])
-        origin = VersionedTable(self.spark, f"{self.state}/origin/{name}", dimension.schema)
-        fold = VersionedTable(self.spark, f"{self.state}/fold/{name}", marked)
+    def _rebuild_dimension(self, dimension: load.Dimension, changed_from: str) -> None:
+        target = self.warehouse.table(dimension.table)
+        marked = StructType([*target.schema, *schema(folded_through=TEXT)])
+        origin = VersionedTable(self.spark, f"{self.state}/origin/{dimension.table}", target.schema)
+        fold = VersionedTable(self.spark, f"{self.state}/fold/{dimension.table}", marked)
         if origin.current_version() is None:
-            origin.replace(dimension.read())
+            origin.replace(target.read())
 
         def applied(base: DataFrame, days: Sequence[str]) -> DataFrame:
-            updates = dimension_updates(source.read(days))
-            return upsert_days(base.drop("folded_through"), updates, key, "last_updated_date")
+            return load.upserted(self.warehouse, dimension, days, base=base.drop("folded_through"))
 
         base, through = origin.read(), ""
         folded = fold.current_version() and fold.read().first()
         if folded and folded.folded_through < changed_from:
             base, through = fold.read(), folded.folded_through
-        pending = [day for day in source.days() if day > through]
+        pending = [day for day in self.warehouse.table(dimension.daily).days() if day > through]
         if closed := pending[: -self.open_days]:
             fold.replace(applied(base, closed).withColumn("folded_through", F.lit(closed[-1])))
             base = fold.read()
-        dimension.replace(applied(base, pending[-self.open_days :]))
+        target.replace(applied(base, pending[-self.open_days :]))
 
     def _raw(self, entity: str) -> DayTable:
         return self.warehouse.table(f"raw_{entity}")
