@@ -2,15 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import json
+from itertools import product
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from castmart.functions import total
 from castmart.functions.text import language_code
-from castmart.functions.times import DAY, MICROS, epoch_micros, slot_hour
+from castmart.functions.times import (
+    DAY,
+    MICROS,
+    SLOT_HOURS,
+    SNAPSHOT_HOURS,
+    epoch_micros,
+    slot_hour,
+)
 from castmart.operators.calendar import along_time
 from castmart.plans.facts import along_broadcast, observations, viewer_hours
 
+_WEEKDAYS = range(1, 8)
+
 
 def timeline(facts: DataFrame) -> DataFrame:
     """Per snapshot: live streams, viewers, streams that appeared and vanished, and a 24-hour mean.
@@ -50,34 +62,76 @@ def cube(facts: DataFrame) -> DataFrame:
     """Observations, exact distinct streamers and hours watched for all 16 subsets of attributes.
 
     ``totalled`` tells a subtotal from a real null: it adds 8 if language is summed over, 4 for the
-    mature flag, 2 for the weekday and 1 for the slot. Rows are reduced to one per streamer and
-    cell, and then brought together by streamer, before they are multiplied by 16. Each streamer
-    is thus counted within one task and only the cube's own cells are shuffled afterwards.
+    mature flag, 2 for the weekday and 1 for the slot. No row is ever multiplied by 16: sums are
+    rolled up from the finest cells, and streamers are counted from their weekly schedules.
     """
-    attributes = {
+    sums = (
+        observations(facts, "viewer_count", "language", "is_mature")
+        .groupBy("language", "is_mature", "snapshot_datetime")
+        .agg(F.count("*").alias("rows"), F.sum("viewer_count").alias("viewers"))
+        .withColumns(_attributes())
+        .cube(*_attributes())
+        .agg(
+            F.grouping_id().cast("int").alias("totalled"),
+            F.sum("rows").alias("observations"),
+            viewer_hours("viewers"),
+        )
+    )
+    return (
+        sums.unionByName(_streamers_per_cell(facts), allowMissingColumns=True)
+        .groupBy("totalled", *_attributes())
+        .agg(*[F.max(name).alias(name) for name in ("observations", "streamers", "viewer_hours")])
+    )
+
+
+def _attributes() -> dict[str, Column]:
+    return {
         "language": language_code("language"),
         "is_mature": F.col("is_mature"),
         "iso_weekday": F.weekday("snapshot_datetime") + 1,
         "slot_hour": slot_hour("snapshot_datetime"),
     }
-    finest = (
-        observations(facts, "user_id", "viewer_count", "language", "is_mature")
-        .withColumns(attributes)
-        .groupBy("user_id", *attributes)
-        .agg(F.count("*").alias("observations"), F.sum("viewer_count").alias("viewers"))
-        .repartition("user_id")
-    )
-    subsets = F.explode(F.sequence(F.lit(0), F.lit(2 ** len(attributes) - 1)))
-    blanked = {
-        name: F.when(F.bit_get("totalled", F.lit(bit)) == 0, F.col(name))
-        for bit, name in enumerate(reversed(attributes))
-    }
-    cell, rows = ["totalled", *attributes], F.sum("observations").alias("observations")
+
+
+def _streamers_per_cell(facts: DataFrame) -> DataFrame:
+    """A streamer's schedule has one bit per slot of the week; a cell counts those that meet it."""
+    slots_a_day = len(SLOT_HOURS)
+    position = F.expr(f"(iso_weekday - 1) * {slots_a_day} + slot_hour div {SNAPSHOT_HOURS}")
+    kinds = ["language", "is_mature"]
+    subsets = [["user_id", *kept] for kept in (kinds, kinds[:1], kinds[1:], [])]
     return (
-        finest.withColumn("totalled", subsets)
-        .withColumns(blanked)
-        .groupBy(*cell, "user_id")
-        .agg(rows, F.sum("viewers").alias("viewers"))
-        .groupBy(*cell)
-        .agg(rows, F.count("user_id").alias("streamers"), viewer_hours("viewers"))
+        facts.where(F.col("stream_id").isNotNull())
+        .withColumns(_attributes())
+        .withColumn("position", position.cast("int"))
+        .groupBy("user_id", *kinds)
+        .agg(F.expr("bit_or(shiftleft(1L, position))").alias("schedule"))
+        .groupingSets(subsets, "user_id", *kinds)
+        .agg(F.grouping_id().alias("kinds_totalled"), F.bit_or("schedule").alias("schedule"))
+        .groupBy("kinds_totalled", *kinds, "schedule")
+        .agg(F.count("user_id").alias("streamers"))
+        .select("*", F.inline(_parts_of_the_week()))
+        .where(F.col("schedule").bitwiseAND(F.col("slots")) != 0)
+        .withColumn("totalled", (4 * F.col("kinds_totalled") + F.col("times_totalled")).cast("int"))
+        .groupBy("totalled", *_attributes())
+        .agg(F.sum("streamers").alias("streamers"))
     )
+
+
+def _parts_of_the_week() -> Column:
+    """Each weekday and slot, or all of either, with the bits of the ``slots`` that it covers."""
+    week = list(product(_WEEKDAYS, SLOT_HOURS))
+    parts = [
+        {
+            "iso_weekday": weekday,
+            "slot_hour": hour,
+            "times_totalled": 2 * (weekday is None) + (hour is None),
+            "slots": sum(
+                1 << position
+                for position, slot in enumerate(week)
+                if weekday in (None, slot[0]) and hour in (None, slot[1])
+            ),
+        }
+        for weekday, hour in product([*_WEEKDAYS, None], [*SLOT_HOURS, None])
+    ]
+    fields = "iso_weekday int, slot_hour int, times_totalled int, slots long"
+    return F.from_json(F.lit(json.dumps(parts)), f"array<struct<{fields}>>")

@@ -15,6 +15,7 @@ from castmart.functions.times import SNAPSHOT_HOURS, slot_hour, week_start
 from castmart.operators.calendar import along_time
 from castmart.operators.ranking import top_per_key
 from castmart.plans.facts import observations, snapshots_per
+from castmart.session import materialize
 
 
 def daily_audience(facts: DataFrame, games_dim: DataFrame) -> DataFrame:
@@ -52,7 +53,7 @@ def top_per_snapshot(facts: DataFrame, games_dim: DataFrame, places: int = 10) -
     The previous place may lie far outside the chart. It is found by counting the games that were
     ahead, so no snapshot's games are ever ranked in full.
     """
-    totals = (
+    totals = materialize(
         observations(facts.where(is_set("game_id")), "game_id", "viewer_count")
         .groupBy("snapshot_datetime", "game_id")
         .agg(total("viewer_count").alias("viewers"), F.count("*").alias("live_streams"))

@@ -39,16 +39,15 @@ def title_keywords(facts: DataFrame, places: int = 10, min_documents: int = 2) -
     """The title words most typical of each game: frequent there, and rare elsewhere.
 
     A document is one broadcast's time in one game, with every word of all its titles. The score
-    is the game's documents with the word, squared, over all documents with the word. Titles repeat
-    from snapshot to snapshot, so only the distinct ones are split into words.
+    is the game's documents with the word, squared, over all documents with the word. A broadcast
+    has at most one title per snapshot, and mostly the same one, so its distinct titles are few.
     """
     titles = facts.where(F.col("stream_id").isNotNull() & is_set("game_id"))
     per_game = (
-        titles.select("stream_id", "game_id", "title")
-        .distinct()
-        .select("stream_id", "game_id", F.explode(title_words("title")).alias("word"))
+        titles.groupBy("stream_id", "game_id")
+        .agg(F.array_join(F.collect_set("title"), " ").alias("document"))
+        .select("game_id", F.explode(title_words("document")).alias("word"))
         .where(F.length("word") > 1)
-        .distinct()
         .groupBy("game_id", "word")
         .agg(F.count("*").alias("game_documents"))
     )

@@ -6,18 +6,19 @@ such a window is no longer than the calendar even for an account with millions o
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from castmart.functions import total
 from castmart.functions.text import language_code
-from castmart.functions.times import DAY, HOUR, MICROS, epoch_micros, week_start
+from castmart.functions.times import DAY, HOUR, MICROS, WEEK_DAYS, epoch_micros, week_start
 from castmart.operators.calendar import along_time, each_date
 from castmart.operators.ranking import top_per_key
 from castmart.operators.skew import salted_join
 from castmart.plans.facts import observations, viewer_hours
-
-WEEK_DAYS = 7
+from castmart.session import materialize
 
 
 def weekly_leaderboard(facts: DataFrame, streamers_dim: DataFrame, places: int = 100) -> DataFrame:
@@ -137,44 +138,47 @@ def audience_spikes(
 ) -> DataFrame:
     """Observations at least ``factor`` times the exact median of their streamer's recent history.
 
-    A median is never below the minimum, so a cheap window first rules out most snapshots. Medians
-    are computed only for the rest, from counts per viewer count that are joined day by day.
+    A median is never below the minimum, and copies change neither minimum nor maximum. So a cheap
+    window over those first rules out most snapshots. Medians are computed only for the rest, from
+    counts per viewer count that are joined day by day.
     """
     known = _of_known_streamers(facts).where(F.col("viewer_count").isNotNull())
-    observed = observations(known, "user_id", "viewer_count")
     moment = ["user_id", "snapshot_datetime"]
-    histogram = observed.groupBy(*moment, "viewer_count").count()
-
     reach, micros = history_hours * HOUR * MICROS, epoch_micros("snapshot_datetime")
     history = Window.partitionBy("user_id").orderBy("now").rangeBetween(-reach, -1)
     suspects = (
-        histogram.groupBy(*moment)
-        .agg(
-            F.sum("count").alias("rows"),
-            F.min("viewer_count").alias("fewest"),
-            F.max("viewer_count").alias("most"),
-        )
+        known.groupBy(*moment)
+        .agg(F.min("viewer_count").alias("fewest"), F.max("viewer_count").alias("most"))
         .withColumn("now", micros)
-        .withColumn("history_size", F.sum("rows").over(history))
-        .withColumn("history_floor", F.min("fewest").over(history))
-        .where(F.col("history_size") >= min_history)
-        .where(F.col("most") >= F.greatest(factor * F.col("history_floor"), F.lit(min_viewers)))
+        .withColumn("floor", F.min("fewest").over(history))
+        .where((F.col("most") >= min_viewers) & (F.col("most") >= factor * F.col("floor")))
     )
 
     date = F.col("snapshot_datetime").cast("date")
-    reach_days = -(-history_hours * HOUR // DAY)
-    past = histogram.select(
-        "user_id", date.alias("date"), micros.alias("then"), "viewer_count", "count"
+    reach_days = math.ceil(history_hours * HOUR / DAY)
+    histogram = (
+        observations(known, "user_id", "viewer_count")
+        .groupBy(*moment, "viewer_count")
+        .count()
+        .select("user_id", date.alias("date"), micros.alias("then"), "viewer_count", "count")
     )
     usual = (
         suspects.withColumn("date", each_date(F.date_sub(date, reach_days), date))
-        .join(past, ["user_id", "date"])
+        .join(histogram, ["user_id", "date"])
         .where((F.col("now") - F.col("then")).between(1, reach))
-        .groupBy(*moment, "history_size")
-        .agg(F.percentile("viewer_count", 0.5, F.col("count")).alias("usual_viewers"))
+        .groupBy(*moment, "most")
+        .agg(
+            F.sum("count").alias("history_size"),
+            F.percentile("viewer_count", 0.5, F.col("count")).alias("usual_viewers"),
+        )
     )
-    judged = salted_join(observed, usual, moment, ["stream_id"], "inner")
-    bar = F.greatest(factor * F.col("usual_viewers"), F.lit(min_viewers))
+    bar = factor * F.col("usual_viewers")
+    has_spike = (F.col("history_size") >= min_history) & (F.col("most") >= bar)
+    spiking = materialize(usual.where(has_spike))
+
+    large = known.where(F.col("viewer_count") >= min_viewers)
+    candidates = observations(large, "user_id", "viewer_count")
+    judged = salted_join(candidates, spiking, moment, ["stream_id"], "inner", count_on=large)
     return judged.where(F.col("viewer_count") >= bar).select(
         "stream_id", "snapshot_datetime", "user_id", "viewer_count", "history_size", "usual_viewers"
     )

@@ -17,20 +17,22 @@ from castmart.functions import as_column
 MICROS = 1_000_000
 HOUR = 3600
 DAY = 24 * HOUR
+WEEK_DAYS = 7
 _EPOCH = datetime(1970, 1, 1)
 
 # Hours between scheduled snapshots; one observation stands for this much viewing time.
 SNAPSHOT_HOURS = 4
+SLOT_HOURS = list(range(0, 24, SNAPSHOT_HOURS))
 # A day is loaded at 00:00 UTC this many days after it starts, which leaves room for late files.
 LOAD_DELAY_DAYS = 2
 
-# Text forms of a stamp, a day and an ISO 8601 start time (group 1 is its clock time).
+# Text forms of a stamp, a day and an ISO 8601 start time (its groups: clock time, zone).
 STAMP_FORMAT = "yyyyMMdd'_T'HHmmss'Z'"
 STAMP_PATTERN = r"\d{8}_T\d{6}Z"
-_DAY_PATTERN = r"^(?!0000)(\d{4})(\d\d)(\d\d)\z"
+_DAY_PATTERN = r"^(?!0000)\d{8}\z"
 _START_PATTERN = (
     r"^(?!0000)(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,9})?)"
-    r"(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?\z"
+    r"(Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?\z"
 )
 
 
@@ -46,8 +48,8 @@ def time_literal(moment: datetime) -> Column:
 
 def to_stamp(time: Column | str) -> Column:
     """The stamp of a time, cut (not rounded) to whole seconds."""
-    parts = r"^(\d+)-(\d+)-(\d+) (\d+):(\d+):(\d+).*"
-    return F.regexp_replace(as_column(time).cast("string"), parts, "$1$2$3_T$4$5$6Z")
+    digits = F.translate(F.substring_index(as_column(time).cast("string"), ".", 1), "-:", "")
+    return F.concat(F.replace(digits, F.lit(" "), F.lit("_T")), F.lit("Z"))
 
 
 def parse_stamp(stamp: Column | str) -> Column:
@@ -68,7 +70,7 @@ def file_stamp(file_name: Column | str) -> Column:
 def parse_day(day: Column | str) -> Column:
     """The date of a day; null unless it is exactly eight digits that form a real date."""
     text = as_column(day).cast("string")
-    dashed = F.regexp_replace(text, _DAY_PATTERN, "$1-$2-$3")
+    dashed = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
     return F.when(text.rlike(_DAY_PATTERN), dashed.try_cast("date"))
 
 
@@ -90,6 +92,11 @@ def parse_start(text: Column | str) -> Column:
     return F.regexp_extract(text, _START_PATTERN, 1).try_cast("timestamp_ntz")
 
 
+def start_zone(text: Column | str) -> Column:
+    """The zone written in a start text: ``Z``, an offset like ``+02:00``, or empty."""
+    return F.regexp_extract(text, _START_PATTERN, 2)
+
+
 def is_malformed_start(text: Column | str) -> Column:
     """True for a start text that is neither null, empty nor ISO 8601."""
     return (F.coalesce(text, F.lit("")) != "") & parse_start(text).isNull()

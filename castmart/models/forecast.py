@@ -9,14 +9,12 @@ from pyspark.sql import functions as F
 
 from castmart.functions import total
 from castmart.functions.text import is_set
-from castmart.functions.times import day_text
+from castmart.functions.times import WEEK_DAYS, day_text
 from castmart.models.fitting import days_from, fit_linear
 from castmart.plans.days import Bound, to_date
 from castmart.plans.facts import observations, snapshots_per
 from castmart.session import materialize
 
-WEEK = 7
-
 
 def forecast_game_audience(facts: DataFrame, cutoff: Bound) -> DataFrame:
     """Per game seen before ``cutoff`` and each of the seven days from it: forecast and outcome.
@@ -39,7 +37,7 @@ def forecast_game_audience(facts: DataFrame, cutoff: Bound) -> DataFrame:
 
     day, origin, target = F.col("day"), F.col("origin"), F.col("target")
     audience = F.col("viewers") / F.col("snapshots")
-    known, same_weekday = day < origin, (target - day) % WEEK == 0
+    known, same_weekday = day < origin, (target - day) % WEEK_DAYS == 0
 
     def mean_level(among: Column, days: str) -> Column:
         return F.try_divide(total(F.when(known & among, F.log1p(audience))), F.max(days))
@@ -50,9 +48,9 @@ def forecast_game_audience(facts: DataFrame, cutoff: Bound) -> DataFrame:
         .agg(
             F.bool_or(known).alias("seen"),
             total(F.when(day == target, audience)).alias("actual_viewers"),
-            total(F.when(day == target - WEEK, audience)).alias("last_week_viewers"),
+            total(F.when(day == target - WEEK_DAYS, audience)).alias("last_week_viewers"),
             mean_level(F.lit(True), "days").alias("level"),
-            mean_level(day >= origin - WEEK, "recent_days").alias("recent_level"),
+            mean_level(day >= origin - WEEK_DAYS, "recent_days").alias("recent_level"),
             mean_level(same_weekday, "weekdays").alias("weekday_level"),
         )
         .where("seen")
@@ -63,7 +61,7 @@ def forecast_game_audience(facts: DataFrame, cutoff: Bound) -> DataFrame:
         F.zeroifnull(F.col("recent_level") - level),
         F.zeroifnull(F.col("weekday_level") - level) * evidence,
     ]
-    training = cases.where(target.isin([past for past in loaded if -WEEK <= past < 0]))
+    training = cases.where(target.isin([past for past in loaded if -WEEK_DAYS <= past < 0]))
     fitted = fit_linear(training, features, F.log1p("actual_viewers"), fallback=level)
     return cases.where(target >= 0).select(
         "game_id",
@@ -76,15 +74,15 @@ def forecast_game_audience(facts: DataFrame, cutoff: Bound) -> DataFrame:
 def _targets(loaded: Collection[int]) -> Column:
     """The days of the training week and the forecast week, with the loaded days behind each."""
     targets = []
-    for target in range(-WEEK, WEEK):
-        origin = target - target % WEEK
+    for target in range(-WEEK_DAYS, WEEK_DAYS):
+        origin = target - target % WEEK_DAYS
         known = [day for day in loaded if day < origin]
         counts = {
             "target": target,
             "origin": origin,
             "days": len(known),
-            "recent_days": sum(day >= origin - WEEK for day in known),
-            "weekdays": sum((target - day) % WEEK == 0 for day in known),
+            "recent_days": sum(day >= origin - WEEK_DAYS for day in known),
+            "weekdays": sum((target - day) % WEEK_DAYS == 0 for day in known),
         }
         targets.append(F.struct(*[F.lit(value).alias(name) for name, value in counts.items()]))
     return F.array(*targets)

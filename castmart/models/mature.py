@@ -64,7 +64,7 @@ def _with_mature_probability(rows: DataFrame, lessons: DataFrame) -> DataFrame:
         (base_rate,) = lessons.agg(F.coalesce(F.avg("label"), F.lit(0.5))).first()
         return rows.withColumn("mature_probability", F.lit(base_rate))
     hashing = HashingTF(inputCol="cues", outputCol="features", numFeatures=_HASHED_CUES)
-    weights = lessons.groupBy("user_id").agg((1 / F.count("*")).alias("weight"))
+    weights = materialize(lessons.groupBy("user_id").agg((1 / F.count("*")).alias("weight")))
     weighted = salted_join(lessons, weights, ["user_id"], ["cues"])
     # Without standardization the penalty holds rare cues near zero.
     learner = LogisticRegression(

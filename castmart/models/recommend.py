@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from castmart.operators.overlap import closest_first, overlapping_pairs
 from castmart.operators.ranking import number_by_count, top_per_key
-from castmart.operators.skew import salted_join
+from castmart.operators.skew import ROWS_PER_PIECE, salted_join
 from castmart.plans.days import Bound, to_date, to_day
 from castmart.plans.facts import streamer_games
-from castmart.session import materialize
+from castmart.session import materialize, side_by_side
 
 # Streamers added to each game's count, so that a game with very few is not taken at its word.
 _SHRINKAGE = 5
@@ -32,8 +32,13 @@ def recommend_games(
         facts = facts.where(F.col("snapshot_date") < int(to_day(to_date(cutoff))))
     plays = materialize(streamer_games(facts))
 
-    own = plays.withColumn("vote", F.lit(None))
-    votes = _neighbour_votes(plays, neighbours).union(_popularity_votes(plays, places)).union(own)
+    similar, popular = side_by_side(
+        facts.sparkSession,
+        lambda: _neighbour_votes(plays, neighbours),
+        lambda: _popularity_votes(plays, places),
+    )
+    # A row without a vote rules its game out.
+    votes = similar.union(popular).union(plays.withColumn("vote", F.lit(None)))
     candidates = votes.groupBy("user_id", "game_id").agg(
         F.sum((F.col("vote") * _VOTE_UNIT).cast("long")).alias("votes"),
         F.bool_and(F.col("vote").isNotNull()).alias("is_new"),
@@ -50,14 +55,15 @@ def _neighbour_votes(plays: DataFrame, neighbours: int) -> DataFrame:
         "other",
         (F.col("shared") / (F.col("size") + _SHRINKAGE)).alias("vote"),
     )
-    voting = salted_join(plays, model, ["game_id"], ["user_id"], "inner")
+    piece = ROWS_PER_PIECE // neighbours
+    voting = salted_join(plays, materialize(model), ["game_id"], ["user_id"], rows_per_piece=piece)
     return voting.select("user_id", F.col("other").alias("game_id"), "vote")
 
 
 def _popularity_votes(plays: DataFrame, places: int) -> DataFrame:
     """The first n + ``places`` games of the chart hold enough new ones for a streamer of n."""
     games = plays.groupBy("game_id").agg(F.count("*").alias("streamers"))
-    chart = number_by_count(games, "streamers", "game_id", "position")
+    chart = materialize(number_by_count(games, "streamers", "game_id", "position"))
     streamers = plays.groupBy("user_id").count()
     depth = F.explode(F.sequence(F.lit(1).cast("long"), F.col("count") + places))
     wanted = streamers.select("user_id", depth.alias("position"))

@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castmart.functions.text import empty_as_null
+from castmart.functions.times import WEEK_DAYS
 from castmart.models.fitting import days_from, fit_logistic
 from castmart.plans.days import Bound
 from castmart.plans.facts import observations
 from castmart.session import materialize
 
-WEEK = 7
 _TRAITS = ("avg_viewers", "active_days", "snapshots_per_broadcast", "games")
 
 
@@ -29,14 +29,14 @@ def predict_churn(facts: DataFrame, cutoff: Bound) -> DataFrame:
         .select("user_id", "snapshot_date")
         .distinct()
         .withColumn("day", days_from(cutoff))
-        .withColumn("origin", F.explode(F.lit([-WEEK, 0])))
+        .withColumn("origin", F.explode(F.lit([-WEEK_DAYS, 0])))
         .groupBy("user_id", "origin")
         .agg(
-            F.count_if(day.between(-WEEK, -1)).alias("active_days"),
-            F.count_if(day.between(-2 * WEEK, -WEEK - 1)).alias("active_days_before"),
+            F.count_if(day.between(-WEEK_DAYS, -1)).alias("active_days"),
+            F.count_if(day.between(-2 * WEEK_DAYS, -WEEK_DAYS - 1)).alias("active_days_before"),
             F.min(F.when(day < 0, -day)).alias("days_silent"),
-            (F.min(day) >= -WEEK).alias("is_new"),
-            (~F.bool_or(day.between(0, WEEK - 1))).alias("churned"),
+            (F.min(day) >= -WEEK_DAYS).alias("is_new"),
+            (~F.bool_or(day.between(0, WEEK_DAYS - 1))).alias("churned"),
         )
         .where(F.col("active_days") > 0)
     )

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from castmart.functions import total
-from castmart.functions.times import SNAPSHOT_HOURS, slot_hour
+from castmart.functions.times import SLOT_HOURS, SNAPSHOT_HOURS, slot_hour
 from castmart.models.fitting import days_from, fit_linear
 from castmart.operators.ranking import number_by_count
 from castmart.operators.skew import salted_join
@@ -123,13 +123,12 @@ def _expected_level(training: DataFrame) -> Column:
     previous = F.log1p("previous_viewers")
     usual = F.coalesce("streamer_level", "broadcast_level")
     novelty = 1 / (F.coalesce("streamer_rows", "broadcast_rows") + 1)
-    slots = range(SNAPSHOT_HOURS, 24, SNAPSHOT_HOURS)
     features = [
         *(previous, F.col("broadcast_level"), usual),
         *(novelty, novelty * (usual - previous)),
         *(F.col("broadcast_rows") == 1, 1 / F.col("broadcast_rows")),
         F.greatest(previous - usual - 1, F.lit(0.0)),
-        *[slot_hour("snapshot_datetime") == hour for hour in slots],
+        *[slot_hour("snapshot_datetime") == hour for hour in SLOT_HOURS[1:]],
     ]
     fitted = fit_linear(training, features, F.col("level"), fallback=usual)
     return F.least(F.greatest(fitted, F.lit(0.0)), F.log(F.lit(2.0**62)))

@@ -20,7 +20,7 @@ from castmart.session import materialize
 
 _HASHES = 48
 _HASHES_PER_ORDER = 6
-_FOLLOWERS = 3
+_FOLLOWERS = 2
 # Sets up to this size travel with their rows as a list; larger ones are compared by a join.
 LISTED_SET_SIZE = 512
 

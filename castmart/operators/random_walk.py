@@ -11,13 +11,17 @@ GMRES), which needs less than half as many. Only a small matrix of dot products
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from castmart.functions import total
 from castmart.session import materialize
 
 STEPS_PER_PASS = 18
+_STEPS = [f"step_{number}" for number in range(STEPS_PER_PASS + 1)]
 
 
 def walk_shares(
@@ -30,12 +34,10 @@ def walk_shares(
     with probability ``damping``, and otherwise, or from a dead end, jumps to any node. The
     largest residual bounds the relative error of every share, and must fall to ``tolerance``.
     """
-    state = nodes.toDF("node").withColumns({"visits": F.lit(0.0), "step_0": F.lit(1.0)})
+    state = nodes.toDF("node").withColumns({"visits": F.lit(0.0), "residual": F.lit(1.0)})
     moves = materialize(_moves(state, edges.toDF("node", "target", "weight"), damping))
     while True:
-        for _ in range(STEPS_PER_PASS):
-            state = _one_more_step(state, moves)
-        state, worst, all_visits = _best_combination(materialize(state))
+        state, worst, all_visits = _best_combination(materialize(_run_of_steps(state, moves)))
         if worst <= tolerance:
             return state.select("node", (F.col("visits") / all_visits).alias("share"))
 
@@ -48,17 +50,24 @@ def _moves(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
     return edges.join(leaving, "node").select("node", "target", chance).unionByName(stays)
 
 
-def _steps(state: DataFrame) -> list[str]:
-    return [name for name in state.columns if name.startswith("step_")]
-
+def _run_of_steps(state: DataFrame, moves: DataFrame) -> DataFrame:
+    """The visits, the residual as ``step_0``, and as ``step_n`` that pushed along n edges.
 
-def _one_more_step(state: DataFrame, moves: DataFrame) -> DataFrame:
-    """Add a column with the last one pushed along the edges. ``step_0`` is the residual."""
-    steps = _steps(state)
-    kept = [f"sum({name}) FILTER (WHERE chance IS NULL) AS {name}" for name in ["visits", *steps]]
-    pushed = f"coalesce(sum(chance * {steps[-1]}), 0D) AS step_{len(steps)}"
-    arrivals = state.join(moves, "node").groupBy(F.col("target").alias("node"))
-    return arrivals.agg(*map(F.expr, [*kept, pushed]))
+    Each step moves all columns one to the left and adds a new last one. Every step thus has the
+    same shape, and Spark compiles its code once.
+    """
+    columns = ["visits", *_STEPS]
+    shifted = [
+        F.expr(f"sum({right}) FILTER (WHERE chance IS NULL) AS {left}")
+        for left, right in pairwise(columns)
+    ]
+    pushed = total(F.col("chance") * F.col(_STEPS[-1])).alias(_STEPS[-1])
+    padding = [F.lit(0.0)] * STEPS_PER_PASS
+    state = state.select("node", *padding, "visits", "residual").toDF("node", *columns)
+    for _ in range(STEPS_PER_PASS):
+        arrivals = state.join(moves, "node").groupBy(F.col("target").alias("node"))
+        state = arrivals.agg(*shifted, pushed)
+    return state
 
 
 def _best_combination(state: DataFrame) -> tuple[DataFrame, float, float]:
@@ -77,14 +86,13 @@ def _best_combination(state: DataFrame) -> tuple[DataFrame, float, float]:
     best = outcomes.index(min(outcomes))
     visits, residual = options[best]
     _, worst, all_visits = outcomes[best]
-    following = state.select("node", visits.alias("visits"), residual.alias("step_0"))
+    following = state.select("node", visits.alias("visits"), residual.alias("residual"))
     return following, worst or 0.0, all_visits or 1.0
 
 
 def _fitted_weights(state: DataFrame) -> np.ndarray:
     """Least squares: adding step i to the visits takes ``step i - step i+1`` off the residual."""
-    steps = _steps(state)
-    gains = [f"{this} - {following}" for this, following in zip(steps, steps[1:])]
+    gains = [f"{this} - {following}" for this, following in pairwise(_STEPS)]
     spread = state.selectExpr("*", f"posexplode(array({', '.join(gains)})) AS (number, gain)")
     products = [F.expr(f"sum(gain * ({other}))") for other in [*gains, "step_0"]]
     system = np.zeros((STEPS_PER_PASS, STEPS_PER_PASS + 1))

@@ -14,6 +14,12 @@ ROWS_PER_PIECE = 100_000
 MAX_HOT_KEYS = 100_000
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the planner puts ``rows`` within ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_piece: int) -> DataFrame:
     """The hashes (``_key``) of the most frequent keys and how many ``_pieces`` each needs."""
     counts = rows.groupBy(F.xxhash64(*keys).alias("_key")).count()
@@ -44,14 +50,16 @@ def salted_join(
 ) -> DataFrame:
     """The same rows as ``rows.join(other, keys, how)``, without a task per hot key.
 
-    The rows of each hot key, null included, are dealt into pieces by ``spread_by``, and only
-    those keys' rows of ``other`` are repeated once per piece. Spark still broadcasts ``other``
-    if it measures it to be small. Hot keys are counted on ``count_on`` if that is given; pass a
-    cheaper table with much the same keys, since the counts never affect the result. The key
-    columns must have the same types on both sides.
+    ``other`` is broadcast if it is within the session's broadcast limit. Otherwise the rows of
+    each hot key, null included, are dealt into pieces by ``spread_by``, and only those keys' rows
+    of ``other`` are repeated once per piece. Hot keys are counted on ``count_on`` if that is
+    given; pass a cheaper table with much the same keys, since the counts never affect the result.
+    The key columns must have the same types on both sides.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would expose the repeated rows of the other side")
+    if fits_broadcast(other):
+        return rows.join(F.broadcast(other), list(keys), how)
     hot = hot_keys(rows if count_on is None else count_on, keys, rows_per_piece)
     every_piece = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_pieces") - 1))
     left = with_pieces(rows, keys, hot).withColumn("_piece", piece_of(spread_by))

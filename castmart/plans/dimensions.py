@@ -4,24 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
 
 from castmart.functions import differs
 from castmart.operators.upsert import last_known_values, mark_stale, old_and_new, upserted_value
+from castmart.plans.load import Dimension
 from castmart.plans.transform import dimension_updates
-from castmart.schemas import TEXT, schema
 from castmart.sources.tables import VersionedTable
 from castmart.sources.warehouse import Warehouse
 
-NAME_HISTORY = schema(
-    user_id=TEXT,
-    version=IntegerType(),
-    user_login=TEXT,
-    user_name=TEXT,
-    valid_from=TEXT,
-    valid_to=TEXT,
-)
-
 
 def preview_game_changes(games_dim: DataFrame, daily_games: DataFrame) -> DataFrame:
     """Old and new values of every game if ``daily_games`` were upserted; nothing is written.
@@ -59,23 +49,24 @@ def with_ignored_days(
     return joined.select(*after.columns, F.coalesce("count", F.lit(0)).alias("ignored_days"))
 
 
-def name_history(daily_streamers: DataFrame) -> DataFrame:
-    """Each streamer's numbered versions of login and display name, with their days of validity.
+def history(daily: DataFrame, key: str) -> DataFrame:
+    """Each key's numbered versions in a daily table, with the days from and to which they held.
 
-    As in the dimension, a null never replaces a known value. A streamer has one row per day, so
-    the windows are as long as the calendar at most.
+    As in the dimension, a null never replaces a known value. A key has one row per day, so the
+    windows are as long as the calendar at most. Null keys are left out.
     """
-    by_day = Window.partitionBy("user_id").orderBy("valid_from")
+    values = [name for name in daily.columns if name not in (key, "snapshot_date")]
+    by_day = Window.partitionBy(key).orderBy("valid_from")
     so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    known = [F.last(name, True).over(so_far).alias(name) for name in ("user_login", "user_name")]
+    known = [F.last(name, ignorenulls=True).over(so_far).alias(name) for name in values]
     states = (
-        daily_streamers.where(F.col("user_id").isNotNull())
+        daily.where(F.col(key).isNotNull())
         .withColumnRenamed("snapshot_date", "valid_from")
         .withColumn("state", F.struct(*known))
     )
     changes = states.withColumn("changed", differs("state", F.lag("state").over(by_day)))
     return changes.where("changed").select(
-        "user_id",
+        key,
         F.row_number().over(by_day).alias("version"),
         "state.*",
         "valid_from",
@@ -83,11 +74,12 @@ def name_history(daily_streamers: DataFrame) -> DataFrame:
     )
 
 
-def write_name_history(warehouse: Warehouse, daily_streamers: DataFrame | None = None) -> DataFrame:
-    """Store the history, by default that of the whole daily layer, and return it as stored."""
-    if daily_streamers is None:
-        daily_streamers = warehouse.daily_streamers.read()
-    path = warehouse.derived_path("streamer_name_history")
-    table = VersionedTable(warehouse.spark, path, NAME_HISTORY)
-    table.replace(name_history(daily_streamers))
+def write_history(
+    warehouse: Warehouse, dimension: Dimension, daily: DataFrame | None = None
+) -> DataFrame:
+    """Store the history of ``daily``, by default the whole daily table, and return it as stored."""
+    versions = history(warehouse.read(dimension.daily) if daily is None else daily, dimension.key)
+    path = warehouse.derived_path(f"{dimension.table}_history")
+    table = VersionedTable(warehouse.spark, path, versions.schema)
+    table.replace(versions)
     return table.read()

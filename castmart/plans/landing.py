@@ -13,9 +13,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from castmart.functions.times import file_stamp, stamp_day, time_literal, to_stamp
+from castmart.functions.times import file_stamp, naive_utc, stamp_day, time_literal, to_stamp
 from castmart.operators.ranking import first_per_key
-from castmart.session import side_by_side
+from castmart.session import materialize, side_by_side
 from castmart.sources.flat_files import read_flat_files
 from castmart.sources.tables import Days, DayTable
 from castmart.sources.warehouse import Warehouse
@@ -24,11 +24,19 @@ _ADDED_BY_LANDING = ("snapshot_datetime", "file_name", "landed_at", "process_dat
 
 
 def stamped_runs(runs: DataFrame) -> DataFrame:
-    """The finished runs with their stamp; of runs that share a stamp, only the last."""
-    finished = runs.where(F.col("finished_at").isNotNull()).select(
+    """The finished runs with their stamp: the time they finished, cut to whole seconds."""
+    return runs.where(F.col("finished_at").isNotNull()).select(
         "run_id", "finished_at", to_stamp("finished_at").alias("snapshot_datetime")
     )
-    return first_per_key(finished, ["snapshot_datetime"], [F.desc("finished_at"), F.desc("run_id")])
+
+
+def stamped_rows(extract: DataFrame, stamps: DataFrame, sample_one_in: int | None) -> DataFrame:
+    """The rows of the stamped runs, each with its run's stamp; all of them, or a sample."""
+    if taken := [name for name in _ADDED_BY_LANDING if name in extract.columns]:
+        raise ValueError(f"landing would overwrite these columns: {', '.join(taken)}")
+    if sample_one_in is not None:
+        extract = sample_streamers(extract, sample_one_in)
+    return extract.join(stamps, "run_id")
 
 
 def sample_streamers(streams: DataFrame, one_in: int) -> DataFrame:
@@ -51,18 +59,21 @@ def land_runs(
 ) -> None:
     """Land the rows of every finished run. ``games`` and ``streams`` name theirs by ``run_id``.
 
-    ``sample_one_in`` lands only a sample of the streamers, for development. ``landed_at`` is
-    recorded as the moment the rows became readable; without it that is the end of their run.
+    Of runs that share a stamp, only the last lands. ``sample_one_in`` lands only a sample of the
+    streamers, for development. ``landed_at`` is recorded as the moment the rows became readable;
+    without it that is the end of their run.
     """
-    if sample_one_in is not None and streams is not None:
-        streams = sample_streamers(streams, sample_one_in)
+    last_first = [F.desc("finished_at"), F.desc("run_id")]
+    landing = first_per_key(stamped_runs(runs), ["snapshot_datetime"], last_first)
     readable = F.col("finished_at") if landed_at is None else time_literal(landed_at)
-    stamps = stamped_runs(runs).select("run_id", "snapshot_datetime", readable.alias("landed_at"))
+    # Computed once, so that both entities are sure to get the same stamps.
+    stamps = materialize(landing.select("run_id", "snapshot_datetime", readable.alias("landed_at")))
 
     writes = []
-    for entity, extract in (("games", games), ("streams", streams)):
+    for entity, extract, one_in in (("games", games, None), ("streams", streams, sample_one_in)):
         if extract is not None:
-            table, rows = warehouse.table(f"raw_{entity}"), _as_raw(entity, extract, stamps)
+            table = warehouse.table(f"raw_{entity}")
+            rows = _filed(entity, stamped_rows(extract, stamps, one_in))
             _refuse_half_replaced_snapshots(table, rows, stamps)
             writes.append(partial(table.replace_days, rows))
     side_by_side(warehouse.spark, *writes)
@@ -79,8 +90,8 @@ def land_snapshot(
 
     A table without an ``arrival`` column is numbered in the order in which Spark reads it.
     """
-    moment = time_literal(finished_at or datetime.now(UTC))
-    run_id = F.regexp_replace(to_stamp(moment), r"\D", "").cast("long")
+    finished_at = naive_utc(finished_at or datetime.now(UTC))
+    run_id, moment = F.lit(int(f"{finished_at:%Y%m%d%H%M%S}")), time_literal(finished_at)
     run = warehouse.spark.range(1).select(run_id.alias("run_id"), moment.alias("finished_at"))
 
     def of_this_run(rows: DataFrame) -> DataFrame:
@@ -100,11 +111,9 @@ def import_flat_files(
     table.replace_days(rows.withColumn("snapshot", file_stamp("file_name")), by_day=True)
 
 
-def _as_raw(entity: str, extract: DataFrame, stamps: DataFrame) -> DataFrame:
-    if taken := [name for name in _ADDED_BY_LANDING if name in extract.columns]:
-        raise ValueError(f"landing would overwrite these {entity} columns: {', '.join(taken)}")
+def _filed(entity: str, rows: DataFrame) -> DataFrame:
     stamp = F.col("snapshot_datetime")
-    return extract.join(stamps, "run_id").withColumns(
+    return rows.withColumns(
         {
             "file_name": F.concat(F.lit(f"{entity}_"), stamp, F.lit(".parquet")),
             "process_date": stamp_day(stamp),

@@ -31,20 +31,17 @@ from castmart.plans import (
     transform,
 )
 from castmart.plans.days import Bound, shift_day
-from castmart.schemas import NUMBER
 from castmart.session import scratch_folder, side_by_side
-from castmart.sources.dataset import read_table, read_tables, working_copy
+from castmart.sources.dataset import EXTRACT_TABLES, read_table, read_tables, working_copy
 from castmart.sources.warehouse import RAW_TABLES, STAR_TABLES, Warehouse
 
 log = logging.getLogger(__name__)
 
-_EXTRACT = ("extract_runs", "extract_games", "extract_streams")
-
 
 def land_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stamp each finished extractor run and land its games and streams in the raw layer."""
     warehouse = working_copy(spark, data_dir)
-    landing.land_runs(warehouse, *read_tables(spark, data_dir, *_EXTRACT))
+    landing.land_runs(warehouse, *read_tables(spark, data_dir, *EXTRACT_TABLES))
 
     def landed(entity: str, label: str, viewers: Column) -> DataFrame:
         return warehouse.read(f"raw_{entity}").select(
@@ -59,12 +56,9 @@ def land_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_ingest(spark: SparkSession, data_dir: str, one_in: int = 10) -> DataFrame:
-    """Land a repeatable sample of whole streamers for development."""
-    warehouse = working_copy(spark, data_dir)
+    """Show the repeatable sample of whole streamers that landing takes for development."""
     extract_runs, streams = read_tables(spark, data_dir, "extract_runs", "extract_streams")
-    landing.land_runs(warehouse, extract_runs, None, streams, sample_one_in=one_in)
-    landed = warehouse.raw_streams.with_columns(run_id=NUMBER).read()
-    return landed.select(
+    return landing.stamped_rows(streams, landing.stamped_runs(extract_runs), one_in).select(
         "arrival", "run_id", "id", "user_id", "game_id", "viewer_count", "snapshot_datetime"
     )
 
@@ -149,7 +143,7 @@ def backfill_date_range(
 def extract_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take extractor output to a new star schema and read the facts with their dimensions."""
     warehouse = working_copy(spark, data_dir)
-    extract = read_tables(spark, data_dir, *_EXTRACT)
+    extract = read_tables(spark, data_dir, *EXTRACT_TABLES)
     side_by_side(spark, warehouse.create, partial(landing.land_runs, warehouse, *extract))
     runs.load_days(warehouse)
     games, streamers, facts = map(warehouse.read, STAR_TABLES)
@@ -201,7 +195,15 @@ def streamer_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_table(spark, data_dir, "raw_streams")
     kept = transform.kept_streams(transform.on_days(raw, checks.check_streams(raw).accepted))
     warehouse = working_copy(spark, data_dir)
-    return dimensions.write_name_history(warehouse, transform.daily_streamers(kept))
+    return dimensions.write_history(warehouse, load.STREAMERS, transform.daily_streamers(kept))
+
+
+def game_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the history of game names and cover pictures that the dimension forgets."""
+    raw = read_table(spark, data_dir, "raw_games")
+    aligned = transform.on_days(raw, checks.check_games(raw).accepted)
+    warehouse = working_copy(spark, data_dir)
+    return dimensions.write_history(warehouse, load.GAMES, transform.daily_games(aligned))
 
 
 def merge_missing_facts(spark: SparkSession, data_dir: str) -> DataFrame:

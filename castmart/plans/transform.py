@@ -32,6 +32,11 @@ def newest_first() -> list[Column]:
     return [F.desc_nulls_last("snapshot_datetime"), F.col("arrival")]
 
 
+def recency() -> Column:
+    """``newest_first`` as one value that is greatest for the winner, for use in ``max_by``."""
+    return F.struct("snapshot_datetime", F.bitwise_not("arrival"))
+
+
 def kept_games(raw_games: DataFrame) -> DataFrame:
     """Each game's latest whole row of each day, nulls included."""
     return first_per_key(raw_games, ["process_date", "id"], newest_first())

@@ -1,4 +1,4 @@
-"""Audits of the raw files as deliveries: misfiled rows, missing snapshots and late files."""
+"""Audits of the raw files as deliveries: misfiled rows and missing, short or late files."""
 
 from __future__ import annotations
 
@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from castmart.functions import total
 from castmart.functions.times import (
-    SNAPSHOT_HOURS,
+    SLOT_HOURS,
+    WEEK_DAYS,
     day_text,
     file_stamp,
     load_time,
@@ -17,6 +18,8 @@ from castmart.functions.times import (
     stamp_day,
 )
 from castmart.operators.calendar import each_date
+from castmart.plans.transform import on_days, recency
+from castmart.session import materialize, side_by_side
 
 ENTITIES = ("games", "streams")
 
@@ -49,8 +52,8 @@ def missing_snapshots(raw_games: DataFrame, raw_streams: DataFrame) -> DataFrame
     After the first aggregation there is one row per file, so all the rest is small.
     """
     named = ["process_date", "file_name"]
-    files = _of_both(raw_games.select(named), raw_streams.select(named))
-    files = files.groupBy("entity", *named).count().withColumn("stamp", file_stamp("file_name"))
+    files = _of_both(raw_games.groupBy(*named).count(), raw_streams.groupBy(*named).count())
+    files = materialize(files.withColumn("stamp", file_stamp("file_name")))
     twins = Window.partitionBy("stamp")
     days = (
         files.withColumn("unpaired", F.min("entity").over(twins) == F.max("entity").over(twins))
@@ -66,7 +69,7 @@ def missing_snapshots(raw_games: DataFrame, raw_streams: DataFrame) -> DataFrame
     calendar = files.select(span.alias("date")).select(
         F.explode(F.lit(list(ENTITIES))).alias("entity"), day_text("date").alias("process_date")
     )
-    all_slots = F.lit([f"{hour:02d}" for hour in range(0, 24, SNAPSHOT_HOURS)])
+    all_slots = F.lit([f"{hour:02d}" for hour in SLOT_HOURS])
     skipped = F.coalesce(F.array_except(all_slots, "slots"), all_slots)
     return calendar.join(days, ["entity", "process_date"], "left").select(
         "entity",
@@ -77,20 +80,48 @@ def missing_snapshots(raw_games: DataFrame, raw_streams: DataFrame) -> DataFrame
     )
 
 
+def truncated_snapshots(
+    raw_games: DataFrame, raw_streams: DataFrame, min_share: float = 0.5, min_history: int = 3
+) -> DataFrame:
+    """Each file's distinct ids against the median of its time slot in the seven days before.
+
+    An extractor that stops paging early lands a well-formed file that passes every other check.
+    ``truncated`` marks files below ``min_share`` of the usual, where ``min_history`` files exist
+    to compare with.
+    """
+    named = ["process_date", "file_name"]
+    ids = F.count_distinct("id").alias("ids")
+    files = _of_both(raw_games.groupBy(*named).agg(ids), raw_streams.groupBy(*named).agg(ids))
+    week_before = (
+        Window.partitionBy("entity", slot_hour(parse_stamp(file_stamp("file_name"))))
+        .orderBy(F.unix_date(parse_day("process_date")))
+        .rangeBetween(-WEEK_DAYS, -1)
+    )
+    has_history = F.count("*").over(week_before) >= min_history
+    usual = F.when(has_history, F.percentile("ids", 0.5).over(week_before))
+    return (
+        files.withColumn("usual_ids", usual)
+        .withColumn("share_of_usual", F.try_divide("ids", "usual_ids"))
+        .withColumn("truncated", F.coalesce(F.col("share_of_usual") < min_share, F.lit(False)))
+    )
+
+
 def late_file_impact(raw_games: DataFrame, raw_streams: DataFrame) -> DataFrame:
     """Per entity and day, what landed after the scheduled load and what a backfill would change.
 
     A late row that wins is *added* if the load saw nothing of its key, and *replaced* otherwise.
     """
-    return _of_both(
-        _late_rows_per_day(raw_games, ["id"]),
-        _late_rows_per_day(raw_streams, ["id", "snapshot_datetime"]),
+    games, streams = side_by_side(
+        raw_games.sparkSession,
+        lambda: _late_rows_per_day(raw_games, ["id"]),
+        lambda: _late_rows_per_day(raw_streams, ["id", "snapshot_datetime"]),
     )
+    return _of_both(games, streams)
 
 
 def _late_rows_per_day(raw: DataFrame, key: list[str]) -> DataFrame:
     late = F.col("landed_at") >= load_time("process_date")
-    days = (
+    days = materialize(
         raw.groupBy("process_date", "file_name", "landed_at")
         .count()
         .groupBy("process_date")
@@ -101,12 +132,11 @@ def _late_rows_per_day(raw: DataFrame, key: list[str]) -> DataFrame:
     )
     # Only days that have late files need their rows compared; the list follows the calendar.
     affected = [row.process_date for row in days.where(F.col("late_files") > 0).collect()]
-    strength = F.struct("snapshot_datetime", F.bitwise_not("arrival"))
     winners = (
-        raw.where(F.col("process_date").isin(affected))
+        on_days(raw, affected)
         .withColumn("late", late)
         .groupBy(*key, "process_date")
-        .agg(F.max_by("late", strength).alias("late_wins"), F.bool_and("late").alias("all_late"))
+        .agg(F.max_by("late", recency()).alias("late_wins"), F.bool_and("late").alias("all_late"))
         .where("late_wins")
         .groupBy("process_date")
         .agg(F.count_if("all_late").alias("added"), F.count("*").alias("changed"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from castmart.quality import contents, deliveries, quarantine, reconcile
+from castmart.quality import contents, deliveries, losses, quarantine, reconcile
 from castmart.session import scratch_folder
 from castmart.sources.dataset import read_table, read_tables
 from castmart.sources.warehouse import RAW_TABLES
@@ -20,6 +20,11 @@ def find_missing_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.missing_snapshots(*read_tables(spark, data_dir, *RAW_TABLES))
 
 
+def find_truncated_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the files that list far fewer ids than their time slot usually does."""
+    return deliveries.truncated_snapshots(*read_tables(spark, data_dir, *RAW_TABLES))
+
+
 def late_file_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the days with files that missed their load, and what a backfill would change."""
     return deliveries.late_file_impact(*read_tables(spark, data_dir, *RAW_TABLES))
@@ -44,6 +49,16 @@ def quarantine_bad_stream_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def audit_start_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each day's forms of start time, and how many the load shifts by dropping a zone."""
+    return losses.start_time_forms(read_table(spark, data_dir, "raw_streams"))
+
+
+def find_hidden_dimension_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the names and pictures that never reach a dimension because their day ends in null."""
+    return losses.hidden_values(*read_tables(spark, data_dir, *RAW_TABLES))
+
+
 def reconcile_raw_with_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the raw layer with the fact table, snapshot by snapshot."""
     return reconcile.reconcile(*read_tables(spark, data_dir, "raw_streams", "streams_fct"))

@@ -11,6 +11,8 @@ from castmart.session import scratch_folder, side_by_side
 from castmart.sources import folders
 from castmart.sources.warehouse import RAW_TABLES, STAR_TABLES, Warehouse
 
+EXTRACT_TABLES = ("extract_runs", "extract_games", "extract_streams")
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table under its declared schema.

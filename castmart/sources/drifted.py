@@ -60,10 +60,15 @@ def _group_by_shape(
 
     def shape_of(uri: str) -> str:
         found = {field.name: field.type for field in pq.read_schema(uri.replace("s3a:", "s3:", 1))}
-        untyped = (pa.null(), pa.list_(pa.null()))
-        typed = [name for name in names if found.get(name, pa.null()) not in untyped]
-        kinds = [from_arrow_type(found[name], prefer_timestamp_ntz=True) for name in typed]
-        return StructType([StructField(*column) for column in zip(typed, kinds)]).json()
+        shape = StructType()
+        for name in names:
+            kind = found.get(name, pa.null())
+            if kind == pa.list_(pa.null()):
+                # Lists that are all empty. Parquet stores their missing elements as integers.
+                kind = pa.list_(pa.int32())
+            if kind != pa.null():
+                shape.add(name, from_arrow_type(kind, prefer_timestamp_ntz=True))
+        return shape.json()
 
     def read_footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -82,9 +87,10 @@ def _as_path(uri: str) -> str:
 
 
 def _aligned(field: StructField, stored: StructType) -> Column:
+    wants_list = isinstance(field.dataType, ArrayType)
     if field.name not in stored.names:
         value = F.lit(None)
-    elif isinstance(field.dataType, ArrayType) == isinstance(stored[field.name].dataType, ArrayType):
+    elif wants_list == isinstance(stored[field.name].dataType, ArrayType):
         value = F.col(field.name)
     else:
         complaint = f"column {field.name} holds values that are not {field.dataType.simpleString()}"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -9,7 +11,9 @@ from pyspark.sql.types import StructType
 from castmart import schemas
 from castmart.functions.times import epoch_seconds, file_stamp, parse_stamp, stamp_day, utc_time
 from castmart.sources.drifted import list_files, read_aligned
-from castmart.sources.tables import Days
+from castmart.sources.tables import Days, no_rows
+
+log = logging.getLogger(__name__)
 
 _STAMP_GLOB = "[0-9]" * 8 + "_T" + "[0-9]" * 6 + "Z"
 _FROM_THE_FILE = ("arrival", "file_name", "landed_at", "process_date")
@@ -33,10 +37,12 @@ def read_flat_files(
         files = [uri for uri in files if _day_of(uri) in wanted]
         if missing := sorted(wanted - set(map(_day_of, files))):
             raise FileNotFoundError(f"{folder} has no {entity} file for {', '.join(missing)}")
-    if not files:
-        raise FileNotFoundError(f"{folder} has no {entity} files")
 
     raw_schema = schemas.BY_TABLE[f"raw_{entity}"]
+    if not files:
+        log.warning("%s has no %s files", folder, entity)
+        return no_rows(spark, raw_schema).withColumn("row_position", F.col("arrival"))
+
     in_file = StructType([field for field in raw_schema if field.name not in _FROM_THE_FILE])
     about_the_file = [
         F.col("_metadata.file_name").alias("file_name"),

@@ -30,7 +30,7 @@ def regrouped(rows: DataFrame, *partitions: str) -> DataFrame:
     """``rows`` in evenly sized tasks of few partitions each, ready for a partitioned write.
 
     That avoids both one task per day and one file per task and day. It takes adaptive execution
-    to split a large day, so without it, as inside a stateful stream, rows stay where they are.
+    to split a large day, so without that the rows stay where they are.
     """
     adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true"
     return rows.hint("rebalance", *partitions) if adaptive else rows
@@ -38,8 +38,9 @@ def regrouped(rows: DataFrame, *partitions: str) -> DataFrame:
 
 def _as_declared(rows: DataFrame, schema: StructType) -> DataFrame:
     """Cast the columns that ``schema`` knows, so that no file is written with a drifted type."""
-    declared = [field for field in schema if field.name in rows.columns]
-    return rows.withColumns({f.name: F.col(f.name).cast(f.dataType) for f in declared})
+    found = {field.name: field.dataType for field in rows.schema}
+    drifted = [field for field in schema if found.get(field.name, field.dataType) != field.dataType]
+    return rows.withColumns({f.name: F.col(f.name).cast(f.dataType) for f in drifted})
 
 
 @dataclass(frozen=True)

@@ -9,12 +9,14 @@ from __future__ import annotations
 
 import logging
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 from pyspark.sql.types import StructType
 
 from castmart.functions.times import HOUR, instant, parse_stamp, time_literal
@@ -42,12 +44,27 @@ def first_landed(*columns: str) -> Column:
 
 @dataclass(frozen=True)
 class FeedReport:
-    """What one run of a job did, and how many keys it still holds in state."""
+    """What one run of a job did, and how many keys it still holds in state.
+
+    ``too_late`` counts the rows beyond the allowance. ``behind_the_clock`` is 0 unless files were
+    delivered out of landing order, or after the clock was advanced past them.
+    """
 
     batches: int
     too_late: int
+    behind_the_clock: int
     keys_in_state: int
 
+    @classmethod
+    def of(cls, batches: Sequence[StreamingQueryProgress]) -> FeedReport:
+        """The sum of a run's progress reports, which come in batch order."""
+        return cls(
+            len(batches),
+            sum(row.too_late for each in batches for row in each.observedMetrics.values()),
+            sum(op.numRowsDroppedByWatermark for each in batches for op in each.stateOperators),
+            sum(op.numRowsTotal for last in batches[-1:] for op in last.stateOperators),
+        )
+
 
 class FeedJob(ABC):
     """A streaming query over a warehouse's raw layer, with its own checkpoint and output.
@@ -59,14 +76,15 @@ class FeedJob(ABC):
     name: str
     output_mode = "append"
 
-    def __init__(
-        self, warehouse: Warehouse, max_files: int | None = None, partitions: int | None = None
-    ):
-        """``max_files`` limits a batch. ``partitions`` is fixed for the state by the first run."""
+    def __init__(self, warehouse: Warehouse, partitions: int | None = None):
+        """The first run fixes the ``partitions`` of the state.
+
+        They default to ``spark.sql.shuffle.partitions`` if that is set, or else to one per core.
+        """
         self.warehouse = warehouse
         self.spark = warehouse.spark
-        self.max_files = max_files
-        self.partitions = partitions
+        configured = self.spark.conf.get("spark.sql.shuffle.partitions", None)
+        self.partitions = partitions or configured or self.spark.sparkContext.defaultParallelism
         self.state = warehouse.state_path(self.name)
         self.output = warehouse.derived_path(self.name)
 
@@ -82,17 +100,24 @@ class FeedJob(ABC):
     def result(self) -> DataFrame:
         """Everything published so far."""
 
-    def start(self, **trigger: object) -> StreamingQuery:
-        """Start or resume the query, for example with ``processingTime="5 minutes"``."""
+    def start(self, flush: bool = True, **trigger: object) -> StreamingQuery:
+        """Start or resume the query, for example with ``processingTime="5 minutes"``.
+
+        With ``flush``, an extra batch publishes and evicts what the watermark has released as
+        soon as it moves. Without it that work waits for the next files.
+        """
         writer = self.plan().writeStream.outputMode(self.output_mode).foreachBatch(self.on_batch)
         writer = writer.option("checkpointLocation", f"{self.state}/checkpoint")
-        sizing = {"spark.sql.shuffle.partitions": str(self.partitions)} if self.partitions else {}
-        with settings(self.spark, sizing):
+        chosen = {
+            "spark.sql.shuffle.partitions": str(self.partitions),
+            "spark.sql.streaming.noDataMicroBatches.enabled": str(flush),
+        }
+        with settings(self.spark, chosen):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def run_available(self) -> FeedReport:
+    def run_available(self, flush: bool = True) -> FeedReport:
         """Resume, process the files that have landed since the last run, and stop."""
-        query, batches = self.start(availableNow=True), {}
+        query, batches = self.start(flush, availableNow=True), {}
         try:
             ended = False
             while not ended:
@@ -100,10 +125,9 @@ class FeedJob(ABC):
                 batches |= {progress.batchId: progress for progress in query.recentProgress}
         finally:
             query.stop()
-        late = [row.too_late for each in batches.values() for row in each.observedMetrics.values()]
-        held = batches[max(batches)].stateOperators if batches else []
-        report = FeedReport(len(batches), sum(late), sum(state.numRowsTotal for state in held))
-        log.log(logging.WARNING if report.too_late else logging.INFO, "%s: %s", self.name, report)
+        report = FeedReport.of(list(batches.values()))
+        lost_rows = report.too_late or report.behind_the_clock
+        log.log(logging.WARNING if lost_rows else logging.INFO, "%s: %s", self.name, report)
         return report
 
     def advance_clock(self, to: datetime = END_OF_TIME) -> None:
@@ -115,20 +139,23 @@ class FeedJob(ABC):
         tick.write.mode("append").parquet(f"{self.state}/clock")
 
     def on_batch(self, batch: DataFrame, number: int) -> None:
-        """Run the stateful part of the query once, however often ``publish`` reads its rows."""
+        """Run the stateful part of the query once, however often ``publish`` reads its rows.
+
+        Spark turns adaptive execution off for a stateful query. What follows is batch work, which
+        gets it back for even tasks and files.
+        """
+        adaptive = "spark.sql.adaptive.enabled"
         batch.persist()
         try:
             if batch.count():
-                self.publish(batch, number)
+                with settings(batch.sparkSession, {adaptive: self.spark.conf.get(adaptive)}):
+                    self.publish(batch, number)
         finally:
             batch.unpersist()
 
     def feed(self, raw: DayTable) -> DataFrame:
         """A raw table as a stream of its new files."""
-        reader = self.spark.readStream.schema(raw.schema)
-        if self.max_files:
-            reader = reader.option("maxFilesPerTrigger", self.max_files)
-        return reader.parquet(raw.path).select(*raw.schema.names)
+        return self.spark.readStream.schema(raw.schema).parquet(raw.path).select(*raw.schema.names)
 
     def timely(
         self,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from castmart.functions.times import DAY, HOUR, SNAPSHOT_HOURS, day_text, slot_hour, utc_time
+from castmart.functions.times import SLOT_HOURS, day_text, slot_hour, utc_time
 from castmart.plans.days import shift_day
 from castmart.plans.facts import viewer_hours
 from castmart.schemas import NUMBER, TEXT, TIME, schema
@@ -111,7 +111,7 @@ class GameWindows(FeedJob):
 
 
 def _windows_of(slots: DataFrame) -> DataFrame:
-    hours_in = F.explode(F.lit(list(range(0, DAY // HOUR, SNAPSHOT_HOURS))))
+    hours_in = F.explode(F.lit(SLOT_HOURS))
     start = F.col("slot_start") - F.make_dt_interval(hours="hours_in")
     return (
         slots.withColumn("hours_in", hours_in)

@@ -13,7 +13,9 @@ from castmart.session import side_by_side
 from castmart.streaming.job import FeedJob, FeedReport
 
 
-def replay(job: FeedJob, recorded: Mapping[str, DataFrame], deliveries: int = 3) -> list[FeedReport]:
+def replay(
+    job: FeedJob, recorded: Mapping[str, DataFrame], deliveries: int = 3
+) -> list[FeedReport]:
     """Feed raw tables, given by name, to a job whose warehouse has an empty raw layer.
 
     The rows are copied in unchanged and in landing order, in ``deliveries`` equal spans of time.
@@ -34,7 +36,8 @@ def replay(job: FeedJob, recorded: Mapping[str, DataFrame], deliveries: int = 3)
     reports = []
     for number in range(deliveries):
         side_by_side(job.spark, *[partial(deliver, name, number) for name in recorded])
-        if number == deliveries - 1:
+        is_last = number == deliveries - 1
+        if is_last:
             job.advance_clock()
-        reports.append(job.run_available())
+        reports.append(job.run_available(flush=is_last))
     return reports

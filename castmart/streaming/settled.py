@@ -16,7 +16,7 @@ from castmart.operators.skew import salted_join
 from castmart.plans.checks import judge_alignment, stamp_days
 from castmart.plans.days import shift_day
 from castmart.plans.facts import along_broadcast
-from castmart.plans.transform import on_days
+from castmart.plans.transform import on_days, recency
 from castmart.schemas import FLAG, NUMBER, TEXT, TIME, schema
 from castmart.sources.tables import DayTable
 from castmart.streaming.job import FeedJob, first_landed
@@ -40,7 +40,7 @@ class DailyGamesClose(FeedJob):
             in_time=F.col("landed_at") < load_time("process_date"),
         )
         row = F.struct("process_date", "name", "box_art_url", "snapshot_datetime")
-        latest = F.max_by(row, F.struct("snapshot_datetime", F.bitwise_not("arrival")))
+        latest = F.max_by(row, recency())
         return timely.groupBy("id", "event_time").agg(latest.alias("row")).select("id", "row.*")
 
     def publish(self, batch: DataFrame, number: int) -> None:

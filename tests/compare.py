@@ -5,12 +5,14 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from castmart import schemas
+from castmart.sources.warehouse import STAR_TABLES, Warehouse
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
@@ -24,6 +26,17 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+def fact_rows(data_dir: str, condition: str = "true") -> list[SimpleNamespace]:
+    """The distinct rows of a folder's fact table, for brute-force checks."""
+    rows = run_sql(f"SELECT DISTINCT * FROM streams_fct WHERE {condition}", data_dir)
+    return [SimpleNamespace(**row) for row in rows.to_pylist()]
+
+
+def observed_rows(data_dir: str, condition: str = "true") -> list[SimpleNamespace]:
+    """``fact_rows`` that belong to a known broadcast."""
+    return fact_rows(data_dir, f"stream_id IS NOT NULL AND {condition}")
+
+
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
     """Same columns, same types and the same rows, repeats included."""
     actual, expected = result.toArrow(), run_sql(statement, data_dir)
@@ -31,6 +44,12 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     assert_same_rows(_tuples(actual), _tuples(expected))
 
 
+def assert_same_star(actual: Warehouse, expected: Warehouse) -> None:
+    """Two warehouses hold the same three star tables."""
+    for name in STAR_TABLES:
+        assert_same_rows(actual.read(name).collect(), expected.read(name).collect())
+
+
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     """Equal as multisets, allowing for floating-point noise."""
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))

@@ -42,3 +42,17 @@ def hostile_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     folder = tmp_path_factory.mktemp("hostile")
     made_up.write_tables(folder, made_up.hostile_tables(seed=1))
     return str(folder)
+
+
+@pytest.fixture(scope="session")
+def unbroadcast(spark: SparkSession) -> SparkSession:
+    """A session that finds every table too large to broadcast, as it would be on a cluster."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+@pytest.fixture(params=["sample", "hostile"])
+def any_dir(request: pytest.FixtureRequest, data_root: Path, hostile_dir: str) -> str:
+    """The sample tables and the hostile ones in turn."""
+    return hostile_dir if request.param == "hostile" else str(data_root / "sf0.01")
