@@ -21,6 +21,7 @@ from castmart.sources.dataset import EXTRACT_TABLES, read_tables
 from castmart.sources.warehouse import Warehouse
 from castmart.streaming.incremental import IncrementalLoad
 from castmart.streaming.live import GameWindows, SnapshotDedupe
+from castmart.streaming.replay import replay
 from castmart.streaming.sessions import StreamerSessions
 from castmart.streaming.settled import BroadcastChanges, DailyGamesClose, MatchGames
 
@@ -97,6 +98,8 @@ def summarize(args: Args) -> int:
 def stream(args: Args) -> None:
     """Run a streaming job over the files that have landed since its last run, or keep it going."""
     job = _STREAMS[args.job](_warehouse(args))
+    if args.replay:
+        replay(job, args.replay, args.deliveries, end_feed=False)
     if args.advance_clock:
         job.advance_clock(args.advance_clock)
     if args.every:
@@ -163,6 +166,8 @@ def _parser() -> argparse.ArgumentParser:
     option = command(stream)
     option("job", choices=_STREAMS)
     option("--every", help='keep running with this trigger, such as "5 minutes"')
+    option("--replay", metavar="FOLDER", help="first fill the empty raw layer from these tables")
+    option("--deliveries", type=int, default=3, help="number of batches of the replay")
     option("--advance-clock", help="declare that nothing more will land before then", **time)
     option = command(query, on_warehouse=False)
     option("name", choices=named_queries(), metavar="name")

@@ -39,11 +39,16 @@ def fit_linear(
 def fit_logistic(
     training: DataFrame, features: Sequence[Column], label: Column, fallback: Column
 ) -> Column:
-    """The probability that ``label`` is true; ``fallback`` if it cannot be learned."""
+    """The probability that ``label`` is true; ``fallback`` if it cannot be learned.
+
+    Equal examples are merged into one with a weight. Features of few values then leave the solver
+    a small table, in a fixed order, however many rows there are.
+    """
     examples = _examples(training, features, label)
     if not can_learn_from(examples):
         return fallback
-    model = LogisticRegression(regParam=0.01).fit(examples)
+    merged = examples.groupBy("features", "label").count().orderBy("features", "label")
+    model = LogisticRegression(regParam=0.01, weightCol="count").fit(merged)
     return 1 / (1 + F.exp(-_weighted(features, model.coefficients, model.intercept)))
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -12,6 +11,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from castmart.sources import folders
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Results never depend on these. They keep tasks even and streaming state off the heap.
@@ -33,23 +34,23 @@ def build_session(name: str = "castmart", extra: Mapping[str, str] | None = None
     return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that ``spark.checkpoint.dir`` names, which every executor can reach.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may do without one; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get(CHECKPOINT_SETTING, None)
-        if shared is None and not context.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="castmart-"))
+    if named := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
+        return named
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="castmart-"))
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """The path of a new, unused folder in the shared scratch space."""
-    return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder. What is written there lasts until the JVM ends."""
+    return f"{folders.make_temporary(spark, shared_folder(spark))}/{label}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

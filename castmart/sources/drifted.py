@@ -14,7 +14,6 @@ from collections.abc import Iterator, Sequence
 from functools import reduce
 from urllib.parse import unquote
 
-import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -56,7 +55,10 @@ def read_aligned(
 def _group_by_shape(
     spark: SparkSession, files: Sequence[str], names: Sequence[str]
 ) -> dict[str, list[str]]:
-    """Files by the types they give the named columns. Executors read the footers in parallel."""
+    """Files by the types they give the named columns.
+
+    Executors read the footers in parallel with pyarrow, which must be able to reach the files.
+    """
 
     def shape_of(uri: str) -> str:
         found = {field.name: field.type for field in pq.read_schema(uri.replace("s3a:", "s3:", 1))}
@@ -70,13 +72,14 @@ def _group_by_shape(
                 shape.add(name, from_arrow_type(kind, prefer_timestamp_ntz=True))
         return shape.json()
 
-    def read_footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.assign(shape=batch["uri"].map(shape_of))
+            uris = batch["uri"].to_pylist()
+            yield pa.record_batch({"uri": uris, "shape": [shape_of(uri) for uri in uris]})
 
     listing = spark.createDataFrame(pa.table({"uri": list(files)}))
     groups = defaultdict(list)
-    for uri, shape in listing.mapInPandas(read_footers, "uri string, shape string").collect():
+    for uri, shape in listing.mapInArrow(read_footers, "uri string, shape string").collect():
         groups[shape].append(uri)
     return groups
 

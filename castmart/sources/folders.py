@@ -1,7 +1,9 @@
-"""Read-only folder look-ups through the session's own Hadoop file systems and credentials."""
+"""Folder look-ups through the session's own Hadoop file systems and credentials."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -16,6 +18,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def make_temporary(spark: SparkSession, parent: str) -> str:
+    """Make a new folder with a random name in ``parent``; only it is removed when the JVM ends."""
+    path = f"{parent.rstrip('/')}/castmart-{uuid.uuid4().hex}"
+    file_system, location = _resolve(spark, path)
+    if file_system.exists(location) or not file_system.mkdirs(location):
+        raise OSError(f"could not make the new folder {path}")
+    file_system.deleteOnExit(location)
+    return path
+
+
 def children(spark: SparkSession, path: str) -> list[str]:
     """The sorted names directly inside a folder; none if it does not exist."""
     file_system, location = _resolve(spark, path)

@@ -6,6 +6,7 @@ nothing here deletes files.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
@@ -20,6 +21,10 @@ from castmart.sources import folders
 
 Days = Iterable[str | int]
 
+# Catalog tables take the overwrite mode from the session. If another thread restored it midway,
+# replacing a day would replace the whole table.
+_OVERWRITE_MODE = threading.Lock()
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table with the given schema."""
@@ -45,7 +50,11 @@ def _as_declared(rows: DataFrame, schema: StructType) -> DataFrame:
 
 @dataclass(frozen=True)
 class DayTable:
-    """A Parquet folder partitioned by the column ``day``, and below that by ``parts``."""
+    """A Parquet folder partitioned by the column ``day``, and below that by ``parts``.
+
+    With ``newest_first``, each file's rows descend by that column, which lets a filter on it skip
+    most of the file.
+    """
 
     spark: SparkSession
     path: str
@@ -53,6 +62,7 @@ class DayTable:
     day: str
     parts: tuple[str, ...] = ()
     keeps_extra_columns: bool = False
+    newest_first: str | None = None
 
     def days(self) -> list[str]:
         """The stored days, from the folder names alone."""
@@ -86,8 +96,8 @@ class DayTable:
         """Replace the partitions that ``rows`` fall in and leave all others alone.
 
         Spark stages the new files and swaps them in only once every task has succeeded. Pass
-        ``by_day`` for rows that come straight from a table stored by day, which saves the shuffle
-        of ``regrouped``.
+        ``by_day`` for the rows of a single day, or rows that come straight from a table stored by
+        day, to save the shuffle of ``regrouped``.
         """
         writer = self._writer(rows, by_day).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
@@ -101,7 +111,11 @@ class DayTable:
         if not self.keeps_extra_columns:
             rows = conform(rows, [*self.schema.names, *self.parts])
         rows = _as_declared(rows, self.schema)
-        return (rows if by_day else regrouped(rows, *partitions)).write.partitionBy(*partitions)
+        if not by_day:
+            rows = regrouped(rows, *partitions)
+        if self.newest_first:
+            rows = rows.sortWithinPartitions(*partitions, F.desc_nulls_last(self.newest_first))
+        return rows.write.partitionBy(*partitions)
 
 
 @dataclass(frozen=True, eq=False)
@@ -202,7 +216,8 @@ class CatalogTable:
 
     def replace_days(self, rows: DataFrame, by_day: bool = False) -> None:
         """Replace the days that ``rows`` fall in and leave all others alone."""
-        with settings(rows.sparkSession, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+        dynamic = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
+        with _OVERWRITE_MODE, settings(rows.sparkSession, dynamic):
             self._writer(rows, by_day).insertInto(self.name, overwrite=True)
 
     def replace(self, rows: DataFrame) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from castmart import schemas
-from castmart.sources.tables import CatalogTable, DayTable, ExternalDays, VersionedTable
+from castmart.sources.tables import CatalogTable, DayTable, ExternalDays, VersionedTable, no_rows
 
 STAR_TABLES = ("games_dim", "streamers_dim", "streams_fct")
 DAILY_TABLES = ("daily_games", "daily_streamers", "daily_facts")
@@ -45,7 +45,7 @@ class Warehouse:
         self.raw_streams = self._raw("streams", schemas.RAW_STREAMS, raw_streams)
         self.daily_games = self._daily("games_dim", schemas.DAILY_GAMES)
         self.daily_streamers = self._daily("streamers_dim", schemas.DAILY_STREAMERS)
-        self.daily_facts = self._daily("streams_fct", schemas.DAILY_FACTS)
+        self.daily_facts = self._daily("streams_fct", schemas.DAILY_FACTS, "snapshot_datetime")
         self.games_dim = self._star("games_dim")
         self.streamers_dim = self._star("streamers_dim")
         self.streams_fct = self._star("streams_fct", day="snapshot_date")
@@ -53,13 +53,15 @@ class Warehouse:
     def create(self, table_format: str = "parquet") -> None:
         """Create the star tables that are missing, empty and with their fixed schemas.
 
-        ``table_format`` applies to catalog tables. A fact folder appears with its first day.
+        ``table_format`` applies to catalog tables only.
         """
         for table in (self.games_dim, self.streamers_dim, self.streams_fct):
             if isinstance(table, CatalogTable):
                 table.create(table_format)
-            elif isinstance(table, VersionedTable) and table.current_version() is None:
-                table.replace(table.read())
+            elif isinstance(table, DayTable):
+                table.append(no_rows(self.spark, table.schema), by_day=True)
+            elif table.current_version() is None:
+                table.replace(no_rows(self.spark, table.schema))
 
     def table(self, name: str) -> DayTable | ExternalDays | VersionedTable | CatalogTable:
         """The raw, daily or star table of that name."""
@@ -89,8 +91,9 @@ class Warehouse:
             self.spark, path, schema, "process_date", ("snapshot",), keeps_extra_columns=True
         )
 
-    def _daily(self, name: str, schema: StructType) -> DayTable:
-        return DayTable(self.spark, f"{self.root}/transformed/{name}", schema, "snapshot_date")
+    def _daily(self, name: str, schema: StructType, newest_first: str | None = None) -> DayTable:
+        path = f"{self.root}/transformed/{name}"
+        return DayTable(self.spark, path, schema, "snapshot_date", newest_first=newest_first)
 
     def _star(self, name: str, day: str | None = None) -> DayTable | VersionedTable | CatalogTable:
         schema = schemas.BY_TABLE[name]

@@ -17,6 +17,7 @@ from castmart.quality.quarantine import with_reasons
 from castmart.schemas import TEXT, schema
 from castmart.session import side_by_side
 from castmart.sources.tables import DayTable, VersionedTable
+from castmart.sources.warehouse import RAW_TABLES
 from castmart.streaming.job import FeedJob
 
 
@@ -34,6 +35,7 @@ class IncrementalLoad(FeedJob):
     """
 
     name = "incremental_load"
+    follows = RAW_TABLES
     open_days = 7
 
     def plan(self) -> DataFrame:
@@ -72,11 +74,11 @@ class IncrementalLoad(FeedJob):
         return self.by_day_and_batch(f"{self.output}/quarantine/{entity}", columns, "process_date")
 
     def _rebuild_games(self, days: Sequence[str]) -> None:
-        daily.write_games(self.warehouse, self._clean_rows("games", days))
+        daily.write_games(self.warehouse, self._clean_rows("games", days), days)
         self._rebuild_dimension(load.GAMES, min(days))
 
     def _rebuild_streams(self, days: Sequence[str]) -> None:
-        daily.write_streams(self.warehouse, self._clean_rows("streams", days))
+        daily.write_streams(self.warehouse, self._clean_rows("streams", days), days)
         side_by_side(
             self.spark,
             lambda: self._rebuild_dimension(load.STREAMERS, min(days)),

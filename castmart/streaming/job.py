@@ -74,6 +74,7 @@ class FeedJob(ABC):
     """
 
     name: str
+    follows = ("raw_streams",)
     output_mode = "append"
 
     def __init__(self, warehouse: Warehouse, partitions: int | None = None):

@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from castmart.sources.dataset import read_table, working_copy
-from castmart.sources.warehouse import RAW_TABLES, STAR_TABLES
+from castmart.sources.dataset import working_copy
+from castmart.sources.warehouse import STAR_TABLES
 from castmart.streaming.incremental import IncrementalLoad
 from castmart.streaming.job import FeedJob
 from castmart.streaming.live import GameWindows, SnapshotDedupe
@@ -20,40 +20,40 @@ from castmart.streaming.settled import BroadcastChanges, DailyGamesClose, MatchG
 
 def incremental_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the star schema current from newly landed files, across late files and restarts."""
-    return _replayed(IncrementalLoad, spark, data_dir, *RAW_TABLES, *STAR_TABLES)
+    return _replayed(IncrementalLoad, spark, data_dir, *STAR_TABLES)
 
 
 def streaming_snapshot_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicate stream snapshots as they land, accepting files up to two days late."""
-    return _replayed(SnapshotDedupe, spark, data_dir, "raw_streams")
+    return _replayed(SnapshotDedupe, spark, data_dir)
 
 
 def streaming_game_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each game's audience over a sliding day current as snapshots land."""
-    return _replayed(GameWindows, spark, data_dir, "raw_streams")
+    return _replayed(GameWindows, spark, data_dir)
 
 
 def streaming_daily_games_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each day's games once, when the day closes two days after its start."""
-    return _replayed(DailyGamesClose, spark, data_dir, "raw_games")
+    return _replayed(DailyGamesClose, spark, data_dir)
 
 
 def streaming_match_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match each stream row with its snapshot's game row while both feeds land independently."""
-    return _replayed(MatchGames, spark, data_dir, *RAW_TABLES)
+    return _replayed(MatchGames, spark, data_dir)
 
 
 def streaming_streamer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each streamer's sightings into live sessions, bridging broadcast restarts."""
-    return _replayed(StreamerSessions, spark, data_dir, "raw_streams")
+    return _replayed(StreamerSessions, spark, data_dir)
 
 
 def streaming_broadcast_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn landing snapshots into a feed of game, title and language changes."""
-    return _replayed(BroadcastChanges, spark, data_dir, "raw_streams")
+    return _replayed(BroadcastChanges, spark, data_dir)
 
 
-def _replayed(kind: type[FeedJob], spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
-    job = kind(working_copy(spark, data_dir, *[name for name in names if name in STAR_TABLES]))
-    replay(job, {name: read_table(spark, data_dir, name) for name in names if name in RAW_TABLES})
+def _replayed(kind: type[FeedJob], spark: SparkSession, data_dir: str, *stored: str) -> DataFrame:
+    job = kind(working_copy(spark, data_dir, *stored))
+    replay(job, data_dir)
     return job.result()

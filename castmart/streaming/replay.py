@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -10,18 +9,22 @@ from pyspark.sql import functions as F
 
 from castmart.functions.times import epoch_seconds
 from castmart.session import side_by_side
+from castmart.sources.dataset import read_table
 from castmart.streaming.job import FeedJob, FeedReport
 
 
 def replay(
-    job: FeedJob, recorded: Mapping[str, DataFrame], deliveries: int = 3
+    job: FeedJob, data_dir: str, deliveries: int = 3, end_feed: bool = True
 ) -> list[FeedReport]:
-    """Feed raw tables, given by name, to a job whose warehouse has an empty raw layer.
+    """Feed the raw tables of ``data_dir`` to a job whose warehouse has an empty raw layer.
 
     The rows are copied in unchanged and in landing order, in ``deliveries`` equal spans of time.
-    The job is stopped after each and resumes from its checkpoint. With the last one the feed is
-    declared ended, so that everything still open is published.
+    The job is stopped after each and resumes from its checkpoint. With ``end_feed`` everything
+    still open is published after the last one; without it the job can go on to live files.
     """
+    if any(job.warehouse.table(name).days() for name in job.follows):
+        raise ValueError(f"a replay needs an empty raw layer, unlike that of {job.warehouse.root}")
+    recorded = {name: read_table(job.spark, data_dir, name) for name in job.follows}
     second = epoch_seconds("landed_at")
     landings = reduce(DataFrame.union, [rows.select("landed_at") for rows in recorded.values()])
     first, last = landings.agg(F.min(second), F.max(second)).first()
@@ -37,7 +40,7 @@ def replay(
     for number in range(deliveries):
         side_by_side(job.spark, *[partial(deliver, name, number) for name in recorded])
         is_last = number == deliveries - 1
-        if is_last:
+        if is_last and end_feed:
             job.advance_clock()
         reports.append(job.run_available(flush=is_last))
     return reports

@@ -19,6 +19,7 @@ from castmart.plans.facts import along_broadcast
 from castmart.plans.transform import on_days, recency
 from castmart.schemas import FLAG, NUMBER, TEXT, TIME, schema
 from castmart.sources.tables import DayTable
+from castmart.sources.warehouse import RAW_TABLES
 from castmart.streaming.job import FeedJob, first_landed
 
 
@@ -29,6 +30,7 @@ class DailyGamesClose(FeedJob):
     """
 
     name = "daily_games_close"
+    follows = ("raw_games",)
     columns = schema(
         game_id=TEXT, name=TEXT, box_art_url=TEXT, snapshot_date=TEXT, snapshot_datetime=TEXT
     )
@@ -63,6 +65,7 @@ class MatchGames(FeedJob):
     """
 
     name = "match_games"
+    follows = RAW_TABLES
     columns = schema(
         stream_id=TEXT,
         snapshot_datetime=TIME,

@@ -31,6 +31,14 @@ def test_from_extract_to_report(spark, hostile_dir, tmp_path, capsys):
     assert spark.read.parquet(output).count() == 4
 
 
+def test_a_stream_can_start_from_recorded_rows_but_only_once(spark, hostile_dir, tmp_path):
+    command = ["stream", "snapshot_dedupe", "--root", str(tmp_path), "--replay", hostile_dir]
+    assert main([*command, "--deliveries", "1"]) == 0
+    assert spark.read.parquet(str(tmp_path / "derived" / "snapshot_dedupe")).count() > 100
+    with pytest.raises(ValueError, match="empty raw layer"):
+        main(command)
+
+
 def test_a_query_takes_parameters(spark, hostile_dir, tmp_path):
     output = str(tmp_path / "all")
     main(["query", "sample_ingest", "--data", hostile_dir, "--set", "one_in=1", "--output", output])

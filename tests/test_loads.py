@@ -5,7 +5,9 @@ from __future__ import annotations
 from datetime import datetime
 from pathlib import Path
 from unittest.mock import patch
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from castmart.plans import catch_up, daily, load, maintenance, requests, rollup, runs
@@ -89,6 +91,16 @@ def test_a_backfill_applies_both_null_rules_and_is_safe_to_repeat(spark, warehou
     )
 
 
+def test_daily_fact_files_list_the_newest_snapshot_first(spark, hostile_dir):
+    warehouse = working_copy(spark, hostile_dir, "raw_streams")
+    daily.build_streams(warehouse, streamers=False)
+    files = warehouse.daily_facts.read().inputFiles()
+    assert files
+    for uri in files:
+        stamps = pq.ParquetFile(urlparse(uri).path).read()["snapshot_datetime"].to_pylist()
+        assert stamps == sorted(stamps, reverse=True)
+
+
 def test_a_range_equals_its_days_run_one_by_one(spark, hostile_dir):
     whole, stepwise = (working_copy(spark, hostile_dir, *RAW_TABLES, *STAR_TABLES) for _ in "ab")
     runs.backfill(whole, 20240228, 20240301)

@@ -20,19 +20,19 @@ def session_without_checkpoints(master: str, setting: str | None) -> Mock:
 
 def test_a_cluster_uses_the_shared_folder_that_it_names():
     spark = session_without_checkpoints("yarn", "hdfs:///shared")
-    session.checkpoint_root(spark)
-    spark.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
+    assert session.shared_folder(spark) == "hdfs:///shared"
+    spark.sparkContext.setCheckpointDir.assert_not_called()
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        session.checkpoint_root(session_without_checkpoints("yarn", None))
+        session.shared_folder(session_without_checkpoints("yarn", None))
 
 
-def test_materialized_rows_are_read_from_shared_scratch_space(spark):
+def test_materialized_rows_are_read_from_the_shared_folder(spark):
     rows = session.materialize(spark.range(10))
     assert rows.count() == 10
-    root = session.checkpoint_root(spark).removeprefix("file:")
+    root = session.shared_folder(spark).removeprefix("file:")
     assert rows.inputFiles() and all(root in name for name in rows.inputFiles())
 
 
