@@ -15,10 +15,8 @@ def summary(facts: DataFrame) -> DataFrame:
     """One row per broadcast with its length, audience, main game and last title."""
     seen = "snapshot_datetime"
     observed = observations(facts, "user_id", "game_id", "viewer_count", "title", "started_at")
-    in_game = F.count(empty_as_null("game_id")).over(Window.partitionBy("stream_id", "game_id"))
-    # One shuffle by broadcast serves both the window and the aggregation.
-    observed = observed.repartition("stream_id").withColumn("in_game", in_game)
-    standing = F.when(F.col("in_game") > 0, F.struct(-F.col("in_game"), "game_id"))
+    # Of equally frequent values, the deterministic mode is the least.
+    main_game = F.mode(empty_as_null("game_id"), deterministic=True)
     return observed.groupBy("stream_id").agg(
         F.max_by("user_id", seen).alias("user_id"),
         F.min("started_at").alias("started_at"),
@@ -28,7 +26,7 @@ def summary(facts: DataFrame) -> DataFrame:
         (epoch_seconds(F.max(seen)) - epoch_seconds(F.min("started_at"))).alias("live_seconds"),
         F.max("viewer_count").alias("peak_viewers"),
         F.avg("viewer_count").alias("avg_viewers"),
-        F.min(standing)["game_id"].alias("main_game_id"),
+        main_game.alias("main_game_id"),
         F.max_by("title", seen).alias("last_title"),
     )
 

@@ -51,7 +51,8 @@ def top_per_snapshot(facts: DataFrame, games_dim: DataFrame, places: int = 10) -
     """The most watched games of each snapshot, with their audience share and previous place.
 
     The previous place may lie far outside the chart. It is found by counting the games that were
-    ahead, so no snapshot's games are ever ranked in full.
+    ahead, so no snapshot's games are ever ranked in full. What is broadcast for that has at most
+    ``places`` rows per snapshot.
     """
     totals = materialize(
         observations(facts.where(is_set("game_id")), "game_id", "viewer_count")
@@ -69,9 +70,9 @@ def top_per_snapshot(facts: DataFrame, games_dim: DataFrame, places: int = 10) -
     standing = F.struct((-F.col("viewers")).alias("fewer_viewers"), "game_id")
     earlier = totals.select(F.col("snapshot_datetime").alias("before"), standing.alias("standing"))
     own = earlier.select("before", "standing.game_id", F.col("standing").alias("own_standing"))
+    charted = own.join(F.broadcast(chart), ["before", "game_id"])
     previous = (
-        chart.join(own, ["before", "game_id"])
-        .join(earlier, "before")
+        earlier.join(F.broadcast(charted), "before")
         .where(F.col("standing") <= F.col("own_standing"))
         .groupBy("snapshot_datetime", "game_id")
         .agg(F.count("*").cast("int").alias("previous_place"))

@@ -23,4 +23,4 @@ def along_time(time: Column | str) -> WindowSpec:
     Such a table gains about 2,200 rows a year whatever the data volume, so one task is enough.
     Do not use this on anything that grows with the streamers or games.
     """
-    return Window.partitionBy(F.lit(0)).orderBy(time)
+    return Window.orderBy(time)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from castmart.operators.ranking import top_per_key
-from castmart.operators.skew import ROWS_PER_PIECE, hot_keys, piece_of, salted_join, with_pieces
+from castmart.operators.skew import PIECE, ROWS_PER_PIECE, dealt, hot_keys, salted_join
 from castmart.session import materialize
 
 _HASHES = 48
@@ -94,8 +94,8 @@ def _in_buckets(sets: DataFrame, orders: int, bucket_rows: int) -> DataFrame:
         crowded = materialize(hot_keys(rows, ["bucket"], bucket_rows))
         if crowded.isEmpty():
             break
-        pieces = with_pieces(rows, ["bucket"], crowded)
-        rows = pieces.withColumn("bucket", F.xxhash64("bucket", piece_of([finer]))).drop("_pieces")
+        pieces = dealt(rows, ["bucket"], [finer], crowded)
+        rows = pieces.withColumn("bucket", F.xxhash64("bucket", PIECE)).drop(PIECE)
     return rows
 
 

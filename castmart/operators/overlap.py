@@ -52,7 +52,11 @@ def overlapping_pairs(
 
     shared = F.col("ordinary") + _shared_hubs()
     either = F.col("size") + F.col("other_size") - shared
-    described = counted.join(items, "item").join(_as_other(items), "other")
+    # An item with many partners has many members too, and those are cheaper to count.
+    sized = salted_join(counted, items, ["item"], ["other"], "inner", count_on=memberships)
+    described = salted_join(
+        sized, _as_other(items), ["other"], ["item"], "inner", count_on=_as_other(memberships)
+    )
     both_ways = F.stack(F.lit(2), "item", "other", "size", "other", "item", "other_size")
     return described.where(shared >= min_shared).select(
         both_ways.alias("item", "other", "size"),
@@ -68,7 +72,7 @@ def closest_first() -> list[Column]:
 
 
 def _met_through_members(memberships: DataFrame, piece: int) -> DataFrame:
-    others = memberships.withColumnRenamed("item", "other")
+    others = _as_other(memberships)
     pairs = salted_join(memberships, others, ["member"], ["item"], "inner", rows_per_piece=piece)
     return pairs.where(F.col("item") < F.col("other")).select(
         "item", "other", F.lit(1).alias("ordinary")

@@ -11,6 +11,7 @@ GMRES), which needs less than half as many. Only a small matrix of dot products
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -18,14 +19,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castmart.functions import total
+from castmart.operators.skew import PIECE, ROWS_PER_PIECE, dealt, hot_keys, repeated, salted_join
 from castmart.session import materialize
 
-STEPS_PER_PASS = 18
-_STEPS = [f"step_{number}" for number in range(STEPS_PER_PASS + 1)]
+Joiner = Callable[[DataFrame], DataFrame]
 
 
 def walk_shares(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9
+    nodes: DataFrame,
+    edges: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 1e-9,
+    steps_per_pass: int = 18,
+    hub_edges: int = ROWS_PER_PIECE,
 ) -> DataFrame:
     """``node`` and its ``share``; the shares are positive and add up to 1.
 
@@ -33,11 +39,19 @@ def walk_shares(
     as third column, and is read twice. The walker follows an edge in proportion to its weight
     with probability ``damping``, and otherwise, or from a dead end, jumps to any node. The
     largest residual bounds the relative error of every share, and must fall to ``tolerance``.
+
+    A step takes one shuffle. If some node has more than ``hub_edges`` targets, it takes a second
+    one that spreads that node's edges.
     """
+    if not (0 <= damping < 1 and tolerance > 0):
+        raise ValueError("the walk converges only for 0 <= damping < 1 and a positive tolerance")
+    steps = [f"step_{number}" for number in range(steps_per_pass + 1)]
     state = nodes.toDF("node").withColumns({"visits": F.lit(0.0), "residual": F.lit(1.0)})
     moves = materialize(_moves(state, edges.toDF("node", "target", "weight"), damping))
+    with_moves = _joiner(moves, hub_edges)
     while True:
-        state, worst, all_visits = _best_combination(materialize(_run_of_steps(state, moves)))
+        walked = materialize(_run_of_steps(state, steps, with_moves))
+        state, worst, all_visits = _best_combination(walked, steps)
         if worst <= tolerance:
             return state.select("node", (F.col("visits") / all_visits).alias("share"))
 
@@ -47,37 +61,48 @@ def _moves(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
     leaving = edges.groupBy("node").agg(F.sum("weight").alias("leaving"))
     chance = (damping * F.col("weight") / F.col("leaving")).alias("chance")
     stays = nodes.select("node", F.col("node").alias("target"), F.lit(None).alias("chance"))
-    return edges.join(leaving, "node").select("node", "target", chance).unionByName(stays)
+    weighed = salted_join(edges, leaving, ["node"], ["target"])
+    return weighed.select("node", "target", chance).unionByName(stays)
+
+
+def _joiner(moves: DataFrame, hub_edges: int) -> Joiner:
+    """How nodes meet their moves. Hubs are found, and their moves dealt, once for all steps."""
+    hubs = hot_keys(moves, ["node"], hub_edges)
+    if hubs.isEmpty():
+        return lambda nodes: nodes.join(moves, "node")
+    hubs = materialize(hubs)
+    pieces = materialize(dealt(moves, ["node"], ["target"], hubs))
+    return lambda nodes: repeated(nodes, ["node"], hubs).join(pieces, ["node", PIECE])
 
 
-def _run_of_steps(state: DataFrame, moves: DataFrame) -> DataFrame:
+def _run_of_steps(state: DataFrame, steps: Sequence[str], with_moves: Joiner) -> DataFrame:
     """The visits, the residual as ``step_0``, and as ``step_n`` that pushed along n edges.
 
     Each step moves all columns one to the left and adds a new last one. Every step thus has the
     same shape, and Spark compiles its code once.
     """
-    columns = ["visits", *_STEPS]
+    columns = ["visits", *steps]
     shifted = [
         F.expr(f"sum({right}) FILTER (WHERE chance IS NULL) AS {left}")
         for left, right in pairwise(columns)
     ]
-    pushed = total(F.col("chance") * F.col(_STEPS[-1])).alias(_STEPS[-1])
-    padding = [F.lit(0.0)] * STEPS_PER_PASS
+    pushed = total(F.col("chance") * F.col(steps[-1])).alias(steps[-1])
+    padding = [F.lit(0.0)] * (len(steps) - 1)
     state = state.select("node", *padding, "visits", "residual").toDF("node", *columns)
-    for _ in range(STEPS_PER_PASS):
-        arrivals = state.join(moves, "node").groupBy(F.col("target").alias("node"))
-        state = arrivals.agg(*shifted, pushed)
+    for _ in padding:
+        state = with_moves(state).groupBy(F.col("target").alias("node")).agg(*shifted, pushed)
     return state
 
 
-def _best_combination(state: DataFrame) -> tuple[DataFrame, float, float]:
+def _best_combination(walked: DataFrame, steps: Sequence[str]) -> tuple[DataFrame, float, float]:
     """The next state, its largest residual and its sum of visits.
 
     Plain addition of the steps always shrinks the summed residual, so it is used whenever the
     fitted weights do worse. That guarantees convergence on every graph.
     """
-    options = [_combination(w) for w in (_fitted_weights(state), np.ones(STEPS_PER_PASS))]
-    outcomes = state.agg(
+    fitted = _fitted_weights(walked, steps)
+    options = [_combination(weights, steps) for weights in (fitted, np.ones_like(fitted))]
+    outcomes = walked.agg(
         *[
             F.array(F.sum(F.abs(residual)), F.max(F.abs(residual)), F.sum(visits))
             for visits, residual in options
@@ -86,16 +111,16 @@ def _best_combination(state: DataFrame) -> tuple[DataFrame, float, float]:
     best = outcomes.index(min(outcomes))
     visits, residual = options[best]
     _, worst, all_visits = outcomes[best]
-    following = state.select("node", visits.alias("visits"), residual.alias("residual"))
+    following = walked.select("node", visits.alias("visits"), residual.alias("residual"))
     return following, worst or 0.0, all_visits or 1.0
 
 
-def _fitted_weights(state: DataFrame) -> np.ndarray:
+def _fitted_weights(walked: DataFrame, steps: Sequence[str]) -> np.ndarray:
     """Least squares: adding step i to the visits takes ``step i - step i+1`` off the residual."""
-    gains = [f"{this} - {following}" for this, following in pairwise(_STEPS)]
-    spread = state.selectExpr("*", f"posexplode(array({', '.join(gains)})) AS (number, gain)")
-    products = [F.expr(f"sum(gain * ({other}))") for other in [*gains, "step_0"]]
-    system = np.zeros((STEPS_PER_PASS, STEPS_PER_PASS + 1))
+    gains = [f"{this} - {following}" for this, following in pairwise(steps)]
+    spread = walked.selectExpr("*", f"posexplode(array({', '.join(gains)})) AS (number, gain)")
+    products = [F.expr(f"sum(gain * ({other}))") for other in [*gains, steps[0]]]
+    system = np.zeros((len(gains), len(products)))
     for number, *sums in spread.groupBy("number").agg(*products).collect():
         system[number] = sums
     gram, target = system[:, :-1], system[:, -1]
@@ -103,11 +128,11 @@ def _fitted_weights(state: DataFrame) -> np.ndarray:
     return np.linalg.lstsq(gram / np.outer(scale, scale), target / scale, rcond=1e-15)[0] / scale
 
 
-def _combination(weights: np.ndarray) -> tuple[Column, Column]:
+def _combination(weights: np.ndarray, steps: Sequence[str]) -> tuple[Column, Column]:
     """The visits and the residual after adding the steps with these weights."""
 
     def weighted(factors: np.ndarray) -> str:
-        return " + ".join(f"{factor:.17e} * step_{number}" for number, factor in enumerate(factors))
+        return " + ".join(f"{factor:.17e} * {step}" for factor, step in zip(factors, steps))
 
     left_over = np.append(1.0, weights) - np.append(weights, 0.0)
     return F.expr(f"visits + {weighted(weights)}"), F.expr(weighted(left_over))

@@ -41,7 +41,7 @@ def number_by_count(rows: DataFrame, count: str, key: str, name: str) -> DataFra
     """
     group = [count, "_part"]
     parted = rows.withColumn("_part", F.pmod(F.xxhash64(key), F.lit(_TIE_GROUPS)))
-    in_order = Window.partitionBy(F.lit(0)).orderBy(F.desc(count), "_part")
+    in_order = Window.orderBy(F.desc(count), "_part")
     sizes = parted.groupBy(*group).agg(F.count("*").alias("_size"))
     offsets = sizes.select(*group, (F.sum("_size").over(in_order) - F.col("_size")).alias("_base"))
     within = F.row_number().over(Window.partitionBy(*group).orderBy(key))

@@ -12,31 +12,7 @@ ROWS_PER_PIECE = 100_000
 # The list of hot keys is broadcast, so its length is fixed: at most this many pairs of numbers.
 # A key beyond it holds less than 1/100,000 of the rows and is joined whole.
 MAX_HOT_KEYS = 100_000
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the planner puts ``rows`` within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
-def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_piece: int) -> DataFrame:
-    """The hashes (``_key``) of the most frequent keys and how many ``_pieces`` each needs."""
-    counts = rows.groupBy(F.xxhash64(*keys).alias("_key")).count()
-    hottest = counts.where(F.col("count") > rows_per_piece).orderBy(F.desc("count"), "_key")
-    pieces = F.ceil(F.col("count") / rows_per_piece)
-    return hottest.limit(MAX_HOT_KEYS).select("_key", pieces.alias("_pieces"))
-
-
-def with_pieces(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
-    """``rows`` with the number of ``_pieces`` of their key: 1 unless it is in ``hot``."""
-    tagged = rows.withColumn("_key", F.xxhash64(*keys)).join(F.broadcast(hot), "_key", "left")
-    return tagged.select(*rows.columns, F.coalesce("_pieces", F.lit(1)).alias("_pieces"))
-
-
-def piece_of(spread_by: Sequence[Column | str]) -> Column:
-    """A row's piece of its key. It depends on the row alone, so a retried task agrees."""
-    return F.pmod(F.xxhash64(*spread_by), F.col("_pieces"))
+PIECE = "_piece"
 
 
 def salted_join(
@@ -54,14 +30,46 @@ def salted_join(
     each hot key, null included, are dealt into pieces by ``spread_by``, and only those keys' rows
     of ``other`` are repeated once per piece. Hot keys are counted on ``count_on`` if that is
     given; pass a cheaper table with much the same keys, since the counts never affect the result.
-    The key columns must have the same types on both sides.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would expose the repeated rows of the other side")
+    if any(rows.schema[key].dataType != other.schema[key].dataType for key in keys):
+        raise TypeError("keys are hashed, so they must have the same types on both sides")
     if fits_broadcast(other):
         return rows.join(F.broadcast(other), list(keys), how)
     hot = hot_keys(rows if count_on is None else count_on, keys, rows_per_piece)
+    pieces = dealt(rows, keys, spread_by, hot)
+    return pieces.join(repeated(other, keys, hot), [*keys, PIECE], how).drop(PIECE)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the planner puts ``rows`` within ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_piece: int) -> DataFrame:
+    """The hashes of the most frequent keys, and how many pieces each needs."""
+    counts = rows.groupBy(F.xxhash64(*keys).alias("_key")).count()
+    hottest = counts.where(F.col("count") > rows_per_piece).orderBy(F.desc("count"), "_key")
+    pieces = F.ceil(F.col("count") / rows_per_piece)
+    return hottest.limit(MAX_HOT_KEYS).select("_key", pieces.alias("_pieces"))
+
+
+def dealt(
+    rows: DataFrame, keys: Sequence[str], spread_by: Sequence[Column | str], hot: DataFrame
+) -> DataFrame:
+    """Each row with one ``PIECE`` of its key. That depends on the row alone, so retries agree."""
+    piece = F.pmod(F.xxhash64(*spread_by), F.col("_pieces"))
+    return _with_pieces(rows, keys, hot).select(*rows.columns, piece.alias(PIECE))
+
+
+def repeated(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
+    """Each row once for every ``PIECE`` of its key."""
     every_piece = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_pieces") - 1))
-    left = with_pieces(rows, keys, hot).withColumn("_piece", piece_of(spread_by))
-    right = with_pieces(other, keys, hot).withColumn("_piece", every_piece)
-    return left.drop("_pieces").join(right.drop("_pieces"), [*keys, "_piece"], how).drop("_piece")
+    return _with_pieces(rows, keys, hot).select(*rows.columns, every_piece.alias(PIECE))
+
+
+def _with_pieces(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
+    tagged = rows.withColumn("_key", F.xxhash64(*keys)).join(F.broadcast(hot), "_key", "left")
+    return tagged.fillna({"_pieces": 1})

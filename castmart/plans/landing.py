@@ -31,12 +31,15 @@ def stamped_runs(runs: DataFrame) -> DataFrame:
 
 
 def stamped_rows(extract: DataFrame, stamps: DataFrame, sample_one_in: int | None) -> DataFrame:
-    """The rows of the stamped runs, each with its run's stamp; all of them, or a sample."""
+    """The rows of the stamped runs, each with its run's stamp; all of them, or a sample.
+
+    ``stamps`` has one row per run, a handful a day, and is broadcast.
+    """
     if taken := [name for name in _ADDED_BY_LANDING if name in extract.columns]:
         raise ValueError(f"landing would overwrite these columns: {', '.join(taken)}")
     if sample_one_in is not None:
         extract = sample_streamers(extract, sample_one_in)
-    return extract.join(stamps, "run_id")
+    return extract.join(F.broadcast(stamps), "run_id")
 
 
 def sample_streamers(streams: DataFrame, one_in: int) -> DataFrame:

@@ -11,6 +11,7 @@ from castmart.functions import total
 from castmart.functions.times import LOAD_DELAY_DAYS, day_text, parse_day
 from castmart.operators.calendar import dates_between
 from castmart.operators.ranking import first_per_key
+from castmart.operators.skew import salted_join
 from castmart.operators.upsert import last_known_values, upsert
 from castmart.plans.checks import MISALIGNED, MISSING
 from castmart.plans.transform import is_off_day, newest_first
@@ -77,7 +78,8 @@ def replay_games(
             F.max("landed_at").alias("last_landed")
         )
     )
-    in_view = raw_games.join(asked.select(*_VIEW).distinct(), "process_date").where(
+    views = asked.select(*_VIEW).distinct()
+    in_view = salted_join(raw_games, views, ["process_date"], ["arrival"], "inner").where(
         F.col("landed_at") <= F.col("last_landed")
     )
     kept = materialize(
@@ -89,7 +91,8 @@ def replay_games(
 
     turn = F.struct("requested_at", "request_id", "process_date")
     succeeded = asked.join(failures, "request_id", "left_anti")
-    applied = kept.join(succeeded.groupBy(*_VIEW).agg(F.max(turn).alias("turn")), _VIEW).select(
+    last_turns = succeeded.groupBy(*_VIEW).agg(F.max(turn).alias("turn"))
+    applied = salted_join(kept, last_turns, _VIEW, ["game_id"], "inner").select(
         "game_id",
         "name",
         "box_art_url",

@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from castmart.functions.times import HOUR, instant, parse_stamp, time_literal
+from castmart.schemas import TEXT
 from castmart.session import settings
 from castmart.sources.tables import DayTable
 from castmart.sources.warehouse import Warehouse
@@ -156,7 +157,9 @@ class FeedJob(ABC):
 
     def feed(self, raw: DayTable) -> DataFrame:
         """A raw table as a stream of its new files."""
-        return self.spark.readStream.schema(raw.schema).parquet(raw.path).select(*raw.schema.names)
+        # Naming every partition column lets a query start on a folder that is still empty.
+        stored = StructType([*raw.schema, *[StructField(part, TEXT) for part in raw.parts]])
+        return self.spark.readStream.schema(stored).parquet(raw.path).select(*raw.schema.names)
 
     def timely(
         self,
@@ -181,10 +184,13 @@ class FeedJob(ABC):
         declared = declared.parquet(f"{self.state}/clock/*.parquet")
 
         metric = f"lateness of {raw.path}"
-        accepted = rows.observe(metric, F.count_if(~in_time).alias("too_late")).where(in_time)
+        events = (
+            rows.withColumns({"event_time": instant(event_time), "in_time": in_time})
+            .observe(metric, F.count_if(~F.col("in_time")).alias("too_late"))
+            .where("in_time")
+        )
         if known:
-            accepted = accepted.where(F.col(known).isNotNull())
-        events = accepted.withColumn("event_time", instant(event_time))
+            events = events.where(F.col(known).isNotNull())
         events = events.unionByName(_ticks(declared), allowMissingColumns=True)
         clock = _ticks(rows.select("landed_at").union(declared))
         both = events.withWatermark("event_time", "0 seconds").unionByName(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from castmart.functions.times import day_text, parse_stamp
+from castmart.functions.times import day_text, parse_stamp, utc_time
 from castmart.operators.skew import salted_join
 from castmart.schemas import NUMBER, TEXT, TIME, schema
 from castmart.sources.tables import DayTable
@@ -38,7 +38,7 @@ class StreamerSessions(FeedJob):
         # The mark keeps the sketch from skipping an empty id.
         ids = F.theta_sketch_agg(F.concat(F.lit("#"), "id"), self.sketch_bits)
         return (
-            timely.withColumn("seen", parse_stamp("snapshot_datetime"))
+            timely.withColumn("seen", utc_time("event_time"))
             .groupBy("user_id", F.session_window("event_time", self.gap))
             .agg(
                 F.min("seen").alias("first_seen"),

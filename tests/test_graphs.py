@@ -107,6 +107,15 @@ def test_walk_shares_with_dead_ends_a_closed_ring_and_a_long_path(spark):
     assert dict(found.collect()) == pytest.approx(shares_of(nodes, weights), rel=1e-8)
 
 
+def test_walk_shares_with_a_hub_whose_edges_are_spread(unbroadcast):
+    nodes = [str(n) for n in range(30)]
+    weights = {("0", node): int(node) for node in nodes[1:]} | {("1", "0"): 1, ("2", "1"): 1}
+    edges = frame(unbroadcast, "a string, b string, w long", [(*e, w) for e, w in weights.items()])
+    listed = frame(unbroadcast, "node string", zip(nodes))
+    found = walk_shares(listed, edges, steps_per_pass=6, hub_edges=5)
+    assert dict(found.collect()) == pytest.approx(shares_of(nodes, weights), rel=1e-8)
+
+
 def test_switch_centrality_matches_the_transition_matrix(spark, any_dir):
     observed = sorted(observed_rows(any_dir), key=lambda r: (r.stream_id, r.snapshot_datetime))
     switches = Counter(

@@ -105,8 +105,14 @@ def test_only_what_is_within_the_limit_is_broadcast(spark, unbroadcast):
     assert fits_broadcast(spark.range(1000))
     assert not fits_broadcast(spark.range(10**18))
     assert not fits_broadcast(unbroadcast.range(1))
+
+
+def test_joins_that_salting_would_get_wrong_are_refused(spark):
+    numbers = spark.range(1)
     with pytest.raises(ValueError):
-        salted_join(spark.range(1), spark.range(1), ["id"], ["id"], "full")
+        salted_join(numbers, numbers, ["id"], ["id"], "full")
+    with pytest.raises(TypeError):
+        salted_join(numbers, numbers.select(F.col("id").cast("int")), ["id"], ["id"])
 
 
 def test_an_as_of_join_finds_the_latest_version_not_after_each_row(unbroadcast):

@@ -70,6 +70,18 @@ def test_the_first_row_is_published_at_once_and_only_once(job_of, land):
     assert published(job, "stream_id", "arrival") == [("s", 5)]
 
 
+def test_a_running_job_picks_up_files_from_an_empty_start(job_of, land):
+    job = job_of(SnapshotDedupe)
+    land("streams")
+    query = job.start(processingTime="200 milliseconds")
+    try:
+        land("streams", dict(id="s", stamp=at(1)))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert published(job, "stream_id") == [("s",)]
+
+
 def test_old_keys_are_forgotten_and_too_late_rows_counted(job_of, land):
     job = job_of(SnapshotDedupe)
     land("streams", *[dict(id=str(n), stamp=at(1)) for n in range(20)])
