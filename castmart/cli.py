@@ -54,7 +54,8 @@ def create(args: Args) -> None:
 def land(args: Args) -> None:
     """Stamp the finished extractor runs and land their rows in the raw layer."""
     extract = read_tables(_spark(), args.extract, *EXTRACT_TABLES)
-    landing.land_runs(_warehouse(args), *extract, args.sample_one_in, datetime.now(UTC))
+    now = datetime.now(UTC)
+    landing.land_runs(_warehouse(args), *extract, args.sample_one_in, now, only_new=not args.again)
 
 
 def import_flat(args: Args) -> None:
@@ -144,6 +145,7 @@ def _parser() -> argparse.ArgumentParser:
     option = command(land)
     option("--extract", required=True, help="folder with the three extract tables")
     option("--sample-one-in", type=int, help="land only one streamer in this many")
+    option("--again", action="store_true", help="also replace the snapshots that are stored")
     option = command(import_flat)
     option("entity", choices=["games", "streams"])
     option("folder")

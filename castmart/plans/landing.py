@@ -59,12 +59,13 @@ def land_runs(
     streams: DataFrame | None,
     sample_one_in: int | None = None,
     landed_at: datetime | None = None,
+    only_new: bool = False,
 ) -> None:
     """Land the rows of every finished run. ``games`` and ``streams`` name theirs by ``run_id``.
 
     Of runs that share a stamp, only the last lands. ``sample_one_in`` lands only a sample of the
     streamers, for development. ``landed_at`` is recorded as the moment the rows became readable;
-    without it that is the end of their run.
+    without it that is the end of their run. With ``only_new``, stored snapshots are left alone.
     """
     last_first = [F.desc("finished_at"), F.desc("run_id")]
     landing = first_per_key(stamped_runs(runs), ["snapshot_datetime"], last_first)
@@ -77,7 +78,11 @@ def land_runs(
         if extract is not None:
             table = warehouse.table(f"raw_{entity}")
             rows = _filed(entity, stamped_rows(extract, stamps, one_in))
-            _refuse_half_replaced_snapshots(table, rows, stamps)
+            stored = _already_stored(table, stamps)
+            if only_new:
+                rows = rows.where(~F.col("snapshot").isin(stored))
+            elif stored:
+                _require_rows(rows, stored, entity)
             writes.append(partial(table.replace_days, rows))
     side_by_side(warehouse.spark, *writes)
 
@@ -125,14 +130,15 @@ def _filed(entity: str, rows: DataFrame) -> DataFrame:
     )
 
 
-def _refuse_half_replaced_snapshots(table: DayTable, rows: DataFrame, stamps: DataFrame) -> None:
-    """A run without rows cannot replace stored ones, and its snapshot would mix two runs."""
+def _already_stored(table: DayTable, stamps: DataFrame) -> list[str]:
     if not table.days():
-        return
+        return []
     landing = [stamp for (stamp,) in stamps.select("snapshot_datetime").collect()]
-    again = [stamp for stamp in landing if table.holds(stamp.partition("_")[0], stamp)]
-    if not again:
-        return
-    refilled = rows.select("snapshot").where(F.col("snapshot").isin(again)).distinct()
-    if emptied := sorted(set(again) - {stamp for (stamp,) in refilled.collect()}):
-        raise ValueError(f"{table.path} holds {', '.join(emptied)}, but the new run has no rows")
+    return [stamp for stamp in landing if table.holds(stamp.partition("_")[0], stamp)]
+
+
+def _require_rows(rows: DataFrame, stored: list[str], entity: str) -> None:
+    """A run without rows cannot replace stored ones, and its snapshot would mix two runs."""
+    refilled = rows.select("snapshot").where(F.col("snapshot").isin(stored)).distinct()
+    if emptied := sorted(set(stored) - {stamp for (stamp,) in refilled.collect()}):
+        raise ValueError(f"the new run has no {entity} to replace those of {', '.join(emptied)}")

@@ -29,9 +29,9 @@ class IncrementalLoad(FeedJob):
 
     A dimension cannot simply take an upsert per batch: a value from a row that a later file
     displaces would stay behind. It is rebuilt from a stored fold of all but the newest
-    ``open_days`` days, so a batch costs the same however long the history is. Only a file for an
-    older day makes the fold start again from the dimension as this job first found it. The job
-    must be the only writer of the star tables.
+    ``open_days`` days, so a batch does not read the whole daily history. Only a file for an older
+    day makes the fold start again from the dimension as this job first found it. The job must be
+    the only writer of the star tables.
     """
 
     name = "incremental_load"
@@ -39,13 +39,11 @@ class IncrementalLoad(FeedJob):
     open_days = 7
 
     def plan(self) -> DataFrame:
-        games, streams = (
-            with_reasons(self.feed(self._raw(entity)), _faults(entity)).withColumn(
-                "entity", F.lit(entity)
-            )
-            for entity in ("games", "streams")
-        )
-        return games.unionByName(streams, allowMissingColumns=True)
+        def screened(entity: str) -> DataFrame:
+            rows = self.feed(self._raw(entity)).withColumn("entity", F.lit(entity))
+            return with_reasons(rows, _faults(entity))
+
+        return screened("games").unionByName(screened("streams"), allowMissingColumns=True)
 
     def on_batch(self, batch: DataFrame, number: int) -> None:
         """The query holds no state, so narrow scans of the new files beat caching them."""

@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from castmart.plans import queries
-from castmart.plans.landing import land_snapshot, sample_streamers
+from castmart.plans.landing import land_runs, land_snapshot, sample_streamers
 from castmart.schemas import TEXT
+from castmart.sources.dataset import EXTRACT_TABLES, read_tables
 from castmart.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows, run_sql
 from tests.made_up import frame
@@ -45,6 +46,15 @@ def test_landing_a_stamp_again_replaces_only_that_snapshot(warehouse, listing):
     assert warehouse.read("raw_games").count() == 2
 
 
+def test_landing_only_new_snapshots_completes_an_interrupted_landing(spark, warehouse, hostile_dir):
+    runs, games, streams = read_tables(spark, hostile_dir, *EXTRACT_TABLES)
+    land_runs(warehouse, runs, games, None)
+    stored = warehouse.read("raw_games").inputFiles()
+    land_runs(warehouse, runs, games, streams, only_new=True)
+    assert warehouse.read("raw_games").inputFiles() == stored
+    assert warehouse.raw_streams.days() == ["20240309", "20240310", "20240311"]
+
+
 def test_a_snapshot_never_mixes_two_runs(warehouse, listing):
     land_snapshot(warehouse, listing("first"), listing("first"), EARLY)
     with pytest.raises(ValueError, match="20240101_T040007Z"):
