@@ -1,4 +1,4 @@
-"""Approximate nearest sets by Jaccard similarity, in work linear in the number of sets.
+"""Approximate nearest sets by Jaccard similarity, without comparing all pairs.
 
 Sets are sorted by their MinHash values, several times over with the hashes in different orders
 (an LSH forest: Bawa, Condie and Ganesan, 2005). The more alike two sets are, the longer the run
@@ -9,6 +9,7 @@ may miss a neighbour.
 
 from __future__ import annotations
 
+import math
 import random
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,6 +19,7 @@ from castmart.operators.ranking import top_per_key
 from castmart.operators.skew import PIECE, ROWS_PER_PIECE, dealt, hot_keys, salted_join
 from castmart.session import materialize
 
+_MIN_ORDERS = 32
 _HASHES = 48
 _HASHES_PER_ORDER = 6
 _FOLLOWERS = 2
@@ -29,17 +31,20 @@ def nearest_sets(
     elements: DataFrame,
     limit: int,
     min_similarity: float,
-    orders: int = 32,
+    orders: int | None = None,
     listed_size: int = LISTED_SET_SIZE,
     bucket_rows: int = ROWS_PER_PIECE,
 ) -> DataFrame:
     """Up to ``limit`` rows of ``item``, ``other`` and ``similarity`` per item.
 
     ``elements`` holds (item, element) rows, repeats allowed. More ``orders`` find more of the
-    true neighbours at proportional cost. The result is the same on every run.
+    true neighbours at proportional cost. The more sets there are, the more strangers sort between
+    two neighbours, so by default the orders grow with the cube root of their number, which keeps
+    the share of misses about level. The result is the same on every run.
     """
     elements = materialize(elements.toDF("item", "element").distinct())
     sets = materialize(_signed_sets(elements, listed_size))
+    orders = orders or max(_MIN_ORDERS, math.ceil(math.cbrt(sets.count())))
 
     in_order = Window.partitionBy("bucket").orderBy("hashes", "item")
     own = F.struct("item", "size", "listed")
