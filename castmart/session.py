@@ -6,7 +6,9 @@ import tempfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +29,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# The scratch folder behind each materialized table, and those made in the current ``condense``.
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_steps: ContextVar[list[str] | None] = ContextVar("steps", default=None)
+
 
 def build_session(name: str = "castmart", extra: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings; master and sizing come from spark-submit."""
@@ -60,9 +66,32 @@ def materialize(rows: DataFrame) -> DataFrame:
     later scans prune columns and the planner sees the true size when it weighs a broadcast.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark, "step")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = folders.make_temporary(spark, shared_folder(spark))
+    if (steps := _steps.get()) is not None:
+        steps.append(folder)
+    rows.write.parquet(f"{folder}/step")
+    stored = spark.read.schema(rows.schema).parquet(f"{folder}/step")
+    _folder_of[stored] = folder
+    return stored
+
+
+def discard(stored: DataFrame) -> None:
+    """Free the scratch space of a result of ``materialize`` that nothing will read again."""
+    folders.remove_temporary(stored.sparkSession, _folder_of.pop(stored))
+
+
+def condense(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and free all that it materialized on the way."""
+    steps: list[str] = []
+    token = _steps.set(steps)
+    try:
+        rows = compute()
+    finally:
+        _steps.reset(token)
+    result = materialize(rows)
+    for folder in steps:
+        folders.remove_temporary(rows.sparkSession, folder)
+    return result
 
 
 def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:

@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+_made_here: set[str] = set()
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -25,9 +27,18 @@ def make_temporary(spark: SparkSession, parent: str) -> str:
     if file_system.exists(location) or not file_system.mkdirs(location):
         raise OSError(f"could not make the new folder {path}")
     file_system.deleteOnExit(location)
+    _made_here.add(path)
     return path
 
 
+def remove_temporary(spark: SparkSession, path: str) -> None:
+    """Remove a folder that ``make_temporary`` made in this process; any other path is refused."""
+    if path not in _made_here:
+        raise ValueError(f"{path} is not a temporary folder of this run")
+    file_system, location = _resolve(spark, path)
+    file_system.delete(location, True)
+
+
 def children(spark: SparkSession, path: str) -> list[str]:
     """The sorted names directly inside a folder; none if it does not exist."""
     file_system, location = _resolve(spark, path)
