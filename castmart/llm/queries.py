@@ -3,9 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from castmart.llm import exact_dedup, mixing
+from castmart.llm import exact_dedup, mixing, near_dedup, packing, toxicity
 from castmart.llm.frames import read_corpus_table
+from castmart.llm.labels import held_out
+from castmart.llm.lexicon import Lexicon
+from castmart.llm.tokenizing import tokenizer_file
+
+PACKING_TOKENIZER = "byte_bpe_50k.json"
+SEQUENCE_TOKENS = 1024
+END_OF_DOCUMENT = 0
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,6 +22,31 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return copies.withColumnRenamed("digest", "text_sha256")
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents linked by 85% similarity of their three-word shingles."""
+    similarity = near_dedup.Similarity(shingle_words=3, threshold=0.85)
+    return near_dedup.find_near_copies(read_corpus_table(spark, data_dir, "documents"), similarity)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, with a lexicon learnt outside the held-out fold."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return _with_verdict(toxicity.score_toxicity(docs, learnt_lexicon(spark, data_dir)))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay all documents out in sequences of 1,024 tokens, with a checksum of each piece's ids."""
+    placed = packing.pack(
+        read_corpus_table(spark, data_dir, "documents"),
+        tokenizer_file(PACKING_TOKENIZER),
+        SEQUENCE_TOKENS,
+        END_OF_DOCUMENT,
+        payload=F.crc32,
+    )
+    checksum = F.col("ids").alias("ids_crc32")
+    return placed.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide how often the training mix takes each document."""
     plan = plan_training_mix(read_corpus_table(spark, data_dir, "documents"))
@@ -23,3 +56,20 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def plan_training_mix(docs: DataFrame) -> DataFrame:
     """One and a half times the corpus, sources weighing 3, 1, 2 in turn, no document thrice."""
     return mixing.plan_mix(docs, mixing.weights_in_turn([3, 1, 2]), scale=1.5, max_copies=2)
+
+
+def learnt_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
+    """The toxicity lexicon that a folder's labels teach, leaving out the held-out fold."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return toxicity.learn_lexicon(docs, _training_labels(spark, data_dir))
+
+
+def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_corpus_table(spark, data_dir, "labels").where(~held_out())
+
+
+def _with_verdict(scores: DataFrame) -> DataFrame:
+    """Scores with their fold and the label that they predict."""
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    details = scores.drop("doc_id", "score").columns
+    return scores.select("doc_id", held_out().alias("held_out"), "score", predicted, *details)
