@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import ahocorasick
@@ -69,23 +69,34 @@ class Lexicon:
 class _Folding(dict):
     """A table for ``str.translate`` that works out each character when it is first met."""
 
+    def __init__(self, form: str) -> None:
+        self.form = form
+
     def __missing__(self, code: int) -> str:
-        parts = unicodedata.normalize("NFKD", _PLAIN.get(chr(code), chr(code)))
+        parts = unicodedata.normalize(self.form, _PLAIN.get(chr(code), chr(code)))
         visible = [c for c in parts if unicodedata.category(c) not in ("Mn", "Me", "Cf")]
-        letters = "".join(_PLAIN.get(c) or c.casefold() for c in visible)
+        letters = "".join(_PLAIN.get(c) or c.lower() for c in visible)
         self[code] = "".join(c if unicodedata.category(c)[0] in "LMN" else " " for c in letters)
         return self[code]
 
 
-_FOLDING = _Folding()
+_WITH_ACCENTS, _WITHOUT_ACCENTS = _Folding("NFKC"), _Folding("NFKD")
 
 
 def fold(text: str) -> list[str]:
-    """A text's words without case, accents, invisible characters, homoglyphs and digit spelling.
+    """A text's words without case, invisible characters, homoglyphs and digit spelling.
 
     Plain numbers spell nothing, and all fold to the same word.
     """
-    return _NUMBER.sub("2", text).translate(_FOLDING).split()
+    return _NUMBER.sub("2", unicodedata.normalize("NFC", text)).translate(_WITH_ACCENTS).split()
+
+
+def readings(text: str) -> Iterator[list[str]]:
+    """The folded words as written, and again with accents and signs taken for disguises."""
+    yield fold(text)
+    spelled_out, signs = _SIGN_IN_WORD.subn(_as_letters, text)
+    if signs or not text.isascii():
+        yield _NUMBER.sub("2", spelled_out).translate(_WITHOUT_ACCENTS).split()
 
 
 class Matcher:
@@ -101,12 +112,10 @@ class Matcher:
         self._automaton.make_automaton()
 
     def measure(self, text: str) -> tuple[float, int]:
-        """The weight of a text's hits per word, and their number."""
-        spelled_out, signs = _SIGN_IN_WORD.subn(_as_letters, text)
-        return max(map(self._measure_reading, [text, spelled_out] if signs else [text]))
+        """The weight of a text's hits per word, and their number, in its worse reading."""
+        return max(map(self._measure_words, readings(text)))
 
-    def _measure_reading(self, text: str) -> tuple[float, int]:
-        words = fold(text)
+    def _measure_words(self, words: list[str]) -> tuple[float, int]:
         found = self._automaton.iter(f" {' '.join(words)} ") if len(self._automaton) else ()
         spans = sorted(
             (end + 1 - length, weight is not None, end, weight) for end, (length, weight) in found

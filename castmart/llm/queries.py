@@ -2,15 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castmart.llm import exact_dedup, mixing, near_dedup, packing, toxicity
+from castmart.llm import (
+    exact_dedup,
+    licenses,
+    mixing,
+    near_dedup,
+    packing,
+    quality,
+    token_counts,
+    toxicity,
+)
 from castmart.llm.frames import read_corpus_table
 from castmart.llm.labels import held_out
 from castmart.llm.lexicon import Lexicon
 from castmart.llm.tokenizing import tokenizer_file
 
+COUNTING_TOKENIZER = "word_bpe_49k.json"
+TOKEN_LIMIT = 2048
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 0
@@ -28,6 +39,23 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_dedup.find_near_copies(read_corpus_table(spark, data_dir, "documents"), similarity)
 
 
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each document's tokens, and tell how much of it fits in 2,048 of them."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    counted = token_counts.count_tokens(docs, tokenizer_file(COUNTING_TOKENIZER), [TOKEN_LIMIT])
+    return counted.select(
+        *["doc_id", "n_bytes", "n_tokens"],
+        (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"),
+        F.col("fitting_chars")[0].alias("chars_within_limit"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality, learning from the labels outside the held-out fold."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return _with_verdict(quality.score_quality(docs, _training_labels(spark, data_dir)))
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, with a lexicon learnt outside the held-out fold."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -53,6 +81,23 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
+def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the licences that each document states, and where it names the three commonest."""
+    scanned = licenses.scan_licenses(read_corpus_table(spark, data_dir, "documents"))
+    phrases = F.filter("detections", lambda detection: detection["kind"] == "phrase")
+    least_score = F.when(F.size("base") > 0, licenses.CONFIDENCE["phrase"])
+    return scanned.withColumn("base", phrases).select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.first_word").alias("first_word"),
+        F.array_max("base.first_word").alias("last_word"),
+        _listed(F.col("base.label")).alias("base_labels"),
+        _listed(F.concat("base.label", "labels")).alias("labels"),
+        F.greatest("score", least_score).alias("score"),
+    )
+
+
 def plan_training_mix(docs: DataFrame) -> DataFrame:
     """One and a half times the corpus, sources weighing 3, 1, 2 in turn, no document thrice."""
     return mixing.plan_mix(docs, mixing.weights_in_turn([3, 1, 2]), scale=1.5, max_copies=2)
@@ -73,3 +118,7 @@ def _with_verdict(scores: DataFrame) -> DataFrame:
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     details = scores.drop("doc_id", "score").columns
     return scores.select("doc_id", held_out().alias("held_out"), "score", predicted, *details)
+
+
+def _listed(labels: Column) -> Column:
+    return F.array_join(F.array_sort(F.array_distinct(labels)), ",")

@@ -22,9 +22,10 @@ from castmart.llm.shingles import shingle_hashes
 from castmart.llm.tasks import column_function, map_rows
 from castmart.session import discard, materialize
 
-STEM_LENGTHS = (4, 5, 6, 7)
+STEM_LENGTHS = (4, 5, 6, 7, 8)
+MAX_VOTES = 8
 # An abusive term is taken to occur in toxic documents this often, and to be this rare among terms.
-TERM_PRECISION = 0.95
+TERM_PRECISION = 0.9
 TERM_PRIOR_ODDS = 1e-3
 # Documents that share one of their few least shingle hashes are taken for copies.
 COPY_KEYS = 4
@@ -107,15 +108,17 @@ def _voices(sample: DataFrame) -> DataFrame:
 def _toxic_terms(sample: DataFrame, toxic_share: float, max_terms: int) -> list[Row]:
     """The terms that are more likely abusive than not, or nearly so, with their votes and weight.
 
-    A document votes once for each of its words and stems, and twice for a stem it has in several
-    forms. Harmless terms are allowed twice the average toxic share, as languages and topics differ.
+    A document votes once for each of its words, and for a stem once per form, up to ``MAX_VOTES``.
+    Harmless terms may exceed the average toxic share by half, since languages and topics differ.
     """
 
     def terms_of(label: int, voice: float, text: str) -> Iterator[tuple]:
         words = set(fold(text))
         forms = Counter(w[:n] + STEM_MARK for n in STEM_LENGTHS for w in words if len(w) > n)
-        yield label, voice, 1, [*words, *(stem for stem, count in forms.items() if count == 1)]
-        yield label, voice, 2, [stem for stem, count in forms.items() if count > 1]
+        by_votes = defaultdict(list, {1: list(words)})
+        for stem, count in forms.items():
+            by_votes[min(count, MAX_VOTES)].append(stem)
+        return ((label, voice, votes, terms) for votes, terms in by_votes.items())
 
     schema = "label int, voice double, votes int, terms array<string>"
     ballots = map_rows(sample.select("label", "voice", "text"), terms_of, schema)
@@ -124,9 +127,9 @@ def _toxic_terms(sample: DataFrame, toxic_share: float, max_terms: int) -> list[
     counts = counts.agg(
         F.round(F.sum(votes * F.col("label")), 6).alias("toxic"),
         F.round(F.sum(votes * (1 - F.col("label"))), 6).alias("clean"),
-        F.count_if((F.col("votes") == 2) & (F.col("label") == 1)).alias("varied"),
+        F.count_if((F.col("votes") > 1) & (F.col("label") == 1)).alias("varied"),
     )
-    harmless = min(2 * toxic_share, (toxic_share + TERM_PRECISION) / 2)
+    harmless = min(1.5 * toxic_share, 0.9 * TERM_PRECISION)
     toxic, clean = F.col("toxic"), F.col("clean")
     log_odds = (
         math.log(TERM_PRIOR_ODDS)
