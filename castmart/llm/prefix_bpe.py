@@ -19,10 +19,18 @@ from array import array
 from bisect import bisect_right
 from itertools import accumulate, pairwise
 
+from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from castmart.llm.tasks import Memo
-from castmart.llm.tokenizing import BLANKS, SEGMENT, encodes_by_segment, load_tokenizer
+from castmart.llm.tokenizing import load_tokenizer
+
+# The characters with Unicode's White_Space property.
+BLANKS = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and not "\x1c" <= c <= "\x1f")
+# A word with the white space before it. No token reaches across two of these.
+SEGMENT = re.compile(f"[{BLANKS}]*+[^{BLANKS}]+|[{BLANKS}]+")
+
+_PROBE = "It's one  two.\n\n\t3 456,\r\n e\u0301 -\xa0ok? \n"
 
 
 class MergeTable:
@@ -104,7 +112,7 @@ class PrefixCounter:
     def __init__(self, definition: str) -> None:
         tokenizer, settings = load_tokenizer(definition), json.loads(definition)
         by_bytes = "ByteLevel" in json.dumps(settings["pre_tokenizer"])
-        if settings["model"]["type"] != "BPE" or not by_bytes or not encodes_by_segment(tokenizer):
+        if settings["model"]["type"] != "BPE" or not by_bytes or not _encodes_by_segment(tokenizer):
             raise ValueError("prefix counts need a byte-level BPE tokenizer that splits at blanks")
         self._normalise = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
         self._split = tokenizer.pre_tokenizer.pre_tokenize_str
@@ -183,3 +191,12 @@ class PrefixCounter:
 
     def _count(self, normal: str) -> int:
         return sum(sum(array("b", self._of_piece[piece])) for piece, _ in self._split(normal))
+
+
+def _encodes_by_segment(tokenizer: Tokenizer) -> bool:
+    """Whether a tokenizer gives the same ids for a text and for its segments one by one."""
+    whole, *parts = (
+        tokenizer.encode(text, add_special_tokens=False).ids
+        for text in (_PROBE, *SEGMENT.findall(_PROBE))
+    )
+    return whole == sum(parts, [])

@@ -1,28 +1,27 @@
-"""Tokenizer files of the ``tokenizers`` library, shared with tasks and applied word by word."""
+"""Tokenizer files of the ``tokenizers`` library, shared with tasks and applied to whole texts."""
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import struct
+import unicodedata
 from collections.abc import Callable
 from pathlib import Path
 from typing import TypeVar
 
+import tiktoken
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from castmart.llm.tasks import Memo
-
 T = TypeVar("T")
 
-# The characters with Unicode's White_Space property.
-BLANKS = "\t\n\x0b\x0c\r \x85\xa0 " + "".join(map(chr, range(0x2000, 0x200B)))
-BLANKS += "    　"
-# A word with the white space before it. Byte-level BPE tokens do not reach across two of these.
-SEGMENT = re.compile(f"[{BLANKS}]*+[^{BLANKS}]+|[{BLANKS}]+")
+# How the ByteLevel pre-tokenizer splits a text.
+BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-_PROBE = "It's one  two.\n\n\t3 456,\r\n é́ —\xa0ok? \n"
+_BEYOND_LATIN = re.compile(r"[^\x00-\u0377]")
+_LONG_RUN = 1024
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -41,15 +40,6 @@ def load_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def encodes_by_segment(tokenizer: Tokenizer) -> bool:
-    """Whether a tokenizer gives the same ids for a text and for its segments one by one."""
-    whole, *parts = (
-        tokenizer.encode(text, add_special_tokens=False).ids
-        for text in (_PROBE, *SEGMENT.findall(_PROBE))
-    )
-    return whole == sum(parts, [])
-
-
 def per_worker(spark: SparkSession, path: str, build: Callable[[str], T]) -> Callable[[], T]:
     """A function for tasks that gives ``build(definition)``, built once in each Python worker.
 
@@ -69,20 +59,51 @@ def per_worker(spark: SparkSession, path: str, build: Callable[[str], T]) -> Cal
 class Encoder:
     """Texts to token ids, as unsigned little-endian 32-bit numbers, without added tokens.
 
-    Most of a corpus is words seen before, so the library encodes each distinct segment once.
+    A plain byte-level BPE is run by tiktoken, which gives the same ids several times as fast. The
+    ``tokenizers`` library itself encodes for other tokenizers, and the texts that tiktoken cannot
+    be trusted with.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = load_tokenizer(definition)
-        self._by_segment = encodes_by_segment(self._tokenizer)
-        self._segments = Memo(self._encode_whole, capacity=700_000)
+        self._fast = _as_tiktoken(json.loads(definition))
 
     def encode(self, text: str) -> bytes:
-        """The ids that the library gives for the whole text."""
-        if not self._by_segment:
-            return self._encode_whole(text)
-        return b"".join(map(self._segments.__getitem__, SEGMENT.findall(text)))
-
-    def _encode_whole(self, text: str) -> bytes:
+        """The ids that the ``tokenizers`` library gives for the whole text."""
+        if self._fast and _suits_tiktoken(text):
+            return self._fast.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
         ids = self._tokenizer.encode(text, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}I", *ids)
+
+
+def _as_tiktoken(settings: dict) -> tiktoken.Encoding | None:
+    """The same tokenizer for tiktoken, if it only splits and merges and its ids are its ranks."""
+    model, split, added = settings["model"], settings["pre_tokenizer"] or {}, settings["added_tokens"]
+    extras = [settings["normalizer"], split.get("add_prefix_space")]
+    extras += map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
+    extras += [token[flag] for token in added for flag in ("lstrip", "rstrip", "single_word")]
+    if any(extras) or model["type"] != "BPE" or not split.get("use_regex"):
+        return None
+    merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
+    merged = ["".join(merge) for merge in merges]
+    ids = [model["vocab"][token] for token in merged]
+    if ids != sorted(set(ids)):
+        return None
+    # A visible byte is written as itself, and the others as the characters from U+0100 on.
+    visible = [byte for byte in range(33, 256) if chr(byte).isprintable()]
+    as_byte = dict(enumerate(sorted(set(range(256)).difference(visible)), start=256))
+    tokens = [*map(chr, [*visible, *as_byte]), *merged]
+    return tiktoken.Encoding(
+        "from-definition",
+        pat_str=BYTE_LEVEL_SPLIT,
+        mergeable_ranks={t.translate(as_byte).encode("latin-1"): model["vocab"][t] for t in tokens},
+        special_tokens={token["content"]: token["id"] for token in added},
+    )
+
+
+def _suits_tiktoken(text: str) -> bool:
+    """False for very long words or blanks, which can overflow its stack, and for characters so
+    new that the two libraries may class them differently."""
+    starts = range(0, len(text) - _LONG_RUN, _LONG_RUN)
+    is_broken_up = all(len(text[at : at + _LONG_RUN].split(None, 1)) == 2 for at in starts)
+    return is_broken_up and "Cn" not in map(unicodedata.category, set(_BEYOND_LATIN.findall(text)))

@@ -3,13 +3,14 @@ from __future__ import annotations
 import struct
 import zlib
 from collections import defaultdict
+from pathlib import Path
 
 from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from castmart.llm import packing, queries
-from castmart.llm.tokenizing import tokenizer_file
+from castmart.llm.tokenizing import Encoder, tokenizer_file
 from tests.compare import assert_same_rows
 from tests.llm import corpus
 
@@ -28,6 +29,16 @@ def sequence_lengths(pieces) -> list[int]:
     return list(filled.values())
 
 
+def best_fit_decreasing(lengths: list[int], window: int) -> list[int]:
+    """How full the windows end up, by brute force."""
+    filled = []
+    for length in sorted(lengths, reverse=True):
+        if fullest := max((used for used in filled if used + length <= window), default=0):
+            filled.remove(fullest)
+        filled.append(fullest + length)
+    return sorted(filled)
+
+
 @given(st.integers(1, 40).flatmap(lambda w: st.tuples(st.just(w), st.lists(st.integers(1, w)))))
 def test_the_tree_finds_the_tightest_window(case):
     window, lengths = case
@@ -42,6 +53,18 @@ def test_the_tree_finds_the_tightest_window(case):
         rooms[number] -= length
 
 
+def test_the_encoder_agrees_with_the_library_on_every_character_and_token():
+    path = tokenizer_file(queries.PACKING_TOKENIZER)
+    encoder, tokenizer = Encoder(Path(path).read_text(encoding="utf-8")), Tokenizer.from_file(path)
+    characters = map(chr, [*range(0xD800), *range(0xE000, 0x32400)])
+    texts = [f"a{c}'s1{c}1.{c}. {c}{c} b" for c in characters]
+    tokens = tokenizer.decode_batch([[number] for number in range(50_257)], False)
+    texts += [*tokens, *map("".join, zip(tokens, map(str.strip, tokens[::-1])))]
+    texts += ["a" * 300_000, " " * 1_100_000 + "x"]
+    encoded = [[*memoryview(encoder.encode(text)).cast("I"), 0] for text in texts]
+    assert [t for t, ids, wanted in zip(texts, encoded, document_ids(texts)) if ids != wanted] == []
+
+
 def test_every_id_lies_in_exactly_one_piece(spark, any_corpus):
     texts = corpus.texts_of(any_corpus)
     expected = []
@@ -53,7 +76,7 @@ def test_every_id_lies_in_exactly_one_piece(spark, any_corpus):
     pieces = queries.packed_pieces(spark, any_corpus).collect()
     assert_same_rows([piece[:5] for piece in pieces], expected)
     lengths = sequence_lengths(pieces)
-    assert max(lengths) <= 1024 and sum(lengths) > 0.99 * 1024 * len(lengths)
+    assert sorted(lengths) == best_fit_decreasing([piece.length for piece in pieces], 1024)
 
 
 def test_sequences_hold_every_copy_and_are_padded(spark, monkeypatch):
