@@ -85,7 +85,9 @@ def plan_mix(
 
     largest = sources.agg(F.max("documents")).first()[0] or 0
     raised = _round_up(rows.where("words > 0"), largest, seed, fan_in)
-    rows = rows.join(raised.withColumn("extra", F.lit(1)), ["pool", "unit", "size"], "left")
+    # Stored ids compress so well that the planner would broadcast far more of them than it thinks.
+    raised = raised.withColumn("extra", F.lit(1)).hint("merge")
+    rows = rows.join(raised, ["pool", "unit", "size"], "left")
     copies = F.col("whole") + F.coalesce("extra", F.lit(0))
     return rows.select(
         *["doc_id", "source", "size", "source_size", "target"],
