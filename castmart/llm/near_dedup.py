@@ -6,27 +6,27 @@ confirmed links. A bucket is never turned into all its pairs:
 
 1. Documents with the same set are banded once.
 2. Each member of a bucket is compared with one pivot. A bucket that ends in one component is done.
-3. In the others, shingles that no other component has bound what a document could still match.
+3. In the others, a document with too many shingles that no other component has can gain no link.
    That removes the pages that share only a template or a passage.
-4. New pivots are tried while they halve the work left. Then the members outside their bucket's
-   largest component are compared with everyone that the bound allows, so nothing is left out.
+4. What is left are families of variants. Each member is reduced to its differences from a central
+   one. A member too far from that centre can be near another only if they share about half of the
+   other's differences, so a prefix-filtered join on those finds every remaining link.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from castmart.llm import hyperminhash
-from castmart.llm.frames import join_groups, keep_documents, largest_groups, text_or_empty
+from castmart.llm.frames import join_groups, keep_documents, text_or_empty
 from castmart.llm.shingles import shingle_hashes, shingle_set
 from castmart.llm.tasks import map_rows
 from castmart.operators import skew
@@ -143,24 +143,14 @@ class _Resolver:
         """``node`` and ``component`` of every member that has a link."""
         members = members.where("node != pivot")
         labels = _merge(self._confirm(members.select("pivot", "node")))
-        members = _in_divided_buckets(_relabel(members.select("bucket", "node"), labels))
+        members = members.join(labels, "node", "left").withColumn("component", _component())
+        members = _in_divided_buckets(members)
+        if not members.isEmpty():
+            members = _in_divided_buckets(members.join(self._hopeful(members), "node"))
         if members.isEmpty():
             return labels
-        members = members.join(self._reach(members), "node")
-
-        work_before = math.inf
-        while True:
-            members = _with_new_pivots(members)
-            outside = F.col("component") != F.col("largest")
-            rows, work = members.agg(F.count("*"), F.sum(F.when(outside, F.col("size")))).first()
-            if not work:
-                return labels
-            if work <= rows or work > work_before / 2:
-                return _merge(labels.union(self._confirm(_remaining_pairs(members))))
-            pairs = members.where(_may_link("pivot")).select("pivot.node", "node")
-            labels = _merge(labels.union(self._confirm(pairs)))
-            members = _relabel(members.where("node != pivot.node"), labels)
-            work_before = work
+        differences = materialize(self._differences(_families(members)))
+        return _merge(labels.union(self._confirm(_remaining_pairs(differences, self.similarity))))
 
     def _confirm(self, pairs: DataFrame) -> DataFrame:
         """The pairs of nodes that are links."""
@@ -192,14 +182,10 @@ class _Resolver:
                 rows_per_piece=PARTNERS_PER_TASK,
             )
             names += own
-        return joined.select("one", "other", *names)
+        return joined.select(*pairs.columns, *names)
 
-    def _reach(self, members: DataFrame) -> DataFrame:
-        """``n_shingles`` and ``reach`` of the nodes that could still link to another component.
-
-        A node has in common with such a partner at most the shingles that occur in several
-        components. ``reach`` is the largest partner for which that many would be enough.
-        """
+    def _hopeful(self, members: DataFrame) -> DataFrame:
+        """The nodes that have enough shingles which also occur in another component."""
         width, (above, below) = self.similarity.shingle_words, self.similarity.ratio
 
         def hashed(node: int, component: int, text: bytes) -> Iterator[tuple]:
@@ -216,9 +202,27 @@ class _Resolver:
         shared = join_groups(uses.drop("component"), spread, ["shingle"], ["node"], "uses")
         sizes = self.met.select(F.col("doc_id").alias("node"), "n_shingles")
         counts = shared.groupBy("node").count().join(sizes, "node")
-        reach = F.expr(f"count * {above + below} DIV {above} - n_shingles")
-        hopeful = counts.where(below * F.col("count") >= above * F.col("n_shingles"))
-        return hopeful.select("node", "n_shingles", reach.alias("reach"))
+        return counts.where(below * F.col("count") >= above * F.col("n_shingles")).select("node")
+
+    def _differences(self, families: DataFrame) -> DataFrame:
+        """Each member with the shingles that only it or only its centre has, and its ``excess``.
+
+        With the threshold p / q, two sets are linked if (q + p) times their differences are at most
+        (q - p) times their sizes. ``excess`` is one member's part of the first less the second.
+        """
+        width, (above, below) = self.similarity.shingle_words, self.similarity.ratio
+
+        def differ(*values) -> Iterator[tuple]:
+            *member, centre_text, text = values
+            central, own = shingle_hashes(centre_text, width), shingle_hashes(text, width)
+            differences = np.setxor1d(central, own, assume_unique=True).view(np.int64)
+            excess = (below + above) * len(differences) - (below - above) * len(own)
+            yield *member, excess, -(below - above) * len(central), differences
+
+        pairs = families.withColumnsRenamed({"centre": "one", "node": "other"})
+        member = "centre long, node long, component long, apart boolean"
+        schema = f"{member}, excess long, centre_excess long, differences array<long>"
+        return map_rows(self._with_both_sides(pairs, "text"), differ, schema)
 
 
 def _estimator(similarity: Similarity):
@@ -236,67 +240,57 @@ def _estimator(similarity: Similarity):
     return keep_likely
 
 
-def _relabel(members: DataFrame, labels: DataFrame) -> DataFrame:
-    labelled = members.drop("component").join(labels, "node", "left")
-    return labelled.withColumn("component", _component())
-
-
 def _in_divided_buckets(members: DataFrame) -> DataFrame:
-    """The members of the buckets that hold more than one component."""
-    members = materialize(members)
-    buckets = members.groupBy("bucket").agg(
-        F.count("*").alias("size"), (F.min("component") < F.max("component")).alias("divided")
+    """The members of the buckets that hold several components; ``family`` is the largest one."""
+    members = materialize(members.select("bucket", "node", "component"))
+    buckets = members.groupBy("bucket", "component").count().groupBy("bucket")
+    buckets = buckets.agg(
+        F.count("*").alias("components"),
+        F.sum("count").alias("size"),
+        F.min_by("component", F.struct(-F.col("count"), "component")).alias("family"),
     )
-    divided = materialize(buckets.where("divided"))
-    return materialize(join_groups(members, divided, ["bucket"], ["node"], "size", "left_semi"))
+    divided = materialize(buckets.where("components > 1"))
+    return materialize(join_groups(members, divided, ["bucket"], ["node"], "size"))
 
 
-def _with_new_pivots(members: DataFrame) -> DataFrame:
-    """The members that may still gain a link, with facts about their bucket.
+def _families(members: DataFrame) -> DataFrame:
+    """``centre``, ``node``, ``component`` and whether it is ``apart`` from the centre's so far.
 
-    Those are its ``size``, its ``largest`` component and its ``pivot``, the member that has least
-    of its own and so is near to most others.
+    A family's buckets are much alike, so they are handled as one. Its centre is in most of them.
     """
-    own = ["node", "component", "n_shingles", "reach"]
-    members = materialize(members.select("bucket", *own))
-    centrality = (F.col("reach") / F.col("n_shingles")).alias("centrality")
-    parts = members.groupBy("bucket", "component").agg(
-        F.count("*").alias("size"),
-        F.max(F.struct(centrality, *own)).alias("pivot"),
-        F.min("n_shingles").alias("shortest"),
-        F.max("reach").alias("farthest"),
-    )
-    buckets = parts.groupBy("bucket").agg(
-        F.count("*").alias("components"),
-        F.max_by("component", F.struct("size", "component")).alias("largest"),
-        F.sum("size").alias("size"),
-        F.max("pivot").alias("pivot"),
-        F.min("shortest").alias("shortest"),
-        F.max("farthest").alias("farthest"),
-    )
-    divided = materialize(buckets.where("components > 1"))
-    joined = join_groups(members, divided, ["bucket"], ["node"], "size")
-    return materialize(joined.where("reach >= shortest AND n_shingles <= farthest"))
-
+    nodes = materialize(members.groupBy("family", "node", "component").count())
+    centre = F.max_by(F.struct("node", "component"), F.struct("count", F.bitwise_not("node")))
+    centres = nodes.groupBy("family").agg(F.count("*").alias("size"), centre.alias("central"))
+    placed = join_groups(nodes, materialize(centres), ["family"], ["node"], "size")
+    apart = F.col("component") != F.col("central.component")
+    columns = [F.col("central.node").alias("centre"), "node", "component", apart.alias("apart")]
+    return materialize(placed.select(*columns).distinct())
 
-def _may_link(partner: str) -> Column:
-    """Whether a member and the struct ``partner`` are apart so far, and within each other's reach."""
-    return (
-        (F.col("component") != F.col(f"{partner}.component"))
-        & (F.col("n_shingles") <= F.col(f"{partner}.reach"))
-        & (F.col(f"{partner}.n_shingles") <= F.col("reach"))
-    )
 
+def _remaining_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Every pair of a family that could join two components, given ``_differences``.
 
-def _remaining_pairs(members: DataFrame) -> DataFrame:
-    """Each member outside its bucket's largest component, with the members it may still link to."""
-    outsider = F.struct("node", "component", "n_shingles", "reach").alias("outsider")
-    outsiders = members.where("component != largest").select("bucket", outsider)
-    hot = largest_groups(members, ["bucket"], "size", PARTNERS_PER_TASK)
-    pieces = skew.dealt(members, ["bucket"], ["node"], hot)
-    met = pieces.join(skew.repeated(outsiders, ["bucket"], hot).hint("merge"), ["bucket", skew.PIECE])
-    once = (F.col("component") == F.col("largest")) | (F.col("outsider.node") < F.col("node"))
-    return met.where(_may_link("outsider") & once).select("outsider.node", "node")
+    Shared differences cancel out. With the rarest first, the first one that two members share and
+    those after it must be able to cancel the excess of both. A member far from the centre has more
+    excess than the centre makes up for, which limits its partners to a prefix of their differences.
+    """
+    far = F.col("excess") + F.col("centre_excess") > 0
+    keys = ["centre", "shingle"]
+    rows = members.withColumn("shingle", F.explode("differences")).drop("differences")
+    shared = materialize(rows.groupBy(*keys).count().where("count > 1"))
+    commonest_first = Window.partitionBy("centre", "node").orderBy(F.desc("count"), "shingle")
+    cancels = F.row_number().over(commonest_first).cast("long") * (2 * sum(similarity.ratio))
+    rows = join_groups(rows, shared, keys, ["node"], "count").withColumn("cancels", cancels)
+    rows = materialize(rows)
+
+    outlier = F.struct("node", "component", "excess", "cancels").alias("outlier")
+    outliers = rows.where(F.col("apart") & far).select(*keys, "count", outlier)
+    prefixes = rows.where("cancels > excess - centre_excess").drop("count")
+    met = join_groups(prefixes, outliers, keys, ["node"], "count", rows_per_piece=PARTNERS_PER_TASK)
+    met = met.where("component != outlier.component")
+    met = met.where("least(cancels, outlier.cancels) >= excess + outlier.excess")
+    pairs = met.select(F.least("node", "outlier.node"), F.greatest("node", "outlier.node"))
+    return pairs.union(members.where(F.col("apart") & ~far).select("centre", "node"))
 
 
 def _merge(links: DataFrame) -> DataFrame:
