@@ -2,14 +2,14 @@
 
 Lateness is judged by when a row *landed*, not by which batch it falls in, so results depend
 neither on batch boundaries nor on restarts. The feed must deliver files in landing order, with
-the files of one landing in the same batch.
+the files of one landing in the same batch; ``run_available`` sees to that for a backlog.
 """
 
 from __future__ import annotations
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -19,11 +19,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 from pyspark.sql.types import StructField, StructType
 
-from castmart.functions.times import HOUR, instant, parse_stamp, time_literal
-from castmart.schemas import TEXT
+from castmart.functions.times import HOUR, epoch_micros, instant, parse_stamp, time_literal
+from castmart.schemas import NUMBER, TEXT, schema
 from castmart.session import settings
-from castmart.sources.tables import DayTable
+from castmart.sources.tables import DayTable, VersionedTable
 from castmart.sources.warehouse import Warehouse
+from castmart.streaming.backlog import BatchLimit, split_backlog
 
 log = logging.getLogger(__name__)
 
@@ -45,7 +46,7 @@ def first_landed(*columns: str) -> Column:
 
 @dataclass(frozen=True)
 class FeedReport:
-    """What one run of a job did, and how many keys it still holds in state.
+    """What one run of a job did, and how many keys it held in state at most and at the end.
 
     ``too_late`` counts the rows beyond the allowance. ``behind_the_clock`` is 0 unless files were
     delivered out of landing order, or after the clock was advanced past them.
@@ -55,15 +56,21 @@ class FeedReport:
     too_late: int
     behind_the_clock: int
     keys_in_state: int
+    most_keys_in_state: int
 
     @classmethod
     def of(cls, batches: Sequence[StreamingQueryProgress]) -> FeedReport:
         """The sum of a run's progress reports, which come in batch order."""
+        held = [
+            sum(op.numRowsTotal + op.numRowsRemoved for op in each.stateOperators)
+            for each in batches
+        ]
         return cls(
             len(batches),
             sum(row.too_late for each in batches for row in each.observedMetrics.values()),
             sum(op.numRowsDroppedByWatermark for each in batches for op in each.stateOperators),
             sum(op.numRowsTotal for last in batches[-1:] for op in last.stateOperators),
+            max(held, default=0),
         )
 
 
@@ -78,10 +85,13 @@ class FeedJob(ABC):
     follows = ("raw_streams",)
     output_mode = "append"
 
-    def __init__(self, warehouse: Warehouse, partitions: int | None = None):
+    def __init__(
+        self, warehouse: Warehouse, partitions: int | None = None, limit: BatchLimit = BatchLimit()
+    ):
         """The first run fixes the ``partitions`` of the state.
 
         They default to ``spark.sql.shuffle.partitions`` if that is set, or else to one per core.
+        ``limit`` bounds the batches in which a backlog is worked off.
         """
         self.warehouse = warehouse
         self.spark = warehouse.spark
@@ -89,6 +99,8 @@ class FeedJob(ABC):
         self.partitions = partitions or configured or self.spark.sparkContext.defaultParallelism
         self.state = warehouse.state_path(self.name)
         self.output = warehouse.derived_path(self.name)
+        self.limit = limit
+        self._visible: Mapping[str, str] = {}
 
     @abstractmethod
     def plan(self) -> DataFrame:
@@ -106,7 +118,8 @@ class FeedJob(ABC):
         """Start or resume the query, for example with ``processingTime="5 minutes"``.
 
         With ``flush``, an extra batch publishes and evicts what the watermark has released as
-        soon as it moves. Without it that work waits for the next files.
+        soon as it moves. Without it that work waits for the next files. Each batch takes all new
+        files, so work off a backlog with ``run_available`` first.
         """
         writer = self.plan().writeStream.outputMode(self.output_mode).foreachBatch(self.on_batch)
         writer = writer.option("checkpointLocation", f"{self.state}/checkpoint")
@@ -118,16 +131,48 @@ class FeedJob(ABC):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def run_available(self, flush: bool = True) -> FeedReport:
-        """Resume, process the files that have landed since the last run, and stop."""
-        query, batches = self.start(flush, availableNow=True), {}
+        """Resume, process the files that have landed since the last run, and stop.
+
+        Spark's own limits per trigger go by modification time and may split a landing. So a backlog
+        is shown to the query one batch of whole landings at a time. Its checkpoint alone knows which
+        files are done; the stored cursor only saves planning those batches again.
+        """
+        cursor = VersionedTable(self.spark, f"{self.state}/cursor", schema(landed=NUMBER))
+        reached, landed = cursor.read().first(), epoch_micros("landed_at")
+        tables = {name: self.warehouse.table(name) for name in self.follows}
+        unread = {name: table.whole([]).read() for name, table in tables.items()}
+        if reached:
+            unread = {name: rows.where(landed > reached.landed) for name, rows in unread.items()}
+
+        progress, batches = [], split_backlog(unread, self.limit)
+        for batch in batches:
+            if batch is batches[-1]:
+                progress += self.run_batch(flush)
+            else:
+                visible = {table.path: batch.folders(name) for name, table in tables.items()}
+                progress += self.run_batch(False, visible)
+            moment = F.lit(batch.last).alias("landed")
+            cursor.replace(self.spark.range(1, numPartitions=1).select(moment))
+        return self.report(progress if batches else self.run_batch(flush))
+
+    def run_batch(
+        self, flush: bool, visible: Mapping[str, str] | None = None
+    ) -> list[StreamingQueryProgress]:
+        """Resume, take the new files at once, and stop. ``visible`` narrows tables to a glob."""
+        self._visible = visible or {}
         try:
-            ended = False
-            while not ended:
-                ended = query.awaitTermination(5)
-                batches |= {progress.batchId: progress for progress in query.recentProgress}
+            query = self.start(flush, availableNow=True)
+        finally:
+            self._visible = {}
+        try:
+            query.awaitTermination()
+            return list({progress.batchId: progress for progress in query.recentProgress}.values())
         finally:
             query.stop()
-        report = FeedReport.of(list(batches.values()))
+
+    def report(self, progress: Sequence[StreamingQueryProgress]) -> FeedReport:
+        """Sum up and log the batches of a run."""
+        report = FeedReport.of(progress)
         lost_rows = report.too_late or report.behind_the_clock
         log.log(logging.WARNING if lost_rows else logging.INFO, "%s: %s", self.name, report)
         return report
@@ -159,7 +204,10 @@ class FeedJob(ABC):
         """A raw table as a stream of its new files."""
         # Naming every partition column lets a query start on a folder that is still empty.
         stored = StructType([*raw.schema, *[StructField(part, TEXT) for part in raw.parts]])
-        return self.spark.readStream.schema(stored).parquet(raw.path).select(*raw.schema.names)
+        # By default Spark would skip files that are a week older than the newest it has seen.
+        reader = self.spark.readStream.schema(stored).options(basePath=raw.path, maxFileAge="36500d")
+        path = f"{raw.path}/{self._visible[raw.path]}" if self._visible else raw.path
+        return reader.parquet(path).select(*raw.schema.names)
 
     def timely(
         self,
@@ -181,7 +229,8 @@ class FeedJob(ABC):
         in_time = landed_in_time() if in_time is None else in_time
         rows = self.feed(raw)
         declared = self.spark.readStream.schema("landed_at timestamp_ntz")
-        declared = declared.parquet(f"{self.state}/clock/*.parquet")
+        # A declared time would overtake the part of a backlog that is still held back.
+        declared = declared.parquet(f"{self.state}/clock/*.{'none' if self._visible else 'parquet'}")
 
         metric = f"lateness of {raw.path}"
         events = (

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from castmart.sources.dataset import working_copy
 from castmart.sources.warehouse import STAR_TABLES
+from castmart.streaming.backlog import BatchLimit
 from castmart.streaming.incremental import IncrementalLoad
 from castmart.streaming.job import FeedJob
 from castmart.streaming.live import GameWindows, SnapshotDedupe
@@ -17,6 +18,9 @@ from castmart.streaming.replay import replay
 from castmart.streaming.sessions import StreamerSessions
 from castmart.streaming.settled import BroadcastChanges, DailyGamesClose, MatchGames
 
+# Every batch costs a restart, so they are long unless the limit on their rows cuts them short.
+_LIMIT = BatchLimit(hours=12 * 24)
+
 
 def incremental_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the star schema current from newly landed files, across late files and restarts."""
@@ -54,6 +58,6 @@ def streaming_broadcast_changes(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _replayed(kind: type[FeedJob], spark: SparkSession, data_dir: str, *stored: str) -> DataFrame:
-    job = kind(working_copy(spark, data_dir, *stored))
+    job = kind(working_copy(spark, data_dir, *stored), limit=_LIMIT)
     replay(job, data_dir)
     return job.result()

@@ -2,45 +2,40 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import partial
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from castmart.functions.times import epoch_seconds
+from castmart.functions.times import epoch_micros
+from castmart.plans.transform import on_days
 from castmart.session import side_by_side
 from castmart.sources.dataset import read_table
+from castmart.streaming.backlog import Batch, split_backlog
 from castmart.streaming.job import FeedJob, FeedReport
 
 
-def replay(
-    job: FeedJob, data_dir: str, deliveries: int = 3, end_feed: bool = True
-) -> list[FeedReport]:
+def replay(job: FeedJob, data_dir: str, end_feed: bool = True) -> FeedReport:
     """Feed the raw tables of ``data_dir`` to a job whose warehouse has an empty raw layer.
 
-    The rows are copied in unchanged and in landing order, in ``deliveries`` equal spans of time.
+    The rows are copied in unchanged and in landing order, in batches within the job's limit.
     The job is stopped after each and resumes from its checkpoint. With ``end_feed`` everything
     still open is published after the last one; without it the job can go on to live files.
     """
     if any(job.warehouse.table(name).days() for name in job.follows):
         raise ValueError(f"a replay needs an empty raw layer, unlike that of {job.warehouse.root}")
     recorded = {name: read_table(job.spark, data_dir, name) for name in job.follows}
-    second = epoch_seconds("landed_at")
-    landings = reduce(DataFrame.union, [rows.select("landed_at") for rows in recorded.values()])
-    first, last = landings.agg(F.min(second), F.max(second)).first()
-    if first is None:
-        return []
-    span = (last - first) // deliveries + 1
-
-    def deliver(name: str, number: int) -> None:
-        due = recorded[name].where(F.floor((second - first) / span) == number)
-        job.warehouse.table(name).append(due.withColumn("snapshot", F.lit(f"replay{number}")))
-
-    reports = []
-    for number in range(deliveries):
-        side_by_side(job.spark, *[partial(deliver, name, number) for name in recorded])
-        is_last = number == deliveries - 1
+    batches = split_backlog(recorded, job.limit)
+
+    def deliver(name: str, batch: Batch) -> None:
+        is_due = epoch_micros("landed_at").between(batch.first, batch.last)
+        due = on_days(recorded[name], batch.days(name)).where(is_due)
+        job.warehouse.table(name).append(due.withColumn("snapshot", F.lit(f"replay{batch.last}")))
+
+    progress = []
+    for batch in batches:
+        side_by_side(job.spark, *[partial(deliver, name, batch) for name in recorded])
+        is_last = batch is batches[-1]
         if is_last and end_feed:
             job.advance_clock()
-        reports.append(job.run_available(flush=is_last))
-    return reports
+        progress += job.run_batch(flush=is_last)
+    return job.report(progress)

@@ -15,14 +15,13 @@ from castmart.streaming.job import FeedJob, landed_in_time
 class StreamerSessions(FeedJob):
     """One row per streamer and run of sightings at most six hours apart, once it cannot grow.
 
-    A late row that is still in time can join two sessions into one. A session's broadcast ids
-    are kept in a theta sketch, which is exact while they are few and never outgrows a fixed size.
-    The rare session with more is counted from the raw layer when it closes.
+    A late row that is still in time can join two sessions into one. One account may have any number
+    of broadcasts, so their ids are not kept in state. They are counted when a session closes, from
+    a few columns of the raw days that it was filed under.
     """
 
     name = "streamer_sessions"
     gap = "6 hours"
-    sketch_bits = 6
     columns = schema(
         user_id=TEXT,
         first_seen=TIME,
@@ -35,8 +34,6 @@ class StreamerSessions(FeedJob):
 
     def plan(self) -> DataFrame:
         timely = self.timely(self.warehouse.raw_streams, known="user_id")
-        # The mark keeps the sketch from skipping an empty id.
-        ids = F.theta_sketch_agg(F.concat(F.lit("#"), "id"), self.sketch_bits)
         return (
             timely.withColumn("seen", utc_time("event_time"))
             .groupBy("user_id", F.session_window("event_time", self.gap))
@@ -44,27 +41,24 @@ class StreamerSessions(FeedJob):
                 F.min("seen").alias("first_seen"),
                 F.max("seen").alias("last_seen"),
                 F.size(F.collect_set("seen")).alias("snapshots"),
-                F.theta_sketch_estimate(ids).alias("broadcasts"),
+                F.collect_set("process_date").alias("filed_under"),
                 F.max("viewer_count").alias("peak_viewers"),
             )
             .drop("session_window")
         )
 
     def publish(self, batch: DataFrame, number: int) -> None:
-        # Far below the sketch's capacity, so that no estimate is mistaken for an exact count.
-        is_exact = F.col("broadcasts") <= 2**self.sketch_bits // 4
-        crowded = batch.where(~is_exact)
-        if not crowded.isEmpty():
-            batch = batch.where(is_exact).unionByName(self._recounted(crowded))
-        filed = batch.withColumns({"day": day_text("last_seen"), "batch": F.lit(number)})
+        counted = self._with_broadcasts(batch)
+        filed = counted.withColumns({"day": day_text("last_seen"), "batch": F.lit(number)})
         self._sessions().replace_days(filed)
 
     def result(self) -> DataFrame:
         return self._sessions().read().drop("day")
 
-    def _recounted(self, sessions: DataFrame) -> DataFrame:
-        sessions = sessions.drop("broadcasts")
-        accepted = self.warehouse.raw_streams.read().where(landed_in_time())
+    def _with_broadcasts(self, sessions: DataFrame) -> DataFrame:
+        days = [day for (day,) in sessions.select(F.explode("filed_under")).distinct().collect()]
+        sessions = sessions.drop("filed_under")
+        accepted = self.warehouse.raw_streams.read(days).where(landed_in_time())
         sightings = accepted.select("user_id", "id", parse_stamp("snapshot_datetime").alias("seen"))
         return (
             salted_join(sightings, sessions, ["user_id"], ["id", "seen"], "inner")

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from datetime import datetime
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from castmart.functions.times import file_stamp
+from castmart.sources.tables import DayTable
 from castmart.sources.warehouse import Warehouse
+from castmart.streaming.backlog import BatchLimit
 from castmart.streaming.incremental import IncrementalLoad
 from castmart.streaming.live import GameWindows, SnapshotDedupe
 from castmart.streaming.sessions import StreamerSessions
@@ -92,6 +95,40 @@ def test_old_keys_are_forgotten_and_too_late_rows_counted(job_of, land):
     assert job.result().count() == 21
 
 
+def test_a_backlog_runs_in_bounded_batches_whatever_the_order_of_its_files(job_of, land):
+    """The later half is written first, so that modification times mislead."""
+    for days in (range(16, 31), range(1, 16)):
+        stamps = [at(day, hour) for day in days for hour in (0, 12)]
+        land("streams", *[dict(id=str(n % 10), stamp=stamp) for stamp in stamps for n in range(20)])
+    job = job_of(SnapshotDedupe)
+    report = job.run_available()
+    assert report.batches >= 30 and report.behind_the_clock == 0
+    # Two days of lateness, the day that the watermark trails by, and the batch itself.
+    assert report.most_keys_in_state <= 4.5 * 20
+    assert job.result().count() == job.result().distinct().count() == 30 * 20
+    assert job.run_available().batches <= 1
+
+
+def test_a_limit_on_rows_splits_no_landing_and_starves_no_feed(warehouse, land):
+    land("games", dict(id="g", name="Chess", stamp=at(1), late_hours=8))
+    land("streams", *[dict(id=str(n), game_id="g", stamp=at(1, 4 * (n % 2))) for n in range(6)])
+    job = MatchGames(warehouse, partitions=2, limit=BatchLimit(rows=2))
+    job.advance_clock()
+    report = job.run_available()
+    assert report.batches >= 3 and report.behind_the_clock == 0
+    assert published(job, "matched") == [(False,)] * 3 + [(True,)] * 3
+
+
+def test_closing_a_session_reads_only_its_own_days(job_of, land):
+    job = job_of(StreamerSessions)
+    farm = [dict(user_id="farm", id=str(n), stamp=at(2), file=at(2 + n % 2)) for n in range(1000)]
+    land("streams", dict(stamp=at(1)), *farm, dict(user_id="live", stamp=at(9)))
+    with patch.object(DayTable, "read", autospec=True, side_effect=DayTable.read) as read:
+        job.run_batch(flush=True)
+    assert [sorted(call.args[1]) for call in read.call_args_list] == [["20240102", "20240103"]]
+    assert published(job, "user_id", "broadcasts") == [("farm", 1000)]
+
+
 def test_rows_delivered_behind_the_clock_are_reported(job_of, land):
     job = job_of(SnapshotDedupe)
     for day, behind in ((9, 0), (1, 1)):
