@@ -11,9 +11,8 @@ from castmart.analytics.broadcasts import switch_flows
 from castmart.functions.text import clean_tags, empty_as_null, is_set
 from castmart.operators.components import connected_components
 from castmart.operators.neighbours import nearest_sets
-from castmart.operators.overlap import closest_first, overlapping_pairs
+from castmart.operators.overlap import closest_items, linking_pairs
 from castmart.operators.random_walk import walk_shares
-from castmart.operators.ranking import top_per_key
 from castmart.operators.skew import salted_join
 from castmart.plans.facts import streamer_games
 from castmart.session import materialize
@@ -22,12 +21,8 @@ from castmart.session import materialize
 def related_games(facts: DataFrame, places: int = 10, min_shared: int = 2) -> DataFrame:
     """Each game's closest games by the Jaccard similarity of their streamers, exactly."""
     plays = materialize(streamer_games(facts).select("game_id", "user_id"))
-    pairs = overlapping_pairs(plays, min_shared, closest=places)
-    return (
-        top_per_key(pairs, ["item"], closest_first(), places)
-        .select("item", "place", "other", "shared", "similarity")
-        .toDF("game_id", "place", "related_game_id", "shared_streamers", "similarity")
-    )
+    closest = closest_items(plays, places, min_shared).drop("size")
+    return closest.toDF("game_id", "place", "related_game_id", "shared_streamers", "similarity")
 
 
 def game_communities(facts: DataFrame, min_shared: int = 2, one_in: int = 5) -> DataFrame:
@@ -37,8 +32,7 @@ def game_communities(facts: DataFrame, min_shared: int = 2, one_in: int = 5) ->
     ``one_in`` of the streamers of either. A community is named after its first game.
     """
     plays = materialize(streamer_games(facts).select("game_id", "user_id"))
-    pairs = overlapping_pairs(plays, min_shared, closest=1)
-    links = pairs.where(one_in * F.col("shared") >= F.col("either")).select("item", "other")
+    links = linking_pairs(plays, one_in, min_shared)
     linked = connected_components(links).toDF("game_id", "first_game")
 
     community = F.coalesce("first_game", "game_id")

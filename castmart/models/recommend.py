@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from castmart.operators.overlap import closest_first, overlapping_pairs
+from castmart.operators.overlap import closest_items
 from castmart.operators.ranking import number_by_count, top_per_key
 from castmart.operators.skew import ROWS_PER_PIECE, salted_join
 from castmart.plans.days import Bound, to_date, to_day
@@ -49,8 +49,7 @@ def recommend_games(
 
 
 def _neighbour_votes(plays: DataFrame, neighbours: int) -> DataFrame:
-    pairs = overlapping_pairs(plays.select("game_id", "user_id"), min_shared=1, closest=neighbours)
-    model = top_per_key(pairs, ["item"], closest_first(), neighbours).select(
+    model = closest_items(plays.select("game_id", "user_id"), neighbours, min_shared=1).select(
         F.col("item").alias("game_id"),
         "other",
         (F.col("shared") / (F.col("size") + _SHRINKAGE)).alias("vote"),

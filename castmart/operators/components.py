@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from castmart.operators.skew import salted_join
-from castmart.session import materialize
+from castmart.session import discard, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,7 +23,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ends = [F.greatest(one, two).alias("high"), F.least(one, two).alias("low")]
     links = materialize(edges.where(one != two).select(*ends).distinct())
     while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links), count_on=links))
+        earlier, links = links, materialize(_small_star(_large_star(links), count_on=links))
+        discard(earlier)
     centres = links.select("low", "low").distinct()
     return links.union(centres).toDF("node", "component")
 

@@ -1,120 +1,124 @@
-"""Approximate nearest sets by Jaccard similarity, without comparing all pairs.
+"""Approximate nearest sets by Jaccard similarity, at a fixed cost per set.
 
-Sets are sorted by their MinHash values, several times over with the hashes in different orders
-(an LSH forest: Bawa, Condie and Ganesan, 2005). The more alike two sets are, the longer the run
-of hashes they share and the closer they sort. Each set is compared only with the few that follow
-it, so a crowd of look-alikes never turns into all its pairs. Similarities are exact; the search
-may miss a neighbour.
+Equal sets are searched once. The distinct ones meet in a fixed number of MinHash bands. Within a
+bucket they are sorted by further hashes (an LSH forest: Bawa, Condie and Ganesan, 2005), so the
+more alike two sets are, the closer they sort, and each meets only the few that follow it. Only ids,
+keys and short signatures are shuffled for that. The likeliest candidates of each set are then
+measured on their elements. Similarities are exact; the search may miss a neighbour.
 """
 
 from __future__ import annotations
 
-import math
 import random
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from castmart.operators.ranking import top_per_key
-from castmart.operators.skew import PIECE, ROWS_PER_PIECE, dealt, hot_keys, salted_join
+from castmart.operators.skew import salted_join
 from castmart.session import materialize
 
-_MIN_ORDERS = 32
-_HASHES = 48
-_HASHES_PER_ORDER = 6
+# Two sets of similarity 0.5 share one of these bands with a chance of 1 - (1 - 0.5 ** 3) ** 64,
+# which is 99.98%. Even the commonest bucket holds only a part of one band's rows.
+BANDS = 64
+_BUCKET_HASHES = 3
+_SORT_HASHES = 8
 _FOLLOWERS = 2
-# Sets up to this size travel with their rows as a list; larger ones are compared by a join.
-LISTED_SET_SIZE = 512
-
-
-def nearest_sets(
-    elements: DataFrame,
-    limit: int,
-    min_similarity: float,
-    orders: int | None = None,
-    listed_size: int = LISTED_SET_SIZE,
-    bucket_rows: int = ROWS_PER_PIECE,
-) -> DataFrame:
+# A signature keeps the last four bits of each hash, sixteen to a number.
+_HASHES = 64
+_SIGNATURE = [f"signature_{number}" for number in range(_HASHES // 16)]
+_CANDIDATES_PER_NEIGHBOUR = 2
+
+
+def nearest_sets(elements: DataFrame, limit: int, min_similarity: float) -> DataFrame:
     """Up to ``limit`` rows of ``item``, ``other`` and ``similarity`` per item.
 
-    ``elements`` holds (item, element) rows, repeats allowed. More ``orders`` find more of the
-    true neighbours at proportional cost. The more sets there are, the more strangers sort between
-    two neighbours, so by default the orders grow with the cube root of their number, which keeps
-    the share of misses about level. The result is the same on every run.
+    ``elements`` holds (item, element) rows, repeats allowed. The result is the same on every run.
     """
     elements = materialize(elements.toDF("item", "element").distinct())
-    sets = materialize(_signed_sets(elements, listed_size))
-    orders = orders or max(_MIN_ORDERS, math.ceil(math.cbrt(sets.count())))
-
-    in_order = Window.partitionBy("bucket").orderBy("hashes", "item")
-    own = F.struct("item", "size", "listed")
-    followers = F.array(*[F.lead(own, gap + 1).over(in_order) for gap in range(_FOLLOWERS)])
-    sizes = [F.col("size"), F.col("next.size")]
-    compared = (
-        _in_buckets(sets, orders, bucket_rows)
-        .select("item", "size", "listed", followers.alias("followers"))
-        .withColumn("next", F.explode(F.array_compact("followers")))
-        .where(F.least(*sizes) >= min_similarity * F.greatest(*sizes))
-        .select(
-            F.least("item", "next.item").alias("item"),
-            F.greatest("item", "next.item").alias("other"),
-            (sizes[0] + sizes[1]).alias("sizes"),
-            F.array_size(F.array_intersect("listed", "next.listed")).alias("shared"),
-        )
-    )
-    similarity = F.col("shared") / (F.col("sizes") - F.col("shared"))
-    unlisted = F.col("shared").isNull()
-    pairs = materialize(compared.where(unlisted | (similarity >= min_similarity)).distinct())
-    measured = pairs.unionByName(_count_shared(pairs.where(unlisted), elements))
-
-    both_ways = F.stack(F.lit(2), "item", "other", "other", "item").alias("item", "other")
-    alike = measured.where(similarity >= min_similarity)
-    found = alike.select(both_ways, similarity.alias("similarity"))
-    return top_per_key(found, ["item"], [F.desc("similarity"), "other"], limit).drop("place")
-
-
-def _signed_sets(elements: DataFrame, listed_size: int) -> DataFrame:
-    """Per item its size, its MinHash values and, unless it is too large, its elements' hashes."""
-    large = elements.groupBy("item").count().where(F.col("count") > listed_size)
-    marked = salted_join(elements, large, ["item"], ["element"])
-    marked = marked.withColumn("element", F.xxhash64("element"))
-    signed = marked.groupBy("item").agg(
+    items = materialize(_summaries(elements))
+    # A few items stand for each kind of set, and the first of them is searched.
+    delegates = materialize(top_per_key(items, ["kind"], ["item"], limit + 1))
+    sets = delegates.where("place = 1")
+
+    estimated = _both_ways(candidates(sets), "agreement").distinct()
+    likeliest = [F.desc("agreement"), "other"]
+    chosen = top_per_key(estimated, ["item"], likeliest, _CANDIDATES_PER_NEIGHBOUR * limit)
+    measured = _measure(materialize(chosen.select("item", "other")), elements, sets)
+    alike = _both_ways(measured.where(F.col("similarity") >= min_similarity), "similarity")
+    kinds = alike.union(sets.select("kind", "kind", F.lit(1.0))).distinct()
+
+    closest = [F.desc("similarity"), "other"]
+    kinds = top_per_key(kinds, ["item"], closest, limit + 1).drop("place")
+    kinds = materialize(kinds.toDF("kind", "other_kind", "similarity"))
+    others = delegates.select("kind", "item").toDF("other_kind", "other")
+    offers = salted_join(kinds, others, ["other_kind"], ["kind"], "inner")
+    offers = materialize(top_per_key(offers, ["kind"], closest, limit + 1))
+    found = salted_join(items.select("item", "kind"), offers, ["kind"], ["item"], "inner")
+    found = top_per_key(found.where("item != other"), ["item"], closest, limit)
+    return found.select("item", "other", "similarity")
+
+
+def candidates(sets: DataFrame) -> DataFrame:
+    """Each set with its followers in every band, and how many of their hashes seem to agree."""
+    rows = sets.select("item", *_SIGNATURE, F.inline(_bands()))
+    in_order = Window.partitionBy("bucket").orderBy("position", "item")
+    own = F.struct("item", *_SIGNATURE)
+    followers = F.array(*[F.lead("own", gap + 1).over(in_order) for gap in range(_FOLLOWERS)])
+    met = rows.select("bucket", "position", "item", own.alias("own"))
+    met = met.select("own", followers.alias("followers"))
+    met = met.select("own", F.explode(F.array_compact("followers")).alias("next"))
+    differing = sum(_differing_nibbles(F.col(f"own.{n}"), F.col(f"next.{n}")) for n in _SIGNATURE)
+    return met.select("own.item", "next.item", _HASHES - differing).toDF("item", "other", "agreement")
+
+
+def _summaries(elements: DataFrame) -> DataFrame:
+    """Per item its size, a 128-bit digest of its set as ``kind``, and its MinHash values."""
+    digest = [F.bit_xor(F.xxhash64(F.lit(half), "element")).alias(half) for half in ("high", "low")]
+    hashed = elements.withColumn("code", F.xxhash64("element"))
+    summaries = hashed.groupBy("item").agg(
         F.count("*").alias("size"),
-        F.collect_list(F.when(F.col("count").isNull(), F.col("element"))).alias("listed"),
-        *[F.expr(f"min(hash({seed}, element)) AS hash_{seed}") for seed in range(_HASHES)],
+        F.struct(*digest).alias("kind"),
+        *[F.expr(f"min(hash({seed}, code)) AS hash_{seed}") for seed in range(_HASHES)],
     )
-    return signed.withColumn("listed", F.when(F.col("size") <= listed_size, F.col("listed")))
+    packed = [_packed(range(first, first + 16), 4) for first in range(0, _HASHES, 16)]
+    return summaries.withColumns(dict(zip(_SIGNATURE, map(F.expr, packed))))
 
 
-def _in_buckets(sets: DataFrame, orders: int, bucket_rows: int) -> DataFrame:
-    """One row per set and order, in a ``bucket`` that is small enough for one task to sort.
+def _bands() -> Column:
+    def band(number: int) -> str:
+        seeds = random.Random(number).sample(range(_HASHES), _BUCKET_HASHES + _SORT_HASHES)
+        bucket = ", ".join(f"hash_{seed}" for seed in seeds[:_BUCKET_HASHES])
+        position = _packed(seeds[_BUCKET_HASHES:], 64 // _SORT_HASHES)
+        return f"struct(xxhash64({number}, {bucket}) AS bucket, {position} AS position)"
 
-    A bucket starts as the sets with the same first hash. One that is too full is split by ever
-    more of the hashes, which keeps the closest sets together, and at last by item.
-    """
-    each_order = F.posexplode(_orders(orders)).alias("order", "hashes")
-    rows = sets.select("item", "size", "listed", each_order)
-    rows = rows.withColumn("bucket", F.xxhash64("order", F.col("hashes")[0]))
-    for finer in [F.slice("hashes", 1, 2), F.slice("hashes", 1, 4), "hashes", "item"]:
-        crowded = materialize(hot_keys(rows, ["bucket"], bucket_rows))
-        if crowded.isEmpty():
-            break
-        pieces = dealt(rows, ["bucket"], [finer], crowded)
-        rows = pieces.withColumn("bucket", F.xxhash64("bucket", PIECE)).drop(PIECE)
-    return rows
-
-
-def _orders(count: int) -> Column:
-    def order(number: int) -> str:
-        first = number % _HASHES
-        others = [seed for seed in range(_HASHES) if seed != first]
-        seeds = [first, *random.Random(number).sample(others, _HASHES_PER_ORDER - 1)]
-        return f"array({', '.join(f'hash_{seed}' for seed in seeds)})"
-
-    return F.expr(f"array({', '.join(map(order, range(count)))})")
-
-
-def _count_shared(pairs: DataFrame, elements: DataFrame) -> DataFrame:
-    wanted = salted_join(elements, pairs.drop("shared"), ["item"], ["element"], "inner")
+    return F.expr(f"array({', '.join(map(band, range(BANDS)))})")
+
+
+def _packed(seeds, bits: int) -> str:
+    """The last ``bits`` of some MinHash values, side by side in one number."""
+    parts = (f"shiftleft(hash_{s} & {2**bits - 1}L, {bits * n})" for n, s in enumerate(seeds))
+    return " | ".join(parts)
+
+
+def _differing_nibbles(one: Column, other: Column) -> Column:
+    bits = one.bitwiseXOR(other)
+    for shift in (2, 1):
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, shift))
+    return F.bit_count(bits.bitwiseAND(0x1111111111111111))
+
+
+def _both_ways(pairs: DataFrame, figure: str) -> DataFrame:
+    ends = F.stack(F.lit(2), "item", "other", "other", "item").alias("item", "other")
+    return pairs.select(ends, figure)
+
+
+def _measure(pairs: DataFrame, elements: DataFrame, sets: DataFrame) -> DataFrame:
+    """The exact ``similarity`` of pairs of items, which are returned as their kinds."""
+    wanted = salted_join(elements, pairs, ["item"], ["element"], "inner")
     common = wanted.join(elements.withColumnRenamed("item", "other"), ["other", "element"])
-    return common.groupBy("item", "other", "sizes").agg(F.count("*").alias("shared"))
+    described = sets.select("item", "kind", "size")
+    sized = common.groupBy("item", "other").count().join(described, "item")
+    sized = sized.join(described.toDF("other", "other_kind", "other_size"), "other")
+    similarity = F.col("count") / (F.col("size") + F.col("other_size") - F.col("count"))
+    return sized.select("kind", "other_kind", similarity).toDF("item", "other", "similarity")

@@ -1,102 +1,188 @@
-"""Exact overlaps between sets, without pairing everything that a hub member touches.
-
-Items (games) are sets of members (streamers). Two items are only ever compared through a member
-they share, so the work is a sparse matrix product: a member of d items costs d * d / 2. That is
-cheap for ordinary members and ruinous for a hub such as a bot that has streamed every game.
-
-Hubs are therefore taken out of the product. Each gets one bit in a mask per item, heaviest first,
-and a pair's shared hubs are counted from the masks. What remains is to find the pairs that share
-nothing but hubs. Take the lightest hub that such a pair shares. All items of that hub with the
-same bits for the heavier hubs overlap at least as much with the first item, so the smallest of
-them are its better partners, and only those need to be offered. The heaviest hub's items form one
-such group, the next hub's at most two, and so on.
+"""Exact Jaccard neighbours of sets, by a prefix-filtered similarity join.
+
+Items (games) are sets of members (streamers), and members are taken rarest first. Two items only
+ever meet through a member that they share.
+
+*Narrow* members come first. A join counts them per pair, which shuffles at most ``wide_degree``
+rows per membership and never gathers a large item's members. The few *wide* members of an item,
+such as bots that stream everything, travel with it as a list, and complete those counts.
+
+That leaves the pairs that share only wide members. An item looks for them through a prefix of its
+list alone: it stops where too few members are left to reach its bar. Tasks search blocks of items
+and pass on only a few partners of each, so a wide member never has its items paired in a shuffle.
 """
 
 from __future__ import annotations
 
+import sys
+from collections import defaultdict
+from collections.abc import Callable
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castmart.operators.ranking import top_per_key
-from castmart.operators.skew import salted_join
+from castmart.operators.skew import PIECE, dealt, hot_keys, repeated, salted_join
+from castmart.session import materialize
 
-# A member of more items than this is a hub, if it is among the heaviest that fit in a mask.
-# Any further ones stay in the product, split into pieces of this many items.
-HUB_DEGREE = 256
-_MASK_BITS = 62
+# The block search travels with the job, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A member of more items than this is wide. Results do not depend on either number.
+WIDE_DEGREE = 256
+BLOCK_ITEMS = 4096
 
-def overlapping_pairs(
-    memberships: DataFrame, min_shared: int, closest: int, hub_degree: int = HUB_DEGREE
+# Picks one seeker's partners, given per offered item the shared members, the size of the union, and
+# a label that starts as its place and is the chooser's to change within a block.
+Chooser = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+_PAIRS = pa.schema(
+    {"item": "string", "other": "string", "size": "int64", "shared": "int64", "either": "int64"}
+)
+
+
+def closest_items(
+    memberships: DataFrame, places: int, min_shared: int, wide_degree: int = WIDE_DEGREE
 ) -> DataFrame:
-    """Pairs of items with at least ``min_shared`` common members, in both directions.
+    """Each item's first ``places`` partners by similarity, then shared members, then id.
 
-    ``memberships`` holds distinct (item, member) rows and is read several times. The result has
-    the exact ``shared``, ``size``, ``either`` (size of the union) and Jaccard ``similarity`` of
-    ``item`` and ``other``. It includes each item's ``closest`` partners in the order of
-    ``closest_first``, and at any similarity threshold it connects the same items as all pairs do.
+    ``memberships`` holds distinct (item, member) rows of text and is read several times. Returns
+    ``item``, ``place``, ``other``, ``shared``, ``size`` (the item's) and ``similarity``.
     """
-    memberships = memberships.toDF("item", "member")
-    degrees = memberships.groupBy("member").count().where(F.col("count") > hub_degree)
-    hubs = [row.member for row in degrees.orderBy(F.desc("count"), "member").take(_MASK_BITS)]
-    bits = [F.lit(value) for rank, hub in enumerate(hubs) for value in (hub, 1 << rank)]
-    bit = (F.create_map(*bits)[F.col("member")] if hubs else F.lit(None)).cast("long")
 
-    items = memberships.groupBy("item").agg(
-        F.count("*").alias("size"), F.zeroifnull(F.bit_or(bit)).alias("mask")
-    )
-    met = _met_through_members(memberships.where(bit.isNull()), hub_degree)
-    if hubs:
-        met = met.unionByName(_met_through_hubs(items, len(hubs), min_shared, closest))
-    counted = met.groupBy("item", "other").agg(F.sum("ordinary").alias("ordinary"))
+    def best(pairs: DataFrame) -> DataFrame:
+        ranked = pairs.withColumn("similarity", F.col("shared") / F.col("either"))
+        order = [F.desc("similarity"), F.desc("shared"), "other"]
+        return top_per_key(ranked, ["item"], order, places)
+
+    items, has_wide, pairs = _through_narrow_members(memberships, min_shared, wide_degree)
+    found = best(pairs)
+    if has_wide:
+        found = materialize(found)
+        bars = found.where(F.col("place") == places).select("item", "similarity")
+        items = items.join(bars, "item", "left")
+        choose, bar = partial(_closest, places), F.zeroifnull("similarity")
+        more = _through_wide_members(items, bar, min_shared, places, choose)
+        # Where both searches found a pair, the first has counted its narrow members too.
+        both = found.select(*more.columns).union(more).groupBy("item", "other", "size")
+        found = best(both.agg(F.max("shared").alias("shared"), F.min("either").alias("either")))
+    return found.select("item", "place", "other", "shared", "size", "similarity")
+
+
+def linking_pairs(
+    memberships: DataFrame, one_in: int, min_shared: int, wide_degree: int = WIDE_DEGREE
+) -> DataFrame:
+    """Enough pairs of ``item`` and ``other`` to connect the same items as all links do.
+
+    Items are linked if they share ``min_shared`` members, and one in ``one_in`` of either's.
+    """
+    items, has_wide, pairs = _through_narrow_members(memberships, min_shared, wide_degree)
+    if has_wide:
+        choose, bar = partial(_spanning, one_in), F.lit(1 / one_in)
+        pairs = pairs.unionByName(_through_wide_members(items, bar, min_shared, 1, choose))
+    return pairs.where(one_in * F.col("shared") >= F.col("either")).select("item", "other")
 
-    shared = F.col("ordinary") + _shared_hubs()
-    either = F.col("size") + F.col("other_size") - shared
+
+def _through_narrow_members(
+    memberships: DataFrame, min_shared: int, wide_degree: int
+) -> tuple[DataFrame, bool, DataFrame]:
+    """The items with their ``wide`` lists, whether any is filled, and the pairs found so far."""
+    memberships = memberships.toDF("item", "member")
+    degrees = memberships.groupBy("member").agg(F.count("*").alias("degree"))
+    wide = materialize(degrees.where(F.col("degree") > wide_degree))
+    marked = salted_join(memberships, wide, ["member"], ["item"])
+    is_wide = F.col("degree").isNotNull()
+    rarest_first = F.sort_array(F.collect_list(F.when(is_wide, F.struct("degree", "member"))))
+    items = marked.groupBy("item").agg(F.count("*").alias("size"), rarest_first.member.alias("wide"))
+    items = materialize(items)
+
+    narrow = marked.where(~is_wide).groupBy("member").agg(F.collect_list("item").alias("items"))
+    met = narrow.select("items", F.explode("items").alias("item"))
+    met = met.select("item", F.explode("items").alias("other")).where("item < other")
+    counted = met.groupBy("item", "other").count()
     # An item with many partners has many members too, and those are cheaper to count.
-    sized = salted_join(counted, items, ["item"], ["other"], "inner", count_on=memberships)
-    described = salted_join(
-        sized, _as_other(items), ["other"], ["item"], "inner", count_on=_as_other(memberships)
-    )
+    counted = salted_join(counted, items, ["item"], ["other"], "inner", count_on=memberships)
+    others, as_other = items.toDF("other", "other_size", "other_wide"), memberships.toDF("other", "_")
+    counted = salted_join(counted, others, ["other"], ["item"], "inner", count_on=as_other)
+
+    shared = F.col("count") + F.size(F.array_intersect("wide", "other_wide"))
     both_ways = F.stack(F.lit(2), "item", "other", "size", "other", "item", "other_size")
-    return described.where(shared >= min_shared).select(
+    pairs = counted.where(shared >= min_shared).select(
         both_ways.alias("item", "other", "size"),
         shared.alias("shared"),
-        either.alias("either"),
-        (shared / either).alias("similarity"),
+        (F.col("size") + F.col("other_size") - shared).alias("either"),
     )
+    return items, not wide.isEmpty(), pairs
 
 
-def closest_first() -> list[Column]:
-    """The order of an item's partners: similarity, then shared members, then id."""
-    return [F.desc("similarity"), F.desc("shared"), F.col("other")]
-
-
-def _met_through_members(memberships: DataFrame, piece: int) -> DataFrame:
-    others = _as_other(memberships)
-    pairs = salted_join(memberships, others, ["member"], ["item"], "inner", rows_per_piece=piece)
-    return pairs.where(F.col("item") < F.col("other")).select(
-        "item", "other", F.lit(1).alias("ordinary")
-    )
-
-
-def _met_through_hubs(items: DataFrame, hubs: int, min_shared: int, closest: int) -> DataFrame:
-    every_bit = F.array(*[F.lit(1 << rank).cast("long") for rank in range(hubs)])
-    up_to_hub = F.col("mask").bitwiseAND(2 * F.col("hub") - 1)
-    of_hub = items.withColumn("hub", F.explode(every_bit)).where(
-        (F.col("mask").bitwiseAND(F.col("hub")) != 0) & (F.bit_count(up_to_hub) >= min_shared)
-    )
-    smallest = top_per_key(of_hub, ["hub", up_to_hub], ["size", "item"], closest + 1)
-    pairs = salted_join(of_hub, _as_other(smallest), ["hub"], ["item"], "inner")
-    return pairs.where((F.col("item") != F.col("other")) & (_shared_hubs() >= min_shared)).select(
-        F.least("item", "other").alias("item"),
-        F.greatest("item", "other").alias("other"),
-        F.lit(0).alias("ordinary"),
-    )
-
-
-def _as_other(items: DataFrame) -> DataFrame:
-    return items.withColumnsRenamed({"item": "other", "size": "other_size", "mask": "other_mask"})
-
+def _through_wide_members(
+    items: DataFrame, bar: Column, min_shared: int, partners: int, choose: Chooser
+) -> DataFrame:
+    """The pairs that ``choose`` picks, measured by their wide members alone.
 
-def _shared_hubs() -> Column:
-    return F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask")))
+    A pair is found at its rarest common member, from which on both lists must be long enough. Of
+    the items whose lists end alike from there, only the smallest can be anyone's best ``partners``.
+    """
+    rows = items.select("*", F.posexplode("wide").alias("position", "member"))
+    rows = rows.withColumn("rest", F.slice("wide", F.col("position") + 1, F.size("wide")))
+    rows = rows.where(F.size("rest") >= min_shared)
+    columns = ["member", "item", "size", "rest"]
+    seekers = materialize(rows.where(F.size("rest") / F.col("size") >= bar).select(*columns))
+    offers = top_per_key(rows.select(*columns), ["rest"], ["size", "item"], partners + 1)
+    offers = materialize(offers.drop("place"))
+
+    def in_blocks(own: DataFrame, opposite: DataFrame, *names: str) -> DataFrame:
+        cut, copied = (hot_keys(side, ["member"], BLOCK_ITEMS) for side in (own, opposite))
+        blocks = dealt(own, ["member"], ["item"], cut).withColumnRenamed(PIECE, names[0])
+        return repeated(blocks, ["member"], copied).withColumnRenamed(PIECE, names[1])
+
+    def search(seeking: pa.Table, offered: pa.Table) -> pa.Table:
+        return _search_block(seeking, offered.sort_by("item"), min_shared, choose)
+
+    keys = ["member", "row_block", "column_block"]
+    left = in_blocks(seekers, offers, "row_block", "column_block").groupBy(*keys)
+    right = in_blocks(offers, seekers, "column_block", "row_block").groupBy(*keys)
+    schema = "item string, other string, size long, shared long, either long"
+    return left.cogroup(right).applyInArrow(search, schema)
+
+
+def _search_block(
+    seeking: pa.Table, offered: pa.Table, min_shared: int, choose: Chooser
+) -> pa.Table:
+    others, sizes = offered["item"].to_pylist(), offered["size"].to_numpy()
+    place_of, holders = {other: place for place, other in enumerate(others)}, defaultdict(list)
+    for place, members in enumerate(offered["rest"].to_pylist()):
+        for member in members:
+            holders[member].append(place)
+    postings = {member: np.array(places) for member, places in holders.items()}
+
+    found, labels = [], np.arange(len(others))
+    for seeker in seeking.to_pylist() if others else ():
+        hits = np.concatenate([postings[member] for member in seeker["rest"] if member in postings])
+        shared = np.bincount(hits, minlength=len(others))
+        shared[shared < min_shared] = 0
+        if seeker["item"] in place_of:
+            shared[place_of[seeker["item"]]] = 0
+        either = seeker["size"] + sizes - shared
+        for place in choose(shared, either, labels):
+            found.append(seeker | dict(other=others[place], shared=shared[place], either=either[place]))
+    return pa.Table.from_pylist(found, _PAIRS)
+
+
+def _closest(places: int, shared: np.ndarray, either: np.ndarray, _: np.ndarray) -> np.ndarray:
+    similarity = shared / either
+    last = -min(places, len(shared))
+    best = np.flatnonzero((similarity >= np.partition(similarity, last)[last]) & (shared > 0))
+    return best[np.lexsort((best, -shared[best], -similarity[best]))[:places]]
+
+
+def _spanning(one_in: int, shared: np.ndarray, either: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """One link to each group that the block's links so far have formed; those groups then merge."""
+    linked = np.flatnonzero(one_in * shared >= either)
+    reached, first = np.unique(groups[linked], return_index=True)
+    if len(reached) > 1:
+        groups[np.isin(groups, reached)] = reached[0]
+    return linked[first]

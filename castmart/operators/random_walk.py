@@ -5,13 +5,15 @@ where ``A`` follows one edge and keeps ``damping`` of the mass. Dead ends then n
 treatment and no global sum per step.
 
 Repeating that assignment needs about 130 joins for nine digits. Instead each pass takes a run of
-steps in one plan and then combines them with the weights that leave the least residual (restarted
+steps and then combines them with the weights that leave the least residual (restarted
 GMRES), which needs less than half as many. Only a small matrix of dot products is collected.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Sequence
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -20,9 +22,7 @@ from pyspark.sql import functions as F
 
 from castmart.functions import total
 from castmart.operators.skew import PIECE, ROWS_PER_PIECE, dealt, hot_keys, repeated, salted_join
-from castmart.session import materialize
-
-Joiner = Callable[[DataFrame], DataFrame]
+from castmart.session import condense, discard, materialize
 
 
 def walk_shares(
@@ -38,7 +38,8 @@ def walk_shares(
     ``nodes`` has one column. ``edges`` has one row per source and target, with a positive weight
     as third column, and is read twice. The walker follows an edge in proportion to its weight
     with probability ``damping``, and otherwise, or from a dead end, jumps to any node. The
-    largest residual bounds the relative error of every share, and must fall to ``tolerance``.
+    largest residual bounds the relative error of every share, and must fall to ``tolerance``;
+    ``ArithmeticError`` is raised if the residuals stop falling before that.
 
     A step takes one shuffle. If some node has more than ``hub_edges`` targets, it takes a second
     one that spreads that node's edges.
@@ -47,55 +48,59 @@ def walk_shares(
         raise ValueError("the walk converges only for 0 <= damping < 1 and a positive tolerance")
     steps = [f"step_{number}" for number in range(steps_per_pass + 1)]
     state = nodes.toDF("node").withColumns({"visits": F.lit(0.0), "residual": F.lit(1.0)})
-    moves = materialize(_moves(state, edges.toDF("node", "target", "weight"), damping))
-    with_moves = _joiner(moves, hub_edges)
-    while True:
-        walked = materialize(_run_of_steps(state, steps, with_moves))
-        state, worst, all_visits = _best_combination(walked, steps)
-        if worst <= tolerance:
-            return state.select("node", (F.col("visits") / all_visits).alias("share"))
-
-
-def _moves(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
-    """The edges with their chances, plus one without a chance on which a node keeps its columns."""
+    moves = materialize(_moves(edges.toDF("node", "target", "weight"), damping))
+    hubs = materialize(hot_keys(moves, ["node"], hub_edges))
+    if hubs.isEmpty():
+        hubs, keys = None, ["node"]
+    else:
+        moves, keys = dealt(moves, ["node"], ["target"], hubs), ["node", PIECE]
+    # Shuffled and sorted once for all steps. A lost block is rebuilt from the stored moves.
+    moves = moves.repartition(*keys).sortWithinPartitions(*keys).persist()
+    try:
+        earlier, left_before = None, math.inf
+        while True:
+            walked = condense(lambda: _run_of_steps(state, steps, moves, hubs))
+            if earlier:
+                discard(earlier)
+            state, (left, worst, all_visits) = _best_combination(walked, steps)
+            if not worst or worst <= tolerance:
+                return state.select("node", (F.col("visits") / (all_visits or 1.0)).alias("share"))
+            if not left < left_before:
+                raise ArithmeticError(f"the walk stalled at a residual of {worst}")
+            earlier, left_before = walked, left
+    finally:
+        moves.unpersist()
+
+
+def _moves(edges: DataFrame, damping: float) -> DataFrame:
     leaving = edges.groupBy("node").agg(F.sum("weight").alias("leaving"))
     chance = (damping * F.col("weight") / F.col("leaving")).alias("chance")
-    stays = nodes.select("node", F.col("node").alias("target"), F.lit(None).alias("chance"))
-    weighed = salted_join(edges, leaving, ["node"], ["target"])
-    return weighed.select("node", "target", chance).unionByName(stays)
+    return salted_join(edges, leaving, ["node"], ["target"]).select("node", "target", chance)
 
 
-def _joiner(moves: DataFrame, hub_edges: int) -> Joiner:
-    """How nodes meet their moves. Hubs are found, and their moves dealt, once for all steps."""
-    hubs = hot_keys(moves, ["node"], hub_edges)
-    if hubs.isEmpty():
-        return lambda nodes: nodes.join(moves, "node")
-    hubs = materialize(hubs)
-    pieces = materialize(dealt(moves, ["node"], ["target"], hubs))
-    return lambda nodes: repeated(nodes, ["node"], hubs).join(pieces, ["node", PIECE])
-
-
-def _run_of_steps(state: DataFrame, steps: Sequence[str], with_moves: Joiner) -> DataFrame:
+def _run_of_steps(
+    state: DataFrame, steps: Sequence[str], moves: DataFrame, hubs: DataFrame | None
+) -> DataFrame:
     """The visits, the residual as ``step_0``, and as ``step_n`` that pushed along n edges.
 
-    Each step moves all columns one to the left and adds a new last one. Every step thus has the
-    same shape, and Spark compiles its code once.
+    Only the newest vector travels along the edges. All are set side by side once, at the end.
     """
-    columns = ["visits", *steps]
-    shifted = [
-        F.expr(f"sum({right}) FILTER (WHERE chance IS NULL) AS {left}")
-        for left, right in pairwise(columns)
+    vectors = [state.select("node", F.col(name).alias("mass")) for name in ("visits", "residual")]
+    for _ in steps[1:]:
+        sources = repeated(vectors[-1], ["node"], hubs) if hubs else vectors[-1]
+        arriving = sources.join(moves, sources.drop("mass").columns).groupBy("target")
+        pushed = arriving.agg(F.expr("sum(chance * mass)")).toDF("node", "mass")
+        vectors.append(materialize(pushed))
+    numbered = [vector.withColumn("number", F.lit(n)) for n, vector in enumerate(vectors)]
+    columns = [
+        total(F.when(F.col("number") == n, F.col("mass"))).alias(name)
+        for n, name in enumerate(["visits", *steps])
     ]
-    pushed = total(F.col("chance") * F.col(steps[-1])).alias(steps[-1])
-    padding = [F.lit(0.0)] * (len(steps) - 1)
-    state = state.select("node", *padding, "visits", "residual").toDF("node", *columns)
-    for _ in padding:
-        state = with_moves(state).groupBy(F.col("target").alias("node")).agg(*shifted, pushed)
-    return state
+    return reduce(DataFrame.union, numbered).groupBy("node").agg(*columns)
 
 
-def _best_combination(walked: DataFrame, steps: Sequence[str]) -> tuple[DataFrame, float, float]:
-    """The next state, its largest residual and its sum of visits.
+def _best_combination(walked: DataFrame, steps: Sequence[str]) -> tuple[DataFrame, list[float]]:
+    """The next state, with its summed and its largest residual and its sum of visits.
 
     Plain addition of the steps always shrinks the summed residual, so it is used whenever the
     fitted weights do worse. That guarantees convergence on every graph.
@@ -110,9 +115,8 @@ def _best_combination(walked: DataFrame, steps: Sequence[str]) -> tuple[DataFram
     ).first()
     best = outcomes.index(min(outcomes))
     visits, residual = options[best]
-    _, worst, all_visits = outcomes[best]
     following = walked.select("node", visits.alias("visits"), residual.alias("residual"))
-    return following, worst or 0.0, all_visits or 1.0
+    return following, outcomes[best]
 
 
 def _fitted_weights(walked: DataFrame, steps: Sequence[str]) -> np.ndarray:

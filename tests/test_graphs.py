@@ -7,14 +7,14 @@ from collections import Counter, defaultdict
 from itertools import pairwise, permutations
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from castmart.analytics import queries
+from castmart.operators import overlap, random_walk
 from castmart.operators.components import connected_components
-from castmart.operators.neighbours import nearest_sets
-from castmart.operators.overlap import closest_first, overlapping_pairs
+from castmart.operators.neighbours import BANDS, _summaries, candidates, nearest_sets
 from castmart.operators.random_walk import walk_shares
-from castmart.operators.ranking import top_per_key
 from tests.compare import assert_same_rows, fact_rows, observed_rows
 from tests.made_up import frame
 
@@ -59,33 +59,61 @@ def sets_with_hubs(seed, hubs, items=150):
 
 
 @pytest.mark.parametrize("hubs, min_shared", [(1, 1), (5, 2), (70, 2)])
-def test_overlaps_keep_the_closest_partners_and_all_connections(unbroadcast, hubs, min_shared):
+def test_overlaps_keep_the_closest_partners_and_all_connections(
+    unbroadcast, monkeypatch, hubs, min_shared
+):
+    monkeypatch.setattr(overlap, "BLOCK_ITEMS", 40)
     sets = sets_with_hubs(seed=hubs, hubs=hubs)
     every_pair = {
         (one, two): (jaccard(sets[one], sets[two]), shared)
         for one, two in permutations(sets, 2)
         if (shared := len(sets[one] & sets[two])) >= min_shared
     }
-    pairs = overlapping_pairs(as_rows(unbroadcast, sets), min_shared, closest=3, hub_degree=20)
-    found = {(row.item, row.other): (row.similarity, row.shared) for row in pairs.collect()}
-    assert found.items() <= every_pair.items()
-
-    partners = defaultdict(list)
+    partners, memberships = defaultdict(list), as_rows(unbroadcast, sets)
     for (one, two), (similarity, shared) in every_pair.items():
         partners[one].append((-similarity, -shared, two))
-    expected = [(one, entry[2]) for one in partners for entry in sorted(partners[one])[:3]]
-    closest = top_per_key(pairs, ["item"], closest_first(), 3).select("item", "other")
+    expected = [
+        (one, place, two, -shared, len(sets[one]), -similarity)
+        for one in partners
+        for place, (similarity, shared, two) in enumerate(sorted(partners[one])[:3], 1)
+    ]
+    closest = overlap.closest_items(memberships, 3, min_shared, wide_degree=20)
     assert_same_rows(closest.collect(), expected)
 
-    for bar in (0.2, 0.5, 0.7, 1.0):
-        linked = [[pair for pair in some if some[pair][0] >= bar] for some in (found, every_pair)]
-        assert components_of(linked[0]) == components_of(linked[1])
+    for one_in in (5, 2, 1):
+        links = {pair for pair, (similarity, _) in every_pair.items() if similarity >= 1 / one_in}
+        found = overlap.linking_pairs(memberships, one_in, min_shared, wide_degree=20).collect()
+        assert set(found) <= links and components_of(found) == components_of(links)
+
+
+@pytest.fixture
+def pairs_passed_on(monkeypatch):
+    """How many pairs each search through wide members has handed to a shuffle."""
+    counts, search = [], overlap._through_wide_members
 
+    def counting(*arguments):
+        pairs = search(*arguments)
+        counts.append(pairs.count())
+        return pairs
 
-def test_members_of_every_item_do_not_pair_all_items(spark):
+    monkeypatch.setattr(overlap, "_through_wide_members", counting)
+    return counts
+
+
+def test_members_of_every_item_do_not_pair_all_items(spark, pairs_passed_on):
     sets = {f"item{n}": {"bot", "other bot", n} for n in range(3000)}
-    pairs = overlapping_pairs(as_rows(spark, sets), min_shared=2, closest=10)
-    assert pairs.count() <= 2 * 11 * len(sets)
+    assert overlap.closest_items(as_rows(spark, sets), 10, min_shared=2).count() == 10 * len(sets)
+    assert pairs_passed_on == [10 * len(sets)]
+
+
+def test_pairs_grow_in_proportion_when_wide_members_overlap_in_part(spark, pairs_passed_on):
+    dice = random.Random(1)
+    for items in (1200, 2400):
+        sets = {f"item{n}": {bot for bot in range(20) if dice.random() < 0.5} for n in range(items)}
+        overlap.closest_items(as_rows(spark, sets), 10, min_shared=2)
+        overlap.linking_pairs(as_rows(spark, sets), 5, min_shared=2)
+    fewer, more = np.reshape(pairs_passed_on, (2, 2))
+    assert (more < 2.2 * fewer).all()
 
 
 def test_components_of_a_long_chain_a_star_and_a_random_graph(unbroadcast):
@@ -116,6 +144,19 @@ def test_walk_shares_with_a_hub_whose_edges_are_spread(unbroadcast):
     assert dict(found.collect()) == pytest.approx(shares_of(nodes, weights), rel=1e-8)
 
 
+def test_a_tolerance_below_rounding_noise_is_an_error(spark, monkeypatch):
+    combine = random_walk._best_combination
+
+    def with_noise(*arguments):
+        state, (left, worst, visits) = combine(*arguments)
+        return state, [max(left, 1e-16), max(worst, 1e-16), visits]
+
+    monkeypatch.setattr(random_walk, "_best_combination", with_noise)
+    edges = frame(spark, "a string, b string, w long", [("x", "y", 1)])
+    with pytest.raises(ArithmeticError, match="stalled"):
+        walk_shares(frame(spark, "node string", zip("xy")), edges, tolerance=1e-20, steps_per_pass=2)
+
+
 def test_switch_centrality_matches_the_transition_matrix(spark, any_dir):
     observed = sorted(observed_rows(any_dir), key=lambda r: (r.stream_id, r.snapshot_datetime))
     switches = Counter(
@@ -161,10 +202,26 @@ def test_similar_streamers_are_exactly_measured_and_mostly_found(spark, any_dir)
     assert_good_neighbours(queries.approx_similar_streamers(spark, any_dir).collect(), features)
 
 
-def test_nearest_sets_with_a_crowd_of_copies_and_sets_too_large_to_list(unbroadcast):
+def test_nearest_sets_with_a_crowd_of_copies_and_large_sets(unbroadcast):
     dice = random.Random(1)
     sets = {f"copy{n}": {"a", "b", "c"} for n in range(150)}
     sets |= {f"small{n}": set(dice.sample(range(25), 4)) for n in range(200)}
     sets |= {f"large{n}": set(range(100, 100 + 6 * n + 6)) for n in range(8)}
-    found = nearest_sets(as_rows(unbroadcast, sets), 5, 0.25, listed_size=15, bucket_rows=40)
+    found = nearest_sets(as_rows(unbroadcast, sets), 5, 0.25)
     assert_good_neighbours(found.collect(), sets)
+
+
+@pytest.mark.parametrize("population", [3_000, 60_000])
+def test_the_search_costs_the_same_per_set_and_holds_its_recall(spark, population):
+    dice = np.random.default_rng(1)
+    has = dice.random((population, 300)) < 1.2 / np.arange(2, 302)
+    items, features = has.nonzero()
+    elements = spark.createDataFrame(pd.DataFrame({"item": items, "element": features}))
+    assert candidates(_summaries(elements)).count() <= 2 * BANDS * population
+
+    found = dict(nearest_sets(elements, 5, 0.25).groupBy("item").max("similarity").collect())
+    sizes, probes = has.sum(axis=1), np.arange(500)
+    shared = has[probes].astype(np.float32) @ has.T.astype(np.float32)
+    shared[probes, probes] = 0
+    best = (shared / np.maximum(sizes[probes, None] + sizes - shared, 1)).max(axis=1)
+    assert np.mean([found.get(n, 0) >= 0.8 * best[n] for n in probes if best[n] >= 0.5]) >= 0.95
