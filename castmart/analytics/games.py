@@ -14,6 +14,7 @@ from castmart.functions.text import is_set
 from castmart.functions.times import SNAPSHOT_HOURS, slot_hour, week_start
 from castmart.operators.calendar import along_time
 from castmart.operators.ranking import top_per_key
+from castmart.operators.skew import salted_join
 from castmart.plans.facts import observations, snapshots_per
 from castmart.session import materialize
 
@@ -51,8 +52,7 @@ def top_per_snapshot(facts: DataFrame, games_dim: DataFrame, places: int = 10) -
     """The most watched games of each snapshot, with their audience share and previous place.
 
     The previous place may lie far outside the chart. It is found by counting the games that were
-    ahead, so no snapshot's games are ever ranked in full. What is broadcast for that has at most
-    ``places`` rows per snapshot.
+    ahead, so no snapshot's games are ever ranked in full.
     """
     totals = materialize(
         observations(facts.where(is_set("game_id")), "game_id", "viewer_count")
@@ -65,14 +65,14 @@ def top_per_snapshot(facts: DataFrame, games_dim: DataFrame, places: int = 10) -
         .withColumn("before", F.lag("snapshot_datetime").over(along_time("snapshot_datetime")))
     )
     chart = top_per_key(totals, ["snapshot_datetime"], [F.desc("viewers"), "game_id"], places)
-    chart = chart.join(snapshots, "snapshot_datetime")
+    chart = materialize(chart.join(snapshots, "snapshot_datetime"))
 
     standing = F.struct((-F.col("viewers")).alias("fewer_viewers"), "game_id")
     earlier = totals.select(F.col("snapshot_datetime").alias("before"), standing.alias("standing"))
     own = earlier.select("before", "standing.game_id", F.col("standing").alias("own_standing"))
-    charted = own.join(F.broadcast(chart), ["before", "game_id"])
+    charted = own.join(chart, ["before", "game_id"])
     previous = (
-        earlier.join(F.broadcast(charted), "before")
+        salted_join(earlier, materialize(charted), ["before"], ["standing"], "inner")
         .where(F.col("standing") <= F.col("own_standing"))
         .groupBy("snapshot_datetime", "game_id")
         .agg(F.count("*").cast("int").alias("previous_place"))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
+from castmart.functions import total
 from castmart.functions.text import is_set, language_code, title_words
 from castmart.functions.times import day_text, parse_day, week_start
 from castmart.plans.facts import observations
@@ -23,6 +26,8 @@ _RANK_ACCURACY = 2000
 # most 3.5 / m of all the words it has seen.
 WORD_SLOTS = 2**15
 _OVERCOUNT_FACTOR = 3.5
+# Room for one of a day's sketches to get this many times its share of the words.
+_UNEVENNESS = 3
 
 
 def store_streamer_sketches(facts: DataFrame, path: str) -> DayTable:
@@ -75,30 +80,28 @@ def frequent_title_words(
     """Each day's words that at least ``share`` of its observations have in their title.
 
     No such word is missed, and no count is too high by more than ``tolerance`` of the day's
-    observations. Each task sends one sketch of ``slots`` (a power of two) per day instead of its
-    vocabulary. A day with titles too long for that guarantee is counted exactly.
+    observations. Each task sends sketches of ``slots`` (a power of two) instead of its vocabulary.
+    Their error grows with the words per observation, so those are measured first, and the words are
+    dealt by hash into as many sketches per day as keep it well within the guarantee.
     """
-    observed = observations(facts, "snapshot_date", "title")
-    words = observed.select(
-        "snapshot_date", F.posexplode_outer(title_words("title")).alias("position", "word")
+    titles = observations(facts, "snapshot_date", "title")
+    titles = materialize(titles.select("snapshot_date", title_words("title").alias("words")))
+    days = titles.groupBy("snapshot_date").agg(
+        F.count("*").alias("day_observations"), total(F.array_size("words")).alias("words")
     )
+    (wordiest,) = days.agg(F.zeroifnull(F.max(F.col("words") / F.col("day_observations")))).first()
+    # A sketch lists a word only if its count is above twice the possible overcount.
+    words_per_sketch = min(tolerance, share / 2) * slots / _OVERCOUNT_FACTOR
+    sketches = math.floor(wordiest * _UNEVENNESS / words_per_sketch) + 1
+
     tracked = slots * 3 // 4
-    days = materialize(
-        words.groupBy("snapshot_date").agg(
-            F.count_if(F.zeroifnull("position") == 0).alias("day_observations"),
-            (F.count("word") * _OVERCOUNT_FACTOR / slots).alias("overcount"),
-            F.expr(f"approx_top_k(word, {tracked}, {tracked})").alias("estimates"),
-        )
+    counts = (
+        titles.select("snapshot_date", F.explode("words").alias("word"))
+        .groupBy("snapshot_date", F.pmod(F.xxhash64("word"), sketches))
+        .agg(F.expr(f"approx_top_k(word, {tracked}, {tracked})").alias("estimates"))
+        .select("snapshot_date", F.inline("estimates").alias("word", "count"))
+        .join(days, "snapshot_date")
     )
-    # The sketch lists a word only if its count is above twice the possible overcount.
-    allowed = min(tolerance, share / 2) * F.col("day_observations")
-    trusted, per_day = F.col("overcount") < allowed, ["snapshot_date", "day_observations"]
-    counts = days.where(trusted).select(*per_day, F.inline("estimates").alias("word", "count"))
-
-    if wordy := [day for (day,) in days.where(~trusted).select("snapshot_date").collect()]:
-        exact = words.where(F.col("snapshot_date").isin(wordy)).groupBy("snapshot_date", "word")
-        counts = counts.unionByName(exact.count().join(days.select(*per_day), "snapshot_date"))
-
     frequent = F.col("word").isNotNull() & (F.col("count") / F.col("day_observations") >= share)
     return counts.where(frequent).select(
         "snapshot_date", "word", "day_observations", F.col("count").alias("estimated_count")

@@ -5,6 +5,7 @@ Scoring is then ordinary generated code, with no vectors to assemble per row.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
@@ -16,8 +17,7 @@ from pyspark.sql import functions as F
 from castmart.functions.times import parse_day
 from castmart.plans.days import Bound, to_date
 
-# With fewer training rows than this a fit says less than a rule of thumb.
-MIN_TRAINING_ROWS = 20
+log = logging.getLogger(__name__)
 
 
 def days_from(cutoff: Bound) -> Column:
@@ -53,9 +53,11 @@ def fit_logistic(
 
 
 def can_learn_from(examples: DataFrame) -> bool:
-    """Whether there are enough rows, and their ``label`` varies."""
+    """Whether their ``label`` varies. If not, there is nothing to fit, and that is logged."""
     rows, lowest, highest = examples.agg(F.count("*"), F.min("label"), F.max("label")).first()
-    return rows >= MIN_TRAINING_ROWS and lowest < highest
+    if lowest == highest:
+        log.warning("the label of %d examples does not vary; using a rule of thumb", rows)
+    return lowest != highest
 
 
 def _examples(rows: DataFrame, features: Sequence[Column], label: Column) -> DataFrame:

@@ -30,9 +30,11 @@ def predict_streamer_churn(spark: SparkSession, data_dir: str, cutoff: Bound = C
     return streamers.predict_churn(read_facts(spark, data_dir), cutoff)
 
 
-def recommend_games(spark: SparkSession, data_dir: str, cutoff: Bound = CUTOFF) -> DataFrame:
+def recommend_games(
+    spark: SparkSession, data_dir: str, cutoff: Bound = CUTOFF, neighbours: int = 20
+) -> DataFrame:
     """Learn from who streams what, and suggest ten new games to each streamer."""
-    return recommend.recommend_games(read_facts(spark, data_dir), cutoff)
+    return recommend.recommend_games(read_facts(spark, data_dir), cutoff, neighbours=neighbours)
 
 
 def segment_streamers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +49,7 @@ def classify_mature_streams(
     return mature.classify_mature(read_facts(spark, data_dir), newcomers_from)
 
 
-def discover_title_topics(spark: SparkSession, data_dir: str, themes: int = 12) -> DataFrame:
+def discover_title_topics(spark: SparkSession, data_dir: str, themes: int = 30) -> DataFrame:
     """Learn the themes of multilingual titles and follow their audience by game and week."""
     return topics.title_topics(read_facts(spark, data_dir), themes)
 

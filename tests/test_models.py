@@ -13,7 +13,16 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from castmart.models import forecast, mature, queries, recommend, streamers, topics, viewers
+from castmart.models import (
+    fitting,
+    forecast,
+    mature,
+    queries,
+    recommend,
+    streamers,
+    topics,
+    viewers,
+)
 from castmart.sources.dataset import read_facts
 from tests import made_up
 from tests.compare import assert_matches_sql, assert_same_rows, fact_rows, observed_rows
@@ -142,6 +151,26 @@ def test_suggestions_are_new_complete_and_better_than_the_charts(spark, any_dir,
         assert hits > 1.5 * chart_hits
 
 
+def test_hits_hardly_depend_on_how_many_neighbours_vote(spark, data_root):
+    data_dir = str(data_root / "sf0.01")
+    later = {(row.user_id, row.game_id) for row in fact_rows(data_dir, f"snapshot_date >= {CUTOFF}")}
+
+    def hits(neighbours):
+        suggested = queries.recommend_games(spark, data_dir, neighbours=neighbours).collect()
+        return len({user for user, _, game in suggested if (user, game) in later})
+
+    assert hits(20) == pytest.approx(hits(500), rel=0.1)
+
+
+def test_a_few_examples_are_fitted_and_only_a_constant_label_is_not(spark, caplog):
+    rows, x = spark.range(3), F.col("id")
+    fitted = fitting.fit_linear(rows, [x], 2 * x + 1, fallback=F.lit(-1.0))
+    assert [y for (y,) in rows.select(fitted).collect()] == pytest.approx([1, 3, 5], abs=0.01)
+    assert not caplog.text
+    assert rows.select(fitting.fit_linear(rows, [x], F.lit(7), F.lit(-1.0))).first() == (-1,)
+    assert "does not vary" in caplog.text
+
+
 def test_mature_streams_of_newcomers_are_recognised(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     result = queries.classify_mature_streams(spark, data_dir)
@@ -236,3 +265,22 @@ def test_themes_are_found_in_any_script_and_no_audience_is_lost(spark):
         assert row.viewer_share == pytest.approx(row.observations / 43)
         if row.topic is not None:
             assert set(row.topic_words.split()) == set(themes[row.game_id].split())
+
+
+def test_a_small_script_gets_its_own_theme_beside_a_huge_vocabulary(spark):
+    dice, rows = random.Random(1), []
+    for game, stem, words, titles in (("many", "word", 21_000, 30_000), ("few", "слово", 3_000, 4_000)):
+        for n in range(titles):
+            title = " ".join(f"{stem}{dice.randrange(words)}" for _ in range(4))
+            rows.append(made_up.fact(f"{game}{n}", datetime(2024, 1, 1), game_id=game, title=title))
+    found = topics.title_topics(made_up.table(spark, "streams_fct", rows), topics=6).toPandas()
+    assert found.topic.notna().all()
+    by_theme = found.pivot(index="topic", columns="game_id", values="observations").fillna(0)
+    assert by_theme.few[by_theme.few > 4 * by_theme.many].sum() > 0.9 * 4_000
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_no_theme_swallows_the_others(spark, data_root, scale):
+    found = queries.discover_title_topics(spark, str(data_root / scale)).toPandas()
+    shares = found.groupby("topic").observations.sum() / found.observations.sum()
+    assert len(shares) == 30 and shares.max() < 0.25

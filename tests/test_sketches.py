@@ -79,7 +79,7 @@ def test_no_frequent_word_is_missed_and_no_rare_one_reported(spark, any_dir):
 
 
 def test_frequent_words_hold_when_the_sketch_overflows(spark, tmp_path):
-    """The first day's long tail overflows the sketch. The second's is too long for its bound."""
+    """The first day's long tail overflows the sketch. The second's needs many sketches."""
 
     def rows(day, count, rare_words):
         for n in range(count):
