@@ -22,6 +22,8 @@ from castmart.plans.transform import on_days, recency
 from castmart.session import materialize, side_by_side
 
 ENTITIES = ("games", "streams")
+# A count of n varies by about its square root; a shortfall must be this many times that.
+_NOISE_DEVIATIONS = 4
 
 
 def day_alignment(raw_games: DataFrame, raw_streams: DataFrame) -> DataFrame:
@@ -87,7 +89,7 @@ def truncated_snapshots(
 
     An extractor that stops paging early lands a well-formed file that passes every other check.
     ``truncated`` marks files below ``min_share`` of the usual, where ``min_history`` files exist
-    to compare with.
+    to compare with and the gap is more than a small count varies by chance.
     """
     named = ["process_date", "file_name"]
     ids = F.count_distinct("id").alias("ids")
@@ -99,10 +101,12 @@ def truncated_snapshots(
     )
     has_history = F.count("*").over(week_before) >= min_history
     usual = F.when(has_history, F.percentile("ids", 0.5).over(week_before))
+    beyond_chance = F.col("usual_ids") - F.col("ids") > _NOISE_DEVIATIONS * F.sqrt("usual_ids")
+    is_short = (F.col("share_of_usual") < min_share) & beyond_chance
     return (
         files.withColumn("usual_ids", usual)
         .withColumn("share_of_usual", F.try_divide("ids", "usual_ids"))
-        .withColumn("truncated", F.coalesce(F.col("share_of_usual") < min_share, F.lit(False)))
+        .withColumn("truncated", F.coalesce(is_short, F.lit(False)))
     )
 
 

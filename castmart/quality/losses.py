@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from castmart.functions.text import is_set
 from castmart.functions.times import parse_stamp, parse_start, start_zone
-from castmart.plans.transform import kept_streams, recency
+from castmart.plans.checks import check_games, check_streams
+from castmart.plans.transform import is_off_day, kept_streams, on_days, recency
 
 
 def start_time_forms(raw_streams: DataFrame) -> DataFrame:
@@ -16,7 +17,8 @@ def start_time_forms(raw_streams: DataFrame) -> DataFrame:
     The fact table keeps the clock time as written, so a start with an offset is ``shifted``
     against the UTC snapshot times, and durations computed from it are off by as much.
     ``stored_in_future`` counts starts that seem to follow their own snapshot, and
-    ``truly_in_future`` those that still do in UTC.
+    ``truly_in_future`` those that still do in UTC. The load refuses a day with an off-day row or a
+    malformed start; ``day_loads`` is then false, and nothing of it counts as stored.
     """
     zone, start = F.col("zone"), F.col("start")
     has_offset = F.length(zone) > 1
@@ -36,38 +38,59 @@ def start_time_forms(raw_streams: DataFrame) -> DataFrame:
         }
     )
     shift = F.when(start.isNotNull(), F.abs(offset.cast("long")))
-    return rows.groupBy("process_date", form.alias("form")).agg(
+    if_stored = {
+        "shifted": F.count_if(shift > 0),
+        "max_shift_minutes": F.max(shift),
+        "stored_in_future": F.count_if(start > F.col("seen")),
+        "truly_in_future": F.count_if(start - offset > F.col("seen")),
+    }
+    forms = rows.groupBy("process_date", form.alias("form")).agg(
         F.count("*").alias("kept_rows"),
-        F.count_if(shift > 0).alias("shifted"),
-        F.max(shift).alias("max_shift_minutes"),
-        F.count_if(start > F.col("seen")).alias("stored_in_future"),
-        F.count_if(start - offset > F.col("seen")).alias("truly_in_future"),
+        F.bool_or(is_off_day()).alias("off_day"),
+        *[figure.alias(name) for name, figure in if_stored.items()],
     )
+    harmless = ~F.col("off_day") & (F.col("form") != "malformed")
+    day_loads = F.bool_and(harmless).over(Window.partitionBy("process_date"))
+    return forms.select(
+        *["process_date", "form", "kept_rows", day_loads.alias("day_loads")],
+        *[F.when(day_loads, F.col(name)).alias(name) for name in if_stored],
+    ).fillna(0, ["shifted", "stored_in_future", "truly_in_future"])
 
 
-def hidden_values(raw_games: DataFrame, raw_streams: DataFrame) -> DataFrame:
-    """The values that a day knew for a key although its daily row has null there.
+def hidden_values(
+    raw_games: DataFrame, raw_streams: DataFrame, games_dim: DataFrame, streamers_dim: DataFrame
+) -> DataFrame:
+    """The values that a loadable day knew for a key, and that never reach its dimension.
 
     Within a day the latest whole row wins, so one file without a column hides that column for the
-    whole day, and the dimension keeps an older value or none. ``hidden_value`` is the latest one.
+    whole day. ``hidden_value`` is the day's latest one. It is not reported if the stored dimension
+    has it or another day brings it, and refused days neither hide nor bring anything.
     """
-    games = _hidden(raw_games, "games_dim", "id", ["name", "box_art_url"])
-    streams = kept_streams(raw_streams)
-    return games.union(_hidden(streams, "streamers_dim", "user_id", ["user_login", "user_name"]))
+    games = on_days(raw_games, check_games(raw_games).accepted).withColumnRenamed("id", "game_id")
+    streams = kept_streams(on_days(raw_streams, check_streams(raw_streams).accepted))
+    of_streamers = _hidden(streams, streamers_dim, "streamers_dim")
+    return _hidden(games, games_dim, "games_dim").union(of_streamers)
 
 
-def _hidden(rows: DataFrame, table: str, key: str, columns: list[str]) -> DataFrame:
-    hidden = [
-        F.when(
-            F.max_by(name, recency()).isNull(),
-            F.max_by(name, F.when(F.col(name).isNotNull(), recency())),
-        ).alias(name)
-        for name in columns
-    ]
+def _hidden(rows: DataFrame, dimension: DataFrame, table: str) -> DataFrame:
+    key, *columns = dimension.drop("last_updated_date").columns
+    days = rows.groupBy(key, "process_date").agg(
+        *[
+            F.struct(
+                F.max_by(name, F.when(F.col(name).isNotNull(), recency())).alias("value"),
+                F.max_by(name, recency()).isNotNull().alias("arrives"),
+            ).alias(name)
+            for name in columns
+        ]
+    )
+    daily = days.unpivot([key, "process_date"], columns, "column_name", "cell").select("*", "cell.*")
+    stored = dimension.unpivot(key, columns, "column_name", "value")
+    cells = daily.unionByName(stored.withColumn("arrives", F.lit(True)), allowMissingColumns=True)
+    ever_arrives = F.bool_or("arrives").over(Window.partitionBy(key, "column_name", "value"))
     return (
-        rows.groupBy(F.col(key).alias("id"), "process_date")
-        .agg(*hidden)
-        .unpivot(["id", "process_date"], columns, "column_name", "hidden_value")
-        .where(F.col("hidden_value").isNotNull())
-        .select(F.lit(table).alias("table_name"), "*")
+        cells.where(F.col("value").isNotNull())
+        .withColumn("arrives", ever_arrives)
+        .where(~F.col("arrives"))
+        .select(F.lit(table), key, "process_date", "column_name", "value")
+        .toDF("table_name", "id", "process_date", "column_name", "hidden_value")
     )

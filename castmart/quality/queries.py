@@ -56,7 +56,8 @@ def audit_start_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_hidden_dimension_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the names and pictures that never reach a dimension because their day ends in null."""
-    return losses.hidden_values(*read_tables(spark, data_dir, *RAW_TABLES))
+    tables = read_tables(spark, data_dir, *RAW_TABLES, "games_dim", "streamers_dim")
+    return losses.hidden_values(*tables)
 
 
 def reconcile_raw_with_facts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,12 @@ parsed AS (
                 WHEN parts.sign = '-' THEN -distance
                 ELSE coalesce(distance, 0) END AS shift
     FROM kept
+),
+judged AS (
+    SELECT *, bool_and(strftime(seen_at, '%Y%m%d') = process_date
+                       AND (start_time IS NOT NULL OR coalesce(started_at, '') = ''))
+              OVER (PARTITION BY process_date) AS day_loads
+    FROM parsed
 )
 SELECT process_date,
        CASE WHEN coalesce(started_at, '') = '' THEN 'unknown'
@@ -22,9 +28,9 @@ SELECT process_date,
             WHEN parts.sign <> '' THEN 'offset'
             WHEN parts.utc <> '' THEN 'utc'
             ELSE 'no_zone' END AS form,
-       count(*) AS kept_rows, count(*) FILTER (shift <> 0) AS shifted,
-       max(abs(shift)) AS max_shift_minutes,
-       count(*) FILTER (start_time > seen_at) AS stored_in_future,
-       count(*) FILTER (start_time - to_minutes(shift) > seen_at) AS truly_in_future
-FROM parsed
-GROUP BY process_date, form
+       count(*) AS kept_rows, day_loads, count(*) FILTER (day_loads AND shift <> 0) AS shifted,
+       max(abs(shift)) FILTER (day_loads) AS max_shift_minutes,
+       count(*) FILTER (day_loads AND start_time > seen_at) AS stored_in_future,
+       count(*) FILTER (day_loads AND start_time - to_minutes(shift) > seen_at) AS truly_in_future
+FROM judged
+GROUP BY process_date, form, day_loads

@@ -19,5 +19,5 @@ compared AS (
     FROM files f
 )
 SELECT *, ids / nullif(usual_ids, 0) AS share_of_usual,
-       coalesce(2 * ids < usual_ids, false) AS truncated
+       coalesce(2 * ids < usual_ids AND usual_ids - ids > 4 * sqrt(usual_ids), false) AS truncated
 FROM compared
