@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from castmart.analytics import audience, broadcasts, games, labels, networks, sketches, streamers
 from castmart.session import scratch_folder
-from castmart.sources.dataset import read_facts, read_tables
+from castmart.sources.dataset import in_database, publish, read_facts, read_tables
 
 
 def game_daily_audience(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +67,14 @@ def streamer_weekly_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame
     return streamers.weekly_leaderboard(*tables)
 
 
+def catalog_streamer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the star schema in a new catalog database and profile every streamer from there."""
+    database = f"castmart_{uuid.uuid4().hex}"
+    publish(spark, data_dir, database, scratch_folder(spark, "database"))
+    names = "streams_fct", "streamers_dim", "games_dim"
+    return streamers.profiles(*read_tables(spark, in_database(database), *names))
+
+
 def active_streamers_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count daily and weekly active streamers, split into new, continuing and returning."""
     return streamers.active_daily(read_facts(spark, data_dir))

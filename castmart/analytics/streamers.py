@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from castmart.functions import total
-from castmart.functions.text import language_code
+from castmart.functions.text import empty_as_null, language_code
 from castmart.functions.times import DAY, HOUR, MICROS, WEEK_DAYS, epoch_micros, week_start
 from castmart.operators.calendar import along_time, each_date
 from castmart.operators.ranking import top_per_key
@@ -41,6 +41,35 @@ def weekly_leaderboard(facts: DataFrame, streamers_dim: DataFrame, places: int =
     )
 
 
+def profiles(facts: DataFrame, streamers_dim: DataFrame, games_dim: DataFrame) -> DataFrame:
+    """Every known or observed streamer with their totals and the game they were seen in most."""
+    game, seen = empty_as_null("game_id").alias("game_id"), F.col("observations")
+    parts = (
+        observations(_of_known_streamers(facts), "user_id", game, "viewer_count")
+        .groupingSets(
+            [["user_id", "stream_id"], ["user_id", "game_id"]], "user_id", "stream_id", "game_id"
+        )
+        .agg(
+            F.count("*").alias("observations"),
+            viewer_hours(),
+            F.max("snapshot_datetime").alias("last_seen"),
+        )
+    )
+    of_broadcast = F.col("stream_id").isNotNull()
+    standing = F.when(F.col("game_id").isNotNull(), F.struct(-seen, "game_id"))
+    totals = parts.groupBy("user_id").agg(
+        F.count("stream_id").alias("broadcasts"),
+        F.sum(F.when(of_broadcast, F.col("viewer_hours"))).alias("viewer_hours"),
+        F.max("last_seen").alias("last_seen"),
+        F.min_by("game_id", standing).alias("main_game_id"),
+    )
+    known = _of_known_streamers(streamers_dim).drop("last_updated_date")
+    everyone = materialize(known.join(totals, "user_id", "full").fillna(0))
+    names = games_dim.select("game_id", "name").toDF("main_game_id", "main_game_name")
+    named = salted_join(everyone, names, ["main_game_id"], ["user_id"])
+    return named.select(*everyone.columns, "main_game_name")
+
+
 def active_daily(facts: DataFrame) -> DataFrame:
     """Per calendar date: active streamers, their split by history, and the exact 7-day actives.
 

@@ -12,13 +12,24 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from castmart.plans import catch_up, landing, maintenance, rollup, runs
+from castmart.plans import (
+    catch_up,
+    erasure,
+    landing,
+    load,
+    maintenance,
+    orphans,
+    rollup,
+    runs,
+    stages,
+)
 from castmart.plans.checks import BadDays
 from castmart.plans.days import day_range, to_date, to_day
 from castmart.registry import named_queries
 from castmart.session import build_session
-from castmart.sources.dataset import EXTRACT_TABLES, read_tables
+from castmart.sources import dataset
 from castmart.sources.warehouse import Warehouse
+from castmart.streaming.backlog import BatchLimit
 from castmart.streaming.incremental import IncrementalLoad
 from castmart.streaming.live import GameWindows, SnapshotDedupe
 from castmart.streaming.replay import replay
@@ -53,14 +64,15 @@ def create(args: Args) -> None:
 
 def land(args: Args) -> None:
     """Stamp the finished extractor runs and land their rows in the raw layer."""
-    extract = read_tables(_spark(), args.extract, *EXTRACT_TABLES)
+    extract = dataset.read_extracts(_spark(), args.extract)
     now = datetime.now(UTC)
     landing.land_runs(_warehouse(args), *extract, args.sample_one_in, now, only_new=not args.again)
 
 
 def import_flat(args: Args) -> None:
     """Copy a folder of <entity>_<stamp>.parquet files into the raw layer."""
-    landing.import_flat_files(_warehouse(args), args.folder, args.entity, _days(args))
+    warehouse = _warehouse(args)
+    landing.import_flat_files(warehouse, args.folder, args.entity, _days(args), args.keep_unknown)
 
 
 def daily(args: Args) -> int:
@@ -73,19 +85,48 @@ def backfill(args: Args) -> int:
     return _print_report(runs.backfill(_warehouse(args), args.start, args.end, args.keep_newer))
 
 
+def stage(args: Args) -> int:
+    """Run one stage of the load alone, such as the one that failed."""
+    outcome = stages.run_stage(_warehouse(args), args.name, _days(args))
+    return _print_report(runs.RunReport({args.name: outcome.accepted}, outcome.problems))
+
+
 def resume(args: Args) -> int:
-    """Load every raw day that earlier runs of this command have not, picking up after any stop."""
+    """Load every due day that earlier runs of this command have not, picking up after any stop."""
     return _print_report(catch_up.catch_up(_warehouse(args), args.through))
 
 
 def merge(args: Args) -> None:
     """Insert the raw observations that the fact table lacks."""
-    _show(maintenance.merge_missing_facts(_warehouse(args), _days(args)).orderBy("snapshot_date"))
+    _print_days(maintenance.merge_missing_facts(_warehouse(args), _days(args)))
 
 
 def repair(args: Args) -> None:
     """Rewrite the fact days that were appended more than once."""
-    _show(maintenance.repair_doubled_days(_warehouse(args)).orderBy("snapshot_date"))
+    _print_days(maintenance.repair_doubled_days(_warehouse(args)))
+
+
+def compact(args: Args) -> None:
+    """Rewrite the fact days that are split into more files than their rows need."""
+    _print_days(maintenance.compact_days(_warehouse(args), args.rows_per_file))
+
+
+def fill_keys(args: Args) -> None:
+    """Add the games and streamers that facts use but the dimensions lack."""
+    warehouse, dimensions = _warehouse(args), (load.GAMES, load.STREAMERS)
+    print(json.dumps({d.table: orphans.fill_missing_keys(warehouse, d).count() for d in dimensions}))
+
+
+def erase(args: Args) -> int:
+    """Remove streamers from all layers. Exits with 1 if failed writes have left files behind."""
+    warehouse = _warehouse(args)
+    _print_days(erasure.erase_streamers(warehouse, _spark().read.parquet(args.requests)))
+    return int(bool(erasure.leftover_folders(warehouse)))
+
+
+def publish(args: Args) -> None:
+    """Copy a star schema into a new catalog database."""
+    dataset.publish(_spark(), args.data, args.database, args.location, args.format)
 
 
 def summarize(args: Args) -> int:
@@ -98,25 +139,24 @@ def summarize(args: Args) -> int:
 
 def stream(args: Args) -> None:
     """Run a streaming job over the files that have landed since its last run, or keep it going."""
-    job = _STREAMS[args.job](_warehouse(args))
+    job = _STREAMS[args.job](_warehouse(args), limit=BatchLimit(args.batch_hours, args.batch_rows))
     if args.replay:
-        replay(job, args.replay, args.deliveries, end_feed=False)
+        replay(job, args.replay, end_feed=False)
     if args.advance_clock:
         job.advance_clock(args.advance_clock)
+    print(json.dumps(asdict(job.run_available())))
     if args.every:
         job.start(processingTime=args.every).awaitTermination()
-    else:
-        print(json.dumps(asdict(job.run_available())))
 
 
 def query(args: Args) -> None:
-    """Run a named query on a folder of tables or on a warehouse, which it never changes."""
+    """Run a named query on a folder of tables, a warehouse or a database, which it never changes."""
     run = named_queries()[args.name]
-    result = run(_spark(), args.data, **dict(args.set))
+    result = run(_spark(), args.data or dataset.in_database(args.database), **dict(args.set))
     if args.output:
         result.write.parquet(args.output)
     else:
-        _show(result)
+        result.show(100, truncate=60)
 
 
 def queries(args: Args) -> None:
@@ -149,6 +189,7 @@ def _parser() -> argparse.ArgumentParser:
     option = command(import_flat)
     option("entity", choices=["games", "streams"])
     option("folder")
+    option("--keep-unknown", action="store_true", help="also copy undeclared columns")
     option("--days", **days)
     option = command(daily)
     option("--run-time", **time)
@@ -158,23 +199,39 @@ def _parser() -> argparse.ArgumentParser:
     option("start", type=_day)
     option("end", type=_day)
     option("--keep-newer", action="store_true", help="spare dimension records with a later day")
+    option = command(stage)
+    option("name", choices=stages.STAGES)
+    option("--days", **days)
     option = command(resume)
-    option("--through", type=_day, help="last day to load")
+    option("--through", type=_day, help="last day to load; by default the UTC day two days back")
     option = command(merge)
     option("--days", **days)
     command(repair)
+    option = command(compact)
+    option("--rows-per-file", type=int, default=1_000_000)
+    command(fill_keys)
+    option = command(erase)
+    option("--requests", required=True, help="Parquet table with the column user_id")
+    option = command(publish, on_warehouse=False)
+    option("database")
+    option("--data", required=True, help="folder of <table>.parquet, or a warehouse root")
+    option("--location", required=True, help="new folder for the database's files")
+    option("--format", default="parquet", help="format of its tables, such as iceberg")
     option = command(summarize)
     option("--days", **days)
     option = command(stream)
     option("job", choices=_STREAMS)
     option("--every", help='keep running with this trigger, such as "5 minutes"')
     option("--replay", metavar="FOLDER", help="first fill the empty raw layer from these tables")
-    option("--deliveries", type=int, default=3, help="number of batches of the replay")
+    option("--batch-hours", type=int, default=BatchLimit.hours, help="landing time per batch")
+    option("--batch-rows", type=int, default=BatchLimit.rows, help="rows per batch of a backlog")
     option("--advance-clock", help="declare that nothing more will land before then", **time)
     option = command(query, on_warehouse=False)
     option("name", choices=named_queries(), metavar="name")
-    option("--data", required=True, help="folder of <table>.parquet, or a warehouse root")
-    option("--output", help="new folder for the result as Parquet; without it rows are shown")
+    source = commands.choices["query"].add_mutually_exclusive_group(required=True).add_argument
+    source("--data", help="folder of <table>.parquet, or a warehouse root")
+    source("--database", help="catalog database that holds the tables")
+    option("--output", help="new folder for the result as Parquet; without it a preview is shown")
     option("--set", type=_parameter, action="append", default=[], metavar="NAME=VALUE")
     command(queries, on_warehouse=False)
     return parser
@@ -202,8 +259,10 @@ def _warehouse(args: Args) -> Warehouse:
     return Warehouse(_spark(), args.root, args.database)
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(100, truncate=60)
+def _print_days(figures: DataFrame) -> None:
+    """Print one line for every day; their number follows the calendar."""
+    for row in figures.orderBy(*figures.columns[:2]).collect():
+        print(json.dumps(row.asDict()))
 
 
 def _print_report(report: runs.RunReport) -> int:

@@ -11,6 +11,11 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def named(name: str) -> Column:
+    """The column with exactly this name, even if it holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def total(value: Column | str) -> Column:
     """A sum in which nulls count as 0."""
     return F.coalesce(F.sum(value), F.lit(0))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castmart.functions import as_column
@@ -37,6 +37,11 @@ def tags_text(tags: Column | str) -> Column:
     return F.array_join(tags, "|")
 
 
+def with_tags_as_text(facts: DataFrame) -> DataFrame:
+    """Facts with ``tags_text`` in place of their list of tags."""
+    return facts.withColumn("tags", tags_text("tags")).withColumnRenamed("tags", "tags_text")
+
+
 def title_words(title: Column | str) -> Column:
     """The distinct lower-cased words of a whole title; null for a null title."""
     return F.array_distinct(F.regexp_extract_all(F.lower(title), F.lit(WORD_PATTERN), 0))

@@ -11,9 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from castmart.session import materialize
+
 Columns = Sequence[Column | str]
 
 _TIE_GROUPS = 256
+# Spark's increasing ids hold the partition above this many bits, and the row within it below.
+_ROW_BITS = 33
 
 
 def top_per_key(
@@ -46,3 +50,13 @@ def number_by_count(rows: DataFrame, count: str, key: str, name: str) -> DataFra
     offsets = sizes.select(*group, (F.sum("_size").over(in_order) - F.col("_size")).alias("_base"))
     within = F.row_number().over(Window.partitionBy(*group).orderBy(key))
     return parted.join(offsets, group).select(*rows.columns, (F.col("_base") + within).alias(name))
+
+
+def in_reading_order(rows: DataFrame, name: str) -> DataFrame:
+    """Number all rows from 0, without gaps, as Spark reads them. Nothing is shuffled or sorted."""
+    stored = materialize(rows.withColumn(name, F.monotonically_increasing_id()))
+    part = F.shiftright(name, _ROW_BITS).alias("_part")
+    before = F.sum("count").over(Window.orderBy("_part")) - F.col("count")
+    one_row_per_partition = stored.groupBy(part).count().select("_part", before.alias("_base"))
+    placed = stored.select("*", part).join(F.broadcast(one_row_per_partition), "_part")
+    return placed.withColumn(name, F.col("_base") + F.col(name) % 2**_ROW_BITS).drop("_part", "_base")

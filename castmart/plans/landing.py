@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from castmart.functions.times import file_stamp, naive_utc, stamp_day, time_literal, to_stamp
-from castmart.operators.ranking import first_per_key
+from castmart.operators.ranking import first_per_key, in_reading_order
 from castmart.session import materialize, side_by_side
-from castmart.sources.flat_files import read_flat_files
+from castmart.sources.flat_files import arrival_number, read_flat_files
 from castmart.sources.tables import Days, DayTable
 from castmart.sources.warehouse import Warehouse
 
@@ -96,7 +96,8 @@ def land_snapshot(
 ) -> None:
     """Land one run under one stamp, by default the present.
 
-    A table without an ``arrival`` column is numbered in the order in which Spark reads it.
+    A table without an ``arrival`` column is numbered in the order in which Spark reads it, with
+    numbers that follow those of every earlier stamp.
     """
     finished_at = naive_utc(finished_at or datetime.now(UTC))
     run_id, moment = F.lit(int(f"{finished_at:%Y%m%d%H%M%S}")), time_literal(finished_at)
@@ -104,17 +105,25 @@ def land_snapshot(
 
     def of_this_run(rows: DataFrame) -> DataFrame:
         if "arrival" not in rows.columns:
-            rows = rows.withColumn("arrival", F.monotonically_increasing_id())
+            rows = in_reading_order(rows, "arrival")
+            rows = rows.withColumn("arrival", arrival_number(moment, F.col("arrival")))
         return rows.withColumn("run_id", run_id)
 
     land_runs(warehouse, run, of_this_run(games), of_this_run(streams), sample_one_in)
 
 
 def import_flat_files(
-    warehouse: Warehouse, folder: str, entity: str, days: Days | None = None
+    warehouse: Warehouse,
+    folder: str,
+    entity: str,
+    days: Days | None = None,
+    keep_unknown: bool = False,
 ) -> None:
-    """Copy a history of ``<entity>_<stamp>.parquet`` files into the raw layer."""
-    rows = read_flat_files(warehouse.spark, folder, entity, days)
+    """Copy a history of ``<entity>_<stamp>.parquet`` files into the raw layer.
+
+    With ``keep_unknown`` undeclared columns are copied too; ``DayTable.whole`` reads them back.
+    """
+    rows = read_flat_files(warehouse.spark, folder, entity, days, keep_unknown)
     table = warehouse.table(f"raw_{entity}")
     table.replace_days(rows.withColumn("snapshot", file_stamp("file_name")), by_day=True)
 

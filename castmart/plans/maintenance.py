@@ -1,18 +1,19 @@
-"""Keep the fact table whole: add the rows it lacks and remove the copies that reruns left."""
+"""Keep the fact table in shape: add the rows it lacks, drop copies and merge small files."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from castmart import schemas
 from castmart.functions import total
+from castmart.operators.skew import salted_join
 from castmart.plans import transform
 from castmart.plans.checks import check_streams, malformed_raw_starts
+from castmart.plans.rewrite import restore_lost_days, staged
 from castmart.session import materialize, side_by_side
-from castmart.sources.tables import VersionedTable, no_rows, regrouped
+from castmart.sources.tables import DayTable, regrouped
 from castmart.sources.warehouse import Warehouse
 
 _FACT_KEY = ["stream_id", "snapshot_datetime"]
@@ -56,9 +57,8 @@ def repair_doubled_days(warehouse: Warehouse) -> DataFrame:
     rows are stored in full before a day is swapped, and a run first restores any day that an
     earlier one lost in mid-swap. Returns each day's figures before and after.
     """
-    spark, facts = warehouse.spark, warehouse.streams_fct
-    staged = VersionedTable(spark, warehouse.state_path("fact_repair"), schemas.STREAMS_FCT)
-    _restore_lost_days(warehouse, staged)
+    facts = warehouse.streams_fct
+    restore_lost_days(warehouse, "streams_fct")
 
     copies = facts.read().groupBy("snapshot_date", *_FACT_KEY).count()
     before = materialize(
@@ -67,9 +67,9 @@ def repair_doubled_days(warehouse: Warehouse) -> DataFrame:
         )
     )
     if doubled := _days_of(before.where(F.col("max_copies") > 1)):
-        staged.replace(regrouped(facts.read(doubled).distinct(), "snapshot_date"))
-        facts.replace_days(staged.read(), by_day=True)
-        staged.replace(no_rows(spark, staged.schema))
+        clean = regrouped(facts.read(doubled).distinct(), "snapshot_date")
+        with staged(warehouse, "streams_fct", clean) as stored:
+            facts.replace_days(stored, by_day=True)
 
     return before.join(_totals_per_day(facts.read()), "snapshot_date").select(
         "snapshot_date",
@@ -81,12 +81,36 @@ def repair_doubled_days(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _restore_lost_days(warehouse: Warehouse, staged: VersionedTable) -> None:
-    """Put back the staged rows that the fact table lacks; staged rows mean an unfinished swap."""
-    if staged.current_version() is not None and (unfinished := _days_of(staged.read())):
-        facts = warehouse.streams_fct
-        facts.append(_not_in(staged.read(), facts.read(unfinished)))
-        staged.replace(no_rows(warehouse.spark, staged.schema))
+def compact_days(warehouse: Warehouse, rows_per_file: int = 1_000_000) -> DataFrame:
+    """Rewrite each day that has more files than its rows need into exactly that many.
+
+    No row changes, and other days are not touched. Like a repair it is safe against a stop.
+    Returns each day's ``files_before`` and ``files_after``.
+    """
+    facts = warehouse.streams_fct
+    if not isinstance(facts, DayTable):
+        raise ValueError("a catalog table is compacted by the procedures of its own format")
+    restore_lost_days(warehouse, "streams_fct")
+    before = materialize(facts.files_per_day())
+    sizes = before.join(_rows_per_day(facts.read(), "rows"), "snapshot_date")
+    if split := _days_of(sizes.where(F.col("files") > F.ceil(F.col("rows") / rows_per_file))):
+        with staged(warehouse, "streams_fct", _in_chunks(facts.read(split), rows_per_file)) as rows:
+            # Every chunk but a day's last fills a file exactly, so a task may write several.
+            chunks = rows.repartition("snapshot_date", "chunk")
+            facts.replace_days(chunks, by_day=True, rows_per_file=rows_per_file)
+    after = facts.files_per_day().toDF("snapshot_date", "files_after")
+    return before.toDF("snapshot_date", "files_before").join(after, "snapshot_date")
+
+
+def _in_chunks(stored: DataFrame, size: int) -> DataFrame:
+    """Each day's rows in numbered chunks of ``size``, from the sizes of its files and no sort."""
+    rows = stored.select("*", "_metadata.file_path", "_metadata.row_index")
+    in_order = Window.partitionBy("snapshot_date").orderBy("file_path")
+    files = rows.groupBy("snapshot_date", "file_path").count()
+    starts = files.select("file_path", (F.sum("count").over(in_order) - F.col("count")).alias("start"))
+    placed = salted_join(rows, materialize(starts), ["file_path"], ["row_index"])
+    chunk = F.floor((F.col("start") + F.col("row_index")) / size)
+    return placed.select(*stored.columns, chunk.alias("chunk"))
 
 
 def _not_in(candidates: DataFrame, stored: DataFrame) -> DataFrame:

@@ -9,31 +9,42 @@ from __future__ import annotations
 
 import logging
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from castmart import schemas
 from castmart.functions import total
-from castmart.functions.text import tags_text
+from castmart.functions.text import with_tags_as_text
+from castmart.functions.times import file_stamp
 from castmart.plans import (
     catch_up,
     checks,
     daily,
     dimensions,
+    erasure,
     export,
     landing,
     load,
     maintenance,
+    orphans,
     requests,
     rollup,
     runs,
+    stages,
     transform,
 )
 from castmart.plans.days import Bound, shift_day
-from castmart.session import scratch_folder, side_by_side
-from castmart.sources.dataset import EXTRACT_TABLES, read_table, read_tables, working_copy
-from castmart.sources.warehouse import RAW_TABLES, STAR_TABLES, Warehouse
+from castmart.session import materialize, scratch_folder, side_by_side
+from castmart.sources.dataset import (
+    read_extract,
+    read_extracts,
+    read_table,
+    read_tables,
+    working_copy,
+)
+from castmart.sources.warehouse import DAILY_TABLES, RAW_TABLES, STAR_TABLES, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -41,7 +52,7 @@ log = logging.getLogger(__name__)
 def land_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stamp each finished extractor run and land its games and streams in the raw layer."""
     warehouse = working_copy(spark, data_dir)
-    landing.land_runs(warehouse, *read_tables(spark, data_dir, *EXTRACT_TABLES))
+    landing.land_runs(warehouse, *read_extracts(spark, data_dir))
 
     def landed(entity: str, label: str, viewers: Column) -> DataFrame:
         return warehouse.read(f"raw_{entity}").select(
@@ -56,9 +67,13 @@ def land_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_ingest(spark: SparkSession, data_dir: str, one_in: int = 10) -> DataFrame:
-    """Show the repeatable sample of whole streamers that landing takes for development."""
-    extract_runs, streams = read_tables(spark, data_dir, "extract_runs", "extract_streams")
-    return landing.stamped_rows(streams, landing.stamped_runs(extract_runs), one_in).select(
+    """Land a repeatable sample of whole streamers, for development."""
+    warehouse = working_copy(spark, data_dir)
+    extract_runs = read_table(spark, data_dir, "extract_runs")
+    streams = read_extract(spark, data_dir, "extract_streams")
+    landing.land_runs(warehouse, extract_runs, None, streams, sample_one_in=one_in)
+    landed = warehouse.raw_streams.with_columns(run_id=schemas.NUMBER).read()
+    return landed.select(
         "arrival", "run_id", "id", "user_id", "game_id", "viewer_count", "snapshot_datetime"
     )
 
@@ -81,7 +96,7 @@ def build_daily_stream_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicate and check each day's stream snapshots, and write its facts and streamers."""
     warehouse = working_copy(spark, data_dir, "raw_streams")
     daily.build_streams(warehouse)
-    return _with_tags_as_text(warehouse.daily_facts.read())
+    return with_tags_as_text(warehouse.daily_facts.read())
 
 
 def upsert_games_dim(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +127,7 @@ def append_streams_fct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the daily facts their warehouse types and append them to the fact table."""
     warehouse = working_copy(spark, data_dir, "raw_streams", "streams_fct")
     load.load_facts(warehouse, daily.build_streams(warehouse, streamers=False).accepted)
-    return _with_tags_as_text(warehouse.streams_fct.read())
+    return with_tags_as_text(warehouse.streams_fct.read())
 
 
 def daily_warehouse_run(
@@ -143,7 +158,7 @@ def backfill_date_range(
 def extract_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take extractor output to a new star schema and read the facts with their dimensions."""
     warehouse = working_copy(spark, data_dir)
-    extract = read_tables(spark, data_dir, *EXTRACT_TABLES)
+    extract = read_extracts(spark, data_dir)
     side_by_side(spark, warehouse.create, partial(landing.land_runs, warehouse, *extract))
     runs.load_days(warehouse)
     games, streamers, facts = map(warehouse.read, STAR_TABLES)
@@ -172,6 +187,18 @@ def resume_interrupted_load(
     return by_day.agg(F.count("*").alias("row_count"), total("viewer_count").alias("viewers"))
 
 
+def run_load_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the five load stages one at a time, and total every table by day after each."""
+    warehouse = working_copy(spark, data_dir, *RAW_TABLES, *STAR_TABLES)
+    figures = []
+    for number, stage in enumerate(stages.STAGES, start=1):
+        stages.run_stage(warehouse, stage)
+        tables = [_day_totals(warehouse, name) for name in (*DAILY_TABLES, *STAR_TABLES)]
+        totals = reduce(DataFrame.union, tables)
+        figures.append(materialize(totals.select(F.lit(number).alias("stage"), "*")))
+    return reduce(DataFrame.union, figures)
+
+
 def plan_load_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the days of each load request and whether raw data was there for them."""
     return requests.plan_requests(*read_tables(spark, data_dir, "load_requests", *RAW_TABLES))
@@ -217,6 +244,35 @@ def repair_doubled_fact_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.repair_doubled_days(working_copy(spark, data_dir, "streams_fct"))
 
 
+def fill_missing_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the games and streamers that facts use but the dimensions lack, named from raw rows."""
+    warehouse = working_copy(spark, data_dir, *RAW_TABLES, *STAR_TABLES)
+
+    def filled(dimension: load.Dimension, label: str, detail: str) -> DataFrame:
+        added = orphans.fill_missing_keys(warehouse, dimension)
+        added = added.select(dimension.key, F.lit(True).alias("added"))
+        rows = warehouse.read(dimension.table).join(added, dimension.key, "left").fillna(False)
+        return rows.select(
+            F.lit(dimension.table), dimension.key, label, detail, "last_updated_date", "added"
+        ).toDF("table_name", "id", "label", "detail", "last_updated_date", "added")
+
+    games, streamers = side_by_side(
+        spark,
+        partial(filled, load.GAMES, "name", "box_art_url"),
+        partial(filled, load.STREAMERS, "user_name", "user_login"),
+    )
+    return games.union(streamers)
+
+
+def erase_streamers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove the streamers who asked for it from all layers, and total each table's days."""
+    warehouse = working_copy(spark, data_dir, "streamers_dim", "streams_fct")
+    raw = read_table(spark, data_dir, "raw_streams")
+    warehouse.raw_streams.append(raw.withColumn("snapshot", file_stamp("file_name")))
+    daily.build_streams(warehouse)
+    return erasure.erase_streamers(warehouse, read_table(spark, data_dir, "erasure_requests"))
+
+
 def refresh_game_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a summary per game and day, then recompute only the days that the raw layer brings."""
     warehouse = working_copy(spark, data_dir, "raw_streams")
@@ -236,5 +292,9 @@ def streams_with_game_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return export.streams_with_game_as_of(*read_tables(spark, data_dir, "raw_streams", "raw_games"))
 
 
-def _with_tags_as_text(facts: DataFrame) -> DataFrame:
-    return facts.withColumn("tags", tags_text("tags")).withColumnRenamed("tags", "tags_text")
+def _day_totals(warehouse: Warehouse, name: str) -> DataFrame:
+    rows = warehouse.read(name).withColumnRenamed("last_updated_date", "snapshot_date")
+    viewers = F.col("viewer_count") if "viewer_count" in rows.columns else F.lit(0)
+    day = F.col("snapshot_date").cast("string").alias("row_day")
+    by_day = rows.groupBy(F.lit(name).alias("table_name"), day)
+    return by_day.agg(F.count("*").alias("row_count"), total(viewers).alias("viewers"))

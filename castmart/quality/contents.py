@@ -6,13 +6,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from castmart.functions import total
+from castmart.functions import named, total
+from castmart.session import materialize
 
 PROFILED_COLUMNS = (
     *("id", "user_id", "user_login", "user_name", "game_id", "viewer_count"),
     *("title", "started_at", "language", "tags", "is_mature"),
 )
 COMPARED_COLUMNS = ("game_id", "title", "user_id", "user_login", "user_name", "viewer_count")
+# JSON would otherwise cut times to milliseconds.
+_EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
 
 
 def profile_files(raw: DataFrame, columns: tuple[str, ...] = PROFILED_COLUMNS) -> DataFrame:
@@ -42,6 +48,32 @@ def profile_files(raw: DataFrame, columns: tuple[str, ...] = PROFILED_COLUMNS) -
     )
 
 
+def unknown_column_coverage(raw: DataFrame) -> DataFrame:
+    """Per day and undeclared column: the files that had it, and its filled and distinct values.
+
+    ``raw`` is a whole raw table that was imported with its unknown columns. Every day is listed for
+    every such column, which shows when it came and went.
+    """
+    if "unknown_columns" not in raw.columns:
+        raw = raw.withColumn("unknown_columns", F.array().cast("array<string>"))
+    files = raw.select("process_date", "file_name", F.explode("unknown_columns").alias("column_name"))
+    key = ["process_date", "column_name"]
+    files = materialize(files.groupBy(*key).agg(F.count_distinct("file_name").alias("files")))
+
+    cells = []
+    for (name,) in files.select("column_name").distinct().collect():
+        exact_text = F.to_json(F.array(named(name)), _EXACT_TIMES)
+        cells += [F.lit(name), F.when(named(name).isNotNull(), exact_text)]
+    each_cell = F.explode(F.create_map(*cells).cast("map<string, string>"))
+    values = raw.select("process_date", each_cell.alias("column_name", "value"))
+    coverage = values.groupBy(*key).agg(
+        F.count("*").alias("row_count"),
+        F.count("value").alias("filled_rows"),
+        F.count_distinct("value").alias("distinct_values"),
+    )
+    return files.join(coverage, key, "right").fillna(0)
+
+
 def explain_duplicates(raw_streams: DataFrame) -> DataFrame:
     """The streams that a snapshot listed more than once, how they differ, and which is kept."""
 

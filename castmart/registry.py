@@ -5,7 +5,7 @@ from __future__ import annotations
 import importlib
 import inspect
 from collections.abc import Callable
-from importlib import resources
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +29,5 @@ def named_queries() -> dict[str, Query]:
 
 def sql_of(query: Query) -> str | None:
     """The DuckDB statement in ``sql/<name>.sql`` beside a query, if SQL can state its result."""
-    package = query.__module__.rpartition(".")[0]
-    statement = resources.files(package) / "sql" / f"{query.__name__}.sql"
+    statement = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None

@@ -42,11 +42,12 @@ _STREAM = dict(
 )
 _LANDING = dict(snapshot_datetime=TEXT, file_name=TEXT, landed_at=TIME, process_date=TEXT)
 
-# What the extractor hands over, and the log of triggers of the daily load.
+# What the extractor hands over, and the logs of requests to load days and to erase streamers.
 EXTRACT_RUNS = schema(run_id=NUMBER, triggered_at=TIME, finished_at=TIME)
 EXTRACT_GAMES = schema(arrival=NUMBER, run_id=NUMBER, **_GAME)
 EXTRACT_STREAMS = schema(arrival=NUMBER, run_id=NUMBER, **_STREAM)
 LOAD_REQUESTS = schema(request_id=NUMBER, requested_at=TIME, start_date=TEXT, end_date=TEXT)
+ERASURE_REQUESTS = schema(request_id=NUMBER, user_id=TEXT, requested_at=TIME)
 
 # The raw layer: every row as listed, repeats included. `arrival` is the order of receipt.
 RAW_GAMES = schema(arrival=NUMBER, **_GAME, **_LANDING)
@@ -80,6 +81,7 @@ BY_TABLE = {
     "extract_games": EXTRACT_GAMES,
     "extract_streams": EXTRACT_STREAMS,
     "load_requests": LOAD_REQUESTS,
+    "erasure_requests": ERASURE_REQUESTS,
     "raw_games": RAW_GAMES,
     "raw_streams": RAW_STREAMS,
     "games_dim": GAMES_DIM,

@@ -1,24 +1,38 @@
-"""The input of the named queries: a read-only folder of tables."""
+"""The input of the named queries: a read-only folder of tables, or a catalog database."""
 
 from __future__ import annotations
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from castmart import schemas
 from castmart.session import scratch_folder, side_by_side
 from castmart.sources import folders
+from castmart.sources.tables import as_declared
 from castmart.sources.warehouse import RAW_TABLES, STAR_TABLES, Warehouse
 
 EXTRACT_TABLES = ("extract_runs", "extract_games", "extract_streams")
+_DATABASE = "database:"
+
+
+def in_database(database: str) -> str:
+    """What to pass as ``data_dir`` to read the tables of a catalog database."""
+    return _DATABASE + database
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table under its declared schema.
 
-    ``data_dir`` holds ``<name>.parquet`` as a file or folder, or is the root of a warehouse.
+    ``data_dir`` holds ``<name>.parquet`` as a file or folder, is the root of a warehouse, or comes
+    from ``in_database``.
     """
+    if data_dir.startswith(_DATABASE):
+        table = f"{data_dir.removeprefix(_DATABASE)}.{name}"
+        if not spark.catalog.tableExists(table):
+            raise LookupError(f"the catalog has no table named {table}")
+        return spark.table(table).to(schemas.BY_TABLE[name])
     path = f"{data_dir}/{name}.parquet"
     if folders.exists(spark, path):
         return spark.read.schema(schemas.BY_TABLE[name]).parquet(path)
@@ -34,6 +48,20 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """An extractor's table with every column of its files, and the declared ones in their types."""
+    declared = schemas.BY_TABLE[name]
+    rows = spark.read.option("mergeSchema", True).parquet(f"{folder}/{name}.parquet")
+    absent = {column: F.lit(None) for column in declared.names if column not in rows.columns}
+    return as_declared(rows.withColumns(absent), declared)
+
+
+def read_extracts(spark: SparkSession, folder: str) -> list[DataFrame]:
+    """The runs, games and streams that an extractor left in a folder."""
+    reads = [partial(read_extract, spark, folder, name) for name in EXTRACT_TABLES]
+    return side_by_side(spark, *reads)
+
+
 def read_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table of a folder."""
     return read_table(spark, data_dir, "streams_fct")
@@ -47,11 +75,27 @@ def working_copy(spark: SparkSession, data_dir: str, *names: str) -> Warehouse:
     """
     raw = {name: read_table(spark, data_dir, name) for name in names if name in RAW_TABLES}
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"), **raw)
+    copy_star_tables(data_dir, warehouse, *[name for name in names if name not in raw])
+    return warehouse
+
+
+def publish(
+    spark: SparkSession, data_dir: str, database: str, location: str, table_format: str = "parquet"
+) -> None:
+    """Copy the star schema of ``data_dir``, repeats included, into a new catalog database."""
+    quoted = location.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE DATABASE IDENTIFIER(:name) LOCATION '{quoted}'", args={"name": database})
+    published = Warehouse(spark, location, database)
+    published.create(table_format)
+    copy_star_tables(data_dir, published, *STAR_TABLES)
+
+
+def copy_star_tables(data_dir: str, warehouse: Warehouse, *names: str) -> None:
+    """Fill the named empty tables of a warehouse with the rows that ``data_dir`` has."""
 
     def copy(name: str) -> None:
         table = warehouse.table(name)
         store = table.append if name == "streams_fct" else table.replace
-        store(read_table(spark, data_dir, name))
+        store(read_table(warehouse.spark, data_dir, name))
 
-    side_by_side(spark, *[partial(copy, name) for name in names if name not in raw])
-    return warehouse
+    side_by_side(warehouse.spark, *[partial(copy, name) for name in names])

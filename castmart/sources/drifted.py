@@ -11,7 +11,7 @@ import json
 import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from functools import reduce
+from functools import partial, reduce
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import ArrayType, StructField, StructType
 
+from castmart.functions import named
 from castmart.sources.tables import no_rows
 
 
@@ -37,25 +38,39 @@ def read_drifted(spark: SparkSession, folder: str, schema: StructType) -> DataFr
 
 
 def read_aligned(
-    spark: SparkSession, files: Sequence[str], schema: StructType, extra: Sequence[Column] = ()
+    spark: SparkSession,
+    files: Sequence[str],
+    schema: StructType,
+    extra: Sequence[Column] = (),
+    keep_unknown: bool = False,
 ) -> DataFrame:
     """``files`` as one table with ``schema``, plus ``extra`` expressions on file metadata.
 
-    Columns align by name. Missing and untyped ones give null and unknown ones are dropped.
-    Values that cannot take the declared type fail the read rather than vanish.
+    Columns align by name, and missing and untyped ones give null. Values that cannot take the
+    declared type fail the read rather than vanish. Unknown columns are dropped, or with
+    ``keep_unknown`` take the widest of their types; ``unknown_columns`` then lists each file's own.
     """
     scans = []
-    for shape, members in _group_by_shape(spark, files, schema.names).items():
-        stored = StructType.fromJson(json.loads(shape))
-        scan = spark.read.schema(stored).parquet(*map(_as_path, members))
-        scans.append(scan.select(*[_aligned(field, stored) for field in schema], *extra))
-    return reduce(DataFrame.unionByName, scans)
+    for shape, members in _group_by_shape(spark, files, schema.names, keep_unknown).items():
+        typed, unknown = json.loads(shape)
+        stored = StructType.fromJson(typed)
+        columns = [_aligned(field, stored) for field in schema]
+        if keep_unknown:
+            columns += [(named(c) if c in stored.names else F.lit(None)).alias(c) for c in unknown]
+            columns.append(F.lit(unknown).cast("array<string>").alias("unknown_columns"))
+        scan = spark.read.schema(stored).parquet(*map(_as_path, members)).select(*columns, *extra)
+        if len({name.lower() for name in scan.columns}) < len(scan.columns):
+            raise ValueError(f"{members[0]} has a column whose name is taken, among {unknown}")
+        scans.append(scan)
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), scans)
+    never_typed = [name for name, kind in rows.dtypes if kind == "void"]
+    return rows.withColumns({name: named(name).cast("string") for name in never_typed})
 
 
 def _group_by_shape(
-    spark: SparkSession, files: Sequence[str], names: Sequence[str]
+    spark: SparkSession, files: Sequence[str], names: Sequence[str], keep_unknown: bool
 ) -> dict[str, list[str]]:
-    """Files by the types they give the named columns.
+    """Files by the types they give the wanted columns, and by which unknown ones they have.
 
     Executors read the footers in parallel with pyarrow, which must be able to reach the files.
     """
@@ -63,14 +78,15 @@ def _group_by_shape(
     def shape_of(uri: str) -> str:
         found = {field.name: field.type for field in pq.read_schema(uri.replace("s3a:", "s3:", 1))}
         shape = StructType()
-        for name in names:
+        unknown = sorted(name for name in found if keep_unknown and name not in names)
+        for name in (*names, *unknown):
             kind = found.get(name, pa.null())
             if kind == pa.list_(pa.null()):
                 # Lists that are all empty. Parquet stores their missing elements as integers.
                 kind = pa.list_(pa.int32())
             if kind != pa.null():
                 shape.add(name, from_arrow_type(kind, prefer_timestamp_ntz=True))
-        return shape.json()
+        return json.dumps([shape.jsonValue(), unknown])
 
     def read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

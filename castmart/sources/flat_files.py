@@ -23,13 +23,18 @@ _POSITION_BITS = 31
 
 
 def read_flat_files(
-    spark: SparkSession, folder: str, entity: str, days: Days | None = None
+    spark: SparkSession,
+    folder: str,
+    entity: str,
+    days: Days | None = None,
+    keep_unknown: bool = False,
 ) -> DataFrame:
     """An entity's snapshot files as raw rows, with each row's ``row_position`` in its file.
 
     Files are selected by the day in their name, all days by default, and other files are
     ignored. A requested day without a file is an error. A row's ``process_date`` comes from the
     file name whatever its own stamp says, and ``landed_at`` is the file's modification time.
+    See ``read_aligned`` for ``keep_unknown``.
     """
     files = list_files(spark, folder, f"{entity}_{_STAMP_GLOB}.parquet")
     if days is not None:
@@ -50,11 +55,16 @@ def read_flat_files(
         utc_time("_metadata.file_modification_time").alias("landed_at"),
     ]
     stamp = file_stamp("file_name")
-    file_order = F.shiftleft(epoch_seconds(parse_stamp(stamp)), _POSITION_BITS)
-    return read_aligned(spark, files, in_file, about_the_file).withColumns(
-        {"arrival": file_order + F.col("row_position"), "process_date": stamp_day(stamp)}
+    arrival = arrival_number(parse_stamp(stamp), F.col("row_position"))
+    return read_aligned(spark, files, in_file, about_the_file, keep_unknown).withColumns(
+        {"arrival": arrival, "process_date": stamp_day(stamp)}
     )
 
 
+def arrival_number(stamped: Column, position: Column) -> Column:
+    """A row's ``arrival``, unique across snapshots, from its stamp's time and its position."""
+    return F.shiftleft(epoch_seconds(stamped), _POSITION_BITS) + position
+
+
 def _day_of(uri: str) -> str:
     return uri.rsplit("_", 2)[1]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from castmart import schemas
+from castmart.functions import named
 from castmart.operators.upsert import conform
 from castmart.session import materialize, settings
 from castmart.sources import folders
@@ -41,7 +42,7 @@ def regrouped(rows: DataFrame, *partitions: str) -> DataFrame:
     return rows.hint("rebalance", *partitions) if adaptive else rows
 
 
-def _as_declared(rows: DataFrame, schema: StructType) -> DataFrame:
+def as_declared(rows: DataFrame, schema: StructType) -> DataFrame:
     """Cast the columns that ``schema`` knows, so that no file is written with a drifted type."""
     found = {field.name: field.dataType for field in rows.schema}
     drifted = [field for field in schema if found.get(field.name, field.dataType) != field.dataType]
@@ -64,6 +65,11 @@ class DayTable:
     keeps_extra_columns: bool = False
     newest_first: str | None = None
 
+    @property
+    def partitions(self) -> list[str]:
+        """The columns that name a folder, outermost first."""
+        return [self.day, *self.parts]
+
     def days(self) -> list[str]:
         """The stored days, from the folder names alone."""
         return folders.partition_values(self.spark, self.path, self.day)
@@ -76,23 +82,37 @@ class DayTable:
         """The same table, read with further columns that its files hold."""
         return replace(self, schema=StructType([*schemas.schema(**extra), *self.schema]))
 
+    def whole(self, days: Days | None = None) -> DayTable:
+        """The same table, read with its ``parts`` and all columns that the files of ``days`` hold."""
+        found = dict.fromkeys(self.parts, schemas.TEXT)
+        if self.keeps_extra_columns and self.days() and (paths := self._paths(days)):
+            reader = self.spark.read.options(basePath=self.path, mergeSchema=True)
+            found = {field.name: field.dataType for field in reader.parquet(*paths).schema} | found
+        return self.with_columns(**{k: v for k, v in found.items() if k not in self.schema.names})
+
     def read(self, days: Days | None = None) -> DataFrame:
         """All rows, or those of ``days``. The folders of other days are not even listed."""
-        if days is None:
-            paths = [self.path] if folders.exists(self.spark, self.path) else []
-        else:
-            wanted = {str(day) for day in days}
-            paths = [self._folder(day) for day in self.days() if day in wanted]
-        if not paths:
+        if not (paths := self._paths(days)):
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*paths).select(*self.schema.names)
+        return reader.parquet(*paths).select(*map(named, self.schema.names))
+
+    def files_per_day(self) -> DataFrame:
+        """How many data ``files`` each day has in storage, from a listing alone."""
+        day = self.schema[self.day]
+        if not self.days():
+            return no_rows(self.spark, StructType([day, *schemas.schema(files=schemas.NUMBER)]))
+        listing = self.spark.read.format("binaryFile").load(self.path)
+        by_day = listing.groupBy(F.col(self.day).cast(day.dataType).alias(self.day))
+        return by_day.agg(F.count("*").alias("files"))
 
     def append(self, rows: DataFrame, by_day: bool = False) -> None:
         """Add rows without looking at the stored ones. See ``replace_days`` for ``by_day``."""
         self._writer(rows, by_day).mode("append").parquet(self.path)
 
-    def replace_days(self, rows: DataFrame, by_day: bool = False) -> None:
+    def replace_days(
+        self, rows: DataFrame, by_day: bool = False, rows_per_file: int | None = None
+    ) -> None:
         """Replace the partitions that ``rows`` fall in and leave all others alone.
 
         Spark stages the new files and swaps them in only once every task has succeeded. Pass
@@ -100,17 +120,34 @@ class DayTable:
         day, to save the shuffle of ``regrouped``.
         """
         writer = self._writer(rows, by_day).option("partitionOverwriteMode", "dynamic")
+        if rows_per_file:
+            writer = writer.option("maxRecordsPerFile", rows_per_file)
         writer.mode("overwrite").parquet(self.path)
 
+    def empty_partition(self, *partition: str | int) -> None:
+        """Replace one stored partition by no rows, which ``replace_days`` has no row to ask for."""
+        for depth, (column, value) in enumerate(zip(self.partitions, partition, strict=True)):
+            listed = folders.partition_values(self.spark, self._folder(*partition[:depth]), column)
+            if str(value) not in listed:
+                raise ValueError(f"{self.path} has no partition {partition}")
+        nothing = no_rows(self.spark, self.schema).drop(*self.partitions)
+        nothing.write.mode("overwrite").parquet(self._folder(*partition))
+
+    def _paths(self, days: Days | None) -> list[str]:
+        if days is None:
+            return [self.path] if folders.exists(self.spark, self.path) else []
+        wanted = {str(day) for day in days}
+        return [self._folder(day) for day in self.days() if day in wanted]
+
     def _folder(self, *partition: str | int) -> str:
-        levels = zip((self.day, *self.parts), partition)
+        levels = zip(self.partitions, partition)
         return "/".join([self.path, *[f"{name}={value}" for name, value in levels]])
 
     def _writer(self, rows: DataFrame, by_day: bool) -> DataFrameWriter:
-        partitions = [self.day, *self.parts]
+        partitions = self.partitions
         if not self.keeps_extra_columns:
             rows = conform(rows, [*self.schema.names, *self.parts])
-        rows = _as_declared(rows, self.schema)
+        rows = as_declared(rows, self.schema)
         if not by_day:
             rows = regrouped(rows, *partitions)
         if self.newest_first:
@@ -165,9 +202,43 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, all at once or not at all."""
-        rows = _as_declared(conform(rows, self.schema.names), self.schema)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self._folder(max(self._started(), default=0) + 1))
+        self._writer(rows).parquet(self._folder(max(self._started(), default=0) + 1))
+
+    def earlier_versions(self) -> list[int]:
+        """The finished versions that a newer one has replaced."""
+        return list(filter(self._is_finished, self._started()))[1:]
+
+    def unfinished_folders(self) -> list[str]:
+        """The folders in which failed writes have left something."""
+        failed = [self._folder(n) for n in self._started() if not self._is_finished(n)]
+        return [folder for folder in failed if folders.children(self.spark, folder)]
+
+    def amend(self, version: int, rows: DataFrame) -> None:
+        """Make ``rows`` the content of an earlier version, which is for erasing personal data.
+
+        They are stored beside it first, so that ``finish_amendment`` can go on after a stop.
+        """
+        if version not in self.earlier_versions():
+            raise ValueError(f"{self.path} has no earlier version {version}")
+        self._writer(rows).mode("overwrite").parquet(f"{self._amendment}/version={version}")
+        self.finish_amendment()
+
+    def finish_amendment(self) -> None:
+        """Swap in the stored rows of an amendment, if there are any."""
+        for version in folders.partition_values(self.spark, self._amendment, "version"):
+            staged = f"{self._amendment}/version={version}"
+            if folders.exists(self.spark, f"{staged}/_SUCCESS"):
+                rows = self.spark.read.schema(self.schema).parquet(staged)
+                self._writer(rows).mode("overwrite").parquet(self._folder(int(version)))
+            self._writer(no_rows(self.spark, self.schema)).mode("overwrite").parquet(self._amendment)
+
+    @property
+    def _amendment(self) -> str:
+        return f"{self.path}/amendment"
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        rows = as_declared(conform(rows, self.schema.names), self.schema)
+        return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
 
     def _started(self) -> list[int]:
         numbers = folders.partition_values(self.spark, self.path, "version")
@@ -193,6 +264,15 @@ class CatalogTable:
     schema: StructType
     day: str | None = None
 
+    @property
+    def partitions(self) -> list[str]:
+        """The partition columns."""
+        return [self.day] if self.day else []
+
+    def whole(self, days: Days | None = None) -> CatalogTable:
+        """This table, which has no columns but its declared ones."""
+        return self
+
     def create(self, table_format: str) -> None:
         """Create the table with its fixed schema unless it exists."""
         partitioning = f"PARTITIONED BY ({self.day})" if self.day else ""
@@ -220,10 +300,20 @@ class CatalogTable:
         with _OVERWRITE_MODE, settings(rows.sparkSession, dynamic):
             self._writer(rows, by_day).insertInto(self.name, overwrite=True)
 
+    def empty_partition(self, day: str | int) -> None:
+        """Replace one day by no rows."""
+        nothing = no_rows(self.spark, self.spark.table(self.name).drop(self.day).schema)
+        self.spark.sql(
+            f"INSERT OVERWRITE IDENTIFIER(:name) PARTITION ({self.day} = {int(day)}) "
+            "SELECT * FROM {nothing}",
+            args={"name": self.name},
+            nothing=nothing,
+        )
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They are computed in full before it is touched."""
         self._writer(materialize(rows), by_day=True).insertInto(self.name, overwrite=True)
 
     def _writer(self, rows: DataFrame, by_day: bool) -> DataFrameWriter:
-        rows = _as_declared(conform(rows, self.spark.table(self.name).columns), self.schema)
+        rows = as_declared(conform(rows, self.spark.table(self.name).columns), self.schema)
         return (rows if by_day else regrouped(rows, self.day)).write

@@ -1,12 +1,13 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import Row, SparkSession
 
+from castmart.registry import Query
 from castmart.session import build_session
 from tests import made_up
 
@@ -35,6 +36,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -58,3 +61,15 @@ def unbroadcast(spark: SparkSession) -> SparkSession:
 def any_dir(request: pytest.FixtureRequest, data_root: Path, hostile_dir: str) -> str:
     """The sample tables and the hostile ones in turn."""
     return hostile_dir if request.param == "hostile" else str(data_root / "sf0.01")
+
+
+@pytest.fixture
+def answer(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable:
+    """Runs a named query on the given rows of some tables; the other tables are empty."""
+
+    def run(query: Query, **tables: made_up.Rows) -> list[Row]:
+        folder = tmp_path_factory.mktemp("tables")
+        made_up.write_tables(folder, tables)
+        return query(spark, str(folder)).collect()
+
+    return run

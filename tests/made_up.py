@@ -38,6 +38,11 @@ def frame(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame
 
 
 def raw(spark: SparkSession, entity: str, *rows: Mapping[str, object]) -> DataFrame:
+    """``raw_rows`` in Spark."""
+    return table(spark, f"raw_{entity}", raw_rows(entity, *rows))
+
+
+def raw_rows(entity: str, *rows: Mapping[str, object]) -> list[dict[str, object]]:
     """Raw rows in arrival order. Each has a ``stamp``; its file, day and landing follow from it."""
 
     def completed(arrival: int, row: Mapping[str, object]) -> dict[str, object]:
@@ -53,7 +58,7 @@ def raw(spark: SparkSession, entity: str, *rows: Mapping[str, object]) -> DataFr
             **row,
         }
 
-    return table(spark, f"raw_{entity}", itertools.starmap(completed, enumerate(rows, 1)))
+    return list(itertools.starmap(completed, enumerate(rows, 1)))
 
 
 def fact(stream_id: str | None, seen: datetime, **values: object) -> dict[str, object]:
@@ -78,6 +83,7 @@ def hostile_tables(seed: int) -> dict[str, list[dict]]:
         "load_requests": _requests(dice),
         **_extracts(dice),
         **_dimensions(dice),
+        "erasure_requests": [{"user_id": user} for user in (None, "", "7", "7", " 4", "09", "16")],
     }
     for rows in tables.values():
         dice.shuffle(rows)

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import json
+from datetime import datetime, timedelta
 
 import pytest
 
 from castmart.cli import main
+from castmart.plans.stages import STAGES
 from castmart.registry import named_queries
+from tests import made_up
 
 
 def test_from_extract_to_report(spark, hostile_dir, tmp_path, capsys):
@@ -25,15 +28,44 @@ def test_from_extract_to_report(spark, hostile_dir, tmp_path, capsys):
     assert "inserted_rows" in run("merge", "--days", "20240309", "20240310")[1]
     assert "rewritten" in run("repair")[1]
     assert run("summarize")[0] == 0 and run("summarize", "--days", "20240312", "20240312")[0] == 1
+    assert "files_after" in run("compact")[1]
+    assert json.loads(run("fill-keys")[1])["games_dim"] > 0
+    assert json.loads(run("fill-keys")[1]) == {"games_dim": 0, "streamers_dim": 0}
     assert json.loads(run("stream", "incremental_load")[1])["batches"] == 1
 
     assert main(["query", "audience_timeline", "--data", root, "--output", output]) == 0
     assert spark.read.parquet(output).count() == 4
+    status, printed = run("erase", "--requests", f"{hostile_dir}/erasure_requests.parquet")
+    assert status == 0 and '"rewritten": true' in printed
+
+
+def test_stages_load_a_database_that_reports_can_read(spark, hostile_dir, tmp_path):
+    spark.sql("CREATE DATABASE staged")
+    output = str(tmp_path / "report")
+    report = ["query", "game_daily_audience", "--database", "staged", "--output", output]
+    with pytest.raises(LookupError, match="staged.streams_fct"):
+        main(report)
+
+    where = ["--root", str(tmp_path / "warehouse"), "--database", "staged"]
+    assert main(["create", *where]) == main(["land", "--extract", hostile_dir, *where]) == 0
+    assert main(["stage", "upsert-games", "--days", "20240309", "20240309", *where]) == 1
+    for name in STAGES:
+        assert main(["stage", name, "--days", "20240309", "20240309", *where]) == 0
+    assert main(report) == 0
+    assert {row.snapshot_date for row in spark.read.parquet(output).collect()} == {20240309}
+
+
+def test_upkeep_reports_list_every_day(spark, tmp_path, capsys):
+    rows = [made_up.fact("s", datetime(2024, 1, 1) + timedelta(days=n)) for n in range(120)]
+    made_up.write_tables(tmp_path, {"streams_fct": rows})
+    main(["publish", "long", "--data", str(tmp_path), "--location", str(tmp_path / "it's new")])
+    main(["repair", "--root", str(tmp_path / "warehouse"), "--database", "long"])
+    assert len(capsys.readouterr().out.splitlines()) == 120
 
 
 def test_a_stream_can_start_from_recorded_rows_but_only_once(spark, hostile_dir, tmp_path):
     command = ["stream", "snapshot_dedupe", "--root", str(tmp_path), "--replay", hostile_dir]
-    assert main([*command, "--deliveries", "1"]) == 0
+    assert main([*command, "--batch-hours", "9999"]) == 0
     assert spark.read.parquet(str(tmp_path / "derived" / "snapshot_dedupe")).count() > 100
     with pytest.raises(ValueError, match="empty raw layer"):
         main(command)

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import math
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
+from castmart.cli import main
 from castmart.plans import queries
+from castmart.plans.catch_up import catch_up
+from castmart.plans.days import to_day
 from castmart.plans.landing import land_runs, land_snapshot, sample_streamers
 from castmart.schemas import TEXT
 from castmart.sources.dataset import EXTRACT_TABLES, read_tables
@@ -38,6 +42,37 @@ def test_both_entities_get_one_stamp_and_keep_columns_and_order(warehouse, listi
     assert warehouse.raw_games.holds("20240101", "20240101_T040007Z")
 
 
+def test_unknown_columns_of_an_extract_folder_are_landed(spark, warehouse, hostile_dir, tmp_path):
+    extract = str(tmp_path / "extract")
+    for name, rows in zip(EXTRACT_TABLES, read_tables(spark, hostile_dir, *EXTRACT_TABLES)):
+        drifted = rows.drop("tags").withColumn("run_id", F.col("run_id").cast("int"))
+        drifted.withColumn("thumbnail_url", F.lit("t.jpg")).write.parquet(f"{extract}/{name}.parquet")
+
+    main(["land", "--root", warehouse.root, "--extract", extract])
+    by_command = [warehouse.read(f"raw_{entity}").inputFiles() for entity in ("games", "streams")]
+    for files in (*by_command, queries.land_snapshots(spark, extract).inputFiles()):
+        landed = spark.read.schema("thumbnail_url string, run_id long").parquet(*files)
+        assert {row.thumbnail_url for row in landed.collect()} == {"t.jpg"}
+
+
+def test_arrival_is_unique_and_rises_across_snapshots(warehouse, listing):
+    for moment, ids in ((LATE, "xyz"), (EARLY, "abcdefghijkl")):
+        land_snapshot(warehouse, listing("g"), listing(*ids), moment)
+    landed = dict(warehouse.read("raw_streams").select("arrival", "id").collect())
+    assert "".join(landed[arrival] for arrival in sorted(landed)) == "abcdefghijklxyz"
+
+
+def test_catching_up_leaves_a_day_open_until_it_is_due(warehouse, listing):
+    midnight = datetime.now(UTC).replace(hour=0, minute=0)
+    for minutes in (0, 1):
+        land_snapshot(warehouse, listing("g"), listing("s"), midnight + timedelta(minutes=minutes))
+        assert catch_up(warehouse).loaded["streams_fct"] == []
+    with patch("castmart.plans.days.datetime") as clock:
+        clock.now.return_value = midnight + timedelta(days=2)
+        assert catch_up(warehouse).loaded["streams_fct"] == [to_day(midnight)]
+    assert warehouse.read("streams_fct").count() == 2
+
+
 def test_landing_a_stamp_again_replaces_only_that_snapshot(warehouse, listing):
     land_snapshot(warehouse, listing("g"), listing("first"), EARLY)
     land_snapshot(warehouse, listing("g"), listing("other"), LATE)
@@ -71,7 +106,10 @@ def test_a_sample_holds_whole_streamers_and_about_a_tenth_of_them(spark, any_dir
     statement = """
         SELECT arrival, run_id, id, user_id, game_id, viewer_count,
                strftime(finished_at, '%Y%m%d_T%H%M%SZ')
-        FROM extract_streams JOIN extract_runs USING (run_id)
+        FROM extract_streams JOIN (
+            FROM extract_runs QUALIFY 1 = row_number() OVER (
+                PARTITION BY date_trunc('second', finished_at) ORDER BY finished_at DESC, run_id DESC)
+        ) USING (run_id)
         WHERE user_id IS NOT NULL AND finished_at IS NOT NULL
     """
     eligible = [tuple(row.values()) for row in run_sql(statement, any_dir).to_pylist()]
