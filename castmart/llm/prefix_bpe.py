@@ -17,7 +17,8 @@ import re
 import unicodedata
 from array import array
 from bisect import bisect_right
-from itertools import accumulate, pairwise
+from itertools import accumulate, compress
+from operator import sub
 
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
@@ -30,6 +31,8 @@ BLANKS = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and not "\x1c
 # A word with the white space before it. No token reaches across two of these.
 SEGMENT = re.compile(f"[{BLANKS}]*+[^{BLANKS}]+|[{BLANKS}]+")
 
+# By the length of a piece, how many of its bytes are looked up rather than worked out.
+_HEAD_BYTES = (0, 0, 0, 0, 0, 4, 4, 4, 7)
 _PROBE = "It's one  two.\n\n\t3 456,\r\n e\u0301 -\xa0ok? \n"
 
 
@@ -56,22 +59,33 @@ class MergeTable:
             self._inner = usable({t: id_ for t, id_ in vocabulary.items() if t not in final})
             self._final = usable({t.removesuffix(word_end): id_ for t, id_ in final.items()})
         self._may_follow = Memo(self._stay_apart)
+        self._of_head = Memo(self._table, capacity=250_000)
         as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self._continuations = {as_bytes(chr(code))[0][0][1] for code in range(0x80, 0xC0)}
 
     def steps(self, piece: str) -> bytes:
         """The steps of a piece that is written with one character per byte."""
-        last, counts, steps, before = [-1], [0], array("b"), 0
-        for end in range(1, len(piece) + 1):
+        _, _, counts = self._table(piece)
+        if not piece.isascii():
+            is_whole = [byte not in self._continuations for byte in piece]
+            counts = list(compress(counts, [*is_whole, True]))
+        return array("b", map(sub, counts[1:], counts)).tobytes()
+
+    def _table(self, piece: str) -> tuple[list[int], list[int], list[int]]:
+        """Per prefix its last token and its count inside a word, and its count as a whole word.
+
+        Many words begin alike, so a table goes on from the remembered one of a short head.
+        """
+        head = _HEAD_BYTES[min(len(piece), len(_HEAD_BYTES) - 1)]
+        last, inner, final = map(list, self._of_head[piece[:head]] if head else ([-1], [0], [0]))
+        for end in range(head + 1, len(piece) + 1):
             start, token = self._last_token(self._inner, piece, end, last)
             last.append(token)
-            counts.append(counts[start] + 1)
-            if piece[end : end + 1] not in self._continuations:
-                if self._final is not self._inner:
-                    start, _ = self._last_token(self._final, piece, end, last)
-                steps.append(counts[start] + 1 - before)
-                before = counts[start] + 1
-        return steps.tobytes()
+            inner.append(inner[start] + 1)
+            if self._final is not self._inner:
+                start, _ = self._last_token(self._final, piece, end, last)
+            final.append(inner[start] + 1)
+        return last, inner, final
 
     def _last_token(
         self, tokens: dict[str, int], piece: str, end: int, last: list[int]
@@ -120,8 +134,8 @@ class PrefixCounter:
         added = sorted((token["content"] for token in settings["added_tokens"]), key=len)
         self._added = re.compile("|".join(map(re.escape, reversed(added))) or "(?!)")
         self._of_char = Memo(self._normalise)
-        self._of_piece = Memo(MergeTable(settings["model"]).steps, capacity=690_000)
-        self._of_segment = Memo(self._segment_steps, capacity=690_000)
+        self._of_piece = Memo(MergeTable(settings["model"]).steps, capacity=1_000_000)
+        self._of_segment = Memo(self._segment_steps, capacity=1_000_000)
 
     def steps(self, text: str) -> bytes:
         """For each code point, how many tokens it adds to the prefix before it."""
@@ -150,6 +164,8 @@ class PrefixCounter:
         A prefix splits into the same pieces, cut short, except in two places, which are recounted:
         inside a contraction, and at the last of several blanks, which would join the next word.
         """
+        if normal.isascii() and normal.isalpha() and normal.islower():
+            return self._of_piece[normal]
         pieces = self._split(normal)
         steps = bytearray(len(normal))
         for piece, (start, end) in pieces:
@@ -181,7 +197,7 @@ class PrefixCounter:
                 untouched = bisect_right(starts, settled) - 3
                 restart = starts[untouched] if untouched > 2 else 0
                 counts.append(totals[restart] + self._count(normal[restart:settled] + tail))
-        return array("b", (after - before for before, after in pairwise(counts))).tobytes()
+        return array("b", map(sub, counts[1:], counts)).tobytes()
 
     def _begins_cluster(self, cluster: str, char: str) -> bool:
         """Whether nothing from ``char`` on can change how ``cluster`` is normalised."""
