@@ -43,7 +43,8 @@ def find_copies(
     """``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``digest`` for every row of ``docs``.
 
     Texts are equal if ``normalise`` makes them identical. Of equal texts, the one with the most
-    code points before normalising stays, then the one with the smallest id, a null id last.
+    code points before normalising stays, then the one with the smallest id. A row without an id
+    stays only if no row of its group has one.
 
     A null text is empty, so it equals the blank ones. Texts of any length are compared whole.
     Repeated rows are each returned and counted. Other columns are ignored, and no rows give none.

@@ -24,6 +24,11 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+def decodable_text(column: str = "text") -> Column:
+    """``text_or_empty`` for tasks that decode it: bytes that are not UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(text_or_empty(column))
+
+
 def join_groups(
     rows: DataFrame,
     groups: DataFrame,

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from castmart.llm.frames import text_or_empty
+from castmart.llm.frames import decodable_text
 from castmart.llm.tasks import map_rows
 from castmart.llm.tokenizing import Encoder, per_worker
 
@@ -45,7 +45,7 @@ def pack(
     """
     if window < 1:
         raise ValueError("a window holds at least one token")
-    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), decodable_text().alias("text"))
     if spread_repeats:
         texts = texts.groupBy("doc_id", "text").agg(F.count("*").alias("copies"))
     else:

@@ -90,8 +90,8 @@ def co_train(
 ) -> dict[str, Linear]:
     """The calibrated classifier of each view.
 
-    It is fitted to at most ``max_labelled`` labelled documents, and to at most ``per_round`` more in
-    each round, of which the other view is at least ``confidence`` sure.
+    It is fitted to at most ``max_labelled`` labelled documents, and to at most ``per_round`` more
+    in each round, of which the other view is at least ``confidence`` sure.
     """
     sample = features.join(F.broadcast(label_sample(labels, "quality", max_labelled)), "doc_id")
     calibrates = F.pmod(F.hash("doc_id"), CALIBRATION_FOLDS) == 0
@@ -133,7 +133,7 @@ def apply_views(features: DataFrame, models: Mapping[str, Linear]) -> DataFrame:
 
 
 def fit_logistic(features: np.ndarray, targets: np.ndarray, penalties: np.ndarray) -> Linear:
-    """Ridge logistic regression by Newton's method; the penalties apply to standardised features."""
+    """Ridge logistic regression by Newton's method; penalties apply to standardised features."""
     centre, spread = features.mean(axis=0), features.std(axis=0) + 1e-3
     design = np.column_stack([(features - centre) / spread, np.ones(len(features))])
     ridge = np.append(penalties, 1e-2)
@@ -174,7 +174,7 @@ def _fit_view(view: str, examples: pa.Table, calibration: pa.Table) -> Linear:
 def _confident(
     unlabelled: DataFrame, models: Mapping[str, Linear], quotas: dict[int, int], confidence: float
 ) -> pa.Table:
-    """Each view's surest documents of each class, with its name as ``teacher`` and its ``label``."""
+    """Each view's surest documents of each class, with the view as ``teacher``."""
     verdicts = materialize(_log_odds(unlabelled, models))
     chosen = []
     for view in VIEWS:

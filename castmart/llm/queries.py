@@ -71,8 +71,9 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
         END_OF_DOCUMENT,
         payload=F.crc32,
     )
-    checksum = F.col("ids").alias("ids_crc32")
-    return placed.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return placed.withColumnRenamed("ids", "ids_crc32").select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

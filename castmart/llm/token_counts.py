@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from castmart.llm.frames import text_or_empty
+from castmart.llm.frames import decodable_text
 from castmart.llm.prefix_bpe import PrefixCounter
 from castmart.llm.tasks import column_function, map_rows
 from castmart.llm.tokenizing import per_worker
@@ -34,7 +34,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, budgets: Sequence[int] =
         counts = prefix_counts(steps)
         yield doc_id, n_bytes, int(counts[-1]), steps, [_longest(counts, b) for b in budgets]
 
-    text = text_or_empty()
+    text = decodable_text()
     texts = docs.select(F.col("doc_id").cast("long"), F.octet_length(text), text)
     schema = "doc_id long, n_bytes long, n_tokens long, prefix_steps binary"
     return map_rows(texts, count, f"{schema}, fitting_chars array<long>")

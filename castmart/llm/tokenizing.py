@@ -78,7 +78,8 @@ class Encoder:
 
 def _as_tiktoken(settings: dict) -> tiktoken.Encoding | None:
     """The same tokenizer for tiktoken, if it only splits and merges and its ids are its ranks."""
-    model, split, added = settings["model"], settings["pre_tokenizer"] or {}, settings["added_tokens"]
+    model, added = settings["model"], settings["added_tokens"]
+    split = settings["pre_tokenizer"] or {}
     extras = [settings["normalizer"], split.get("add_prefix_space")]
     extras += map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
     extras += [token[flag] for token in added for flag in ("lstrip", "rstrip", "single_word")]
@@ -102,8 +103,11 @@ def _as_tiktoken(settings: dict) -> tiktoken.Encoding | None:
 
 
 def _suits_tiktoken(text: str) -> bool:
-    """False for very long words or blanks, which can overflow its stack, and for characters so
-    new that the two libraries may class them differently."""
+    """Whether a text is free of what tiktoken may handle differently.
+
+    Those are very long words or blanks, which can overflow its stack, and characters so new that
+    the two libraries may not agree on their class.
+    """
     starts = range(0, len(text) - _LONG_RUN, _LONG_RUN)
     is_broken_up = all(len(text[at : at + _LONG_RUN].split(None, 1)) == 2 for at in starts)
     return is_broken_up and "Cn" not in map(unicodedata.category, set(_BEYOND_LATIN.findall(text)))

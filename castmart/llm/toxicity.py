@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from castmart.llm.frames import text_or_empty
+from castmart.llm.frames import decodable_text
 from castmart.llm.labels import label_sample
 from castmart.llm.lexicon import ENGLISH_ABUSE, STEM_MARK, Lexicon, Matcher, fold
 from castmart.llm.shingles import shingle_hashes
@@ -40,13 +40,13 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon = ENGLISH_ABUSE) -> DataFra
     A null or empty text scores 0. Long texts are read whole, and repeated rows are each scored.
     Other columns are ignored, and no rows give none.
     """
-    measured = docs.select("doc_id", _scorer(lexicon)(text_or_empty()).alias("toxicity"))
+    measured = docs.select("doc_id", _scorer(lexicon)(decodable_text()).alias("toxicity"))
     return measured.select("doc_id", "toxicity.*")
 
 
 def drop_toxic(docs: DataFrame, lexicon: Lexicon = ENGLISH_ABUSE) -> DataFrame:
     """The rows that score under 0.5, with all their columns."""
-    return docs.where(_scorer(lexicon)(text_or_empty())["score"] < 0.5)
+    return docs.where(_scorer(lexicon)(decodable_text())["score"] < 0.5)
 
 
 def learn_lexicon(
@@ -62,7 +62,8 @@ def learn_lexicon(
     are added. Without examples of both labels the seed is returned as it is.
     """
     chosen = F.broadcast(label_sample(labels, "toxic", max_labelled))
-    sample = materialize(docs.select("doc_id", text_or_empty().alias("text")).join(chosen, "doc_id"))
+    texts = docs.select("doc_id", decodable_text().alias("text"))
+    sample = materialize(texts.join(chosen, "doc_id"))
     voices = materialize(_voices(sample))
     totals = dict(voices.groupBy("label").sum("voice").collect())
     lexicon = seed

@@ -42,7 +42,8 @@ def prose(words: int, seed: int) -> str:
     chance = random.Random(seed)
     syllables = "ba ke mi no ru sa te vo zu ga hé fü".split()
     made = ["".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words)]
-    return "".join(word + chance.choices([" ", ", ", ". ", ".\n"], [40, 3, 3, 1])[0] for word in made)
+    gaps = chance.choices([" ", ", ", ". ", ".\n"], [40, 3, 3, 1], k=words)
+    return "".join(word + gap for word, gap in zip(made, gaps))
 
 
 def edited(text: str, changes: int, seed: int) -> str:

@@ -10,7 +10,9 @@ from castmart.llm import chat
 from tests.compare import assert_same_rows
 from tests.llm import corpus
 
-EVENTS = "conv_id long, turn long, message_id string, seq long, kind string, role string, text string"
+EVENTS = (
+    "conv_id long, turn long, message_id string, seq long, kind string, role string, text string"
+)
 TURNS = "conv_id long, turn long, role string, text string"
 
 

@@ -2,7 +2,6 @@ from __future__ import annotations
 
 import re
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -60,7 +59,8 @@ def test_the_query_matches_brute_force(spark, any_corpus):
 
 def test_suppressed_phrases_are_still_counted(spark, tmp_path):
     texts = [*STATEMENTS, "x " * 100_000 + "MIT License " * 5_000]
-    assert_query_matches_brute_force(spark, corpus.write_corpus(tmp_path, corpus.document_table(texts)))
+    folder = corpus.write_corpus(tmp_path, corpus.document_table(texts))
+    assert_query_matches_brute_force(spark, folder)
 
 
 def test_statements_get_their_most_specific_label(spark):

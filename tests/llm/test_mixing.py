@@ -50,7 +50,7 @@ def test_the_query_meets_every_target(spark, any_corpus):
 
 def test_a_deep_tree_over_a_hot_source_is_repeatable(unbroadcast):
     texts = ["w " * (n % 37) for n in range(900)]
-    sources = [["hot", "hot", "hot", "Z", "é", None][n % 6] for n in range(899)] + ["tiny"]
+    sources = [[*["hot"] * 4, "Z", "é", None][n % 7] for n in range(899)] + ["tiny"]
     docs = corpus.documents(unbroadcast, texts, sources=sources)
 
     def plan(rows, seed):
@@ -76,7 +76,8 @@ def test_long_and_short_documents_have_the_same_chance(spark):
 
 
 def test_sources_without_weight_or_words_and_a_scale_out_of_reach(spark):
-    docs = corpus.documents(spark, ["a b", "c", None, "d"], sources=[None, "unnamed", "blank", None])
+    sources = [None, "unnamed", "blank", None]
+    docs = corpus.documents(spark, ["a b", "c", None, "d"], sources=sources)
     plan = mixing.plan_mix(docs, mixing.weights_by_name({None: 1, "blank": 5}), scale=9)
     expected = [(0, 6.0, 2), (1, 0.0, 0), (2, 0.0, 1), (3, 6.0, 2)]
     assert_same_rows(plan.select("doc_id", "target", "copies").collect(), expected)

@@ -89,8 +89,8 @@ def test_sequences_hold_every_copy_and_are_padded(spark, monkeypatch):
     sequences = {}
     for sequence in packing.assemble(placed, 48, pad_id=70_000).collect():
         ids = sequences[sequence.sequence_id] = list(memoryview(sequence.ids).cast("I"))
-        is_power_of_two = sequence.n_tokens.bit_count() == 1
-        assert ids[sequence.n_tokens :] == [70_000] * (0 if is_power_of_two else 48 - sequence.n_tokens)
+        padding = 0 if sequence.n_tokens.bit_count() == 1 else 48 - sequence.n_tokens
+        assert ids[sequence.n_tokens :] == [70_000] * padding
     read = defaultdict(list)
     for p in sorted(pieces, key=lambda piece: piece.start):
         read[p.doc_id, p.copy] += sequences[p.sequence_id][p.offset : p.offset + p.length]

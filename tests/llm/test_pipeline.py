@@ -2,6 +2,7 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -9,6 +10,18 @@ from castmart.llm import queries
 from castmart.session import materialize
 from tests.llm import corpus
 
+QUERIES = [
+    queries.exact_duplicates,
+    queries.near_duplicates,
+    queries.document_tokens,
+    queries.quality_scores,
+    queries.toxicity_scores,
+    queries.packed_pieces,
+    queries.source_mix,
+    queries.license_mentions,
+    corpus_pipeline.run,
+]
+
 
 def test_each_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
     clean = [corpus.prose(150, seed) for seed in range(30)]
@@ -36,19 +49,22 @@ def test_the_whole_run_fills_its_sequences(spark, any_corpus):
     assert (copies.length.sum() == copies.doc_tokens.max()).all()
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        queries.exact_duplicates,
-        queries.near_duplicates,
-        queries.document_tokens,
-        queries.quality_scores,
-        queries.toxicity_scores,
-        queries.packed_pieces,
-        queries.source_mix,
-        queries.license_mentions,
-        corpus_pipeline.run,
-    ],
-)
+def test_the_command_writes_padded_sequences(spark, odd_corpus, tmp_path):
+    corpus_pipeline.main([odd_corpus, str(tmp_path / "sequences")])
+    sequences = spark.read.parquet(str(tmp_path / "sequences")).collect()
+    assert len(sequences) > 100
+    assert all(len(row.ids) in (4 * 1024, 4 * row.n_tokens) for row in sequences)
+
+
+@pytest.mark.parametrize("query", QUERIES)
+def test_a_text_that_is_not_utf8_is_processed(spark, tmp_path, query):
+    # Deliberately corrupted text, made up for the test.
+    docs = corpus.document_table(["placeholder"])
+    broken = pa.array([b"caf\xe9 \xff\xfe au lait \xf0\x9f"]).view(pa.string())
+    folder = corpus.write_corpus(tmp_path, docs.set_column(1, "text", broken))
+    assert {row.doc_id for row in query(spark, folder).collect()} == {0}
+
+
+@pytest.mark.parametrize("query", QUERIES)
 def test_empty_tables_give_no_rows(spark, tmp_path, query):
     assert query(spark, corpus.write_corpus(tmp_path, corpus.document_table([]))).collect() == []

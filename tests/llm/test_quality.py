@@ -20,7 +20,7 @@ def junk(seed: int) -> str:
 def mixed(spark):
     """Every fourth document is junk; only the first 60 have a label."""
     texts = [corpus.prose(80, n) if n % 4 else junk(n) for n in range(600)]
-    labels = spark.createDataFrame([(n, int(n % 4 > 0)) for n in range(60)], "doc_id long, quality int")
+    labels = spark.range(60).selectExpr("id AS doc_id", "int(id % 4 > 0) AS quality")
     return corpus.documents(spark, texts), labels
 
 

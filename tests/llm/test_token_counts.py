@@ -15,9 +15,9 @@ from tests.compare import assert_same_rows
 from tests.llm import corpus
 
 FRAGMENTS = [
-    *"'revlstmdaE1 .!<|>\n\t\xa0\x1c\x85　İΣß😀中",
+    *"'revlstmdaE1 .!<|>\n\t\xa0\x1c\x85\u3000İΣß😀中",
     *["'re", "'LL", "  ", "the", "ing", "aaaa", "<|endoftext|>", "<|startoftext|>", "<|end"],
-    *["́", "̣", "̸", "ᄀ", "ᅡ", "ᆨ", "Å", "क़", "é"],
+    *["\u0301", "\u0323", "\u0338", "\u1100", "\u1161", "\u11a8", "Å", "क\u093c", "é"],
 ]
 TRICKY = st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join) | st.text(max_size=20)
 

@@ -23,7 +23,17 @@ def abusive(seed: int) -> str:
 @pytest.mark.parametrize(
     "text",
     [
-        *["IDIOT!!", "1d10t", "іdіоt", "ｉｄｉｏｔ", "𝐢𝐝𝐢𝐨𝐭", "id​iot", "ìdíöt", "id!ot", "hey!idiot"],
+        *[
+            "IDIOT!!",
+            "1d10t",
+            "іdіоt",
+            "ｉｄｉｏｔ",
+            "𝐢𝐝𝐢𝐨𝐭",
+            "id\u200biot",
+            "ìdíöt",
+            "id!ot",
+            "hey!idiot",
+        ],
         *["idiots", "idiot$$$", "$tupid", "1o5er", "ΜΟRΟΝ", "tr@sh", "a$$hole", "shut\n  up"],
     ],
 )
@@ -32,7 +42,8 @@ def test_disguises_are_seen_through(text):
 
 
 @pytest.mark.parametrize(
-    "text", ["an oxymoron", "a closer look", "the trash can", "Garbage\ncollection", "room 10537", ""]
+    "text",
+    ["an oxymoron", "a closer look", "the trash can", "Garbage\ncollection", "room 10537", ""],
 )
 def test_harmless_texts_have_no_hits(text):
     assert Matcher(ENGLISH_ABUSE).measure(text) == (0.0, 0)
@@ -75,7 +86,8 @@ def test_a_stem_is_learnt_but_not_the_rare_words_of_a_much_copied_text(spark):
 
 def test_without_both_labels_the_seed_stays(spark):
     labels = spark.createDataFrame([(3, 0), (4, None), (5, 0), (5, 1), (None, 1)], LABELS)
-    assert toxicity.learn_lexicon(corpus.documents(spark, corpus.ODD_TEXTS), labels) == ENGLISH_ABUSE
+    docs = corpus.documents(spark, corpus.ODD_TEXTS)
+    assert toxicity.learn_lexicon(docs, labels) == ENGLISH_ABUSE
 
 
 def test_odd_and_repeated_rows(spark):
