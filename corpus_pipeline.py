@@ -3,10 +3,16 @@
 Toxic documents go, then exact and near copies. What is left is mixed to the target weights of its
 sources and packed. Each stage is stored as Parquet in the shared scratch folder before the next one
 reads it, so a lost executor never costs more than the running stage.
+
+In every stage a null text counts as empty and other nulls are values like any other. Long texts are
+read whole, and an empty table stays empty. Extra columns pass through all stages but the last. A
+repeated row is judged like its twin, and only one of them outlasts the exact deduplication.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from castmart.llm import exact_dedup, mixing, near_dedup, packing, queries, toxicity
 from castmart.llm.frames import read_corpus_table
 from castmart.llm.tokenizing import tokenizer_file
-from castmart.session import condense, discard
+from castmart.session import build_session, condense, discard
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,3 +71,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         if number > 0:
             discard(given)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline and store its padded sequences."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the sequences as Parquet")
+    args = parser.parse_args(argv)
+    pieces = run(SparkSession.getActiveSession() or build_session("corpus"), args.data)
+    packing.assemble(pieces, queries.SEQUENCE_TOKENS).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
