@@ -20,9 +20,10 @@ def tag_weekly_reach(facts: DataFrame) -> DataFrame:
     """Per week and tag: observations, streamers, hours watched and share of the whole audience."""
     week = week_start("snapshot_datetime").alias("week_start")
     observed = observations(facts, "user_id", "viewer_count", "tags")
-    one_row_per_week = observed.groupBy(week).agg(viewer_hours()).toDF("week_start", "whole")
-    reach = (
-        observed.select(week, "user_id", "viewer_count", F.explode(clean_tags("tags")).alias("tag"))
+    # Every observation also counts under a null tag, which totals its week in the same pass.
+    tags = F.array_append(F.coalesce(clean_tags("tags"), F.array()), F.lit(None).cast("string"))
+    totals = materialize(
+        observed.select(week, "user_id", "viewer_count", F.explode(tags).alias("tag"))
         .groupBy("week_start", "tag")
         .agg(
             F.count("*").alias("observations"),
@@ -30,6 +31,8 @@ def tag_weekly_reach(facts: DataFrame) -> DataFrame:
             viewer_hours(),
         )
     )
+    reach = totals.where("tag IS NOT NULL")
+    one_row_per_week = totals.where("tag IS NULL").selectExpr("week_start", "viewer_hours AS whole")
     return reach.join(F.broadcast(one_row_per_week), "week_start", "left").select(
         *reach.columns, F.try_divide("viewer_hours", "whole").alias("viewer_share")
     )

@@ -114,7 +114,8 @@ def compact(args: Args) -> None:
 def fill_keys(args: Args) -> None:
     """Add the games and streamers that facts use but the dimensions lack."""
     warehouse, dimensions = _warehouse(args), (load.GAMES, load.STREAMERS)
-    print(json.dumps({d.table: orphans.fill_missing_keys(warehouse, d).count() for d in dimensions}))
+    added = {each.table: orphans.fill_missing_keys(warehouse, each).count() for each in dimensions}
+    print(json.dumps(added))
 
 
 def erase(args: Args) -> int:
@@ -150,7 +151,7 @@ def stream(args: Args) -> None:
 
 
 def query(args: Args) -> None:
-    """Run a named query on a folder of tables, a warehouse or a database, which it never changes."""
+    """Run a named query on a folder of tables, a warehouse or a database. It changes none."""
     run = named_queries()[args.name]
     result = run(_spark(), args.data or dataset.in_database(args.database), **dict(args.set))
     if args.output:

@@ -69,7 +69,8 @@ def candidates(sets: DataFrame) -> DataFrame:
     met = met.select("own", followers.alias("followers"))
     met = met.select("own", F.explode(F.array_compact("followers")).alias("next"))
     differing = sum(_differing_nibbles(F.col(f"own.{n}"), F.col(f"next.{n}")) for n in _SIGNATURE)
-    return met.select("own.item", "next.item", _HASHES - differing).toDF("item", "other", "agreement")
+    pairs = met.select("own.item", "next.item", _HASHES - differing)
+    return pairs.toDF("item", "other", "agreement")
 
 
 def _summaries(elements: DataFrame) -> DataFrame:

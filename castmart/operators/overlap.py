@@ -96,8 +96,8 @@ def _through_narrow_members(
     marked = salted_join(memberships, wide, ["member"], ["item"])
     is_wide = F.col("degree").isNotNull()
     rarest_first = F.sort_array(F.collect_list(F.when(is_wide, F.struct("degree", "member"))))
-    items = marked.groupBy("item").agg(F.count("*").alias("size"), rarest_first.member.alias("wide"))
-    items = materialize(items)
+    items = marked.groupBy("item").agg(F.count("*"), rarest_first["member"])
+    items = materialize(items.toDF("item", "size", "wide"))
 
     narrow = marked.where(~is_wide).groupBy("member").agg(F.collect_list("item").alias("items"))
     met = narrow.select("items", F.explode("items").alias("item"))
@@ -105,7 +105,8 @@ def _through_narrow_members(
     counted = met.groupBy("item", "other").count()
     # An item with many partners has many members too, and those are cheaper to count.
     counted = salted_join(counted, items, ["item"], ["other"], "inner", count_on=memberships)
-    others, as_other = items.toDF("other", "other_size", "other_wide"), memberships.toDF("other", "_")
+    others = items.toDF("other", "other_size", "other_wide")
+    as_other = memberships.toDF("other", "member")
     counted = salted_join(counted, others, ["other"], ["item"], "inner", count_on=as_other)
 
     shared = F.col("count") + F.size(F.array_intersect("wide", "other_wide"))
@@ -168,7 +169,8 @@ def _search_block(
             shared[place_of[seeker["item"]]] = 0
         either = seeker["size"] + sizes - shared
         for place in choose(shared, either, labels):
-            found.append(seeker | dict(other=others[place], shared=shared[place], either=either[place]))
+            partner = {"other": others[place], "shared": shared[place], "either": either[place]}
+            found.append(seeker | partner)
     return pa.Table.from_pylist(found, _PAIRS)
 
 
@@ -179,7 +181,9 @@ def _closest(places: int, shared: np.ndarray, either: np.ndarray, _: np.ndarray)
     return best[np.lexsort((best, -shared[best], -similarity[best]))[:places]]
 
 
-def _spanning(one_in: int, shared: np.ndarray, either: np.ndarray, groups: np.ndarray) -> np.ndarray:
+def _spanning(
+    one_in: int, shared: np.ndarray, either: np.ndarray, groups: np.ndarray
+) -> np.ndarray:
     """One link to each group that the block's links so far have formed; those groups then merge."""
     linked = np.flatnonzero(one_in * shared >= either)
     reached, first = np.unique(groups[linked], return_index=True)

@@ -59,4 +59,5 @@ def in_reading_order(rows: DataFrame, name: str) -> DataFrame:
     before = F.sum("count").over(Window.orderBy("_part")) - F.col("count")
     one_row_per_partition = stored.groupBy(part).count().select("_part", before.alias("_base"))
     placed = stored.select("*", part).join(F.broadcast(one_row_per_partition), "_part")
-    return placed.withColumn(name, F.col("_base") + F.col(name) % 2**_ROW_BITS).drop("_part", "_base")
+    number = F.col("_base") + F.col(name) % 2**_ROW_BITS
+    return placed.withColumn(name, number).drop("_part", "_base")

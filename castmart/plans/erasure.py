@@ -100,8 +100,8 @@ def _erase_from_dimension(warehouse: Warehouse, unwanted: DataFrame) -> DataFram
 
 
 def _without(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
-    spread_by = [name for name in ("arrival", "stream_id", "snapshot_datetime") if name in rows.columns]
-    return salted_join(rows, unwanted, ["user_id"], ["user_id", *spread_by], "left_anti")
+    telling = {"user_id", "arrival", "stream_id", "snapshot_datetime"}.intersection(rows.columns)
+    return salted_join(rows, unwanted, ["user_id"], sorted(telling), "left_anti")
 
 
 def _outcome(name: str, before: DataFrame, stored: DataFrame) -> DataFrame:

@@ -107,8 +107,9 @@ def _in_chunks(stored: DataFrame, size: int) -> DataFrame:
     rows = stored.select("*", "_metadata.file_path", "_metadata.row_index")
     in_order = Window.partitionBy("snapshot_date").orderBy("file_path")
     files = rows.groupBy("snapshot_date", "file_path").count()
-    starts = files.select("file_path", (F.sum("count").over(in_order) - F.col("count")).alias("start"))
-    placed = salted_join(rows, materialize(starts), ["file_path"], ["row_index"])
+    rows_before = F.sum("count").over(in_order) - F.col("count")
+    starts = materialize(files.select("file_path", rows_before.alias("start")))
+    placed = salted_join(rows, starts, ["file_path"], ["row_index"])
     chunk = F.floor((F.col("start") + F.col("row_index")) / size)
     return placed.select(*stored.columns, chunk.alias("chunk"))
 

@@ -22,6 +22,7 @@ log = logging.getLogger(__name__)
 
 # A day as some request saw it: all files of that day up to the last one that had landed.
 _VIEW = ["process_date", "last_landed"]
+_STRETCH_DAYS = 365
 
 
 def requested_days(requests: DataFrame) -> DataFrame:
@@ -39,9 +40,13 @@ def requested_days(requests: DataFrame) -> DataFrame:
     )
     unreadable = F.col("first").isNull() | F.col("last").isNull()
     fault = F.when(unreadable, "bad_bounds").when(F.col("last") < F.col("first"), "reversed")
-    dates = F.when(F.col("fault").isNull(), dates_between("first", "last"))
+    # A mistyped year makes a range very long, so it is dealt out in stretches of a year.
+    stretches = F.when(F.col("fault").isNull(), dates_between("first", "last", _STRETCH_DAYS))
+    dates = dates_between("stretch", F.least("last", F.date_add("stretch", _STRETCH_DAYS - 1)))
     return (
         bounded.withColumn("fault", fault)
+        .withColumn("stretch", F.explode_outer(stretches))
+        .repartition(requests.sparkSession.sparkContext.defaultParallelism, "request_id", "stretch")
         .withColumn("date", F.explode_outer(dates))
         .select("request_id", "requested_at", "fault", day_text("date").alias("process_date"))
     )

@@ -56,8 +56,8 @@ def unknown_column_coverage(raw: DataFrame) -> DataFrame:
     """
     if "unknown_columns" not in raw.columns:
         raw = raw.withColumn("unknown_columns", F.array().cast("array<string>"))
-    files = raw.select("process_date", "file_name", F.explode("unknown_columns").alias("column_name"))
     key = ["process_date", "column_name"]
+    files = raw.select("file_name", "process_date", F.explode("unknown_columns").alias(key[1]))
     files = materialize(files.groupBy(*key).agg(F.count_distinct("file_name").alias("files")))
 
     cells = []
@@ -81,7 +81,12 @@ def explain_duplicates(raw_streams: DataFrame) -> DataFrame:
         partly_null = F.count(name).between(1, F.count("*") - 1)
         return F.when(partly_null | (F.min(name) != F.max(name)), name)
 
-    groups = raw_streams.groupBy("id", "snapshot_datetime", "process_date").agg(
+    # Few rows repeat, so they are found by a hash of their key before any title is compared.
+    key = ["id", "snapshot_datetime", "process_date"]
+    rows = raw_streams.withColumn("listing", F.xxhash64(*key))
+    repeated = materialize(rows.groupBy("listing").count().where("count > 1"))
+    groups = salted_join(rows, repeated, ["listing"], ["arrival"], "left_semi").groupBy(*key)
+    groups = groups.agg(
         F.count("*").alias("copies"),
         F.min("arrival").alias("kept_arrival"),
         F.min_by("viewer_count", "arrival").alias("kept_viewers"),

@@ -83,7 +83,8 @@ def _hidden(rows: DataFrame, dimension: DataFrame, table: str) -> DataFrame:
             for name in columns
         ]
     )
-    daily = days.unpivot([key, "process_date"], columns, "column_name", "cell").select("*", "cell.*")
+    daily = days.unpivot([key, "process_date"], columns, "column_name", "cell")
+    daily = daily.select("*", "cell.*")
     stored = dimension.unpivot(key, columns, "column_name", "value")
     cells = daily.unionByName(stored.withColumn("arrives", F.lit(True)), allowMissingColumns=True)
     ever_arrives = F.bool_or("arrives").over(Window.partitionBy(key, "column_name", "value"))

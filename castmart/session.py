@@ -77,7 +77,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def discard(stored: DataFrame) -> None:
     """Free the scratch space of a result of ``materialize`` that nothing will read again."""
-    folders.remove_temporary(stored.sparkSession, _folder_of.pop(stored))
+    folders.remove_own(stored.sparkSession, _folder_of.pop(stored))
 
 
 def condense(compute: Callable[[], DataFrame]) -> DataFrame:
@@ -90,7 +90,7 @@ def condense(compute: Callable[[], DataFrame]) -> DataFrame:
         _steps.reset(token)
     result = materialize(rows)
     for folder in steps:
-        folders.remove_temporary(rows.sparkSession, folder)
+        folders.remove_own(rows.sparkSession, folder)
     return result
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 _made_here: set[str] = set()
 
@@ -31,10 +31,21 @@ def make_temporary(spark: SparkSession, parent: str) -> str:
     return path
 
 
-def remove_temporary(spark: SparkSession, path: str) -> None:
-    """Remove a folder that ``make_temporary`` made in this process; any other path is refused."""
-    if path not in _made_here:
-        raise ValueError(f"{path} is not a temporary folder of this run")
+def write_new(writer: DataFrameWriter, path: str) -> None:
+    """Write Parquet into a folder that must not exist yet, and remember that this run made it."""
+    writer.mode("errorifexists").parquet(path)
+    _made_here.add(path)
+
+
+def is_own(path: str) -> bool:
+    """Whether this process made the folder, by ``make_temporary`` or ``write_new``."""
+    return path in _made_here
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this process made; any other path is refused."""
+    if not is_own(path):
+        raise ValueError(f"{path} was not made in this run")
     file_system, location = _resolve(spark, path)
     file_system.delete(location, True)
 

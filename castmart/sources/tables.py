@@ -1,7 +1,7 @@
 """Stored tables: Parquet folders by day, Parquet folders by version, and catalog tables.
 
-Each table has one writer at a time. Rows are only ever replaced through Spark's own commit;
-nothing here deletes files.
+Each table has one writer at a time. Rows are only ever replaced through Spark's own commit. The
+only folders removed here are superseded versions that the same run wrote.
 """
 
 from __future__ import annotations
@@ -83,7 +83,7 @@ class DayTable:
         return replace(self, schema=StructType([*schemas.schema(**extra), *self.schema]))
 
     def whole(self, days: Days | None = None) -> DayTable:
-        """The same table, read with its ``parts`` and all columns that the files of ``days`` hold."""
+        """The same table, read with its ``parts`` and every column of the files of ``days``."""
         found = dict.fromkeys(self.parts, schemas.TEXT)
         if self.keeps_extra_columns and self.days() and (paths := self._paths(days)):
             reader = self.spark.read.options(basePath=self.path, mergeSchema=True)
@@ -202,7 +202,13 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, all at once or not at all."""
-        self._writer(rows).parquet(self._folder(max(self._started(), default=0) + 1))
+        folders.write_new(self._writer(rows), self._folder(max(self._started(), default=0) + 1))
+
+    def retire_own_versions(self, keep: int) -> None:
+        """Remove the versions that this run wrote, but for the current and ``keep`` before it."""
+        for folder in map(self._folder, self.earlier_versions()[keep:]):
+            if folders.is_own(folder):
+                folders.remove_own(self.spark, folder)
 
     def earlier_versions(self) -> list[int]:
         """The finished versions that a newer one has replaced."""
@@ -230,7 +236,8 @@ class VersionedTable:
             if folders.exists(self.spark, f"{staged}/_SUCCESS"):
                 rows = self.spark.read.schema(self.schema).parquet(staged)
                 self._writer(rows).mode("overwrite").parquet(self._folder(int(version)))
-            self._writer(no_rows(self.spark, self.schema)).mode("overwrite").parquet(self._amendment)
+            nothing = no_rows(self.spark, self.schema)
+            self._writer(nothing).mode("overwrite").parquet(self._amendment)
 
     @property
     def _amendment(self) -> str:

@@ -49,8 +49,9 @@ def split_backlog(tables: Mapping[str, DataFrame], limit: BatchLimit) -> list[Ba
         return counted.select(epoch_micros("landed_at").alias("landed"), "place", "count")
 
     landings = reduce(DataFrame.union, map(places, tables)).groupBy("landed")
+    landings = landings.agg(F.sum("count"), F.collect_set("place"))
     batches: list[Batch] = []
-    for landed, rows, found in sorted(landings.agg(F.sum("count"), F.collect_set("place")).collect()):
+    for landed, rows, found in sorted(landings.collect()):
         has_room = batches and batches[-1].rows + rows <= limit.rows
         if not has_room or landed - batches[-1].first >= limit.hours * HOUR * MICROS:
             batches.append(Batch(first=landed))

@@ -31,12 +31,14 @@ class IncrementalLoad(FeedJob):
     displaces would stay behind. It is rebuilt from a stored fold of all but the newest
     ``open_days`` days, so a batch does not read the whole daily history. Only a file for an older
     day makes the fold start again from the dimension as this job first found it. The job must be
-    the only writer of the star tables.
+    the only writer of the star tables. Of the versions that a run writes, one per batch, it keeps
+    ``spare_versions`` before the current one for readers that are still at work.
     """
 
     name = "incremental_load"
     follows = RAW_TABLES
     open_days = 7
+    spare_versions = 10
 
     def plan(self) -> DataFrame:
         def screened(entity: str) -> DataFrame:
@@ -103,6 +105,9 @@ class IncrementalLoad(FeedJob):
             fold.replace(applied(base, closed).withColumn("folded_through", F.lit(closed[-1])))
             base = fold.read()
         target.replace(applied(base, pending[-self.open_days :]))
+        fold.retire_own_versions(keep=0)
+        if isinstance(target, VersionedTable):
+            target.retire_own_versions(keep=self.spare_versions)
 
     def _raw(self, entity: str) -> DayTable:
         return self.warehouse.table(f"raw_{entity}")

@@ -134,8 +134,8 @@ class FeedJob(ABC):
         """Resume, process the files that have landed since the last run, and stop.
 
         Spark's own limits per trigger go by modification time and may split a landing. So a backlog
-        is shown to the query one batch of whole landings at a time. Its checkpoint alone knows which
-        files are done; the stored cursor only saves planning those batches again.
+        is shown to the query one batch of whole landings at a time. Its checkpoint alone knows
+        which files are done; the stored cursor only saves planning those batches again.
         """
         cursor = VersionedTable(self.spark, f"{self.state}/cursor", schema(landed=NUMBER))
         reached, landed = cursor.read().first(), epoch_micros("landed_at")
@@ -153,6 +153,7 @@ class FeedJob(ABC):
                 progress += self.run_batch(False, visible)
             moment = F.lit(batch.last).alias("landed")
             cursor.replace(self.spark.range(1, numPartitions=1).select(moment))
+            cursor.retire_own_versions(keep=0)
         return self.report(progress if batches else self.run_batch(flush))
 
     def run_batch(
@@ -205,9 +206,9 @@ class FeedJob(ABC):
         # Naming every partition column lets a query start on a folder that is still empty.
         stored = StructType([*raw.schema, *[StructField(part, TEXT) for part in raw.parts]])
         # By default Spark would skip files that are a week older than the newest it has seen.
-        reader = self.spark.readStream.schema(stored).options(basePath=raw.path, maxFileAge="36500d")
+        reader = self.spark.readStream.options(basePath=raw.path, maxFileAge="36500d")
         path = f"{raw.path}/{self._visible[raw.path]}" if self._visible else raw.path
-        return reader.parquet(path).select(*raw.schema.names)
+        return reader.schema(stored).parquet(path).select(*raw.schema.names)
 
     def timely(
         self,
@@ -230,7 +231,8 @@ class FeedJob(ABC):
         rows = self.feed(raw)
         declared = self.spark.readStream.schema("landed_at timestamp_ntz")
         # A declared time would overtake the part of a backlog that is still held back.
-        declared = declared.parquet(f"{self.state}/clock/*.{'none' if self._visible else 'parquet'}")
+        ticks = "*.none" if self._visible else "*.parquet"
+        declared = declared.parquet(f"{self.state}/clock/{ticks}")
 
         metric = f"lateness of {raw.path}"
         events = (

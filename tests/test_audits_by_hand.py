@@ -49,7 +49,9 @@ def test_missing_days_slots_and_twins(answer):
 
 def test_a_file_cut_short_is_found_and_the_noise_of_small_counts_is_not(answer):
     def files(*sizes):
-        return [dict(id=str(n), stamp=at(day)) for day, size in enumerate(sizes, 1) for n in range(size)]
+        return [
+            dict(id=str(n), stamp=at(day)) for day, size in enumerate(sizes, 1) for n in range(size)
+        ]
 
     tables = streams(*files(100, 20, 110, 90, 40, 60)) | games(*files(9, 8, 10, 9, 3, 9))
     found = answer(queries.find_truncated_snapshots, **tables)
@@ -94,7 +96,9 @@ def test_repeats_differ_also_by_null_against_empty(answer):
 
 
 def test_a_refused_day_has_no_stored_shifts(answer):
-    shifted = [dict(id="s", stamp=at(day), started_at="2024-01-01T01:00:00+02:00") for day in (1, 2, 3)]
+    shifted = [
+        dict(id="s", stamp=at(day), started_at="2024-01-01T01:00:00+02:00") for day in (1, 2, 3)
+    ]
     faults = [dict(stamp=at(2), started_at="soon"), dict(stamp=at(9), file=at(3))]
     found = answer(queries.audit_start_times, **streams(*shifted, *faults))
     assert sorted(row for row in found if row.form == "offset") == [
@@ -139,7 +143,9 @@ def test_unset_keys_are_no_orphans(answer):
         fact("s", datetime(2024, 1, 3), game_id="g "),
         fact("t", datetime(2024, 1, 3), game_id="g"),
     ]
-    found = answer(queries.find_orphan_fact_keys, streams_fct=facts * 2, games_dim=[dict(game_id="g")])
+    found = answer(
+        queries.find_orphan_fact_keys, streams_fct=facts * 2, games_dim=[dict(game_id="g")]
+    )
     assert found == [("games_dim", "g ", 2, 2, 20240101, 20240103)]
 
 
@@ -171,12 +177,19 @@ def test_a_preview_names_each_action(answer):
 
 def test_a_request_sees_only_what_landed_before_it(answer):
     rows = [dict(stamp=at(1)), dict(stamp=at(2), late_hours=24)]
-    bounds = [(None, "junk"), ("20240102", "20240102"), ("20240230", "20240301"), ("20240102", "20240101")]
+    bounds = [
+        (None, "junk"),
+        ("20240102", "20240102"),
+        ("20240230", "20240301"),
+        ("20240102", "20240101"),
+    ]
     requests = [
         dict(request_id=n, requested_at=datetime(2024, 1, 3), start_date=start, end_date=end)
         for n, (start, end) in enumerate(bounds)
     ]
-    found = answer(plans.plan_load_requests, load_requests=requests, **games(*rows), **streams(*rows))
+    found = answer(
+        plans.plan_load_requests, load_requests=requests, **games(*rows), **streams(*rows)
+    )
     assert sorted(found) == [
         (0, "20240101", "ready", 1, 1),
         (1, "20240102", "missing", 0, 0),

@@ -154,7 +154,9 @@ def test_a_tolerance_below_rounding_noise_is_an_error(spark, monkeypatch):
     monkeypatch.setattr(random_walk, "_best_combination", with_noise)
     edges = frame(spark, "a string, b string, w long", [("x", "y", 1)])
     with pytest.raises(ArithmeticError, match="stalled"):
-        walk_shares(frame(spark, "node string", zip("xy")), edges, tolerance=1e-20, steps_per_pass=2)
+        walk_shares(
+            frame(spark, "node string", zip("xy")), edges, tolerance=1e-20, steps_per_pass=2
+        )
 
 
 def test_switch_centrality_matches_the_transition_matrix(spark, any_dir):

@@ -46,7 +46,8 @@ def test_unknown_columns_of_an_extract_folder_are_landed(spark, warehouse, hosti
     extract = str(tmp_path / "extract")
     for name, rows in zip(EXTRACT_TABLES, read_tables(spark, hostile_dir, *EXTRACT_TABLES)):
         drifted = rows.drop("tags").withColumn("run_id", F.col("run_id").cast("int"))
-        drifted.withColumn("thumbnail_url", F.lit("t.jpg")).write.parquet(f"{extract}/{name}.parquet")
+        drifted = drifted.withColumn("thumbnail_url", F.lit("t.jpg"))
+        drifted.write.parquet(f"{extract}/{name}.parquet")
 
     main(["land", "--root", warehouse.root, "--extract", extract])
     by_command = [warehouse.read(f"raw_{entity}").inputFiles() for entity in ("games", "streams")]
@@ -108,7 +109,8 @@ def test_a_sample_holds_whole_streamers_and_about_a_tenth_of_them(spark, any_dir
                strftime(finished_at, '%Y%m%d_T%H%M%SZ')
         FROM extract_streams JOIN (
             FROM extract_runs QUALIFY 1 = row_number() OVER (
-                PARTITION BY date_trunc('second', finished_at) ORDER BY finished_at DESC, run_id DESC)
+                PARTITION BY date_trunc('second', finished_at)
+                ORDER BY finished_at DESC, run_id DESC)
         ) USING (run_id)
         WHERE user_id IS NOT NULL AND finished_at IS NOT NULL
     """

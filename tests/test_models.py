@@ -153,7 +153,8 @@ def test_suggestions_are_new_complete_and_better_than_the_charts(spark, any_dir,
 
 def test_hits_hardly_depend_on_how_many_neighbours_vote(spark, data_root):
     data_dir = str(data_root / "sf0.01")
-    later = {(row.user_id, row.game_id) for row in fact_rows(data_dir, f"snapshot_date >= {CUTOFF}")}
+    rows = fact_rows(data_dir, f"snapshot_date >= {CUTOFF}")
+    later = {(row.user_id, row.game_id) for row in rows}
 
     def hits(neighbours):
         suggested = queries.recommend_games(spark, data_dir, neighbours=neighbours).collect()
@@ -269,7 +270,8 @@ def test_themes_are_found_in_any_script_and_no_audience_is_lost(spark):
 
 def test_a_small_script_gets_its_own_theme_beside_a_huge_vocabulary(spark):
     dice, rows = random.Random(1), []
-    for game, stem, words, titles in (("many", "word", 21_000, 30_000), ("few", "слово", 3_000, 4_000)):
+    languages = [("many", "word", 21_000, 30_000), ("few", "слово", 3_000, 4_000)]
+    for game, stem, words, titles in languages:
         for n in range(titles):
             title = " ".join(f"{stem}{dice.randrange(words)}" for _ in range(4))
             rows.append(made_up.fact(f"{game}{n}", datetime(2024, 1, 1), game_id=game, title=title))

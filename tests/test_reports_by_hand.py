@@ -20,7 +20,11 @@ def seen(stream, time, viewers=None, game=None, user=None, **more):
 
 
 def test_a_games_average_counts_the_snapshots_without_it(answer):
-    facts = [seen("a", at(1), 10, "g", "u"), seen("b", at(1), 5, "g", "u"), seen("a", at(1, 4), None, "g")]
+    facts = [
+        seen("a", at(1), 10, "g", "u"),
+        seen("b", at(1), 5, "g", "u"),
+        seen("a", at(1, 4), None, "g"),
+    ]
     facts += [seen("c", at(1, 8), 3, ""), seen(None, at(1, 12), 99, "g")]
     games = [dict(game_id="g", name="Chess")]
     assert_same_rows(
@@ -86,12 +90,19 @@ def test_the_daily_average_leaves_out_a_snapshot_exactly_a_day_old(answer):
 
 
 def test_the_cube_tells_subtotals_from_null_values(answer):
-    facts = [seen("a", at(7, 5), 1, user="u", language="EN"), seen("b", at(7, 6), 2, user="u", language="")]
+    facts = [
+        seen("a", at(7, 5), 1, user="u", language="EN"),
+        seen("b", at(7, 6), 2, user="u", language=""),
+    ]
     cube = answer(queries.audience_cube, streams_fct=facts)
     assert len(cube) == 24
     assert_same_rows(
         [row for row in cube if row.totalled in (0, 15)],
-        [(0, "en", None, 7, 4, 1, 1, 4), (0, None, None, 7, 4, 1, 1, 8), (15, *[None] * 4, 2, 1, 12)],
+        [
+            (0, "en", None, 7, 4, 1, 1, 4),
+            (0, None, None, 7, 4, 1, 1, 8),
+            (15, *[None] * 4, 2, 1, 12),
+        ],
     )
 
 
@@ -167,21 +178,37 @@ def test_a_spikes_history_reaches_back_exactly_168_hours(answer):
     users = {"edge": (0, 50), "a second late": (1, 50), "too small": (0, 49)}
     facts = [seen(user, at(day), 10, user=user) for user in users for day in range(1, 6)]
     facts += [seen(user, at(8, 0, late), count, user=user) for user, (late, count) in users.items()]
-    assert answer(queries.audience_spikes, streams_fct=facts) == [("edge", at(8), "edge", 50, 5, 10)]
+    assert answer(queries.audience_spikes, streams_fct=facts) == [
+        ("edge", at(8), "edge", 50, 5, 10),
+    ]
 
 
 def test_a_tag_counts_once_against_the_whole_audience(answer):
-    facts = [seen("a", at(1), 1, user="u", tags=[" Go", "go ", "", None, "\tgo"]), seen("b", at(2), 3)]
+    facts = [
+        seen("a", at(1), 1, user="u", tags=[" Go", "go ", "", None, "\tgo"]),
+        seen("b", at(2), 3),
+    ]
     facts.append(seen("c", at(8), 0, tags=["go"]))
     assert_same_rows(
         answer(queries.tag_weekly_reach, streams_fct=facts * 2),
-        [(MONDAY, "go", 1, 1, 4, 0.25), (MONDAY, "\tgo", 1, 1, 4, 0.25), (MONDAY + WEEK, "go", 1, 0, 0, None)],
+        [
+            (MONDAY, "go", 1, 1, 4, 0.25),
+            (MONDAY, "\tgo", 1, 1, 4, 0.25),
+            (MONDAY + WEEK, "go", 1, 0, 0, None),
+        ],
     )
 
 
 def test_keywords_count_broadcasts_and_not_titles(answer):
-    titles = [("a", "g", "Boss run x"), ("a", "g", "BOSS once once"), ("b", "g", "boss-run x"), ("b", "h", "run")]
-    facts = [seen(s, at(1 + n), game=game, title=title) for n, (s, game, title) in enumerate(titles)]
+    titles = [
+        ("a", "g", "Boss run x"),
+        ("a", "g", "BOSS once once"),
+        ("b", "g", "boss-run x"),
+        ("b", "h", "run"),
+    ]
+    facts = [
+        seen(s, at(1 + n), game=game, title=title) for n, (s, game, title) in enumerate(titles)
+    ]
     assert_same_rows(
         answer(queries.title_keywords_by_game, streams_fct=facts),
         [("g", 1, "boss", 2, 2, 2.0), ("g", 2, "run", 2, 3, 4 / 3)],
@@ -189,13 +216,30 @@ def test_keywords_count_broadcasts_and_not_titles(answer):
 
 
 def test_tag_sets_come_from_a_broadcasts_last_known_tags(answer):
-    lists = {"a": [["X", "y"], None], "b": [["z"], ["y ", "x"]], "c": [["x", "y"], ["x"]], "d": [None]}
-    facts = [seen(s, at(1 + n), tags=tags) for s, own in lists.items() for n, tags in enumerate(own)]
-    assert_same_rows(answer(queries.frequent_tag_sets, streams_fct=facts), [("x|y", 2, 2, 0.5, 4 / 3)])
+    lists = {
+        "a": [["X", "y"], None],
+        "b": [["z"], ["y ", "x"]],
+        "c": [["x", "y"], ["x"]],
+        "d": [None],
+    }
+    facts = [
+        seen(s, at(1 + n), tags=tags) for s, own in lists.items() for n, tags in enumerate(own)
+    ]
+    assert_same_rows(
+        answer(queries.frequent_tag_sets, streams_fct=facts), [("x|y", 2, 2, 0.5, 4 / 3)]
+    )
 
 
 def test_logins_link_accounts_through_chains(answer):
-    held = [("9", "Ash"), ("10", "ash"), ("10", "bo"), ("10", "own"), ("8", "ash "), ("7", ""), ("6", "")]
+    held = [
+        ("9", "Ash"),
+        ("10", "ash"),
+        ("10", "bo"),
+        ("10", "own"),
+        ("8", "ash "),
+        ("7", ""),
+        ("6", ""),
+    ]
     raw = [dict(user_id=user, user_login=login) for user, login in held]
     stored = [dict(user_id="5", user_login="BO")]
     assert_same_rows(
@@ -206,7 +250,9 @@ def test_logins_link_accounts_through_chains(answer):
 
 def test_profiles_cover_idle_and_unknown_streamers(answer):
     facts = [seen("a", at(1), 1, "9", "u"), seen("a", at(2), 2, "10", "u")]
-    facts += [seen("b", at(day), None, "", "u") for day in (3, 4)] + [seen(None, at(5), 9, "9", "v")]
+    facts += [seen("b", at(day), None, "", "u") for day in (3, 4)] + [
+        seen(None, at(5), 9, "9", "v"),
+    ]
     tables = dict(
         streams_fct=facts * 2,
         games_dim=[dict(game_id="10", name="Chess"), dict(name="no key")],
@@ -214,5 +260,8 @@ def test_profiles_cover_idle_and_unknown_streamers(answer):
     )
     assert_same_rows(
         answer(queries.catalog_streamer_profiles, **tables),
-        [("u", None, None, 2, 12, at(4), "10", "Chess"), ("idle", "i", None, 0, 0, None, None, None)],
+        [
+            ("u", None, None, 2, 12, at(4), "10", "Chess"),
+            ("idle", "i", None, 0, 0, None, None, None),
+        ],
     )

@@ -7,7 +7,9 @@ from unittest.mock import Mock
 
 import pytest
 
-from castmart import session
+from castmart import schemas, session
+from castmart.sources import folders
+from castmart.sources.tables import VersionedTable
 
 
 def session_without_checkpoints(master: str, setting: str | None) -> Mock:
@@ -36,6 +38,30 @@ def test_materialized_rows_are_read_from_the_shared_folder(spark):
     assert rows.inputFiles() and all(root in name for name in rows.inputFiles())
 
 
+def test_condensing_frees_the_steps_and_keeps_the_result(spark):
+    steps = []
+
+    def compute():
+        steps.append(session.materialize(spark.range(10)))
+        return steps[0].where("id < 3")
+
+    result = session.condense(compute)
+    assert result.count() == 3 and not folders.exists(spark, steps[0].inputFiles()[0])
+    session.discard(result)
+    assert not folders.exists(spark, result.inputFiles()[0])
+
+
+def test_only_folders_of_this_run_are_ever_removed(spark, tmp_path):
+    spark.range(1).write.parquet(str(tmp_path / "version=00000001"))
+    table = VersionedTable(spark, str(tmp_path), schemas.schema(id=schemas.NUMBER))
+    for _ in range(4):
+        table.replace(spark.range(1))
+    table.retire_own_versions(keep=1)
+    assert (table.current_version(), table.earlier_versions()) == (5, [4, 1])
+    with pytest.raises(ValueError, match="not made in this run"):
+        folders.remove_own(spark, str(tmp_path))
+
+
 def test_settings_are_restored_after_a_failure(spark):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     with pytest.raises(KeyError):

@@ -157,7 +157,9 @@ def test_a_stage_needs_its_input_and_writes_only_its_own_tables(spark, tmp_path)
 
     for name in ("daily-streams", "append-facts", *["daily-streams", "upsert-streamers"] * 2):
         assert stages.run_stage(warehouse, name, ["20240101"]).accepted == ["20240101"]
-    counts = [warehouse.read(name).count() for name in ("streams_fct", "streamers_dim", "games_dim")]
+    counts = [
+        warehouse.read(name).count() for name in ("streams_fct", "streamers_dim", "games_dim")
+    ]
     assert counts == [4, 3, 0]
 
 
