@@ -20,7 +20,6 @@ from bisect import bisect_right
 from itertools import accumulate, compress
 from operator import sub
 
-from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from castmart.llm.tasks import Memo
@@ -30,10 +29,13 @@ from castmart.llm.tokenizing import load_tokenizer
 BLANKS = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and not "\x1c" <= c <= "\x1f")
 # A word with the white space before it. No token reaches across two of these.
 SEGMENT = re.compile(f"[{BLANKS}]*+[^{BLANKS}]+|[{BLANKS}]+")
+# Most segments are a run of Latin letters, which is one piece, and perhaps one of punctuation.
+_PLAIN_WORD = re.compile("( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?#$%&*]*)")
 
 # By the length of a piece, how many of its bytes are looked up rather than worked out.
 _HEAD_BYTES = (0, 0, 0, 0, 0, 4, 4, 4, 7)
-_PROBE = "It's one  two.\n\n\t3 456,\r\n e\u0301 -\xa0ok? \n"
+# A tokenizer is accepted only if every prefix of this text gets the library's own count.
+_PROBE = "We're oNe  two.\n\n\t3 456,\r\n e\u0301 -\xa0ok? \n"
 
 
 class MergeTable:
@@ -119,23 +121,31 @@ class MergeTable:
 class PrefixCounter:
     """Steps of whole texts, for a byte-level BPE tokenizer of the ``tokenizers`` library.
 
-    The library normalises and splits each distinct word; its model is never run. Time is linear in
-    the text, except that one unbroken word is rescanned at each accent that is not yet composed.
+    Each distinct word is worked out once, with the library's normaliser and splitter. Time is
+    linear in the text, except that a word is rescanned at each accent that is not yet composed.
     """
 
     def __init__(self, definition: str) -> None:
         tokenizer, settings = load_tokenizer(definition), json.loads(definition)
         by_bytes = "ByteLevel" in json.dumps(settings["pre_tokenizer"])
-        if settings["model"]["type"] != "BPE" or not by_bytes or not _encodes_by_segment(tokenizer):
-            raise ValueError("prefix counts need a byte-level BPE tokenizer that splits at blanks")
+        if settings["model"]["type"] != "BPE" or not by_bytes:
+            raise ValueError("prefix counts need a byte-level BPE tokenizer")
         self._normalise = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
         self._split = tokenizer.pre_tokenizer.pre_tokenize_str
         self._ignored = "" if self._split(" ") else BLANKS
         added = sorted((token["content"] for token in settings["added_tokens"]), key=len)
         self._added = re.compile("|".join(map(re.escape, reversed(added))) or "(?!)")
         self._of_char = Memo(self._normalise)
-        self._of_piece = Memo(MergeTable(settings["model"]).steps, capacity=1_000_000)
-        self._of_segment = Memo(self._segment_steps, capacity=1_000_000)
+        self._as_piece = [
+            "".join(piece for piece, _ in self._split(self._normalise(chr(code))))
+            for code in range(256)
+        ]
+        self._of_piece = Memo(MergeTable(settings["model"]).steps, capacity=690_000)
+        self._of_segment = Memo(self._segment_steps, capacity=690_000)
+
+        for end, count in enumerate(accumulate(array("b", self.steps(_PROBE))), start=1):
+            if count != len(tokenizer.encode(_PROBE[:end], add_special_tokens=False)):
+                raise ValueError("prefix counts do not support how this tokenizer splits words")
 
     def steps(self, text: str) -> bytes:
         """For each code point, how many tokens it adds to the prefix before it."""
@@ -144,13 +154,19 @@ class PrefixCounter:
     def _segment_steps(self, segment: str) -> bytes:
         """A special string is ordinary text until its last character makes it one token."""
         if not self._added.search(segment):
-            return self._ordinary_steps(segment)
+            plain = _PLAIN_WORD.fullmatch(segment)
+            return self._plain_steps(*plain.groups()) if plain else self._ordinary_steps(segment)
         steps = array("b")
         for special in self._added.finditer(segment):
             steps.frombytes(self._ordinary_steps(segment[len(steps) : special.end() - 1]))
             steps.append(1 - sum(steps[special.start() :]))
         return steps.tobytes() + self._ordinary_steps(segment[len(steps) :])
 
+    def _plain_steps(self, word: str, marks: str) -> bytes:
+        if marks:
+            return self._of_segment[word] + self._of_segment[marks]
+        return self._of_piece[word.translate(self._as_piece)].rjust(len(word), b"\0")
+
     def _ordinary_steps(self, text: str) -> bytes:
         word = text.lstrip(self._ignored)
         normal = "".join(map(self._of_char.__getitem__, word))
@@ -164,8 +180,6 @@ class PrefixCounter:
         A prefix splits into the same pieces, cut short, except in two places, which are recounted:
         inside a contraction, and at the last of several blanks, which would join the next word.
         """
-        if normal.isascii() and normal.isalpha() and normal.islower():
-            return self._of_piece[normal]
         pieces = self._split(normal)
         steps = bytearray(len(normal))
         for piece, (start, end) in pieces:
@@ -207,12 +221,3 @@ class PrefixCounter:
 
     def _count(self, normal: str) -> int:
         return sum(sum(array("b", self._of_piece[piece])) for piece, _ in self._split(normal))
-
-
-def _encodes_by_segment(tokenizer: Tokenizer) -> bool:
-    """Whether a tokenizer gives the same ids for a text and for its segments one by one."""
-    whole, *parts = (
-        tokenizer.encode(text, add_special_tokens=False).ids
-        for text in (_PROBE, *SEGMENT.findall(_PROBE))
-    )
-    return whole == sum(parts, [])

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, models
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from castmart.llm import queries, token_counts
 from castmart.llm.prefix_bpe import PrefixCounter
@@ -15,7 +15,7 @@ from tests.compare import assert_same_rows
 from tests.llm import corpus
 
 FRAGMENTS = [
-    *"'revlstmdaE1 .!<|>\n\t\xa0\x1c\x85\u3000İΣß😀中",
+    *"'revlstmdaEÉ1 .,!<|>\n\t\xa0\x1c\x85\u3000İΣß😀中",
     *["'re", "'LL", "  ", "the", "ing", "aaaa", "<|endoftext|>", "<|startoftext|>", "<|end"],
     *["\u0301", "\u0323", "\u0338", "\u1100", "\u1161", "\u11a8", "Å", "क\u093c", "é"],
 ]
@@ -53,6 +53,10 @@ def test_long_unbroken_runs(tools, unit):
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="byte-level BPE"):
         PrefixCounter(Tokenizer(models.WordLevel({"?": 0}, unk_token="?")).to_str())
+    spaced = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    spaced.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
+    with pytest.raises(ValueError, match="how this tokenizer splits"):
+        PrefixCounter(spaced.to_str())
 
 
 def test_the_query_matches_the_library(spark, any_corpus):
