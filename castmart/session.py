@@ -89,7 +89,7 @@ def condense(compute: Callable[[], DataFrame]) -> DataFrame:
     finally:
         _steps.reset(token)
     result = materialize(rows)
-    for folder in steps:
+    for folder in filter(folders.is_own, steps):
         folders.remove_own(rows.sparkSession, folder)
     return result
 

@@ -48,6 +48,7 @@ def remove_own(spark: SparkSession, path: str) -> None:
         raise ValueError(f"{path} was not made in this run")
     file_system, location = _resolve(spark, path)
     file_system.delete(location, True)
+    _made_here.remove(path)
 
 
 def children(spark: SparkSession, path: str) -> list[str]:

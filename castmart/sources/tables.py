@@ -319,7 +319,9 @@ class CatalogTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They are computed in full before it is touched."""
-        self._writer(materialize(rows), by_day=True).insertInto(self.name, overwrite=True)
+        computed = materialize(rows)
+        self._writer(computed, by_day=True).insertInto(self.name, overwrite=True)
+        discard(computed)
 
     def _writer(self, rows: DataFrame, by_day: bool) -> DataFrameWriter:
         rows = as_declared(conform(rows, self.spark.table(self.name).columns), self.schema)
