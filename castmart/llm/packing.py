@@ -59,7 +59,9 @@ def pack(
 def place(pieces: DataFrame, window: int, shards: int) -> DataFrame:
     """Rows with a ``length`` of 1 to ``window``, each given a ``sequence_id`` and an ``offset``."""
     tie_break = F.xxhash64(*pieces.columns)
-    dealt = pieces.select(F.pmod(tie_break, shards).alias("_shard"), "*").repartition("_shard")
+    sharded = pieces.select(F.pmod(tie_break, shards).cast("int").alias("_shard"), "*")
+    tasks = min(shards, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    dealt = sharded.repartitionById(tasks, "_shard")
     ordered = dealt.sortWithinPartitions("_shard", F.desc("length"), tie_break)
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
