@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from castmart.functions.times import HOUR, MICROS, epoch_micros
+from castmart.functions.times import DAY, HOUR, MICROS, epoch_micros
 
 
 @dataclass(frozen=True)
@@ -39,6 +39,17 @@ class Batch:
         return "{" + ",".join(f"process_date={day}/snapshot={stamp}" for day, stamp in own) + "}"
 
 
+def landed_after(stored: DataFrame, micros: int) -> DataFrame:
+    """The stored raw rows that landed after a moment.
+
+    No file is written before it lands, so older files are not even opened. A day is allowed for
+    clocks that disagree.
+    """
+    written = F.col("_metadata.file_modification_time")
+    recent = stored.where(written > F.timestamp_micros(F.lit(micros - DAY * MICROS)))
+    return recent.where(epoch_micros("landed_at") > micros)
+
+
 def split_backlog(tables: Mapping[str, DataFrame], limit: BatchLimit) -> list[Batch]:
     """The batches of some raw tables' rows. One row per landing is collected, a few a day."""
 

@@ -19,12 +19,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 from pyspark.sql.types import StructField, StructType
 
-from castmart.functions.times import HOUR, epoch_micros, instant, parse_stamp, time_literal
+from castmart.functions.times import HOUR, instant, parse_stamp, time_literal
 from castmart.schemas import NUMBER, TEXT, schema
 from castmart.session import settings
 from castmart.sources.tables import DayTable, VersionedTable
 from castmart.sources.warehouse import Warehouse
-from castmart.streaming.backlog import BatchLimit, split_backlog
+from castmart.streaming.backlog import BatchLimit, landed_after, split_backlog
 
 log = logging.getLogger(__name__)
 
@@ -138,11 +138,10 @@ class FeedJob(ABC):
         which files are done; the stored cursor only saves planning those batches again.
         """
         cursor = VersionedTable(self.spark, f"{self.state}/cursor", schema(landed=NUMBER))
-        reached, landed = cursor.read().first(), epoch_micros("landed_at")
         tables = {name: self.warehouse.table(name) for name in self.follows}
         unread = {name: table.whole([]).read() for name, table in tables.items()}
-        if reached:
-            unread = {name: rows.where(landed > reached.landed) for name, rows in unread.items()}
+        if reached := cursor.read().first():
+            unread = {name: landed_after(rows, reached.landed) for name, rows in unread.items()}
 
         progress, batches = [], split_backlog(unread, self.limit)
         for batch in batches:
