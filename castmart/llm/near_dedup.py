@@ -1,64 +1,26 @@
 """Near-duplicate detection with HyperMinHash.
 
-Documents meet when a band of their registers is equal. A pair that meets is first estimated from
-its sketches and then confirmed on its full shingle sets. Groups are the connected components of the
-confirmed links. A bucket is never turned into all its pairs:
-
-1. Documents with the same set are banded once.
-2. Each member of a bucket is compared with one pivot. A bucket that ends in one component is done.
-3. In the others, a document with too many shingles that no other component has can gain no link.
-   That removes the pages that share only a template or a passage.
-4. What is left are families of variants. Each member is reduced to its differences from a central
-   one. A member too far from that centre can be near another only if they share about half of the
-   other's differences, so a prefix-filtered join on those finds every remaining link.
+Every document is sketched in one pass, and documents with the same set are banded once. Documents
+meet when a band of their registers is equal. A pair that meets is first estimated from its sketches
+and then confirmed on its full shingle sets; ``near_links`` does that without pairing whole buckets.
+Groups are the connected components of the confirmed links.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from fractions import Fraction
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from castmart.llm import hyperminhash
 from castmart.llm.frames import join_groups, keep_documents, text_or_empty
-from castmart.llm.shingles import shingle_hashes, shingle_set
+from castmart.llm.near_links import Resolver
+from castmart.llm.shingles import Similarity, shingle_hashes
 from castmart.llm.tasks import map_rows
-from castmart.operators import skew
-from castmart.operators.components import connected_components
 from castmart.session import condense, materialize
 
-# How many comparisons with one document, and how many links, a task is given.
-PARTNERS_PER_TASK = 2_000
-LINKS_PER_TASK = 500_000
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """Documents are linked if their sets of word shingles have at least this Jaccard similarity.
-
-    ``miss`` bounds the chance that banding, and again that the estimate, loses a pair right at the
-    threshold. More similar pairs are far safer.
-    """
-
-    shingle_words: int = 5
-    threshold: float = 0.8
-    miss: float = 1e-6
-
-    def __post_init__(self) -> None:
-        if self.shingle_words < 1 or not 0 < self.threshold <= 1 or not 0 < self.miss < 1:
-            raise ValueError(f"{self} is out of range")
-
-    @property
-    def ratio(self) -> tuple[int, int]:
-        """The threshold as a fraction, so that pairs exactly on it are not lost to rounding."""
-        return Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
-
 
 def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs``.
@@ -102,12 +64,13 @@ def _label_documents(docs: DataFrame, similarity: Similarity) -> DataFrame:
     members = condense(lambda: _bucket_members(sketches))
     met = sketches.join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id")
     met = met.select("doc_id", "n_shingles", "registers").distinct().join(_texts(docs), "doc_id")
-    labels = _Resolver(materialize(met.distinct()), similarity).components(members)
+    labels = Resolver(materialize(met.distinct()), similarity).components(members)
 
     first = F.min(F.when(F.col("n_shingles") > 0, F.col("doc_id")))
     sets = sketches.groupBy("set_digest").agg(first.alias("node"), F.count("*").alias("rows"))
     shared_sets = sets.where("rows > 1").join(labels, "node", "left")
-    shared_sets = shared_sets.select("set_digest", "rows", _component().alias("of_set"))
+    of_set = F.coalesce("component", "node").alias("of_set")
+    shared_sets = shared_sets.select("set_digest", "rows", of_set)
     rows = sketches.select("doc_id", "n_shingles", "set_digest")
     rows = join_groups(rows, materialize(shared_sets), ["set_digest"], ["doc_id"], "rows", "left")
     component = F.coalesce("of_set", "component", "doc_id")
@@ -126,201 +89,3 @@ def _bucket_members(sketches: DataFrame) -> DataFrame:
     buckets = banded.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("pivot"))
     shared = materialize(buckets.where("size > 1"))
     return join_groups(banded, shared, ["bucket"], ["node"], "size").drop("size")
-
-
-def _component() -> Column:
-    return F.coalesce("component", "node")
-
-
-@dataclass
-class _Resolver:
-    """Turns buckets into components. ``met`` holds the sketch and text of every bucket member."""
-
-    met: DataFrame
-    similarity: Similarity
-
-    def components(self, members: DataFrame) -> DataFrame:
-        """``node`` and ``component`` of every member that has a link."""
-        members = members.where("node != pivot")
-        labels = _merge(self._confirm(members.select("pivot", "node")))
-        members = members.join(labels, "node", "left").withColumn("component", _component())
-        members = _in_divided_buckets(members)
-        if not members.isEmpty():
-            members = _in_divided_buckets(members.join(self._hopeful(members), "node"))
-        if members.isEmpty():
-            return labels
-        differences = materialize(self._differences(_families(members)))
-        return _merge(labels.union(self._confirm(_remaining_pairs(differences, self.similarity))))
-
-    def _confirm(self, pairs: DataFrame) -> DataFrame:
-        """The pairs of nodes that are links."""
-        pairs = materialize(pairs.toDF("one", "other").distinct())
-        sketched = self._with_both_sides(pairs, "n_shingles", "registers")
-        likely = sketched.mapInArrow(_estimator(self.similarity), "one long, other long")
-        width, (above, below) = self.similarity.shingle_words, self.similarity.ratio
-
-        def verify(one: int, other: int, text: bytes, other_text: bytes) -> Iterator[tuple]:
-            shingles, other_shingles = shingle_set(text, width), shingle_set(other_text, width)
-            common = len(shingles & other_shingles)
-            if below * common >= above * (len(shingles) + len(other_shingles) - common):
-                yield one, other
-
-        texts = self._with_both_sides(materialize(likely), "text")
-        return map_rows(texts, verify, "one long, other long")
-
-    def _with_both_sides(self, pairs: DataFrame, *columns: str) -> DataFrame:
-        joined, names = pairs, []
-        for side, opposite in (("one", "other"), ("other", "one")):
-            own = [f"{side}_{column}" for column in columns]
-            joined = skew.salted_join(
-                joined,
-                self.met.select("doc_id", *columns).toDF(side, *own),
-                [side],
-                [opposite],
-                "inner",
-                count_on=pairs,
-                rows_per_piece=PARTNERS_PER_TASK,
-            )
-            names += own
-        return joined.select(*pairs.columns, *names)
-
-    def _hopeful(self, members: DataFrame) -> DataFrame:
-        """The nodes that have enough shingles which also occur in another component."""
-        width, (above, below) = self.similarity.shingle_words, self.similarity.ratio
-
-        def hashed(node: int, component: int, text: bytes) -> Iterator[tuple]:
-            yield node, component, shingle_hashes(text, width).view(np.int64)
-
-        nodes = members.select(F.col("node").alias("doc_id"), "component").distinct()
-        texts = nodes.join(self.met, "doc_id").select("doc_id", "component", "text")
-        sets = map_rows(texts, hashed, "node long, component long, shingles array<long>")
-        uses = sets.select("node", "component", F.explode("shingles").alias("shingle"))
-        spread = uses.groupBy("shingle").agg(
-            F.count("*").alias("uses"), (F.min("component") < F.max("component")).alias("several")
-        )
-        spread = materialize(spread.where("several").drop("several"))
-        shared = join_groups(uses.drop("component"), spread, ["shingle"], ["node"], "uses")
-        sizes = self.met.select(F.col("doc_id").alias("node"), "n_shingles")
-        counts = shared.groupBy("node").count().join(sizes, "node")
-        return counts.where(below * F.col("count") >= above * F.col("n_shingles")).select("node")
-
-    def _differences(self, families: DataFrame) -> DataFrame:
-        """Each member with the shingles that only it or only its centre has, and its ``excess``.
-
-        With the threshold p / q, two sets are linked if (q + p) times their differences are at most
-        (q - p) times their sizes. ``excess`` is one member's part of the first less the second.
-        """
-        width, (above, below) = self.similarity.shingle_words, self.similarity.ratio
-
-        def differ(*values) -> Iterator[tuple]:
-            *member, centre_text, text = values
-            central, own = shingle_hashes(centre_text, width), shingle_hashes(text, width)
-            differences = np.setxor1d(central, own, assume_unique=True).view(np.int64)
-            excess = (below + above) * len(differences) - (below - above) * len(own)
-            yield *member, excess, -(below - above) * len(central), differences
-
-        pairs = families.withColumnsRenamed({"centre": "one", "node": "other"})
-        member = "centre long, node long, component long, apart boolean"
-        schema = f"{member}, excess long, centre_excess long, differences array<long>"
-        return map_rows(self._with_both_sides(pairs, "text"), differ, schema)
-
-
-def _estimator(similarity: Similarity):
-    """A filter of Arrow batches that keeps the pairs whose sketches may reach the threshold."""
-
-    def keep_likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            packed = [b"".join(batch[f"{side}_registers"].to_pylist()) for side in ("one", "other")]
-            registers = [np.frombuffer(p, "<u2").reshape(-1, hyperminhash.BUCKETS) for p in packed]
-            sizes = [batch[f"{side}_n_shingles"].to_numpy() for side in ("one", "other")]
-            estimate, used = hyperminhash.estimate_jaccard(*registers, *sizes)
-            likely = hyperminhash.may_reach(estimate, used, similarity.threshold, similarity.miss)
-            yield batch.select(["one", "other"]).filter(pa.array(likely))
-
-    return keep_likely
-
-
-def _in_divided_buckets(members: DataFrame) -> DataFrame:
-    """The members of the buckets that hold several components; ``family`` is the largest one."""
-    members = materialize(members.select("bucket", "node", "component"))
-    buckets = members.groupBy("bucket", "component").count().groupBy("bucket")
-    buckets = buckets.agg(
-        F.count("*").alias("components"),
-        F.sum("count").alias("size"),
-        F.min_by("component", F.struct(-F.col("count"), "component")).alias("family"),
-    )
-    divided = materialize(buckets.where("components > 1"))
-    return materialize(join_groups(members, divided, ["bucket"], ["node"], "size"))
-
-
-def _families(members: DataFrame) -> DataFrame:
-    """``centre``, ``node``, ``component`` and whether it is ``apart`` from the centre's so far.
-
-    A family's buckets are much alike, so they are handled as one. Its centre is in most of them.
-    """
-    nodes = materialize(members.groupBy("family", "node", "component").count())
-    centre = F.max_by(F.struct("node", "component"), F.struct("count", F.bitwise_not("node")))
-    centres = nodes.groupBy("family").agg(F.count("*").alias("size"), centre.alias("central"))
-    placed = join_groups(nodes, materialize(centres), ["family"], ["node"], "size")
-    apart = F.col("component") != F.col("central.component")
-    columns = [F.col("central.node").alias("centre"), "node", "component", apart.alias("apart")]
-    return materialize(placed.select(*columns).distinct())
-
-
-def _remaining_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Every pair of a family that could join two components, given ``_differences``.
-
-    Shared differences cancel out. With the rarest first, the first one that two members share and
-    those after it must be able to cancel the excess of both. A member far from the centre has more
-    excess than the centre makes up for, which limits its partners to a prefix of their differences.
-    """
-    far = F.col("excess") + F.col("centre_excess") > 0
-    keys = ["centre", "shingle"]
-    rows = members.withColumn("shingle", F.explode("differences")).drop("differences")
-    shared = materialize(rows.groupBy(*keys).count().where("count > 1"))
-    commonest_first = Window.partitionBy("centre", "node").orderBy(F.desc("count"), "shingle")
-    cancels = F.row_number().over(commonest_first).cast("long") * (2 * sum(similarity.ratio))
-    rows = join_groups(rows, shared, keys, ["node"], "count").withColumn("cancels", cancels)
-    rows = materialize(rows)
-
-    outlier = F.struct("node", "component", "excess", "cancels").alias("outlier")
-    outliers = rows.where(F.col("apart") & far).select(*keys, "count", outlier)
-    prefixes = rows.where("cancels > excess - centre_excess").drop("count")
-    met = join_groups(prefixes, outliers, keys, ["node"], "count", rows_per_piece=PARTNERS_PER_TASK)
-    met = met.where("component != outlier.component")
-    met = met.where("least(cancels, outlier.cancels) >= excess + outlier.excess")
-    pairs = met.select(F.least("node", "outlier.node"), F.greatest("node", "outlier.node"))
-    return pairs.union(members.where(F.col("apart") & ~far).select("centre", "node"))
-
-
-def _merge(links: DataFrame) -> DataFrame:
-    """Connected components, after each task has shrunk its own share of the links to stars."""
-    links = materialize(links)
-    shares = links.coalesce(links.count() // LINKS_PER_TASK + 1)
-    stars = shares.mapInArrow(_local_stars, "node long, root long")
-    return condense(lambda: connected_components(stars))
-
-
-def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Union-find over a task's links, begun anew whenever it holds too many."""
-    parents: dict[int, int] = {}
-
-    def root(node: int) -> int:
-        while (parent := parents.get(node, node)) != node:
-            parents[node] = node = parents.get(parent, parent)
-        return node
-
-    def stars() -> pa.RecordBatch:
-        nodes = list(parents)
-        ends = [pa.array(column, pa.int64()) for column in (nodes, list(map(root, nodes)))]
-        parents.clear()
-        return pa.record_batch(ends, names=["node", "root"])
-
-    for batch in batches:
-        for ends in zip(*[column.to_pylist() for column in batch.columns]):
-            low, high = sorted(map(root, ends))
-            if low != high:
-                parents[high] = low
-        if len(parents) > 2 * LINKS_PER_TASK:
-            yield stars()
-    yield stars()

@@ -1,4 +1,4 @@
-"""The word shingles of a UTF-8 text.
+"""The word shingles of a UTF-8 text, and when two sets of them count as near.
 
 A to Z are lower-cased and words end at ASCII white space. A text shorter than one shingle has its
 whole word sequence as its only shingle, and a text without words has none.
@@ -6,12 +6,37 @@ whole word sequence as its only shingle, and a text without words has none.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from fractions import Fraction
+
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
 from castmart.llm.hyperminhash import mix
 
 
+@dataclass(frozen=True)
+class Similarity:
+    """Documents are linked if their sets of word shingles have at least this Jaccard similarity.
+
+    ``miss`` bounds the chance that banding, and again that the estimate, loses a pair right at the
+    threshold. More similar pairs are far safer.
+    """
+
+    shingle_words: int = 5
+    threshold: float = 0.8
+    miss: float = 1e-6
+
+    def __post_init__(self) -> None:
+        if self.shingle_words < 1 or not 0 < self.threshold <= 1 or not 0 < self.miss < 1:
+            raise ValueError(f"{self} is out of range")
+
+    @property
+    def ratio(self) -> tuple[int, int]:
+        """The threshold as a fraction, so that pairs exactly on it are not lost to rounding."""
+        return Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
+
+
 def shingle_set(text: bytes, width: int) -> set[tuple[bytes, ...]]:
     """The distinct shingles themselves."""
     words = text.lower().split()

@@ -1,13 +1,14 @@
 from __future__ import annotations
 
+import random
 import re
 from itertools import combinations
 
 import numpy as np
 import pytest
 
-from castmart.llm import hyperminhash, near_dedup, queries
-from castmart.llm.near_dedup import Similarity
+from castmart.llm import hyperminhash, near_dedup, near_links, queries
+from castmart.llm.shingles import Similarity
 from tests.compare import assert_same_rows
 from tests.llm import corpus
 
@@ -71,8 +72,8 @@ def test_the_query_matches_brute_force(spark, any_corpus):
 
 
 def test_families_chains_and_outliers_around_the_threshold(unbroadcast, monkeypatch):
-    monkeypatch.setattr(near_dedup, "PARTNERS_PER_TASK", 40)
-    monkeypatch.setattr(near_dedup, "LINKS_PER_TASK", 100)
+    monkeypatch.setattr(near_links, "PARTNERS_PER_TASK", 40)
+    monkeypatch.setattr(near_links, "LINKS_PER_TASK", 100)
     base, chain = corpus.prose(200, seed=5), [corpus.prose(200, seed=6)]
     family = [corpus.edited(base, 1 + seed % 7, seed) for seed in range(300)]
     for seed in range(60):
@@ -83,14 +84,36 @@ def test_families_chains_and_outliers_around_the_threshold(unbroadcast, monkeypa
     assert_same_rows(found.collect(), brute_force(dict(enumerate(texts))))
 
 
-def test_pages_of_one_template_are_not_compared_pair_by_pair(spark, monkeypatch):
-    compared, confirm = [], near_dedup._Resolver._confirm
+@pytest.fixture
+def compared(monkeypatch):
+    """How many pairs each step has put forward for comparison."""
+    counts, confirm = [], near_links.Resolver._confirm
 
     def counting(resolver, pairs):
-        compared.append(pairs.distinct().count())
+        counts.append(pairs.distinct().count())
         return confirm(resolver, pairs)
 
-    monkeypatch.setattr(near_dedup._Resolver, "_confirm", counting)
+    monkeypatch.setattr(near_links.Resolver, "_confirm", counting)
+    return counts
+
+
+def test_two_versions_with_many_variants_each_get_their_own_centres(spark, monkeypatch, compared):
+    monkeypatch.setattr(near_links, "LARGE_COMPONENT", 50)
+    first = corpus.prose(200, seed=8)
+    versions = [first, corpus.edited(first, 7, seed=-1)]
+    replacements = [f"common{n}" for n in range(3)]
+    texts = [*versions]
+    for seed in range(1_200):
+        chance, words = random.Random(seed), versions[seed % 2].split()
+        for place in chance.sample(range(len(words)), 1 + seed % 7):
+            words[place] = chance.choice(replacements)
+        texts.append(" ".join(words))
+    found = near_dedup.find_near_copies(corpus.documents(spark, texts), THREE_WORDS)
+    assert_same_rows(found.collect(), brute_force(dict(enumerate(texts))))
+    assert sum(compared) < 15 * len(texts)
+
+
+def test_pages_of_one_template_are_not_compared_pair_by_pair(spark, compared):
     template = corpus.prose(180, seed=2)
     texts = [template + " ".join(f"p{page}w{n}" for n in range(20)) for page in range(1_000)]
     found = near_dedup.find_near_copies(corpus.documents(spark, texts), THREE_WORDS)
