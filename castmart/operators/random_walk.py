@@ -5,7 +5,7 @@ where ``A`` follows one edge and keeps ``damping`` of the mass. Dead ends then n
 treatment and no global sum per step.
 
 Repeating that assignment needs about 130 joins for nine digits. Instead each pass takes a run of
-steps and then combines them with the weights that leave the least residual (restarted
+steps in one plan and then combines them with the weights that leave the least residual (restarted
 GMRES), which needs less than half as many. Only a small matrix of dot products is collected.
 """
 
@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -22,7 +21,10 @@ from pyspark.sql import functions as F
 
 from castmart.functions import total
 from castmart.operators.skew import PIECE, ROWS_PER_PIECE, dealt, hot_keys, repeated, salted_join
-from castmart.session import condense, discard, materialize
+from castmart.session import discard, materialize, settings
+
+# A run's steps are all alike and already balanced, so they are planned once and share their code.
+_ONE_PLAN = {"spark.sql.adaptive.enabled": "false", "spark.sql.codegen.useIdInClassName": "false"}
 
 
 def walk_shares(
@@ -48,7 +50,7 @@ def walk_shares(
         raise ValueError("the walk converges only for 0 <= damping < 1 and a positive tolerance")
     steps = [f"step_{number}" for number in range(steps_per_pass + 1)]
     state = nodes.toDF("node").withColumns({"visits": F.lit(0.0), "residual": F.lit(1.0)})
-    moves = materialize(_moves(edges.toDF("node", "target", "weight"), damping))
+    moves = materialize(_moves(state, edges.toDF("node", "target", "weight"), damping))
     hubs = materialize(hot_keys(moves, ["node"], hub_edges))
     if hubs.isEmpty():
         hubs, keys = None, ["node"]
@@ -59,7 +61,8 @@ def walk_shares(
     try:
         earlier, left_before = None, math.inf
         while True:
-            walked = condense(lambda: _run_of_steps(state, steps, moves, hubs))
+            with settings(nodes.sparkSession, _ONE_PLAN):
+                walked = materialize(_run_of_steps(state, steps, moves, hubs))
             if earlier:
                 discard(earlier)
             state, (left, worst, all_visits) = _best_combination(walked, steps)
@@ -72,10 +75,13 @@ def walk_shares(
         moves.unpersist()
 
 
-def _moves(edges: DataFrame, damping: float) -> DataFrame:
+def _moves(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
+    """The edges with their chances, plus one without a chance on which a node keeps its past."""
     leaving = edges.groupBy("node").agg(F.sum("weight").alias("leaving"))
     chance = (damping * F.col("weight") / F.col("leaving")).alias("chance")
-    return salted_join(edges, leaving, ["node"], ["target"]).select("node", "target", chance)
+    stays = nodes.select("node", F.col("node").alias("target"), F.lit(None).alias("chance"))
+    weighed = salted_join(edges, leaving, ["node"], ["target"])
+    return weighed.select("node", "target", chance).unionByName(stays)
 
 
 def _run_of_steps(
@@ -83,20 +89,19 @@ def _run_of_steps(
 ) -> DataFrame:
     """The visits, the residual as ``step_0``, and as ``step_n`` that pushed along n edges.
 
-    Only the newest vector travels along the edges. All are set side by side once, at the end.
+    Only the newest mass travels along the edges. The earlier ones stay with their node, as a list.
     """
-    vectors = [state.select("node", F.col(name).alias("mass")) for name in ("visits", "residual")]
+    kept = F.when(F.col("chance").isNull(), F.array_append("past", F.col("mass")))
+    state = state.select("node", F.array("visits").alias("past"), F.col("residual").alias("mass"))
     for _ in steps[1:]:
-        sources = repeated(vectors[-1], ["node"], hubs) if hubs else vectors[-1]
-        arriving = sources.join(moves, sources.drop("mass").columns).groupBy("target")
-        pushed = arriving.agg(F.expr("sum(chance * mass)")).toDF("node", "mass")
-        vectors.append(materialize(pushed))
-    numbered = [vector.withColumn("number", F.lit(n)) for n, vector in enumerate(vectors)]
-    columns = [
-        total(F.when(F.col("number") == n, F.col("mass"))).alias(name)
-        for n, name in enumerate(["visits", *steps])
-    ]
-    return reduce(DataFrame.union, numbered).groupBy("node").agg(*columns)
+        sources = repeated(state, ["node"], hubs) if hubs else state
+        moving = sources.join(moves, sources.drop("past", "mass").columns)
+        state = moving.groupBy(F.col("target").alias("node")).agg(
+            F.flatten(F.collect_list(kept)).alias("past"),
+            total(F.col("chance") * F.col("mass")).alias("mass"),
+        )
+    earlier = [F.col("past")[number] for number in range(len(steps))]
+    return state.select("node", *earlier, "mass").toDF("node", "visits", *steps)
 
 
 def _best_combination(walked: DataFrame, steps: Sequence[str]) -> tuple[DataFrame, list[float]]:
