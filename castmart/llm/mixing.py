@@ -98,15 +98,19 @@ def plan_mix(
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, each as often as ``plan_mix`` takes it."""
-    key = F.struct("doc_id", "source", _size().alias("size"))
-    rows = docs.select(F.struct("*").alias("row"), key.alias("key"))
-    counts = plan.select(F.struct("doc_id", "source", "size").alias("key"), "copies")
-    alike = Window.partitionBy("key")
-    by_content = alike.orderBy(F.xxhash64(F.col("row").cast("string")))
-    rows = rows.withColumn("repeat", F.row_number().over(by_content))
-    counts = counts.withColumn("repeat", F.row_number().over(alike.orderBy("copies")))
-    every_copy = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
-    return rows.join(counts, ["key", "repeat"]).select("row", every_copy).select("row.*")
+
+    def key(size: Column) -> Column:
+        """One value of one type, so that the window and the join share a shuffle of the texts."""
+        return F.to_json(F.struct("doc_id", "source", size.alias("size"))).alias("key")
+
+    rows = docs.select(F.struct("*").alias("row"), key(_size()))
+    by_content = Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").cast("string")))
+    rows = rows.withColumn("repeat", F.row_number().over(by_content) - 1)
+    # Rows that the plan cannot tell apart share their copies as evenly as it gave them.
+    counts = plan.groupBy(key(F.col("size")))
+    counts = counts.agg(F.sum("copies").alias("copies"), F.count("*").alias("alike"))
+    every_copy = F.explode(F.array_repeat(F.lit(0), F.expr("int((copies + repeat) DIV alike)")))
+    return rows.join(counts, "key").select("row", every_copy).select("row.*")
 
 
 def _size() -> Column:

@@ -83,10 +83,11 @@ def test_sources_without_weight_or_words_and_a_scale_out_of_reach(spark):
     assert_same_rows(plan.select("doc_id", "target", "copies").collect(), expected)
 
 
-def test_applying_a_plan_repeats_whole_rows_even_repeated_ones(spark):
-    docs = corpus.documents(spark, ["a b c"] * 40, ids=[None, 1] * 20, sources=["web"] * 40)
+def test_applying_a_plan_repeats_whole_rows_even_repeated_ones(unbroadcast):
+    docs = corpus.documents(unbroadcast, ["a b c"] * 40, ids=[None, 1] * 20, sources=["web"] * 40)
     plan = mixing.plan_mix(docs, mixing.weights_by_name({"web": 1}), scale=1.25)
     mixed = mixing.apply_mix(docs, plan)
     assert mixed.dtypes == docs.dtypes and mixed.count() == 50
+    assert corpus.plan_of(mixed).partition("Window")[0].count("Exchange") == 0
     copies = plan.groupBy("doc_id").sum("copies")
     assert_same_rows(mixed.groupBy("doc_id").count().collect(), copies.collect())
