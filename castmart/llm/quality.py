@@ -90,7 +90,7 @@ def co_train(
 ) -> dict[str, Linear]:
     """The calibrated classifier of each view.
 
-    It is fitted to at most ``max_labelled`` labelled documents, and to at most ``per_round`` more
+    It is fitted to at most ``max_labelled`` labelled documents, and to about ``per_round`` more
     in each round, of which the other view is at least ``confidence`` sure.
     """
     sample = features.join(F.broadcast(label_sample(labels, "quality", max_labelled)), "doc_id")
