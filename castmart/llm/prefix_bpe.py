@@ -17,6 +17,7 @@ import re
 import unicodedata
 from array import array
 from bisect import bisect_right
+from collections.abc import Callable
 from itertools import accumulate, compress
 from operator import sub
 
@@ -34,9 +35,14 @@ _PLAIN_WORD = re.compile("( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?#$%&*]*)")
 
 # By the length of a piece, how many of its bytes are looked up rather than worked out.
 _HEAD_BYTES = (0, 0, 0, 0, 0, 4, 4, 4, 7)
+# The splitter decides a piece's border without looking further than this many characters.
+_SPLIT_CONTEXT = 16
 # A tokenizer is accepted only if every prefix of this text gets the library's own count.
 _PROBE = "We're oNe  two.\n\n\t3 456,\r\n e\u0301 -\xa0ok? \n"
 
+# Per prefix of a piece: its last token, its count inside a word, and its count as a whole word.
+Table = tuple[list[int], list[int], list[int]]
+
 
 class MergeTable:
     """A byte-level BPE model, applied to one pre-tokenized piece at a time."""
@@ -60,27 +66,36 @@ class MergeTable:
             final = {t: id_ for t, id_ in vocabulary.items() if t.endswith(word_end)}
             self._inner = usable({t: id_ for t, id_ in vocabulary.items() if t not in final})
             self._final = usable({t.removesuffix(word_end): id_ for t, id_ in final.items()})
+        self._longest_token = max(map(len, vocabulary))
         self._may_follow = Memo(self._stay_apart)
-        self._of_head = Memo(self._table, capacity=250_000)
+        self._of_head = Memo(self.table, capacity=250_000)
         as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self._continuations = {as_bytes(chr(code))[0][0][1] for code in range(0x80, 0xC0)}
 
     def steps(self, piece: str) -> bytes:
         """The steps of a piece that is written with one character per byte."""
-        _, _, counts = self._table(piece)
+        _, _, counts = self.table(piece)
         if not piece.isascii():
             is_whole = [byte not in self._continuations for byte in piece]
             counts = list(compress(counts, [*is_whole, True]))
         return array("b", map(sub, counts[1:], counts)).tobytes()
 
-    def _table(self, piece: str) -> tuple[list[int], list[int], list[int]]:
-        """Per prefix its last token and its count inside a word, and its count as a whole word.
-
-        Many words begin alike, so a table goes on from the remembered one of a short head.
-        """
+    def table(self, piece: str) -> Table:
+        """A piece's table. Many words begin alike, so it goes on from that of a remembered head."""
         head = _HEAD_BYTES[min(len(piece), len(_HEAD_BYTES) - 1)]
-        last, inner, final = map(list, self._of_head[piece[:head]] if head else ([-1], [0], [0]))
-        for end in range(head + 1, len(piece) + 1):
+        return self._extended(self._of_head[piece[:head]] if head else ([-1], [0], [0]), piece)
+
+    def count_with_ending(self, piece: str, table: Table, kept: int, ending: str) -> int:
+        """The tokens of ``piece[:kept] + ending``, from one token's length of the piece's table."""
+        first = max(kept - self._longest_token, 0)
+        recent = tuple(column[first : kept + 1] for column in table)
+        _, _, counts = self._extended(recent, piece[first:kept] + ending)
+        return counts[-1]
+
+    def _extended(self, table: Table, piece: str) -> Table:
+        """The table of a piece, given that of one of its prefixes."""
+        last, inner, final = map(list, table)
+        for end in range(len(last), len(piece) + 1):
             start, token = self._last_token(self._inner, piece, end, last)
             last.append(token)
             inner.append(inner[start] + 1)
@@ -122,7 +137,7 @@ class PrefixCounter:
     """Steps of whole texts, for a byte-level BPE tokenizer of the ``tokenizers`` library.
 
     Each distinct word is worked out once, with the library's normaliser and splitter. Time is
-    linear in the text, except that a word is rescanned at each accent that is not yet composed.
+    linear in the text, except that accents stacked on one letter are recounted as each is added.
     """
 
     def __init__(self, definition: str) -> None:
@@ -140,7 +155,8 @@ class PrefixCounter:
             "".join(piece for piece, _ in self._split(self._normalise(chr(code))))
             for code in range(256)
         ]
-        self._of_piece = Memo(MergeTable(settings["model"]).steps, capacity=690_000)
+        self._merges = MergeTable(settings["model"])
+        self._of_piece = Memo(self._merges.steps, capacity=690_000)
         self._of_segment = Memo(self._segment_steps, capacity=690_000)
 
         for end, count in enumerate(accumulate(array("b", self.steps(_PROBE))), start=1):
@@ -198,7 +214,7 @@ class PrefixCounter:
         """The steps of a word whose characters merge, split or swap when it is normalised."""
         normal = self._normalise(word)
         totals = [0, *accumulate(array("b", self._normal_steps(normal)))]
-        starts = [start for _, (start, _) in self._split(normal)]
+        count_with_tail = self._tail_counter(normal)
         counts, settled, cluster = [0], 0, ""
         for char in word:
             if self._begins_cluster(cluster, char):
@@ -208,16 +224,38 @@ class PrefixCounter:
             if normal.startswith(tail, settled):
                 counts.append(totals[settled + len(tail)])
             else:
-                untouched = bisect_right(starts, settled) - 3
-                restart = starts[untouched] if untouched > 2 else 0
-                counts.append(totals[restart] + self._count(normal[restart:settled] + tail))
+                counts.append(count_with_tail(settled, tail))
         return array("b", map(sub, counts[1:], counts)).tobytes()
 
+    def _tail_counter(self, normal: str) -> Callable[[int, str], int]:
+        """A function that counts ``normal[:settled] + tail`` by splitting only its end anew."""
+        pieces, spans = zip(("", (0, 0)), *self._split(normal))
+        starts = [start for start, _ in spans]
+        tables = list(map(self._merges.table, pieces))
+        tokens_before = [0, *accumulate(counts[-1] for _, _, counts in tables)]
+        bytes_before = [0, *accumulate(len(char.encode()) for char in normal)]
+
+        def count(settled: int, tail: str) -> int:
+            unaffected = max(settled - _SPLIT_CONTEXT, 0)
+            at = bisect_right(starts, unaffected) - 1
+            start, end = spans[at]
+            restart = max(start, min(unaffected, end - _SPLIT_CONTEXT))
+            anew = [piece for piece, _ in self._split(normal[restart:settled] + tail)]
+            ending, *later = anew or [""]
+            kept = bytes_before[restart] - bytes_before[start]
+            continued = self._merges.count_with_ending(pieces[at], tables[at], kept, ending)
+            return tokens_before[at] + continued + sum(map(self._count_piece, later))
+
+        return count
+
     def _begins_cluster(self, cluster: str, char: str) -> bool:
         """Whether nothing from ``char`` on can change how ``cluster`` is normalised."""
-        is_mark = unicodedata.combining(unicodedata.normalize("NFD", char)[0])
-        apart = self._normalise(cluster) + self._normalise(char)
-        return not is_mark and self._normalise(cluster + char) == apart
+        if unicodedata.combining(unicodedata.normalize("NFD", char)[0]):
+            return False
+        return self._normalise(cluster + char) == self._normalise(cluster) + self._of_char[char]
 
     def _count(self, normal: str) -> int:
-        return sum(sum(array("b", self._of_piece[piece])) for piece, _ in self._split(normal))
+        return sum(self._count_piece(piece) for piece, _ in self._split(normal))
+
+    def _count_piece(self, piece: str) -> int:
+        return sum(array("b", self._of_piece[piece]))

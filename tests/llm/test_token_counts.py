@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from operator import mul
 from pathlib import Path
 
 import pytest
@@ -20,6 +21,7 @@ FRAGMENTS = [
     *["\u0301", "\u0323", "\u0338", "\u1100", "\u1161", "\u11a8", "Å", "क\u093c", "é"],
 ]
 TRICKY = st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join) | st.text(max_size=20)
+RUN = st.builds(mul, st.sampled_from([f for f in FRAGMENTS if f.strip()]), st.integers(1, 24))
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -50,6 +52,26 @@ def test_long_unbroken_runs(tools, unit):
         assert counts[end] == len(ids_of(tokenizer, text[:end]))
 
 
+@settings(max_examples=200, deadline=None)
+@given(runs=st.lists(RUN, min_size=2, max_size=5), glue=st.sampled_from(["e\u0301", "<\u0338", ""]))
+def test_every_prefix_of_long_words_that_compose_when_normalised(tools, runs, glue):
+    tokenizer, counter, _ = tools
+    text = glue.join(runs) + "s\u0323"
+    expected = [len(ids_of(tokenizer, text[:end])) for end in range(len(text) + 1)]
+    assert token_counts.prefix_counts(counter.steps(text)).tolist() == expected
+
+
+@pytest.mark.parametrize("unit", ["e\u0301", "か\u3099き", "\u1100\u1161\u11a8", "=\u0338"])
+def test_a_word_of_uncomposed_letters_is_not_split_again_at_each(tools, unit, monkeypatch):
+    tokenizer, counter, _ = tools
+    text, split, sizes = unit * 3_000, counter._split, []
+    monkeypatch.setattr(counter, "_split", lambda part: sizes.append(len(part)) or split(part))
+    counts = token_counts.prefix_counts(counter.steps(text))
+    assert sum(sizes) < 25 * len(text)
+    for end in (*range(200, 206), *range(len(text) - 5, len(text) + 1)):
+        assert counts[end] == len(ids_of(tokenizer, text[:end]))
+
+
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="byte-level BPE"):
         PrefixCounter(Tokenizer(models.WordLevel({"?": 0}, unk_token="?")).to_str())
