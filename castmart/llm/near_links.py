@@ -77,20 +77,18 @@ class Resolver:
         return map_rows(texts, verify, "one long, other long")
 
     def _with_both_sides(self, pairs: DataFrame, *columns: str) -> DataFrame:
-        joined, names = pairs, []
+        """``pairs`` with these columns of both documents.
+
+        Much-compared documents are split alike on either side, so both joins read one shuffle.
+        """
+        ends = pairs.select(F.explode(F.array("one", "other")).alias("doc_id"))
+        hot = skew.hot_keys(ends, ["doc_id"], PARTNERS_PER_TASK)
+        documents = skew.repeated(self.met.select("doc_id", *columns), ["doc_id"], hot)
         for side, opposite in (("one", "other"), ("other", "one")):
-            own = [f"{side}_{column}" for column in columns]
-            joined = skew.salted_join(
-                joined,
-                self.met.select("doc_id", *columns).toDF(side, *own),
-                [side],
-                [opposite],
-                "inner",
-                count_on=pairs,
-                rows_per_piece=PARTNERS_PER_TASK,
-            )
-            names += own
-        return joined.select(*pairs.columns, *names)
+            own = documents.toDF(side, *[f"{side}_{column}" for column in columns], skew.PIECE)
+            joined = skew.dealt(pairs, [side], [opposite], hot).join(own, [side, skew.PIECE])
+            pairs = joined.select(*pairs.columns, *own.drop(side, skew.PIECE).columns)
+        return pairs
 
     def _hopeful(self, members: DataFrame) -> DataFrame:
         """The nodes that have enough shingles which also occur in another component."""

@@ -9,6 +9,7 @@ import pytest
 
 from castmart.llm import hyperminhash, near_dedup, near_links, queries
 from castmart.llm.shingles import Similarity
+from castmart.session import materialize
 from tests.compare import assert_same_rows
 from tests.llm import corpus
 
@@ -121,6 +122,17 @@ def test_pages_of_one_template_are_not_compared_pair_by_pair(spark, compared):
     assert sum(compared) < 10 * len(texts)
 
 
+def test_both_sides_of_the_pairs_read_one_shuffle_of_the_texts(unbroadcast, monkeypatch):
+    monkeypatch.setattr(near_links, "PARTNERS_PER_TASK", 5)
+    met = materialize(corpus.documents(unbroadcast, list(map(str, range(30)))))
+    pairs = [*[(0, n) for n in range(1, 30)], *[(n, 29) for n in range(1, 29)]]
+    stored = materialize(unbroadcast.createDataFrame(pairs, "one long, other long"))
+    joined = near_links.Resolver(met, THREE_WORDS)._with_both_sides(stored, "text")
+    assert_same_rows(joined.collect(), [(*pair, *map(str, pair)) for pair in pairs])
+    executed = corpus.plan_of(joined).partition("Initial Plan")[0]
+    assert len(re.findall(r"FileScan parquet \[doc_id#\d+L,text#", executed)) == 1
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked(spark):
     words = [f"w{n}" for n in range(102)]
     others = [f"v{n}" for n in range(102)]
