@@ -2,53 +2,62 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from threading import Event
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 
 @contextmanager
 def losing_shuffle_output(spark: SparkSession) -> Iterator[None]:
     """Lose the output of every second map task of each shuffle, once, as soon as it is complete.
 
     Spark must then mix what survived with what it computes again. The block fails unless some
-    stage really had to be attempted again.
+    lost output really was computed again.
     """
     context, finished = spark.sparkContext, Event()
-    outputs, status = context._jsc.sc().env().mapOutputTracker(), context.statusTracker()
-    as_java = context._jvm.scala.jdk.javaapi.CollectionConverters.asJava
-
-    def shuffles() -> set[int]:
-        listed = outputs.shuffleStatuses().keys().mkString(" ")
-        return set(map(int, listed.split()))
-
-    def lose_if_complete(shuffle: int) -> bool:
-        known = as_java(outputs.shuffleStatuses()).get(shuffle)
-        if known is None:
-            return True
-        written = known.mapStatuses()
-        if known.numAvailableMapOutputs() < len(written):
-            return False
-        for task in range(0, len(written), 2):
-            if output := written[task]:
-                known.removeMapOutput(task, output.location())
-        return True
-
-    def disturb(spared: set[int]) -> set[int]:
-        retried = set()
-        while not finished.wait(0.002):
-            spared.update(filter(lose_if_complete, sorted(shuffles() - spared, reverse=True)))
-            running = filter(None, map(status.getStageInfo, status.getActiveStageIds()))
-            retried.update(stage.stageId for stage in running if stage.currentAttemptId > 0)
-        return retried
+    registered = context._jsc.sc().env().mapOutputTracker().shuffleStatuses()
+    by_number = context._jvm.scala.jdk.javaapi.CollectionConverters.asJava(registered)
+
+    def numbers() -> set[int]:
+        return set(map(int, registered.keys().mkString(" ").split()))
+
+    def disturb(spared: set[int]) -> list[JavaObject]:
+        damaged = []
+        while not finished.wait(0.005):
+            for number in sorted(numbers() - spared, reverse=True):
+                shuffle = by_number.get(number)
+                if shuffle is not None and _is_complete(shuffle):
+                    spared.add(number)
+                    if _lose_half(shuffle):
+                        damaged.append(shuffle)
+        return damaged
 
     with ThreadPoolExecutor(max_workers=1) as pool:
-        disturbing = pool.submit(disturb, shuffles())
+        disturbing = pool.submit(disturb, numbers())
         try:
             yield
         finally:
             finished.set()
-    assert disturbing.result(), "no stage had to be attempted again"
+    rebuilt = sum(map(_is_complete, disturbing.result()))
+    log.info("%d of %d damaged shuffles were rebuilt", rebuilt, len(disturbing.result()))
+    assert rebuilt, "no lost output had to be computed again"
+
+
+def _is_complete(shuffle: JavaObject) -> bool:
+    return shuffle.findMissingPartitions().isEmpty()
+
+
+def _lose_half(shuffle: JavaObject) -> bool:
+    """Forget every second map output, and tell whether that left a gap."""
+    written = shuffle.mapStatuses()
+    for task in range(0, len(written), 2):
+        if output := written[task]:
+            shuffle.removeMapOutput(task, output.location())
+    return not _is_complete(shuffle)
