@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from castmart.functions import total
 from castmart.functions.text import is_set
-from castmart.operators.skew import salted_join
+from castmart.operators.sieve import CAUGHT, Sieve, sieve_for
+from castmart.operators.skew import fits_broadcast, salted_join
 from castmart.plans.rewrite import restore_lost_days, staged
 from castmart.session import materialize, side_by_side
 from castmart.sources import folders
-from castmart.sources.tables import CatalogTable, VersionedTable
+from castmart.sources.tables import CatalogTable, VersionedTable, regrouped
 from castmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -35,9 +36,10 @@ def erase_streamers(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     no part of any table, so they are logged for their owner to remove.
     """
     unwanted = materialize(requests.where(is_set("user_id")).select("user_id").distinct())
-    jobs = [partial(_erase_from_days, warehouse, name, unwanted) for name in DAY_TABLES]
-    jobs.append(partial(_erase_from_dimension, warehouse, unwanted))
-    outcomes = side_by_side(warehouse.spark, *jobs)
+    with sieve_for(unwanted, "user_id") as sieve:
+        jobs = [partial(_erase_from_days, warehouse, name, unwanted, sieve) for name in DAY_TABLES]
+        jobs.append(partial(_erase_from_dimension, warehouse, unwanted))
+        outcomes = side_by_side(warehouse.spark, *jobs)
     for path in leftover_folders(warehouse):
         log.error("a failed write left %s, which may still hold erased rows", path)
     return reduce(DataFrame.unionByName, outcomes)
@@ -56,10 +58,14 @@ def leftover_folders(warehouse: Warehouse) -> list[str]:
     return found
 
 
-def _erase_from_days(warehouse: Warehouse, name: str, unwanted: DataFrame) -> DataFrame:
+def _erase_from_days(
+    warehouse: Warehouse, name: str, unwanted: DataFrame, sieve: Sieve
+) -> DataFrame:
+    """The rows are stored by day already, so only those that ``sieve`` catches are shuffled."""
     restore_lost_days(warehouse, name)
     table = warehouse.table(name)
-    streamers = table.whole([]).read().groupBy(*table.partitions, "user_id").count()
+    suspect = F.when(F.col(CAUGHT), F.col("user_id")).alias("user_id")
+    streamers = sieve.mark(table.whole([]).read()).groupBy(*table.partitions, suspect).count()
     marked = streamers.join(unwanted.withColumn("erase", F.lit(True)), "user_id", "left")
     partitions = materialize(
         marked.groupBy(*table.partitions).agg(
@@ -71,8 +77,13 @@ def _erase_from_days(warehouse: Warehouse, name: str, unwanted: DataFrame) -> Da
         days = {row[table.day] for row in affected}
         chosen = F.broadcast(partitions.where("hit > 0").select(*table.partitions))
         rows = table.whole(days).read(days).join(chosen, table.partitions, "left_semi")
-        with staged(warehouse, name, _without(rows, unwanted)) as clean:
-            table.replace_days(clean)
+        if fits_broadcast(unwanted):
+            others = _without(rows, unwanted)
+        else:
+            clear, caught = sieve.split(rows)
+            others = clear.unionByName(regrouped(_without(caught, unwanted), *table.partitions))
+        with staged(warehouse, name, others) as clean:
+            table.replace_days(clean, by_day=True)
         for row in affected:
             if row.hit == row.rows:
                 table.empty_partition(*[row[column] for column in table.partitions])

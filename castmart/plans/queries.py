@@ -44,6 +44,7 @@ from castmart.sources.dataset import (
     read_tables,
     working_copy,
 )
+from castmart.sources.tables import copy_into
 from castmart.sources.warehouse import DAILY_TABLES, RAW_TABLES, STAR_TABLES, Warehouse
 
 log = logging.getLogger(__name__)
@@ -268,7 +269,7 @@ def erase_streamers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the streamers who asked for it from all layers, and total each table's days."""
     warehouse = working_copy(spark, data_dir, "streamers_dim", "streams_fct")
     raw = read_table(spark, data_dir, "raw_streams")
-    warehouse.raw_streams.append(raw.withColumn("snapshot", file_stamp("file_name")))
+    copy_into(warehouse.raw_streams, raw.withColumn("snapshot", file_stamp("file_name")))
     daily.build_streams(warehouse)
     return erasure.erase_streamers(warehouse, read_table(spark, data_dir, "erasure_requests"))
 

@@ -12,6 +12,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
+from castmart.session import short_scans
 from castmart.sources import folders
 from castmart.sources.tables import no_rows
 from castmart.sources.warehouse import Warehouse
@@ -44,4 +45,6 @@ def _staging_path(warehouse: Warehouse, name: str) -> str:
 
 def _store(rows: DataFrame, path: str) -> None:
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.mode("overwrite").parquet(path)
+    # Each file becomes the input of a task that sorts it by partition.
+    with short_scans(rows.sparkSession):
+        writer.mode("overwrite").parquet(path)

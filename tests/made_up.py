@@ -61,6 +61,17 @@ def raw_rows(entity: str, *rows: Mapping[str, object]) -> list[dict[str, object]
     return list(itertools.starmap(completed, enumerate(rows, 1)))
 
 
+def long_titled(days: int, streams: int) -> list[dict[str, object]]:
+    """For ``raw``: one snapshot a day of streams whose titles are 4,000 random characters."""
+    dice = random.Random(1)
+    stamps = [f"202401{day + 1:02d}_T000000Z" for day in range(days)]
+    return [
+        dict(id=f"s{n}", user_id=f"u{n}", title=dice.randbytes(2000).hex(), stamp=stamp)
+        for stamp in stamps
+        for n in range(streams)
+    ]
+
+
 def fact(stream_id: str | None, seen: datetime, **values: object) -> dict[str, object]:
     """One fact row."""
     day = int(seen.strftime("%Y%m%d"))

@@ -12,13 +12,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from castmart.functions.times import file_stamp
-from castmart.plans import erasure, landing, maintenance, runs, stages
+from castmart.operators import sieve
+from castmart.plans import daily, erasure, landing, maintenance, runs, stages
 from castmart.plans.checks import BadDays
 from castmart.quality.contents import unknown_column_coverage
-from castmart.sources.tables import DayTable, VersionedTable
+from castmart.sources.tables import DayTable, VersionedTable, lie_together
 from castmart.sources.warehouse import Warehouse
 from tests import made_up
 from tests.compare import assert_same_rows
+from tests.traffic import metered
 
 LISTINGS = [
     ("gone", "20240101_T000000Z"),
@@ -108,6 +110,34 @@ def test_an_erasure_that_stops_in_mid_swap_is_finished_by_the_next(loaded, reque
     assert loaded.streamers_dim.read(version=3).count() == 4
 
 
+def test_building_and_erasing_days_shuffles_few_of_their_rows(unbroadcast, tmp_path):
+    warehouse, rows = Warehouse(unbroadcast, str(tmp_path)), made_up.long_titled(2, 300)
+    raw = made_up.raw(unbroadcast, "streams", *rows, rows[1] | {"title": "listed again"})
+    warehouse.raw_streams.append(raw.withColumn("snapshot", file_stamp("file_name")))
+    with metered(unbroadcast) as traffic:
+        daily.build_streams(warehouse)
+        erasure.erase_streamers(warehouse, made_up.frame(unbroadcast, "user_id string", [("u0",)]))
+    assert 0 < traffic.shuffled < sum(len(row["title"]) for row in rows) / 4
+    left = [(row["title"],) for row in rows if row["user_id"] != "u0"]
+    assert_same_rows(warehouse.read("daily_facts").select("title").collect(), left)
+
+
+def test_rows_caught_by_an_overfull_sieve_are_not_erased(unbroadcast, tmp_path, monkeypatch):
+    monkeypatch.setattr(sieve, "WORDS", 1)
+    warehouse = landed(unbroadcast, tmp_path)
+    runs.load_days(warehouse)
+    asked = zip(["gone", *map(str, range(500))])
+    erasure.erase_streamers(warehouse, made_up.frame(unbroadcast, "user_id string", asked))
+    assert_only_the_others_are_left(warehouse)
+
+
+def test_only_scattered_days_need_regrouping(unbroadcast):
+    rows = unbroadcast.range(1000, numPartitions=10)
+    assert lie_together(rows.withColumn("day", F.floor(F.col("id") / 70)), "day")
+    assert not lie_together(rows.withColumn("day", F.col("id") % 15), "day")
+    assert unbroadcast.conf.get("spark.sql.files.maxPartitionBytes", None) is None
+
+
 def test_what_a_killed_write_left_is_reported(loaded, requests, caplog):
     leftover = Path(loaded.streams_fct.path, ".spark-staging-1")
     leftover.mkdir()
