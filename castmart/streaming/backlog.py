@@ -14,10 +14,13 @@ from castmart.functions.times import DAY, HOUR, MICROS, epoch_micros
 
 @dataclass(frozen=True)
 class BatchLimit:
-    """The most landing time and rows in one batch. A single landing is never split."""
+    """The most landing time and rows in one batch. A single landing is never split.
+
+    Without ``rows``, a job applies its own ``rows_per_batch``.
+    """
 
     hours: int = 24
-    rows: int = 5_000_000
+    rows: int | None = None
 
 
 @dataclass
@@ -63,7 +66,7 @@ def split_backlog(tables: Mapping[str, DataFrame], limit: BatchLimit) -> list[Ba
     landings = landings.agg(F.sum("count"), F.collect_set("place"))
     batches: list[Batch] = []
     for landed, rows, found in sorted(landings.collect()):
-        has_room = batches and batches[-1].rows + rows <= limit.rows
+        has_room = batches and (limit.rows is None or batches[-1].rows + rows <= limit.rows)
         if not has_room or landed - batches[-1].first >= limit.hours * HOUR * MICROS:
             batches.append(Batch(first=landed))
         batch = batches[-1]

@@ -39,6 +39,9 @@ class IncrementalLoad(FeedJob):
     follows = RAW_TABLES
     open_days = 7
     spare_versions = 10
+    # No row is held in memory, and each batch rewrites whole days and both dimensions. Cutting
+    # batches by rows would make that work grow with the square of the rows that land in a day.
+    rows_per_batch = None
 
     def plan(self) -> DataFrame:
         def screened(entity: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -84,6 +84,8 @@ class FeedJob(ABC):
     name: str
     follows = ("raw_streams",)
     output_mode = "append"
+    # A batch's keys are held in state and its output is cached, so memory bounds its rows.
+    rows_per_batch: int | None = 5_000_000
 
     def __init__(
         self, warehouse: Warehouse, partitions: int | None = None, limit: BatchLimit = BatchLimit()
@@ -99,7 +101,7 @@ class FeedJob(ABC):
         self.partitions = partitions or configured or self.spark.sparkContext.defaultParallelism
         self.state = warehouse.state_path(self.name)
         self.output = warehouse.derived_path(self.name)
-        self.limit = limit
+        self.limit = replace(limit, rows=self.rows_per_batch) if limit.rows is None else limit
         self._visible: Mapping[str, str] = {}
 
     @abstractmethod

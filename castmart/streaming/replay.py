@@ -10,6 +10,7 @@ from castmart.functions.times import epoch_micros
 from castmart.plans.transform import on_days
 from castmart.session import side_by_side
 from castmart.sources.dataset import read_table
+from castmart.sources.tables import copy_into
 from castmart.streaming.backlog import Batch, split_backlog
 from castmart.streaming.job import FeedJob, FeedReport
 
@@ -29,7 +30,8 @@ def replay(job: FeedJob, data_dir: str, end_feed: bool = True) -> FeedReport:
     def deliver(name: str, batch: Batch) -> None:
         is_due = epoch_micros("landed_at").between(batch.first, batch.last)
         due = on_days(recorded[name], batch.days(name)).where(is_due)
-        job.warehouse.table(name).append(due.withColumn("snapshot", F.lit(f"replay{batch.last}")))
+        filed = due.withColumn("snapshot", F.lit(f"replay{batch.last}"))
+        copy_into(job.warehouse.table(name), filed)
 
     progress = []
     for batch in batches:

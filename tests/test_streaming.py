@@ -11,13 +11,15 @@ from pyspark.errors import StreamingQueryException
 from castmart.functions.times import file_stamp
 from castmart.sources.tables import DayTable
 from castmart.sources.warehouse import Warehouse
-from castmart.streaming.backlog import BatchLimit
+from castmart.streaming.backlog import BatchLimit, split_backlog
 from castmart.streaming.incremental import IncrementalLoad
 from castmart.streaming.live import GameWindows, SnapshotDedupe
+from castmart.streaming.replay import replay
 from castmart.streaming.sessions import StreamerSessions
 from castmart.streaming.settled import BroadcastChanges, DailyGamesClose, MatchGames
 from tests import made_up
 from tests.compare import assert_same_rows
+from tests.traffic import metered
 
 
 def at(day: int, hour: int = 0, second: int = 0) -> str:
@@ -248,3 +250,25 @@ def test_rows_that_a_late_file_displaces_leave_no_trace(spark, warehouse, job_of
     version = warehouse.streamers_dim.current_version()
     job.run_available()
     assert warehouse.streamers_dim.current_version() == version
+
+
+def test_busier_days_make_no_more_rebuilds_of_the_star_schema(spark, warehouse):
+    landings = made_up.raw(spark, "streams", *[dict(stamp=at(1, hour)) for hour in (0, 4, 8)])
+    busy_day = {"raw_streams": spark.range(3_000_000).drop("id").crossJoin(landings)}
+    jobs = [
+        IncrementalLoad(warehouse),
+        IncrementalLoad(warehouse, limit=BatchLimit(rows=6_000_000)),
+        SnapshotDedupe(warehouse),
+    ]
+    assert [len(split_backlog(busy_day, job.limit)) for job in jobs] == [1, 2, 3]
+
+
+def test_a_replayed_load_shuffles_few_of_its_rows(unbroadcast, tmp_path):
+    rows = made_up.long_titled(2, 300)
+    made_up.write_tables(tmp_path, {"raw_streams": made_up.raw_rows("streams", *rows, rows[0])})
+    warehouse = Warehouse(unbroadcast, str(tmp_path / "warehouse"))
+    with metered(unbroadcast) as traffic:
+        replay(IncrementalLoad(warehouse, partitions=2), str(tmp_path))
+    assert 0 < traffic.shuffled < sum(len(row["title"]) for row in rows) / 4
+    titles = warehouse.read("streams_fct").select("title").collect()
+    assert_same_rows(titles, [(row["title"],) for row in rows])
