@@ -1,8 +1,8 @@
 """Jobs that publish a row once no late file can change it, and never touch it again.
 
-Each keeps one aggregate per key in Spark's state. In append mode the watermark releases all keys
-of a snapshot or day in the same batch, and snapshots in time order, so what follows is plain
-batch work on complete data.
+Each keeps one aggregate per key or snapshot in Spark's state. In append mode the watermark releases
+all keys of a snapshot or day in the same batch, and snapshots in time order, so what follows is
+plain batch work on complete data.
 """
 
 from __future__ import annotations
@@ -11,7 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from castmart.functions import differs
-from castmart.functions.times import day_text, load_time, parse_day, utc_time
+from castmart.functions.times import (
+    DAY,
+    day_text,
+    from_epoch_seconds,
+    load_time,
+    parse_day,
+    utc_time,
+)
 from castmart.operators.skew import salted_join
 from castmart.plans.checks import judge_alignment, stamp_days
 from castmart.plans.days import shift_day
@@ -22,6 +29,20 @@ from castmart.sources.tables import DayTable
 from castmart.sources.warehouse import RAW_TABLES
 from castmart.streaming.job import FeedJob, first_landed
 
+# Rows that wait for their snapshot to be complete. ``second`` is their stamp, counted from 1970,
+# and ``shelf`` its day. The shelf ``_COMPLETE`` instead lists the snapshots that a batch released.
+_HELD = dict(
+    is_game=FLAG,
+    id=TEXT,
+    game_id=TEXT,
+    viewer_count=NUMBER,
+    name=TEXT,
+    landed_at=TIME,
+    arrival=NUMBER,
+)
+_WAITING = schema(**_HELD, second=NUMBER, shelf=TEXT)
+_COMPLETE = "complete"
+
 
 class DailyGamesClose(FeedJob):
     """Publish each day's games once, when the day closes two days after its start.
@@ -60,8 +81,10 @@ class DailyGamesClose(FeedJob):
 class MatchGames(FeedJob):
     """Match each stream row with the game row of its snapshot, whichever feed lands first.
 
-    Both feeds share one state, and a snapshot is joined when it is complete in both. A
-    stream-stream join would hold every row a second time, all of a popular game's in one task.
+    A snapshot is joined when it is complete in both feeds. Spark's state holds one key for each
+    open snapshot, and the streamed rows wait in a table by day. So a row is written once and read
+    when its turn comes, whereas rows in state are loaded and searched again by every batch. That
+    table lies beside the checkpoint; its published days are never read again and may be expired.
     """
 
     name = "match_games"
@@ -82,20 +105,38 @@ class MatchGames(FeedJob):
         both = games.withColumn("is_game", F.lit(True)).unionByName(
             streams.withColumn("is_game", F.lit(False)), allowMissingColumns=True
         )
-        kept = both.groupBy("is_game", "id", "event_time").agg(
-            first_landed("game_id", "viewer_count", "name")
-        )
-        seen = utc_time("event_time").alias("snapshot_datetime")
-        return kept.select("is_game", "id", seen, "first.*")
+        complete = both.groupBy("event_time").count().withColumn("shelf", F.lit(_COMPLETE))
+        second = F.unix_seconds("event_time")
+        waiting = both.withColumn("shelf", F.floor(second / DAY).cast("string"))
+        shelved = waiting.unionByName(complete, allowMissingColumns=True)
+        return shelved.select(*_HELD, second.alias("second"), "shelf", "count")
+
+    def on_batch(self, batch: DataFrame, number: int) -> None:
+        """``publish`` reads the batch exactly once, so it is not cached."""
+        self.publish(batch, number)
 
     def publish(self, batch: DataFrame, number: int) -> None:
-        on = ["game_id", "snapshot_datetime"]
-        games = batch.where("is_game").select("id", "snapshot_datetime", "name", "is_game")
-        streams = batch.where(~F.col("is_game")).select("id", *on, "viewer_count")
-        matches = salted_join(streams, games.toDF(*on, "game_name", "matched"), on, ["id"])
+        waiting = self.by_day_and_batch(f"{self.state}/waiting", _WAITING, "shelf")
+        waiting.replace_days(batch.withColumn("batch", F.lit(number)), by_day=True)
+        if not waiting.holds(_COMPLETE, number):
+            return
+        released = waiting.with_columns(batch=NUMBER).read([_COMPLETE])
+        # One row per snapshot.
+        due = [row.second for row in released.where(F.col("batch") == number).collect()]
+        rows = waiting.read({second // DAY for second in due}).where(F.col("second").isin(due))
+
+        def kept(listed: DataFrame, *columns: str) -> DataFrame:
+            first = listed.groupBy("id", "second").agg(first_landed(*columns))
+            return first.select("id", "second", "first.*")
+
+        on, sightings = ["game_id", "second"], rows.where(~F.col("is_game"))
+        games = kept(rows.where("is_game"), "name", "is_game").toDF(*on, "game_name", "matched")
+        streams = kept(sightings, "game_id", "viewer_count")
+        matches = salted_join(streams, games, on, ["id"], count_on=sightings)
         self._matches().replace_days(
             matches.withColumnRenamed("id", "stream_id")
             .fillna({"matched": False})
+            .withColumn("snapshot_datetime", from_epoch_seconds("second"))
             .withColumns({"day": day_text("snapshot_datetime"), "batch": F.lit(number)})
         )
 

@@ -190,6 +190,23 @@ def test_streams_wait_for_a_games_feed_that_runs_behind(job_of, land):
     assert published(job, "stream_id", "matched", "game_name") == expected
 
 
+def test_matching_holds_one_key_per_snapshot_and_keeps_the_first_rows(job_of, land):
+    job = job_of(MatchGames)
+    land("games", dict(id="g", name="first", stamp=at(1), arrival=9))
+    land("streams", *[dict(id=str(n), game_id="g", stamp=at(1)) for n in range(50)])
+    assert run_with_a_lost_commit(job).most_keys_in_state == 1
+
+    land("games", dict(id="g", name="second", stamp=at(1), file=at(2)))
+    land("streams", dict(id="7", game_id="other", stamp=at(1), file=at(2)))
+    job.advance_clock()
+    job.run_available()
+    assert published(job, "game_name") == [("first",)] * 50
+
+    land("streams", dict(id="after the end", stamp=at(1), file=at(2, 4)))
+    assert job.run_available().behind_the_clock == 1
+    assert job.result().count() == 50
+
+
 def test_a_late_row_joins_two_sessions_and_huge_ones_are_counted_exactly(job_of, land):
     job = job_of(StreamerSessions)
     stamps = {"a": at(1, 0), "b": at(1, 12), "c": at(1, 18, second=1)}
