@@ -28,6 +28,10 @@ _FOLLOWERS = 2
 _HASHES = 64
 _SIGNATURE = [f"signature_{number}" for number in range(_HASHES // 16)]
 _CANDIDATES_PER_NEIGHBOUR = 2
+# These bands go first, to learn how well a pair from the others must agree to be worth a shuffle.
+_PILOT_BANDS = 8
+# Sets of up to this size are measured as lists, and larger ones element by element.
+_LIST_ELEMENTS = 1024
 
 
 def nearest_sets(elements: DataFrame, limit: int, min_similarity: float) -> DataFrame:
@@ -35,18 +39,17 @@ def nearest_sets(elements: DataFrame, limit: int, min_similarity: float) -> Data
 
     ``elements`` holds (item, element) rows, repeats allowed. The result is the same on every run.
     """
-    elements = materialize(elements.toDF("item", "element").distinct())
+    # With an item's elements side by side, it is summarised once and not once per task.
+    elements = materialize(elements.toDF("item", "element").distinct().hint("rebalance", "item"))
     items = materialize(_summaries(elements))
     # A few items stand for each kind of set, and the first of them is searched.
     delegates = materialize(top_per_key(items, ["kind"], ["item"], limit + 1))
     sets = delegates.where("place = 1")
 
-    estimated = _both_ways(candidates(sets), "agreement").distinct()
-    likeliest = [F.desc("agreement"), "other"]
-    chosen = top_per_key(estimated, ["item"], likeliest, _CANDIDATES_PER_NEIGHBOUR * limit)
-    measured = _measure(materialize(chosen.select("item", "other")), elements, sets)
+    pairs = _likeliest_pairs(sets, _CANDIDATES_PER_NEIGHBOUR * limit)
+    measured = _measure(materialize(pairs), elements, sets)
     alike = _both_ways(measured.where(F.col("similarity") >= min_similarity), "similarity")
-    kinds = alike.union(sets.select("kind", "kind", F.lit(1.0))).distinct()
+    kinds = alike.union(sets.select("kind", "kind", F.lit(1.0)))
 
     closest = [F.desc("similarity"), "other"]
     kinds = top_per_key(kinds, ["item"], closest, limit + 1).drop("place")
@@ -59,18 +62,43 @@ def nearest_sets(elements: DataFrame, limit: int, min_similarity: float) -> Data
     return found.select("item", "other", "similarity")
 
 
-def candidates(sets: DataFrame) -> DataFrame:
-    """Each set with its followers in every band, and how many of their hashes seem to agree."""
-    rows = sets.select("item", *_SIGNATURE, F.inline(_bands()))
+def candidates(sets: DataFrame, bands: range = range(BANDS)) -> DataFrame:
+    """Each set with its followers in some bands, and how many of their hashes seem to agree.
+
+    If ``sets`` has a column ``bar``, both sets' values come along as ``bar`` and ``other_bar``.
+    """
+    bar = F.col("bar") if "bar" in sets.columns else F.lit(0).alias("bar")
+    rows = _banded(sets, bands).select("bucket", "position", "item", *_SIGNATURE, bar)
     in_order = Window.partitionBy("bucket").orderBy("position", "item")
-    own = F.struct("item", *_SIGNATURE)
-    followers = F.array(*[F.lead("own", gap + 1).over(in_order) for gap in range(_FOLLOWERS)])
-    met = rows.select("bucket", "position", "item", own.alias("own"))
-    met = met.select("own", followers.alias("followers"))
-    met = met.select("own", F.explode(F.array_compact("followers")).alias("next"))
+    own = F.struct("item", *_SIGNATURE, "bar")
+    followers = F.array(*[F.lead(own, gap + 1).over(in_order) for gap in range(_FOLLOWERS)])
+    # Shuffled first, so that the item does not travel a second time inside the struct.
+    met = rows.repartition("bucket").select(own.alias("own"), followers.alias("followers"))
+    met = met.select("own", F.explode("followers").alias("next")).where(F.col("next").isNotNull())
     differing = sum(_differing_nibbles(F.col(f"own.{n}"), F.col(f"next.{n}")) for n in _SIGNATURE)
-    pairs = met.select("own.item", "next.item", _HASHES - differing)
-    return pairs.toDF("item", "other", "agreement")
+    pairs = met.select("own.item", "next.item", _HASHES - differing, "own.bar", "next.bar")
+    return pairs.toDF("item", "other", "agreement", "bar", "other_bar")
+
+
+def _likeliest_pairs(sets: DataFrame, each: int) -> DataFrame:
+    """Once each, the pairs in which one set is among the ``each`` best candidates of the other.
+
+    A candidate that agrees less than a set's last choice from the pilot bands cannot be chosen in
+    the end either, so it is dropped where it is found.
+    """
+
+    def best(offers: DataFrame) -> DataFrame:
+        once = offers.repartition("item").distinct()
+        return top_per_key(once, ["item"], [F.desc("agreement"), "other"], each)
+
+    pilot = materialize(best(_both_ways(candidates(sets, range(_PILOT_BANDS)), "agreement")))
+    bars = pilot.where(F.col("place") == each).select("item", F.col("agreement").alias("bar"))
+    met = candidates(sets.join(bars, "item", "left").fillna({"bar": 0}), range(_PILOT_BANDS, BANDS))
+    ends = F.stack(F.lit(2), "item", "other", "bar", "other", "item", "other_bar")
+    offers = met.select(ends.alias("item", "other", "bar"), "agreement").where("agreement >= bar")
+    chosen = best(offers.drop("bar").union(pilot.drop("place"))).where("item != other")
+    pairs = chosen.select(F.least("item", "other"), F.greatest("item", "other"))
+    return pairs.toDF("item", "other").distinct()
 
 
 def _summaries(elements: DataFrame) -> DataFrame:
@@ -86,14 +114,21 @@ def _summaries(elements: DataFrame) -> DataFrame:
     return summaries.withColumns(dict(zip(_SIGNATURE, map(F.expr, packed))))
 
 
-def _bands() -> Column:
+def _banded(sets: DataFrame, bands: range) -> DataFrame:
+    """Each set once per band, with its ``bucket`` and its ``position`` within that."""
+    drawn = range(_BUCKET_HASHES + _SORT_HASHES)
+
     def band(number: int) -> str:
-        seeds = random.Random(number).sample(range(_HASHES), _BUCKET_HASHES + _SORT_HASHES)
-        bucket = ", ".join(f"hash_{seed}" for seed in seeds[:_BUCKET_HASHES])
-        position = _packed(seeds[_BUCKET_HASHES:], 64 // _SORT_HASHES)
-        return f"struct(xxhash64({number}, {bucket}) AS bucket, {position} AS position)"
+        seeds = random.Random(number).sample(range(_HASHES), len(drawn))
+        return f"struct({number} AS band, array({', '.join(map(str, seeds))}) AS seeds)"
 
-    return F.expr(f"array({', '.join(map(band, range(BANDS)))})")
+    names = [f"hash_{seed}" for seed in range(_HASHES)]
+    listed = sets.withColumn("hashes", F.array(*names)).drop(*names)
+    rows = listed.selectExpr("*", f"inline(array({', '.join(map(band, bands))}))")
+    rows = rows.selectExpr("*", *[f"hashes[seeds[{n}]] AS hash_{n}" for n in drawn])
+    bucket = F.xxhash64("band", *names[:_BUCKET_HASHES])
+    position = F.expr(_packed(drawn[_BUCKET_HASHES:], 64 // _SORT_HASHES))
+    return rows.withColumns({"bucket": bucket, "position": position})
 
 
 def _packed(seeds, bits: int) -> str:
@@ -116,10 +151,32 @@ def _both_ways(pairs: DataFrame, figure: str) -> DataFrame:
 
 def _measure(pairs: DataFrame, elements: DataFrame, sets: DataFrame) -> DataFrame:
     """The exact ``similarity`` of pairs of items, which are returned as their kinds."""
-    wanted = salted_join(elements, pairs, ["item"], ["element"], "inner")
-    common = wanted.join(elements.withColumnRenamed("item", "other"), ["other", "element"])
     described = sets.select("item", "kind", "size")
-    sized = common.groupBy("item", "other").count().join(described, "item")
-    sized = sized.join(described.toDF("other", "other_kind", "other_size"), "other")
+    is_large = F.col("size") > _LIST_ELEMENTS
+    sized = _shared_in_lists(pairs, elements, described.where(~is_large))
+    large = described.where(is_large).select("item")
+    if not large.isEmpty():
+        one, two = (pairs.join(large.toDF(end), end, "left_semi") for end in pairs.columns)
+        rest = materialize(one.unionByName(two).distinct())
+        sized = sized.unionByName(_shared_in_rows(rest, elements, described))
     similarity = F.col("count") / (F.col("size") + F.col("other_size") - F.col("count"))
     return sized.select("kind", "other_kind", similarity).toDF("item", "other", "similarity")
+
+
+def _shared_in_lists(pairs: DataFrame, elements: DataFrame, described: DataFrame) -> DataFrame:
+    """The ``count`` of common elements, if any, of the pairs whose sets are both described."""
+    members = salted_join(elements, described.select("item"), ["item"], ["element"], "left_semi")
+    lists = members.groupBy("item").agg(F.collect_list("element").alias("list"))
+    lists = materialize(described.join(lists, "item"))
+    others = lists.toDF("other", "other_kind", "other_size", "other_list")
+    both = pairs.join(lists, "item").join(others, "other")
+    counted = both.withColumn("count", F.size(F.array_intersect("list", "other_list")).cast("long"))
+    return counted.where(F.col("count") > 0).drop("list", "other_list")
+
+
+def _shared_in_rows(pairs: DataFrame, elements: DataFrame, described: DataFrame) -> DataFrame:
+    """``_shared_in_lists`` for sets of any size."""
+    wanted = salted_join(elements, pairs, ["item"], ["element"], "inner")
+    common = wanted.join(elements.withColumnRenamed("item", "other"), ["other", "element"])
+    sized = common.groupBy("item", "other").count().join(described, "item")
+    return sized.join(described.toDF("other", "other_kind", "other_size"), "other")

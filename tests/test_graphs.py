@@ -11,12 +11,14 @@ import pandas as pd
 import pytest
 
 from castmart.analytics import queries
+from castmart.operators import neighbours as search
 from castmart.operators import overlap, random_walk
 from castmart.operators.components import connected_components
 from castmart.operators.neighbours import BANDS, _summaries, candidates, nearest_sets
 from castmart.operators.random_walk import walk_shares
 from tests.compare import assert_same_rows, fact_rows, observed_rows
 from tests.made_up import frame
+from tests.traffic import metered
 
 
 def components_of(edges):
@@ -213,6 +215,21 @@ def test_nearest_sets_with_a_crowd_of_copies_and_large_sets(unbroadcast):
     assert_good_neighbours(found.collect(), sets)
 
 
+def test_pruning_and_lists_save_shuffles_and_change_no_neighbour(unbroadcast, monkeypatch):
+    dice = random.Random(1)
+    sets = {f"set{n}": set(dice.sample(range(60), dice.randint(5, 25))) for n in range(3000)}
+    sets |= {f"huge{n}": set(range(100, 1000 + 100 * n)) for n in range(4)}
+    with metered(unbroadcast) as traffic:
+        found = nearest_sets(as_rows(unbroadcast, sets), 5, 0.25).collect()
+    assert 0 < traffic.shuffled < 11_000 * len(sets)
+    assert all(alike == jaccard(sets[one], sets[two]) for one, two, alike in found)
+    assert sum(row.item.startswith("huge") for row in found) == 4 * 3
+
+    monkeypatch.setattr(search, "_PILOT_BANDS", 1)
+    monkeypatch.setattr(search, "_LIST_ELEMENTS", 0)
+    assert_same_rows(found, nearest_sets(as_rows(unbroadcast, sets), 5, 0.25).collect())
+
+
 @pytest.mark.parametrize("population", [3_000, 60_000])
 def test_the_search_costs_the_same_per_set_and_holds_its_recall(spark, population):
     dice = np.random.default_rng(1)
